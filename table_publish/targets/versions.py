@@ -1,0 +1,129 @@
+"""The catalog statements behind `CatalogTarget`: write a version, and point tables at it."""
+
+from __future__ import annotations
+
+import re
+import uuid
+from collections.abc import Iterable, Mapping
+from dataclasses import dataclass
+from urllib.parse import unquote
+
+from pyspark.sql import DataFrame, SparkSession
+
+from table_publish.functions.names import literal, quote
+from table_publish.functions.partition_specs import NULL_PARTITION, parse_spec
+from table_publish.sources.catalog import describe
+
+# The partition column of a partitioned target, and the table property that says how it is filled.
+PART = "publish_part"
+PARTITIONING = "table_publish.partition_by"
+
+
+@dataclass(frozen=True)
+class Table:
+    """One catalog table, by quoted name. A "part" is the value of one of its partitions."""
+
+    spark: SparkSession
+    name: str
+
+    def exists(self) -> bool:
+        return self.spark.catalog.tableExists(self.name)
+
+    def create(self, definition: str, partitioning: str | None) -> None:
+        if partitioning is not None:
+            definition += f" TBLPROPERTIES ('{PARTITIONING}' = {literal(partitioning)})"
+        self.spark.sql(f"CREATE TABLE {self.name} {definition}")
+
+    def drop(self) -> None:
+        self.spark.sql(f"DROP TABLE IF EXISTS {self.name}")
+
+    def rename(self, to: Table) -> None:
+        self.spark.sql(f"ALTER TABLE {self.name} RENAME TO {to.name}")
+
+    def location(self, part: str | None = None) -> str:
+        return describe(self.spark, self.name, _partition(part))["location"]
+
+    def set_location(self, folder: str, part: str | None = None) -> None:
+        self.spark.sql(f"ALTER TABLE {self.name} {_partition(part)} SET LOCATION {literal(folder)}")
+
+    def parts(self) -> set[str]:
+        listing = self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()
+        return {parse_spec(spec)[PART] or NULL_PARTITION for (spec,) in listing}
+
+    def part_locations(self) -> dict[str, str]:
+        return {part: self.location(part) for part in self.parts()}
+
+    def add_parts(self, folders: Mapping[str, str]) -> None:
+        added = [f"{_partition(part)} LOCATION {literal(path)}" for part, path in folders.items()]
+        if added:
+            self.spark.sql(f"ALTER TABLE {self.name} ADD {' '.join(added)}")
+
+    def drop_parts(self, parts: Iterable[str]) -> None:
+        if dropped := ", ".join(map(_partition, parts)):
+            self.spark.sql(f"ALTER TABLE {self.name} DROP {dropped}")
+
+
+@dataclass(frozen=True)
+class Versions:
+    """The managed tables, in the schema `<schema>_versions`, that hold one target's files."""
+
+    spark: SparkSession
+    schema: str
+    table: str
+
+    def write(self, rows: DataFrame, like: Table | None, partitioning: str | None) -> Table:
+        """Write a new version. It is listed first, so that a killed write leaves no stray files."""
+        self._create_schema()
+        version = self._version(f"{self.table}__{uuid.uuid4().hex}")
+        if like is not None:
+            definition = f"LIKE {like.name}"
+        else:
+            definition = f"({rows.schema.toNullable().toDDL()}) USING parquet"
+            definition += f" PARTITIONED BY ({PART})" if partitioning else ""
+        version.create(definition, partitioning)
+        rows.write.insertInto(version.name)
+        return version
+
+    def drop_unused(self, users: Iterable[Table]) -> None:
+        """Drop the versions, and the partitions of versions, at which none of `users` points."""
+        names = self._names()
+        if not names:
+            return
+        used: dict[str, set[str | None]] = {name: set() for name in names}
+        for user in filter(Table.exists, users):
+            entry = describe(self.spark, user.name)
+            partitioned = entry.get("partition_columns") == [PART]
+            folders = user.part_locations() if partitioned else {None: entry.get("location", "")}
+            for part, folder in folders.items():
+                for name in used.keys() & set(folder.split("/")):
+                    used[name].add(part)
+        for name, parts in used.items():
+            version = self._version(name)
+            if not parts:
+                version.drop()
+            elif None not in parts:
+                version.drop_parts(version.parts() - parts)
+
+    @property
+    def _schema(self) -> str:
+        return quote(f"{self.schema}_versions")
+
+    def _version(self, name: str) -> Table:
+        return Table(self.spark, f"{self._schema}.{quote(name)}")
+
+    def _names(self) -> list[str]:
+        if not self.spark.catalog.databaseExists(self._schema):
+            return []
+        own = re.compile(rf"{re.escape(self.table)}__[0-9a-f]{{32}}", re.IGNORECASE)
+        listing = self.spark.sql(f"SHOW TABLES IN {self._schema} LIKE {literal(self.table + '*')}")
+        return [row.tableName for row in listing.collect() if own.fullmatch(row.tableName)]
+
+    def _create_schema(self) -> None:
+        if not self.spark.catalog.databaseExists(self._schema):
+            home = unquote(self.spark.catalog.getDatabase(quote(self.schema)).locationUri)
+            folder = literal(f"{home}/_versions")
+            self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {self._schema} LOCATION {folder}")
+
+
+def _partition(part: str | None) -> str:
+    return "" if part is None else f"PARTITION ({PART} = {literal(part)})"
