@@ -10,12 +10,11 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from table_publish.concurrency import run_together
 from table_publish.errors import AuditFailed
 from table_publish.jobs.read_back import accounts_by_month, all_tables, labelled, union_all
-from table_publish.jobs.workspace import MONTH_STARTS, Workspace, between
+from table_publish.jobs.workspace import MONTH_STARTS, Workspace, between, newest_month
 from table_publish.operators.compare import fingerprint, row_diff
 from table_publish.operators.export import Export
 from table_publish.operators.profile import audit_filled_values
 from table_publish.operators.publish import Match, publish, restore
-from table_publish.sources.catalog import where_latest
 from table_publish.storage import checkpoint
 from table_publish.targets.base import DEFAULT_WRITERS, Role
 
@@ -57,7 +56,7 @@ def restore_from_backup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Undo a refresh that took only the newest month. Counts the tables before and after."""
     space = Workspace(spark, data_dir)
     target = space.served_accounts()
-    publish(where_latest(space.read("account_months"), "mon"), target)
+    publish(newest_month(space.read("account_months")), target)
     refreshed = labelled(checkpoint(accounts_by_month(target)), stage="refreshed")
     restore(target)
     return refreshed.union(labelled(accounts_by_month(target), stage="restored"))
@@ -88,7 +87,7 @@ def refresh_with_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def attempt(name: str) -> DataFrame:
         target = space.served_accounts(f"accounts_{name}")
-        source = accounts if name == "whole_table" else where_latest(accounts, "mon")
+        source = accounts if name == "whole_table" else newest_month(accounts)
         try:
             findings, published = publish(source, target, audit=audit_filled_values).findings, True
         except AuditFailed as refusal:
@@ -133,7 +132,8 @@ def refresh_under_readers(spark: SparkSession, data_dir: str, readers: int = 2)
             seen.append(look())
         return [*seen, look()]
 
-    whole, *watched = run_together(spark, lambda task: task(), [refresh] + [watch] * readers, readers + 1)
+    tasks = [refresh] + [watch] * readers
+    whole, *watched = run_together(spark, lambda task: task(), tasks, at_a_time=len(tasks))
     lines = ", ".join(
         f"({no}, {seen[0].row_count}L, {seen[-1].row_count}L, {sum(s not in whole for s in seen)}L)"
         for no, seen in enumerate(watched, 1)

@@ -108,6 +108,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def newest_month(accounts: DataFrame) -> DataFrame:
+    """Keep the accounts of the greatest month that is neither null nor empty."""
+    newest = accounts.where("mon != ''").select(F.max("mon")).scalar()
+    return accounts.where(F.col("mon") == newest)
+
+
 def between(moment: str, start: str | None, end: str | None) -> Column:
     """Select the rows whose column `moment` lies from `start` until before `end`, where given."""
     bounds = [f"{moment} >= TIMESTAMP_NTZ '{start}'"] if start else []

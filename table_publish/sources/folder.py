@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from table_publish.errors import PartitionError
-from table_publish.sources.catalog import where_latest
+from table_publish.functions.names import column, quote
+from table_publish.sources.catalog import where_partition
 
 
 def read_folder(
@@ -28,6 +29,20 @@ def read_folder(
 def read_latest_folder(
     spark: SparkSession, path: str, partitions: str, file_format: str = "parquet"
 ) -> DataFrame:
-    """Read the newest subfolder that holds rows. Of the others, only file footers are read."""
+    """Read the newest subfolder that holds rows and has no null key.
+
+    Of the other subfolders, no data column is read.
+    """
     rows = read_folder(spark, path, partitions, file_format)
-    return where_latest(rows, *T.StructType.fromDDL(partitions).names)
+    keys = T.StructType.fromDDL(partitions).names
+    newest = (
+        rows.select(*map(column, keys))
+        .dropna()
+        .distinct()
+        .orderBy(*(column(key).desc() for key in keys))
+        .selectExpr(*(f"cast({quote(key)} AS string)" for key in keys))
+        .first()
+    )
+    if newest is None:
+        raise PartitionError(f"{path} has no partition without a null key")
+    return where_partition(rows, dict(zip(keys, newest)))

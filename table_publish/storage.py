@@ -3,6 +3,11 @@
 from __future__ import annotations
 
 import tempfile
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from itertools import batched
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -36,3 +41,21 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute `rows` once and keep them in the shared folder."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+@contextmanager
+def in_portions(rows: DataFrame, rows_per_file: int, files: int) -> Iterator[Iterator[DataFrame]]:
+    """Compute `rows` on the whole cluster, then offer them in portions of a few files each.
+
+    The files lie in a new folder within the shared one, which is removed when the block ends.
+    """
+    spark = rows.sparkSession
+    folder = f"{shared_folder(spark)}/portions_{uuid.uuid4().hex}"
+    reader = spark.read.schema(rows.schema)
+    try:
+        rows.write.option("maxRecordsPerFile", rows_per_file).parquet(folder)
+        paths = sorted(map(unquote, reader.parquet(folder).inputFiles()))
+        yield (reader.parquet(*portion) for portion in batched(paths, files))
+    finally:
+        path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)

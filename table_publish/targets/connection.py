@@ -7,11 +7,11 @@ connection with the same JDBC driver, in the session's JVM, so no Python driver
 from __future__ import annotations
 
 import logging
-import time
 import uuid
 from collections.abc import Callable, Sequence
 from contextlib import suppress
 from dataclasses import dataclass, field
+from time import sleep
 from typing import Any, TypeVar
 
 from py4j.java_gateway import JavaObject, is_instance_of
@@ -153,7 +153,7 @@ class Database:
             except Py4JJavaError as error:
                 reason = error.java_exception.getMessage()
                 if attempt >= self.attempts and connection is None:
-                    raise TargetUnreachable(f"no connection in {attempt} attempts: {reason}") from error
+                    raise TargetUnreachable(f"{attempt} attempts failed: {reason}") from error
                 if attempt >= self.attempts or not (connection is None or self._passes(error)):
                     raise DatabaseError(reason) from error
                 log.warning("attempt %d of %d failed: %s", attempt, self.attempts, reason)
@@ -163,7 +163,7 @@ class Database:
                         connection.rollback()
                     with suppress(Py4JJavaError):
                         connection.close()
-            time.sleep(self.wait_seconds)
+            sleep(self.wait_seconds)
             attempt += 1
 
     def _passes(self, error: Py4JJavaError) -> bool:

@@ -19,6 +19,7 @@ from table_publish.errors import IncompleteWrite
 from table_publish.functions.names import column
 from table_publish.operators.profile import split_bounds
 from table_publish.operators.type_mapping import column_type_list
+from table_publish.storage import in_portions
 from table_publish.targets.base import DEFAULT_WRITERS, Role, Target, limit_writers
 from table_publish.targets.connection import Database
 from table_publish.targets.dialects import identifier
@@ -39,6 +40,8 @@ class DatabaseTarget(Target):
         readers: the roles that may read those tables.
         split_by: the integer column by whose ranges tables are read. By default it is the one that
             splits most evenly. A table without one is read over a single connection.
+        rows_per_commit: about how many rows a writer sends in one transaction. This is all that a
+            lost executor has to send again.
     """
 
     database: Database
@@ -48,6 +51,7 @@ class DatabaseTarget(Target):
     owner: str | None = None
     readers: tuple[str, ...] = ()
     split_by: str | None = None
+    rows_per_commit: int = 5_000_000
 
     def exists(self, role: Role = Role.MAIN) -> bool:
         return self.database.has_table(self.schema, role.value + self.table)
@@ -97,14 +101,14 @@ class DatabaseTarget(Target):
     def replace(self, keys: DataFrame, rows: DataFrame) -> None:
         """Send only the keys and rows given. With an index on the keys, nothing else is read."""
         key_table = f"{Role.STAGING.value}{self.table}__keys"
-        main, staged_keys = self.sql_name(), identifier(self.schema, key_table)
+        main, listed = self.sql_name(), identifier(self.schema, key_table)
         try:
             self.stage(rows)
             if self.exists():
                 self._create(key_table, keys, balance=True)
                 match = " AND ".join(self._equal(main, "k", key) for key in keys.schema)
                 self.database.transact(
-                    f"DELETE FROM {main} WHERE EXISTS (SELECT 1 FROM {staged_keys} k WHERE {match})",
+                    f"DELETE FROM {main} WHERE EXISTS (SELECT 1 FROM {listed} k WHERE {match})",
                     f"INSERT INTO {main} SELECT * FROM {self.sql_name(Role.STAGING)}",
                 )
             else:
@@ -114,7 +118,7 @@ class DatabaseTarget(Target):
             self.drop_staging()
 
     def overwrite(self, rows: DataFrame) -> None:
-        """Empty the main table and fill it directly. Unlike the rest, this is not all or nothing."""
+        """Empty the main table and fill it directly. This alone is not all or nothing."""
         self.database.transact(f"TRUNCATE TABLE {self.sql_name()}")
         self._fill(self.sql_name(), rows, balance=True)
 
@@ -138,9 +142,13 @@ class DatabaseTarget(Target):
         and inserts its rows twice, without any error.
         """
         expected = rows.count()
-        shares = limit_writers(rows, self.max_writers, balance)
         for _ in range(self.database.attempts):
-            self.database.append(shares, table, self.max_writers, column_type_list(rows.schema))
+            if expected <= self.max_writers * self.rows_per_commit:
+                self._send(table, rows, balance)
+            else:
+                with in_portions(rows, self.rows_per_commit, self.max_writers) as portions:
+                    for portion in portions:
+                        self._send(table, portion, balance=False)
             found = self.database.count(table)
             if found == expected:
                 return
@@ -148,6 +156,10 @@ class DatabaseTarget(Target):
             self.database.transact(f"TRUNCATE TABLE {table}")
         raise IncompleteWrite(f"{table} could not be filled with exactly {expected} rows")
 
+    def _send(self, table: str, rows: DataFrame, balance: bool) -> None:
+        shares = limit_writers(rows, self.max_writers, balance)
+        self.database.append(shares, table, self.max_writers, column_type_list(rows.schema))
+
     def _copy(self, source: Role, destination: Role) -> None:
         """Give one table the rows of another, in one transaction."""
         table, rows = self.sql_name(destination), self.sql_name(source)
