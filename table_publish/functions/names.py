@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -16,6 +16,11 @@ def column(name: str) -> Column:
     return F.col(quote(name))
 
 
+def spelling(rows: DataFrame, name: str) -> str:
+    """Spell a column's name as `rows` has it. Spark ignores case, but a database does not."""
+    return next((own for own in rows.columns if own.lower() == name.lower()), name)
+
+
 def literal(text: str) -> str:
     """Write text as a Spark SQL string literal."""
     escaped = text.replace("\\", "\\\\").replace("'", "\\'").replace("$", "\\u0024")

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from table_publish.functions.names import column, quote
+from table_publish.functions.names import column, quote, spelling
 from table_publish.operators.publish import Match, prepare, publish
 from table_publish.operators.skew import lookup
 from table_publish.operators.type_mapping import KEEP_TYPES, Types, conversion_errors
@@ -27,6 +27,7 @@ def upsert(
     Returns the merged keys with their `origin`: 'updated' or 'inserted'.
     """
     rows = prepare(source, target, types, Match.NAME)
+    keys = [spelling(rows, name) for name in keys]
     quoted = [quote(name) for name in keys]
     row = F.struct(*map(quote, rows.columns))
     accepted = (

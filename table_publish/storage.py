@@ -1,4 +1,8 @@
-"""The folder that all executors share, and lineage cuts that survive the loss of one."""
+"""The folder that all executors share, lineage cuts that survive the loss of one, and clean-up.
+
+All files that the library removes go through `remove_own_folder`, which takes only folders that
+`new_folder` named in this very process.
+"""
 
 from __future__ import annotations
 
@@ -9,12 +13,15 @@ from contextlib import contextmanager
 from itertools import batched
 from urllib.parse import unquote
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
 from table_publish.errors import SettingError
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_own_folders: set[str] = set()
+
 
 def runs_in_one_process(spark: SparkSession) -> bool:
     """Tell whether the session's tasks run inside its own JVM, as under `local[n]`."""
@@ -50,12 +57,44 @@ def in_portions(rows: DataFrame, rows_per_file: int, files: int) -> Iterator[Ite
     The files lie in a new folder within the shared one, which is removed when the block ends.
     """
     spark = rows.sparkSession
-    folder = f"{shared_folder(spark)}/portions_{uuid.uuid4().hex}"
+    folder = new_folder(f"{shared_folder(spark)}/portions")
     reader = spark.read.schema(rows.schema)
     try:
         rows.write.option("maxRecordsPerFile", rows_per_file).parquet(folder)
         paths = sorted(map(unquote, reader.parquet(folder).inputFiles()))
         yield (reader.parquet(*portion) for portion in batched(paths, files))
     finally:
-        path = spark._jvm.org.apache.hadoop.fs.Path(folder)
-        path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+        remove_own_folder(spark, folder)
+
+
+def new_folder(parent: str) -> str:
+    """Name a folder within `parent` that does not exist yet, and remember it as this run's own."""
+    folder = f"{parent}/{uuid.uuid4().hex}"
+    _own_folders.add(folder)
+    return folder
+
+
+def is_own_folder(folder: str) -> bool:
+    """Tell whether this run made `folder`, or the folder directly above it."""
+    return folder in _own_folders or folder.rpartition("/")[0] in _own_folders
+
+
+def remove_own_folder(spark: SparkSession, folder: str) -> None:
+    """Remove a folder that this run made, with all that it holds."""
+    if not is_own_folder(folder):
+        raise ValueError(f"{folder} was not made by this run")
+    file_system, path = _locate(spark, folder)
+    file_system.delete(path, True)
+    _own_folders.discard(folder)
+
+
+def subfolders(spark: SparkSession, folder: str) -> list[str]:
+    """Name the folders directly within `folder`, which need not exist."""
+    file_system, path = _locate(spark, folder)
+    found = file_system.listStatus(path) if file_system.exists(path) else []
+    return sorted(status.getPath().getName() for status in found if status.isDirectory())
+
+
+def _locate(spark: SparkSession, folder: str) -> tuple[JavaObject, JavaObject]:
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(folder)
+    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), path

@@ -1,16 +1,19 @@
 """Targets in the Spark catalog, published by switching a table's location.
 
-Rows are written once, to a managed table (a "version") in the schema `<schema>_versions`. The
-staging, main and backup tables only point at the folders of versions. Backup, publish and restore
-therefore copy nothing, whatever the size and also on an object store, and a reader that has
-started on the old rows finishes on them. A version is dropped once no table of its target points
-at it, so to keep old rows, copy them rather than rename their table.
+Every load writes its staging table to a new folder, `<schema's folder>/_loads/<table>/<id>`.
+Backup, publish and restore only point tables at such folders. They copy nothing, whatever the size
+and also on an object store, and a reader that has started on the old rows finishes on them.
+
+A run removes its own folders once no table shows them. Those of earlier runs are left to the
+owner's retention job, for which `CatalogTarget.retired_folders` lists them.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import cached_property
+from urllib.parse import unquote
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -20,12 +23,9 @@ from table_publish.errors import UnsupportedTarget
 from table_publish.functions.names import literal, quote
 from table_publish.functions.partition_specs import NULL_PARTITION, piece_value
 from table_publish.operators.skew import lookup
-from table_publish.sources.catalog import describe
+from table_publish.storage import is_own_folder, new_folder, remove_own_folder, subfolders
 from table_publish.targets.base import DEFAULT_WRITERS, Role, Target, limit_writers
-from table_publish.targets.versions import PART, PARTITIONING, Table, Versions
-
-# Formats in which a table is nothing more than the files under its location.
-_FILE_FORMATS = ("parquet", "orc", "avro", "csv", "json", "hive")
+from table_publish.targets.catalog_tables import PART, Table, part_of
 
 
 @dataclass(frozen=True)
@@ -59,7 +59,7 @@ class CatalogTarget(Target):
         return self.read().limit(1)
 
     def read_near(self, keys: DataFrame) -> DataFrame:
-        parts = _parts_of(keys, self._partitioning())
+        parts = self._parts_of(keys)
         return self.read() if parts is None else self._read_parts(parts)
 
     def distinct_values(self, name: str) -> DataFrame:
@@ -70,68 +70,116 @@ class CatalogTarget(Target):
         return values.where("value != ''").distinct()
 
     def stage(self, rows: DataFrame, balance: bool = True) -> None:
-        if self.exists(Role.STAGING):
-            self.drop_staging()
-        self._point(Role.STAGING, self._write(rows, self._partitioning(), balance))
+        staging, partitioning = self._table(Role.STAGING), self._partitioning()
+        if partitioning is not None:
+            rows = rows.selectExpr("*", _part(partitioning))
+            if balance and self.max_writers is None:
+                # Without this, each task opens a file in each partition. Hot partitions are split.
+                rows = rows.hint("rebalance", PART)
+        staging.drop()
+        model = self._table() if self.exists() else rows.schema
+        staging.create(model, new_folder(self._loads), partitioning)
+        limit_writers(rows, self.max_writers, balance).write.insertInto(staging.name)
 
     def back_up(self) -> None:
-        self._point(Role.BACKUP, self._table())
+        self._point(Role.BACKUP, at=Role.MAIN)
 
     def publish_staging(self) -> None:
-        self._point(Role.MAIN, self._table(Role.STAGING))
+        if self.exists():
+            self._point(Role.MAIN, at=Role.STAGING)
+        else:
+            self._table(Role.STAGING).rename(self._table())
 
     def restore_backup(self) -> None:
-        self._point(Role.MAIN, self._table(Role.BACKUP))
+        self._point(Role.MAIN, at=Role.BACKUP)
 
     def drop_staging(self) -> None:
-        self._table(Role.STAGING).drop()
-        self._drop_unused_versions()
+        if self.exists(Role.STAGING):
+            self._table(Role.STAGING).drop()
+            self._remove_own_retired_folders()
 
     def replace(self, keys: DataFrame, rows: DataFrame) -> None:
         """Rewrite the partitions that `keys` fall into, or else the whole table.
 
         The files that this retires stay until the next change, for readers still at work on them.
         """
-        partitioning = self._partitioning()
-        if self.exists():
-            touched = _parts_of(keys, partitioning)
-            if touched is not None:
-                self._replace_in_parts(keys, rows, partitioning, touched)
-                return
-            self._drop_unused_versions()
-            rows = lookup(self.read(), keys, keys.columns, "anti").union(rows)
-        self._point(Role.MAIN, self._write(rows, partitioning))
+        try:
+            if not self.exists():
+                self.stage(rows)
+                self.publish_staging()
+            elif (touched := self._parts_of(keys)) is None:
+                self._remove_own_retired_folders()
+                self.stage(lookup(self.read(), keys, keys.columns, "anti").union(rows))
+                self.publish_staging()
+            elif touched:
+                self._replace_in_parts(keys, rows, touched)
+        finally:
+            self._table(Role.STAGING).drop()
 
     def recover(self) -> None:
         """Also undo or finish a change of several partitions that stopped between its renames."""
-        main, previous = self._table(), self._table(Role.STAGING, "__previous")
+        main = self._table()
         if main.exists():
             self.spark.catalog.refreshTable(main.name)
-            if previous.exists():
-                previous.drop()
-        elif previous.exists():
-            previous.rename(main)
+            self._previous.drop()
+        elif self._previous.exists():
+            self._previous.rename(main)
         else:
             super().recover()
 
+    def retired_folders(self) -> list[str]:
+        """List the folders of loads, and of single partitions, that no table shows any more.
+
+        Ask between loads, and give readers time to finish before removing any of them.
+        """
+        shown: dict[str, set[str | None]] = {n: set() for n in subfolders(self.spark, self._loads)}
+        for table in filter(Table.exists, [*map(self._table, Role), self._previous]):
+            entry = table.entry()
+            whole = {None: entry.folder}
+            folders = table.part_folders(table.parts()) if entry.partitioning else whole
+            for part, folder in folders.items():
+                for load in shown.keys() & folder.split("/"):
+                    shown[load].add(part)
+        retired = []
+        for load, parts in shown.items():
+            folder = f"{self._loads}/{load}"
+            if not parts:
+                retired.append(folder)
+            elif None not in parts:
+                specs = (name for name in subfolders(self.spark, folder) if name.startswith(PART))
+                retired += [f"{folder}/{spec}" for spec in specs if part_of(spec) not in parts]
+        return retired
+
+    @cached_property
+    def _loads(self) -> str:
+        home = unquote(self.spark.catalog.getDatabase(quote(self.schema)).locationUri)
+        return f"{home}/_loads/{self.table.lower()}"
+
+    @property
+    def _previous(self) -> Table:
+        return self._table(Role.STAGING, "__previous")
+
     def _table(self, role: Role = Role.MAIN, suffix: str = "") -> Table:
         return Table(self.spark, quote(self.schema, f"{role.value}{self.table}{suffix}"))
 
-    def _drop_unused_versions(self) -> None:
-        users = [*map(self._table, Role), self._table(Role.STAGING, "__previous")]
-        Versions(self.spark, self.schema, self.table).drop_unused(users)
+    def _remove_own_retired_folders(self) -> None:
+        for folder in filter(is_own_folder, self.retired_folders()):
+            remove_own_folder(self.spark, folder)
 
     def _partitioning(self) -> str | None:
-        """Give the expression that partitions the main table, refusing tables of other kinds."""
-        if not self.exists():
-            return self.partition_by
-        entry = describe(self.spark, self._table().name)
-        partitioning = entry.get("table_properties", {}).get(PARTITIONING)
-        if entry.get("provider", "").lower() not in _FILE_FORMATS or "location" not in entry:
-            raise UnsupportedTarget(f"{self.name()} is not a table of plain files")
-        if entry.get("partition_columns") and partitioning is None:
-            raise UnsupportedTarget(f"{self.name()} is partitioned, but not through partition_by")
-        return partitioning
+        return self._table().entry().partitioning if self.exists() else self.partition_by
+
+    def _parts_of(self, keys: DataFrame) -> set[str] | None:
+        """List the partitions that `keys` fall into, or give None if they do not decide that."""
+        partitioning = self._partitioning()
+        if partitioning is None:
+            return None
+        try:
+            parts = keys.selectExpr(_part(partitioning))
+        except AnalysisException:
+            return None
+        found = parts.collect() if keys.isLocal() else parts.distinct().collect()
+        return {part or NULL_PARTITION for (part,) in found}
 
     def _read_parts(self, parts: set[str]) -> DataFrame:
         values = ", ".join(map(literal, sorted(parts - {NULL_PARTITION})))
@@ -139,78 +187,67 @@ class CatalogTarget(Target):
         wanted += f" OR {PART} IS NULL" if NULL_PARTITION in parts else ""
         return self.spark.table(self._table().name).where(wanted).drop(PART)
 
-    def _write(
-        self, rows: DataFrame, partitioning: str | None, balance: bool = True, mixed: bool = True
-    ) -> Table:
-        """Write `rows` as a new version. `mixed` says that they may span several partitions."""
-        if partitioning is not None:
-            rows = rows.selectExpr("*", _part(partitioning))
-            if mixed and self.max_writers is None:
-                # Without this, each task opens a file in each partition. Hot partitions are split.
-                rows = rows.hint("rebalance", PART)
-        return Versions(self.spark, self.schema, self.table).write(
-            limit_writers(rows, self.max_writers, balance),
-            self._table() if self.exists() else None,
-            partitioning,
-        )
-
-    def _replace_in_parts(
-        self, keys: DataFrame, rows: DataFrame, partitioning: str, touched: set[str]
-    ) -> None:
-        if not touched:
-            return
+    def _replace_in_parts(self, keys: DataFrame, rows: DataFrame, touched: set[str]) -> None:
+        """Stage the touched partitions, and switch to them in one statement where there is one."""
         main = self._table()
-        replaced = touched & main.parts()
-        if replaced:
-            self._drop_unused_versions()
-            whole_parts = keys.columns == [partitioning] and NULL_PARTITION not in replaced
+        held = main.parts().keys()
+        if replaced := touched & held:
+            self._remove_own_retired_folders()
+            whole_parts = keys.columns == [self._partitioning()] and NULL_PARTITION not in replaced
             if not whole_parts:
                 rows = lookup(self._read_parts(replaced), keys, keys.columns, "anti").union(rows)
-        version = self._write(rows, partitioning, mixed=len(touched) > 1)
-        written = version.part_locations()
-        if not written:
+        self.stage(rows, balance=len(touched) > 1 or self.max_writers is not None)
+        staged = self._part_folders(Role.STAGING)
+        if not staged:
             main.drop_parts(replaced)
-            version.drop()
         elif not replaced:
-            main.add_parts(written)
-        elif len(replaced) == 1 and written.keys() == replaced:
-            [(part, folder)] = written.items()
-            main.set_location(folder, part)
+            main.add_parts(staged)
+        elif len(replaced) == 1 and staged.keys() == replaced:
+            [(part, folder)] = staged.items()
+            main.set_folder(folder, part)
         else:
-            kept = {part: main.location(part) for part in main.parts() - replaced}
-            self._rebuild(Role.MAIN, version, partitioning, kept | written)
+            self._redefine(Role.MAIN, Role.STAGING, main.part_folders(held - replaced) | staged)
 
-    def _point(self, role: Role, source: Table) -> None:
-        """Make one of the target's tables show the files of `source`."""
-        table, entry = self._table(role), describe(self.spark, source.name)
-        partitioning = entry.get("table_properties", {}).get(PARTITIONING)
-        if partitioning is not None:
-            self._rebuild(role, source, partitioning, source.part_locations())
-        elif not table.exists():
-            table.create(f"LIKE {source.name} LOCATION {literal(entry['location'])}", None)
-        elif _layout(describe(self.spark, table.name)) == _layout(entry):
-            table.set_location(entry["location"])
+    def _part_folders(self, role: Role) -> dict[str, str]:
+        table = self._table(role)
+        if role is not Role.STAGING:
+            return table.part_folders(table.parts())
+        # Staged partitions lie where they were written, which saves asking the catalog for each.
+        folder = table.entry().folder
+        return {part: f"{folder}/{spec}" for part, spec in table.parts().items()}
+
+    def _point(self, role: Role, at: Role) -> None:
+        """Make one of the target's tables show the files of another."""
+        table, source = self._table(role), self._table(at).entry()
+        held = table.entry() if table.exists() else None
+        fits = held is not None and held.layout == source.layout
+        if role is Role.MAIN and held is not None and not fits:
+            raise UnsupportedTarget(f"{self.name(at)} lacks the columns or format of {self.name()}")
+        if source.partitioning is not None:
+            self._redefine(role, at, self._part_folders(at))
+        elif held is None:
+            table.create(self._table(at), source.folder, None)
+        # A managed backup must not share files, since they would go whenever it is dropped.
+        elif fits and (role is Role.MAIN or not held.is_managed):
+            table.set_folder(source.folder)
         else:
-            self._rebuild(role, source, None, {})
+            self._redefine(role, at, {})
 
-    def _rebuild(
-        self, role: Role, like: Table, partitioning: str | None, folders: Mapping[str, str]
-    ) -> None:
+    def _redefine(self, role: Role, like: Role, folders: Mapping[str, str]) -> None:
         """Define a table anew beside the old one and swap their names. No file moves.
 
         A catalog cannot switch several partitions in one statement. With the swap, readers never
         see a mix, but for the moment between the two renames they find no table.
         """
-        table = self._table(role)
-        following = self._table(Role.STAGING, "__next")
+        table, model = self._table(role), self._table(like)
+        following, entry = self._table(Role.STAGING, "__next"), model.entry()
         following.drop()
-        following.create(f"LIKE {like.name} LOCATION {literal(like.location())}", partitioning)
+        following.create(model, entry.folder, entry.partitioning)
         following.add_parts(folders)
         if role is Role.MAIN and table.exists():
-            previous = self._table(Role.STAGING, "__previous")
-            table.rename(previous)
+            table.rename(self._previous)
             following.rename(table)
-            previous.drop()
+            self._previous.drop()
         else:
             table.drop()
             following.rename(table)
@@ -218,20 +255,3 @@ class CatalogTarget(Target):
 
 def _part(partitioning: str) -> str:
     return f"cast({partitioning} AS string) AS {PART}"
-
-
-def _parts_of(keys: DataFrame, partitioning: str | None) -> set[str] | None:
-    """List the partitions that `keys` fall into, or give None if the keys do not decide that."""
-    if partitioning is None:
-        return None
-    try:
-        parts = keys.selectExpr(_part(partitioning))
-    except AnalysisException:
-        return None
-    return {part or NULL_PARTITION for (part,) in parts.distinct().collect()}
-
-
-def _layout(entry: Mapping) -> tuple:
-    """Pick from a catalog entry what decides how the table's files are read."""
-    columns = [(column["name"], column["type"]) for column in entry["columns"]]
-    return columns, entry.get("provider"), entry.get("serde_library"), entry.get("num_buckets")

@@ -6,13 +6,15 @@ from collections import Counter
 from dataclasses import replace
 from itertools import count
 from pathlib import Path
+from urllib.parse import unquote, urlparse
 
 import pytest
 from pyspark.sql import SparkSession
 
 from table_publish import CatalogTarget, Role, publish, replace_values, restore
-from table_publish.errors import SettingError, UnsupportedTarget
+from table_publish.errors import ConversionError, SettingError, UnsupportedTarget
 from table_publish.sources.catalog import describe
+from table_publish.storage import remove_own_folder
 from table_publish.targets.base import limit_writers
 from tests.support import bag, executed_plan, frame
 
@@ -42,12 +44,12 @@ class DyingSession:
 
 
 def files(target: CatalogTarget, role: Role = Role.MAIN) -> set[str]:
-    paths = target.spark.table(target.name(role)).select("_metadata.file_name")
-    return {name for (name,) in paths.collect()}
+    uris = target.spark.table(target.name(role)).inputFiles()
+    return {unquote(urlparse(uri).path) for uri in uris}
 
 
-def files_on_disk(folder: Path, table: str = "t") -> set[str]:
-    return {path.name for path in folder.glob(f"**/{table}__*/**/*.parquet")}
+def files_on_disk(folder: Path) -> set[str]:
+    return set(map(str, folder.rglob("*.parquet")))
 
 
 def test_backup_publish_and_restore_copy_nothing(spark, schema, tmp_path):
@@ -61,6 +63,36 @@ def test_backup_publish_and_restore_copy_nothing(spark, schema, tmp_path):
     assert files(target) == loads[1]
 
 
+def test_folders_of_earlier_runs_are_listed_but_never_removed(spark, schema, tmp_path, monkeypatch):
+    target = CatalogTarget(spark, schema, "t", max_writers=1)
+    publish(frame(spark, OLD, COLUMNS), target)
+    [earlier] = files(target)
+    monkeypatch.setattr("table_publish.storage._own_folders", set())
+    for _ in range(3):
+        publish(frame(spark, OLD, COLUMNS), target)
+    [retired] = target.retired_folders()
+    assert retired == f"file:{Path(earlier).parent}"
+    with pytest.raises(ValueError, match="not made by this run"):
+        remove_own_folder(spark, retired)
+    assert files_on_disk(tmp_path) == {earlier} | files(target) | files(target, Role.BACKUP)
+
+
+def test_a_failed_load_leaves_no_folder(spark, schema, tmp_path):
+    with pytest.raises(ConversionError):
+        publish(frame(spark, OLD, COLUMNS), CatalogTarget(spark, schema, "t", None), "mon: int")
+    assert not list(tmp_path.glob("*/_loads/t/*"))
+
+
+def test_a_managed_backup_never_takes_the_targets_files_with_it(spark, schema):
+    target = CatalogTarget(spark, schema, "t")
+    frame(spark, [], COLUMNS).write.saveAsTable(target.name(Role.BACKUP))
+    for rows in (OLD, []):
+        publish(frame(spark, rows, COLUMNS), target)
+    restore(target)
+    spark.sql(f"DROP TABLE {target.name(Role.BACKUP)}")
+    assert bag(target.read()) == bag(OLD)
+
+
 def test_a_reader_that_began_before_a_change_finishes_on_the_old_rows(spark, schema):
     target = CatalogTarget(spark, schema, "t", partition_by="mon")
     publish(frame(spark, OLD, COLUMNS), target)
@@ -120,7 +152,7 @@ def test_tables_that_cannot_be_switched_are_refused(spark, schema, statement):
     assert bag(target.read()) == bag(OLD[:1])
 
 
-def test_versions_of_a_target_with_a_similar_name_are_left_alone(spark, schema):
+def test_the_files_of_a_target_with_a_similar_name_are_left_alone(spark, schema):
     other = CatalogTarget(spark, schema, "T__x")
     publish(frame(spark, OLD, COLUMNS), other)
     publish(frame(spark, [], COLUMNS), CatalogTarget(spark, schema, "t"))

@@ -128,7 +128,7 @@ def test_a_large_load_is_sent_in_bounded_transactions(spark, target, appends):
     publish(rows, replace(target, max_writers=2, rows_per_commit=125))
     assert appends == [[125, 125]] * 4
     assert bag(target.read()) == bag(rows)
-    assert not list(Path(urlparse(shared_folder(spark)).path).glob("portions_*"))
+    assert not list(Path(urlparse(shared_folder(spark)).path).glob("portions/*"))
 
 
 @pytest.mark.parametrize("faulty_writes", [1, 3])
