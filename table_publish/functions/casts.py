@@ -20,6 +20,7 @@ _ZONED_TIME = rf"{ISO_DATE}{_CLOCK} ?(Z|[+-]\d{{2}}(:?\d{{2}})?)"
 # ASCII spaces and control characters, which may surround any value given as text.
 _PADDING = r"[\x00-\x20\x7F]*"
 
+_INFINITY = "double('Infinity')"
 _INTEGERS = (T.ByteType, T.ShortType, T.IntegerType, T.LongType)
 _TIMES = (T.DateType, T.TimestampNTZType, T.TimestampType)
 
@@ -45,6 +46,8 @@ def convert(value: str, source: T.DataType, target: T.DataType, pattern: str | N
         value = epoch_seconds(value, source)
     elif isinstance(source, T.FractionalType) and isinstance(target, T.IntegralType):
         value = f"round({value})" if isinstance(source, T.DecimalType) else f"rint({value})"
+    elif isinstance(source, T.DoubleType) and isinstance(target, T.FloatType):
+        return _unless_overflow(f"float({value})", f"abs({value}) = {_INFINITY}")
     return f"try_cast({value} AS {target.simpleString()})"
 
 
@@ -77,6 +80,11 @@ def _instant(clock_time: str) -> str:
     return f"timestamp_seconds({epoch_seconds(clock_time, T.TimestampNTZType())})"
 
 
+def _unless_overflow(converted: str, was_infinite: str) -> str:
+    """Give null for a number beyond a floating type's range, which Spark makes infinite."""
+    return f"CASE WHEN abs({converted}) != {_INFINITY} OR {was_infinite} THEN {converted} END"
+
+
 def _spelled(text: str, pattern: str) -> str:
     whole = rf"\A{_PADDING}(?:{pattern}){_PADDING}\z"
     return f"{text} RLIKE {literal(whole)}"
@@ -85,6 +93,8 @@ def _spelled(text: str, pattern: str) -> str:
 def _parse(text: str, target: T.DataType) -> str:
     """Read text as `target`. Left to itself, Spark would take even '2024' for a date."""
     parsed = f"try_cast({text} AS {target.simpleString()})"
+    if isinstance(target, (T.FloatType, T.DoubleType)):
+        return _unless_overflow(parsed, f"{text} NOT RLIKE '[0-9]'")
     if not isinstance(target, _TIMES):
         return parsed
     local = parsed
