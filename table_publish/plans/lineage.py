@@ -1,14 +1,16 @@
 """Follow the links between tables, to any depth: export order and stale targets.
 
-Each step is a join on ids alone and ends in a checkpoint in the shared folder, so plans stay short
-and a lost executor costs one step at most.
+Each step joins ids alone and ends in a checkpoint in the shared folder, so plans stay short and a
+lost executor costs one step at most. Steps double in length while that is cheap, so a chain of a
+thousand tables takes ten of them.
 """
 
 from __future__ import annotations
 
-from functools import reduce
+from collections.abc import Callable, Iterator
+from itertools import repeat
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from table_publish.functions.parameters import parameter
@@ -16,70 +18,44 @@ from table_publish.operators.skew import lookup
 from table_publish.plans.runs import target_name
 from table_publish.storage import checkpoint
 
+# Steps are doubled only if the join that does it gives at most this many rows per original link,
+# or so few rows in all that they cost less than the steps they save.
+_ROWS_PER_LINK = 16
+_FEW_ROWS = 1_000_000
+
 
 def order_in_waves(tables: DataFrame, lineage: DataFrame) -> DataFrame:
     """Give each table a wave above those of all the listed tables that it is built from.
 
-    Each step removes the links to tables that no longer wait for anything, and a table's wave is
-    the number of steps for which it waits. Links that are never removed lie on or behind a cycle:
-    their tables are `blocked` and have no wave.
+    A table's wave is the length of the longest chain that leads to it. On and behind a cycle that
+    length never stops growing: such tables are `blocked` and have no wave.
     """
     ids = tables.select("table_id")
     links = lookup(_links(lineage), ids, ["table_id"], "semi")
-    links = checkpoint(lookup(links, ids.toDF("upstream_id"), ["upstream_id"], "semi"))
-
-    waits = [ids.selectExpr("table_id", "0 AS wave", "false AS blocked")]
-    remaining, before = links.count(), None
-    while remaining not in (0, before):
-        waits.append(links.selectExpr("table_id", str(len(waits)), "false"))
-        waiting = links.selectExpr("table_id AS upstream_id").distinct()
-        links = checkpoint(lookup(links, waiting, ["upstream_id"], "semi"))
-        remaining, before = links.count(), remaining
-    waits.append(links.selectExpr("table_id", "0", "true"))
-
-    return (
-        reduce(DataFrame.union, waits)
-        .groupBy("table_id")
-        .agg(
-            F.expr("if(bool_or(blocked), NULL, max(wave)) AS wave"),
-            F.bool_or("blocked").alias("blocked"),
-        )
+    links = lookup(links, ids.toDF("upstream_id"), ["upstream_id"], "semi")
+    waves, walked = _walk(ids.toDF("node"), links.select("upstream_id", "table_id"), keep=F.max)
+    return waves.selectExpr(
+        "node AS table_id", f"nullif(distance, {walked}) AS wave", f"distance = {walked} AS blocked"
     )
 
 
 def inputs_of(roots: DataFrame, lineage: DataFrame) -> DataFrame:
-    """Pair each distinct `table_id` of `roots` with every `input_id` it is built from, itself too.
-
-    Only pairs found in the last step are followed further, so cycles end by themselves.
-    """
-    links = checkpoint(_links(lineage).toDF("input_id", "upstream_id"))
-    newest = found = checkpoint(roots.selectExpr("table_id", "table_id AS input_id").distinct())
-    while True:
-        reached = lookup(newest, links, ["input_id"])
-        reached = reached.selectExpr("table_id", "upstream_id AS input_id", "false AS known")
-        newest = checkpoint(
-            reached.union(found.selectExpr("*", "true"))
-            .groupBy("table_id", "input_id")
-            .agg(F.bool_or("known").alias("known"))
-            .where("NOT known")
-            .drop("known")
-        )
-        if newest.isEmpty():
-            return found
-        found = found.union(newest)
+    """Pair each distinct `table_id` of `roots` with itself and every `input_id` behind it."""
+    starts = roots.selectExpr("table_id", "table_id AS node").distinct()
+    inputs, _ = _walk(starts, _links(lineage), keep=F.min)
+    return inputs.selectExpr("table_id", "node AS input_id")
 
 
 def find_stale_targets(runs: DataFrame, lineage: DataFrame, partitions: DataFrame) -> DataFrame:
     """Tell for each target whether any input got a partition after its last good export began."""
     good = runs.where((F.col("outcome") == "ok") & parameter("sample_data").isNull())
-    exports = (
+    exports = checkpoint(
         good.select(target_name(), "started_at", "run_id", "table_id")
         .dropna()
         .groupBy("target_name")
         .agg(F.max(F.struct("started_at", "run_id", "table_id")).alias("last"))
         .selectExpr("target_name", "last.table_id", "last.started_at AS exported_at")
     )
-    exports = checkpoint(exports)
     newest = partitions.groupBy(F.col("table_id").alias("input_id")).agg(
         F.max("created_at").alias("created_at")
     )
@@ -96,3 +72,52 @@ def find_stale_targets(runs: DataFrame, lineage: DataFrame, partitions: DataFram
 def _links(lineage: DataFrame) -> DataFrame:
     """Keep each link between two different, non-null tables once."""
     return lineage.where("table_id != upstream_id").select("table_id", "upstream_id").distinct()
+
+
+def _walk(
+    starts: DataFrame, links: DataFrame, keep: Callable[[str], Column]
+) -> tuple[DataFrame, int]:
+    """Carry each row of `starts` from its `node` along `links`, whose columns are (from, to).
+
+    Returns each distinct row at each node it gets to, with the least or greatest `distance` as
+    `keep` decides, and the distance walked. A distance below that is final. Final distances leave
+    no gap, so the walk ends as soon as none lies just below.
+    """
+    found, walked = starts.withColumn("distance", F.lit(0)), 0
+    for length, steps in _steps(links):
+        moved = lookup(found.where(F.col("distance") > walked - length), steps, ["node"])
+        moved = moved.withColumns({"node": F.col("next"), "distance": F.col("distance") + length})
+        both = found.unionByName(moved.drop("next"))
+        found = checkpoint(both.groupBy(starts.columns).agg(keep("distance").alias("distance")))
+        walked += length
+        if found.where(F.col("distance") == walked - 1).isEmpty():
+            break
+    return found, walked
+
+
+def _steps(links: DataFrame) -> Iterator[tuple[int, DataFrame]]:
+    """Yield, without end, a length and all (`node`, `next`) that a chain of this length joins.
+
+    The length stays as it is once doubling would multiply the rows, as it does around a table with
+    very many links in and out. The walk then takes more steps to the same result.
+    """
+    length, steps = 1, checkpoint(links.toDF("node", "next"))
+    yield length, steps
+    link_count, doubled_rows = _sizes(steps)
+    while doubled_rows <= max(_ROWS_PER_LINK * link_count, _FEW_ROWS):
+        doubled = lookup(steps.toDF("node", "via"), steps.toDF("via", "next"), ["via"])
+        length, steps = 2 * length, checkpoint(doubled.drop("via").distinct())
+        yield length, steps
+        _, doubled_rows = _sizes(steps)
+    yield from repeat((length, steps))
+
+
+def _sizes(steps: DataFrame) -> tuple[int, int]:
+    """Count the steps, and the rows that joining them end to end would give, without that join."""
+    return (
+        steps.selectExpr("stack(2, node, 1, 0, next, 0, 1) AS (node, leaving, arriving)")
+        .groupBy("node")
+        .agg(F.sum("leaving").alias("leaving"), F.sum("arriving").alias("arriving"))
+        .selectExpr("zeroifnull(sum(leaving))", "zeroifnull(sum(double(leaving) * arriving))")
+        .first()
+    )

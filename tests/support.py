@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import os
+import uuid
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
@@ -55,6 +56,21 @@ def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
                 spark.conf.set(key, value)
 
 
+@contextmanager
+def stages(spark: SparkSession) -> Iterator[list[int]]:
+    """Fill the list, when the block ends, with the tasks in the last stage of each of its jobs."""
+    context, group, ran = spark.sparkContext, uuid.uuid4().hex, []
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield ran
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker = context.statusTracker()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    ran += [tracker.getStageInfo(n).numTasks for n in sorted(max(job.stageIds) for job in jobs)]
+
+
 def frame(spark: SparkSession, rows: list[tuple], columns: str) -> DataFrame:
     """Build a small DataFrame. Through Arrow, reading it starts no Python worker."""
     schema = StructType.fromDDL(columns)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import random
 from datetime import datetime, timedelta
 from types import SimpleNamespace
@@ -12,7 +13,7 @@ from table_publish.errors import SettingError
 from table_publish.plans.durations import DEFAULT_SECONDS, DurationModel
 from table_publish.plans.lineage import inputs_of, order_in_waves
 from table_publish.storage import shared_folder
-from tests.support import bag, frame
+from tests.support import bag, frame, stages
 
 LINKS = "table_id bigint, upstream_id bigint"
 RUNS = (
@@ -36,7 +37,16 @@ GRAPHS = {
 }
 
 
-@pytest.mark.parametrize("name", GRAPHS)
+@pytest.fixture(params=[*GRAPHS, "steps that stop doubling"])
+def name(request, monkeypatch) -> str:
+    """Names each graph in turn, and one again with too little room for long steps."""
+    if request.param in GRAPHS:
+        return request.param
+    sizes = iter([(1, 0), (1, math.inf)])
+    monkeypatch.setattr("table_publish.plans.lineage._sizes", lambda steps: next(sizes))
+    return "random 0"
+
+
 def test_waves_against_repeated_passes(spark, name):
     tables, waves = range(40), {}
     upstream = {n: {u for t, u in GRAPHS[name] if t == n != u and u in tables} for n in tables}
@@ -48,7 +58,6 @@ def test_waves_against_repeated_passes(spark, name):
     assert bag(found) == bag((n, waves.get(n), n not in waves) for n in tables)
 
 
-@pytest.mark.parametrize("name", GRAPHS)
 def test_inputs_against_repeated_passes(spark, name):
     pairs = {(root, root) for root in range(0, 40, 3)}
     for _ in range(42):
@@ -57,6 +66,21 @@ def test_inputs_against_repeated_passes(spark, name):
     assert bag(inputs_of(roots.union(roots), frame(spark, GRAPHS[name], LINKS))) == bag(pairs)
 
 
+def test_a_chain_of_a_thousand_tables_takes_few_steps(spark):
+    tables = spark.range(1_000).toDF("table_id")
+    with stages(spark) as ran:
+        waves = order_in_waves(tables, tables.selectExpr("*", "table_id - 1 AS upstream_id"))
+    assert bag(waves) == bag((n, n, False) for n in range(1_000))
+    assert len(ran) < 200
+
+
+def test_the_links_into_and_out_of_a_hub_are_never_paired(spark):
+    tables = spark.range(-200_000, 200_001).toDF("table_id")
+    links = tables.selectExpr("greatest(table_id, 0)", "least(table_id, 0)")
+    waves = order_in_waves(tables, links.toDF("table_id", "upstream_id"))
+    assert bag(waves.groupBy("wave").count()) == bag([(0, 200_000), (1, 1), (2, 200_000)])
+
+
 @pytest.mark.parametrize(
     ("durations", "expected"), [([], DEFAULT_SECONDS), ([8], 8), ([8, 8], 8), ([4, 16], 8)]
 )
