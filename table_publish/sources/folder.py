@@ -2,28 +2,35 @@
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterator, Sequence
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from table_publish.errors import PartitionError
-from table_publish.functions.names import column, quote
-from table_publish.sources.catalog import where_partition
+from table_publish.functions.partition_specs import piece_key, piece_value, pieces
+from table_publish.storage import subfolders
 
 
 def read_folder(
-    spark: SparkSession, path: str, partitions: str, file_format: str = "parquet"
+    spark: SparkSession, path: str, partitions: str, file_format: str = "parquet", spec: str = ""
 ) -> DataFrame:
-    """Read a folder of `key=value` subfolders, with the keys typed as in the DDL `partitions`.
+    """Read a folder of `key=value` subfolders, or only the subfolder named `spec`.
 
-    Spark would otherwise guess those types from the names, and so turn '007' into 7 or shift a
-    timestamp with an offset into the session's zone.
+    The keys take their types from the DDL `partitions`. Spark would otherwise guess them from the
+    names, and so turn '007' into 7 or shift a timestamp with an offset into the session's zone.
     """
     declared = {key.name.lower(): key for key in T.StructType.fromDDL(partitions)}
-    found = spark.read.format(file_format).load(path).schema
+    reader = spark.read.format(file_format).option("basePath", path)
+    folder = f"{path}/{_without_wildcards(spec)}"
+    found = reader.load(folder).schema
     if missing := declared.keys() - {name.lower() for name in found.names}:
         raise PartitionError(f"{path} is not partitioned by {', '.join(sorted(missing))}")
     schema = T.StructType([declared.get(column.name.lower(), column) for column in found])
-    return spark.read.format(file_format).schema(schema).load(path)
+    return reader.schema(schema).load(folder)
 
 
 def read_latest_folder(
@@ -31,18 +38,36 @@ def read_latest_folder(
 ) -> DataFrame:
     """Read the newest subfolder that holds rows and has no null key.
 
-    Of the other subfolders, no data column is read.
+    `partitions` lists the keys from the outermost on. The subfolder is chosen by name, so no file
+    of an older one is even listed.
     """
-    rows = read_folder(spark, path, partitions, file_format)
-    keys = T.StructType.fromDDL(partitions).names
-    newest = (
-        rows.select(*map(column, keys))
-        .dropna()
-        .distinct()
-        .orderBy(*(column(key).desc() for key in keys))
-        .selectExpr(*(f"cast({quote(key)} AS string)" for key in keys))
-        .first()
+    for spec in _newest_first(spark, path, T.StructType.fromDDL(partitions).fields):
+        try:
+            rows = read_folder(spark, path, partitions, file_format, spec)
+        except AnalysisException as error:
+            if error.getCondition() == "UNABLE_TO_INFER_SCHEMA":
+                continue
+            raise
+        if not rows.isEmpty():
+            return rows
+    raise PartitionError(f"{path} has no partition by {partitions} with rows and no null key")
+
+
+def _newest_first(spark: SparkSession, path: str, keys: Sequence[T.StructField]) -> Iterator[str]:
+    """Name the partitions under `path` by falling value, listing a level only when it is needed."""
+    key, *inner_keys = keys
+    listing = F.lit("/".join(subfolders(spark, path)))
+    value = piece_value(F.col("name")).try_cast(key.dataType)
+    names = (
+        spark.range(0, 1, 1, 1)
+        .select(F.explode(pieces(listing)).alias("name"))
+        .where((F.lower(piece_key(F.col("name"))) == key.name.lower()) & value.isNotNull())
+        .sortWithinPartitions(value.desc(), F.desc("name"))
     )
-    if newest is None:
-        raise PartitionError(f"{path} has no partition without a null key")
-    return where_partition(rows, dict(zip(keys, newest)))
+    for (name,) in names.collect():
+        inner = _newest_first(spark, f"{path}/{name}", inner_keys) if inner_keys else [""]
+        yield from (f"{name}/{spec}" for spec in inner)
+
+
+def _without_wildcards(name: str) -> str:
+    return re.sub(r"[{}\[\]*?\\]", r"\\\g<0>", name)

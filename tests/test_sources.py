@@ -18,7 +18,10 @@ from table_publish.functions.partition_specs import NULL_PARTITION, parse_spec
 from table_publish.sources.catalog import latest_partition, partition_sizes
 from tests.support import bag
 
-ROWS = [(1, 9, "a/b"), (2, 10, "x+y z"), (3, 10, None), (4, 2, "q=1"), (5, 10, "p%q"), (6, 2, "o'k\\")]
+ROWS = [
+    *((1, 9, "a/b"), (2, 10, "x+y z"), (3, 10, None)),
+    *((4, 2, "q=1"), (5, 10, "p%q"), (6, 2, "o'k\\")),
+]
 
 
 @pytest.fixture
@@ -103,3 +106,17 @@ def test_folder_keys_keep_their_text_or_take_the_declared_type(spark, tmp_path:
     assert bag(read_latest_folder(spark, folder, "k int, m string")) == bag([(3, 10, "x")])
     with pytest.raises(PartitionError, match="not partitioned by day"):
         read_folder(spark, folder, "day date")
+
+
+def test_the_latest_folder_is_found_by_name_and_must_hold_rows(spark, tmp_path: Path):
+    folder = str(tmp_path / "folder")
+    rows = spark.createDataFrame([(1, "a"), (2, "b}{*")], "id int, k string")
+    rows.write.partitionBy("k").parquet(folder)
+    for path in tmp_path.glob("folder/k=a/*.parquet"):
+        path.write_text("deliberately corrupted for the test")
+    rows.select("id").limit(0).write.parquet(f"{folder}/k=c")
+    for name in ("k=d", "other=e", "_temporary"):
+        (tmp_path / "folder" / name).mkdir()
+    assert bag(read_latest_folder(spark, folder, "k string")) == bag([(2, "b}{*")])
+    with pytest.raises(PartitionError, match="no partition"):
+        read_latest_folder(spark, folder, "day date")
