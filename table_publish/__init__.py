@@ -8,8 +8,9 @@ from table_publish.operators.incremental import (
     backfill_partitions,
     replace_latest_partition,
     replace_values,
+    resync_partitions,
 )
-from table_publish.operators.merge import RevisionMerge, upsert
+from table_publish.operators.merge import RevisionMerge, key_ranges, upsert
 from table_publish.operators.publish import Match, Published, overwrite_in_place, publish, restore
 from table_publish.operators.type_mapping import ALL_TEXT, KEEP_TYPES, TypeMapping, map_types
 from table_publish.sources.catalog import list_partitions, read_latest_partition, read_partition
@@ -35,6 +36,7 @@ __all__ = [
     "TypeMapping",
     "append_new_rows",
     "backfill_partitions",
+    "key_ranges",
     "list_partitions",
     "map_types",
     "overwrite_in_place",
@@ -49,6 +51,7 @@ __all__ = [
     "replace_latest_partition",
     "replace_values",
     "restore",
+    "resync_partitions",
     "run_exports",
     "run_from_arguments",
     "upsert",

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import types as T
 
+from table_publish.functions.column_types import SIZED_TEXT, type_ddl
 from table_publish.functions.names import literal
 
 # The spellings in which text is accepted as a date or a time.
@@ -29,15 +30,18 @@ def convert(value: str, source: T.DataType, target: T.DataType, pattern: str | N
     """Convert the expression `value`, giving null where it does not convert.
 
     Text must also match `pattern`, if there is one. Fractions are rounded to integers as
-    PostgreSQL rounds them, and times become seconds since 1970.
+    PostgreSQL rounds them, and times become seconds since 1970. Text is never cut to fit.
     """
-    if source == target:
+    if type_ddl(source) == type_ddl(target):
         return value
     if isinstance(target, T.StringType):
         return to_text(value, source)
+    if isinstance(target, SIZED_TEXT):
+        text = to_text(value, source)
+        return f"CASE WHEN length({text}) <= {target.length} THEN {text} END"
     if isinstance(target, T.BinaryType):
         return f"cast({to_text(value, source)} AS binary)"
-    if isinstance(source, T.StringType):
+    if isinstance(source, (T.StringType, *SIZED_TEXT)):
         parsed = _parse(value, target)
         return f"CASE WHEN {_spelled(value, pattern)} THEN {parsed} END" if pattern else parsed
     if isinstance(source, _TIMES) and isinstance(target, T.TimestampType):
@@ -48,12 +52,12 @@ def convert(value: str, source: T.DataType, target: T.DataType, pattern: str | N
         value = f"round({value})" if isinstance(source, T.DecimalType) else f"rint({value})"
     elif isinstance(source, T.DoubleType) and isinstance(target, T.FloatType):
         return _unless_overflow(f"float({value})", f"abs({value}) = {_INFINITY}")
-    return f"try_cast({value} AS {target.simpleString()})"
+    return f"try_cast({value} AS {type_ddl(target)})"
 
 
 def always_converts(source: T.DataType, target: T.DataType) -> bool:
     """Tell whether every value of `source` converts, so that none needs checking."""
-    if source == target or isinstance(target, (T.StringType, T.BinaryType)):
+    if type_ddl(source) == type_ddl(target) or isinstance(target, (T.StringType, T.BinaryType)):
         return True
     if isinstance(source, _INTEGERS) and isinstance(target, _INTEGERS):
         return _INTEGERS.index(type(source)) < _INTEGERS.index(type(target))

@@ -51,7 +51,8 @@ MISSED_ROWS_BY_DAY = """
         FROM (SELECT DISTINCT loaded_at::DATE + 1 AS midnight FROM postings)
         JOIN postings ON loaded_at < midnight GROUP BY midnight
     ), marked AS (
-        SELECT *, EXISTS (FROM exports WHERE exported_day = op_date AND loaded_at < midnight) AS sent
+        SELECT *,
+               EXISTS (FROM exports WHERE exported_day = op_date AND loaded_at < midnight) AS sent
         FROM postings
     )
     SELECT op_date, count(*) AS row_count, count(*) FILTER (sent) AS delivered_rows,
@@ -89,7 +90,9 @@ MONTH_VERDICTS = f"""
     GROUP BY mon
 """
 
-_UNAMBIGUOUS = "FROM (SELECT DISTINCT * FROM ({})) QUALIFY count(*) OVER (PARTITION BY acc_id, mon) = 1"
+_UNAMBIGUOUS = """
+    FROM (SELECT DISTINCT * FROM ({})) QUALIFY count(*) OVER (PARTITION BY acc_id, mon) = 1
+"""
 _COMPARED = (
     *("inn", "acc_date_op", "acc_num", "active_flag"),
     *("active_flag_end_mon", "avg_fl_age", "avg_fl_age_group"),

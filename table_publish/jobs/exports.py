@@ -7,21 +7,20 @@ from pyspark.sql import functions as F
 
 from table_publish.arguments import run_from_arguments
 from table_publish.concurrency import run_together
-from table_publish.jobs.read_back import labelled, row_counts, union_all
-from table_publish.jobs.workspace import Workspace
+from table_publish.jobs.read_back import export_report, labelled, union_all
+from table_publish.jobs.workspace import Workspace, writer_limit
 from table_publish.operators.cleaning import remove_nul
 from table_publish.operators.export import Export, run_exports
-from table_publish.operators.publish import Published, publish
+from table_publish.operators.publish import publish
 from table_publish.operators.sampling import sample_by_key
 from table_publish.operators.skew import lookup
 from table_publish.operators.type_mapping import map_types
 from table_publish.sources.folder import read_latest_folder
-from table_publish.targets.base import DEFAULT_WRITERS
 
 
 def export_first_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Copy the postings into a target that does not exist yet, with the default type mapping."""
-    space = Workspace(spark, data_dir, DEFAULT_WRITERS)
+    space = Workspace(spark, data_dir, writer_limit(spark))
     target = space.target("postings")
     Export(space.table("postings"), target).run(spark)
     return target.read()
@@ -29,7 +28,7 @@ def export_first_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_latest_partition(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the newest day of the postings, without reading any other day."""
-    space = Workspace(spark, data_dir, DEFAULT_WRITERS)
+    space = Workspace(spark, data_dir, writer_limit(spark))
     target = space.target("postings")
     Export(space.partitioned_table("postings", "op_date"), target, latest="value").run(spark)
     return target.read()
@@ -120,7 +119,7 @@ def monthly_turnover(postings: DataFrame, profiles: DataFrame) -> DataFrame:
 
 def export_derived_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the result of a query, the monthly turnover, with its amounts kept exact."""
-    space = Workspace(spark, data_dir, DEFAULT_WRITERS)
+    space = Workspace(spark, data_dir, writer_limit(spark))
     target = space.target("monthly_turnover")
     turnover = monthly_turnover(space.read("postings"), space.read("company_profiles"))
     publish(turnover, target, "net_amount: decimal(38,2)")
@@ -137,23 +136,11 @@ def export_mart_batch(spark: SparkSession, data_dir: str) -> DataFrame:
         target = space.served_accounts() if name == "account_months" else space.target(name)
         return Export(source, target)
 
-    def report(name: str, export: Export, result: Published | Exception) -> DataFrame:
-        if isinstance(result, Published):
-            types = [type_name for _, type_name in export.target.peek().dtypes]
-            figures = row_counts(export.target).select(
-                F.lit(result.outcome),
-                "main_rows",
-                F.lit(len(types)),
-                F.lit(types.count("string")),
-                "backup_rows",
-            )
-        else:
-            figures = spark.sql("VALUES ('failed', bigint(NULL), int(NULL), int(NULL), bigint(NULL))")
-        columns = ["outcome", "target_rows", "column_count", "text_columns", "backup_rows"]
-        return labelled(figures.toDF(*columns), source_name=name)
-
     exports = run_together(spark, planned, names)
-    return union_all(map(report, names, exports, run_exports(spark, exports)))
+    return union_all(
+        labelled(export_report(spark, export.target, result), source_name=name)
+        for name, export, result in zip(names, exports, run_exports(spark, exports))
+    )
 
 
 def export_test_sample(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,14 +10,10 @@ from pyspark.sql import functions as F
 from table_publish.jobs.read_back import labelled, union_all
 from table_publish.jobs.workspace import MONTH_STARTS, Workspace, between
 from table_publish.operators import incremental
-from table_publish.operators.merge import RevisionMerge, upsert
+from table_publish.operators.merge import RevisionMerge, key_ranges, upsert
 from table_publish.operators.skew import lookup
 from table_publish.operators.type_mapping import map_types
 
-# Operation ids rise with time, so a batch falls into a few of these ranges and only they are
-# rewritten. The modulus bounds the number of partitions, however the ids are spread.
-OPERATION_RANGES = "pmod(op_id div 16777216, 1024)"
-
 
 def replace_latest_partition(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bring the newest month up to date in the served accounts, leaving the others untouched."""
@@ -37,6 +33,15 @@ def backfill_missing_partitions(spark: SparkSession, data_dir: str) -> DataFrame
     return target.read()
 
 
+def resync_changed_months(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rewrite only those months of the served accounts that differ from the warehouse's."""
+    space = Workspace(spark, data_dir)
+    source = space.partitioned_table("account_months", "mon")
+    target = space.served_accounts(partition_by="mon")
+    incremental.resync_partitions(spark, source, target)
+    return target.read()
+
+
 def incremental_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the new postings in three monthly runs and a repeat. Counts them per load and day."""
     space = Workspace(spark, data_dir)
@@ -62,10 +67,15 @@ def upsert_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ledger_merge(space: Workspace) -> RevisionMerge:
-    """Describe the table of operations in force, which follows the postings' revisions."""
+    """Describe the table of operations in force, which follows the postings' revisions.
+
+    It is partitioned by ranges of operation ids, whose width is chosen on the first month.
+    """
+    first_month = space.read("postings").where(between("loaded_at", None, MONTH_STARTS[0]))
+    ranges = key_ranges(first_month, "op_id")
     return RevisionMerge(
-        target=space.target("operations", partition_by=OPERATION_RANGES),
-        voided=space.target("operations_voided", partition_by=OPERATION_RANGES),
+        target=space.target("operations", partition_by=ranges),
+        voided=space.target("operations_voided", partition_by=ranges),
         key="op_id",
         revision="revision",
         arrived_at="loaded_at",

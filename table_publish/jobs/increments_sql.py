@@ -16,6 +16,11 @@ ACCOUNTS_WITH_MISSING_MONTHS = f"""
     {ACCOUNTS_AS_SERVED} ANTI JOIN served_accounts USING (mon) WHERE mon <> ''
 """
 
+ACCOUNTS_WITH_SOURCE_MONTHS = f"""
+    {SERVED_ACCOUNTS} ANTI JOIN (SELECT mon FROM account_months WHERE mon <> '') USING (mon)
+    UNION ALL {ACCOUNTS_AS_SERVED} WHERE mon <> ''
+"""
+
 _MONTHLY_BATCH = """
     CASE WHEN loaded_at < TIMESTAMP '2024-11-01' THEN 1
          WHEN loaded_at < TIMESTAMP '2024-12-01' THEN 2 ELSE 3 END

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from table_publish.jobs.workspace import read_table
-from table_publish.plans import lineage, overrides, partitions, runs
+from table_publish.plans import lineage, overrides, partitions, preflight, runs
 from table_publish.plans.durations import DurationModel
 
 # Runs before this moment train the duration model, and later ones are predicted.
@@ -54,6 +54,12 @@ def export_run_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     return runs.plan_runs(*_tables(spark, data_dir, "export_runs", "target_tables"))
 
 
+def export_preflight(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the reasons for which scheduled runs would be refused, so they can be mended in time."""
+    names = ("export_runs", "source_tables", "source_columns", "source_partitions")
+    return preflight.find_refused_runs(*_tables(spark, data_dir, *names))
+
+
 def leftover_table_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the staging tables that stopped or debug runs left, and how to recover each target."""
     return runs.plan_leftovers(read_table(spark, data_dir, "target_tables"))

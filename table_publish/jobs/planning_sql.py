@@ -9,7 +9,8 @@ def _after_first(text: str, separator: str) -> str:
 
 def _decoded(text: str) -> str:
     units = f"regexp_extract_all({text}, '(?s)%[0-9A-Fa-f]{{2}}|.')"
-    characters = f"list_transform({units}, lambda u: if(length(u) = 3, chr(('0x' || u[2:])::INT), u))"
+    character = "if(length(u) = 3, chr(('0x' || u[2:])::INT), u)"
+    characters = f"list_transform({units}, lambda u: {character})"
     return f"if({text} = '', '', list_aggregate({characters}, 'string_agg', ''))"
 
 
@@ -67,7 +68,8 @@ TYPE_LISTS = f"""
         FROM ({_ENTRIES}) WHERE is_valid GROUP BY ALL
     ), typed AS (
         SELECT *, coalesce(target_type, {_default_type("float")}) AS type_name
-        FROM (SELECT *, lower(column_name) AS name FROM export_runs JOIN source_columns USING (table_id))
+        FROM export_runs
+        JOIN (SELECT *, lower(column_name) AS name FROM source_columns) USING (table_id)
         LEFT JOIN overrides USING (run_id, name)
     )
     SELECT run_id, table_id,
@@ -142,7 +144,7 @@ PARTITION_ORDERS = f"""
            text_latest <> value_latest AS misordered
     FROM (
         SELECT *, list_transform(
-            list_transform(string_split(spec, '/'), lambda p: coalesce({_after_first("p", "=")}, p)),
+            [coalesce({_after_first("piece", "=")}, piece) FOR piece IN string_split(spec, '/')],
             lambda v: if(v SIMILAR TO '[0-9]{{1,18}}', (0, v::BIGINT, ''), (1, 0, v))
         ) AS ranks
         FROM source_partitions WHERE NOT contains(spec, {_NULL_PARTITION})

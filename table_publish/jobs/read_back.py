@@ -5,10 +5,12 @@ from __future__ import annotations
 from collections.abc import Iterable
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from table_publish.operators.publish import Published
 from table_publish.targets.base import Role, Target
+from table_publish.targets.catalog import CatalogTarget
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -43,3 +45,23 @@ def row_counts(target: Target) -> DataFrame:
         for role in (Role.MAIN, Role.BACKUP)
     ]
     return all_tables(target).selectExpr(*counts).toDF("main_rows", "backup_rows")
+
+
+def export_report(spark: SparkSession, target: Target, result: Published | Exception) -> DataFrame:
+    """Describe in one row what an export left in its target. A failed one has no figures."""
+    if isinstance(result, Published):
+        types = [type_name for _, type_name in target.peek().dtypes]
+        widths = F.lit(len(types)), F.lit(types.count("string"))
+        line = row_counts(target).select(F.lit(result.outcome), "main_rows", *widths, "backup_rows")
+    else:
+        line = spark.sql("VALUES ('failed', bigint(NULL), int(NULL), int(NULL), bigint(NULL))")
+    return line.toDF("outcome", "target_rows", "column_count", "text_columns", "backup_rows")
+
+
+def rows_by_writer(target: CatalogTarget) -> DataFrame:
+    """Count the rows that each of a target's `max_writers` wrote in the last load."""
+    # A file's name holds the number of the task that wrote it, as in part-00003-....
+    files = target.spark.table(target.name()).groupBy("_metadata.file_name").count()
+    written = files.selectExpr("int(split(file_name, '-')[1]) + 1 AS writer_no", "count")
+    idle = target.spark.range(1, target.max_writers + 1, 1, 1).selectExpr("int(id)", "0L")
+    return written.union(idle).groupBy("writer_no").agg(F.sum("count").alias("row_count"))

@@ -10,18 +10,24 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from table_publish.concurrency import run_together
 from table_publish.errors import AuditFailed
 from table_publish.jobs.read_back import accounts_by_month, all_tables, labelled, union_all
-from table_publish.jobs.workspace import MONTH_STARTS, Workspace, between, newest_month
+from table_publish.jobs.workspace import (
+    MONTH_STARTS,
+    Workspace,
+    between,
+    newest_month,
+    writer_limit,
+)
 from table_publish.operators.compare import fingerprint, row_diff
 from table_publish.operators.export import Export
 from table_publish.operators.profile import audit_filled_values
 from table_publish.operators.publish import Match, publish, restore
 from table_publish.storage import checkpoint
-from table_publish.targets.base import DEFAULT_WRITERS, Role
+from table_publish.targets.base import Role
 
 
 def export_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace the served accounts with the warehouse's. Returns the target and its backup."""
-    space = Workspace(spark, data_dir, DEFAULT_WRITERS)
+    space = Workspace(spark, data_dir, writer_limit(spark))
     target = space.served_accounts()
     Export(space.table("account_months"), target).run(spark)
     return all_tables(target)
@@ -33,7 +39,7 @@ def export_latest_partition_refresh(spark: SparkSession, data_dir: str) -> DataF
     Columns are matched by name, since a partitioned table lists its partition column last.
     Returns the target and its backup, in which alone the older months survive.
     """
-    space = Workspace(spark, data_dir, DEFAULT_WRITERS)
+    space = Workspace(spark, data_dir, writer_limit(spark))
     source = space.partitioned_table("account_months", "mon")
     target = space.served_accounts()
     Export(source, target, latest="value", match=Match.NAME).run(spark)
@@ -99,14 +105,14 @@ def refresh_with_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_all(run_together(spark, attempt, ["whole_table", "latest_partition"]))
 
 
-def refresh_under_readers(spark: SparkSession, data_dir: str, readers: int = 2) -> DataFrame:
+def refresh_under_readers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh the served accounts while other sessions checksum the target again and again.
 
     Returns per reader the rows it saw first and last, and `torn_reads`: how often it saw anything
     but exactly the backup's or the target's final rows. A read that fails ends the job.
     """
     space = Workspace(spark, data_dir)
-    target = space.served_accounts()
+    target, readers = space.served_accounts(), 2
     all_reading, refreshed = threading.Barrier(readers + 1), threading.Event()
 
     def refresh() -> list[Row]:

@@ -38,7 +38,9 @@ ROWS_ADDED_AND_REMOVED = f"""
     FROM ({SERVED_ACCOUNTS} EXCEPT ALL {ACCOUNTS_AS_SERVED}) GROUP BY ALL
 """
 
-_FILLED = "UNPIVOT (SELECT count(COLUMNS(*)) FROM ({})) ON COLUMNS(*) INTO NAME column_name VALUE {}"
+_FILLED = """
+    UNPIVOT (SELECT count(COLUMNS(*)) FROM ({})) ON COLUMNS(*) INTO NAME column_name VALUE {}
+"""
 
 AUDIT_FINDINGS = f"""
     WITH staged AS (

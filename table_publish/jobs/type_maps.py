@@ -57,6 +57,12 @@ def type_map_wide_table(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def type_mapping_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Try overrides without exporting: each column's type, the rule for it, and its bad values."""
+    overrides = "inn: varchar(12); acc_num: char(20); active_flag: bool; avg_fl_age: tinyint"
+    return conversion_failures(read_table(spark, data_dir, "account_months"), overrides)
+
+
 def export_with_overrides(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the account months with override text as people type it: repeats, strays and all."""
     overrides = (

@@ -109,7 +109,12 @@ OVERRIDES_THAT_HOLD = " UNION ALL ".join(
     ]
 )
 
-_CHECKED = {"inn": "bigint", "acc_id": "bigint", "avg_fl_age": "smallint", "avg_fl_age_group": "int"}
+_CHECKED = {
+    "inn": "bigint",
+    "acc_id": "bigint",
+    "avg_fl_age": "smallint",
+    "avg_fl_age_group": "int",
+}
 _FAULTS = ", ".join(f"if({_fails(name, to)}, '{name}', NULL)" for name, to in _CHECKED.items())
 _SHOWN = ", ".join(
     f"if(faults = '', {_integer(name, to)}::VARCHAR, {name}::VARCHAR) AS {name}"
@@ -121,3 +126,23 @@ ACCOUNTS_LOADED_AND_REJECTED = f"""
            nullif(faults, '') AS bad_columns
     FROM (SELECT *, concat_ws(',', {_FAULTS}) AS faults FROM account_months)
 """
+
+ACCOUNT_COLUMN_MAPPINGS = """
+    WITH mapped (column_name, source_type, target_type, rule) AS (
+        VALUES ('inn', 'string', 'varchar(12)', 'override'),
+               ('mon', 'string', 'string', 'default'),
+               ('acc_date_op', 'timestamp_ntz', 'string', 'default'),
+               ('acc_id', 'string', 'string', 'default'),
+               ('acc_num', 'string', 'char(20)', 'override'),
+               ('active_flag', 'int', 'boolean', 'override'),
+               ('active_flag_end_mon', 'int', 'int', 'default'),
+               ('avg_fl_age', 'int', 'tinyint', 'override'),
+               ('avg_fl_age_group', 'string', 'string', 'default')
+    ), bad (column_name, bad_rows) AS (
+        SELECT 'inn', count(*) FROM account_months WHERE length(inn) > 12
+        UNION ALL SELECT 'acc_num', count(*) FROM account_months WHERE length(acc_num) > 20
+        UNION ALL SELECT 'avg_fl_age', count(*) FROM account_months
+        WHERE avg_fl_age NOT BETWEEN -128 AND 127
+    )
+    SELECT mapped.*, coalesce(bad_rows, 0) AS bad_rows FROM mapped LEFT JOIN bad USING (column_name)
+"""

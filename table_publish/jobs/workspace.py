@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from dataclasses import replace
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
@@ -11,7 +12,8 @@ from pyspark.sql import functions as F
 from table_publish.functions.names import literal
 from table_publish.operators.publish import publish
 from table_publish.operators.type_mapping import KEEP_TYPES
-from table_publish.storage import shared_folder
+from table_publish.storage import full_path, shared_folder
+from table_publish.targets.base import DEFAULT_WRITERS
 from table_publish.targets.catalog import CatalogTarget
 from table_publish.targets.connection import Database, embedded_database
 from table_publish.targets.database import DatabaseTarget
@@ -20,6 +22,9 @@ from table_publish.targets.dialects import identifier
 # The prefix of the session settings `url`, `user` and `password` for the jobs' database.
 DATABASE_SETTINGS = "spark.table_publish.database"
 
+# The session setting that changes the limit of those jobs that limit their writers.
+WRITERS_SETTING = "spark.table_publish.max_writers"
+
 # The moments at which the monthly loads of the ledger's last quarter were taken.
 MONTH_STARTS = ("2024-11-01 00:00:00", "2024-12-01 00:00:00")
 
@@ -51,8 +56,8 @@ class Workspace:
 
     def table(self, name: str) -> str:
         """List an input in the warehouse schema, without copying it, and return its name there."""
-        table = f"{self.warehouse}.{name}"
-        self.spark.catalog.createTable(table, f"{self.data_dir}/{name}.parquet", "parquet")
+        table, path = f"{self.warehouse}.{name}", f"{self.data_dir}/{name}.parquet"
+        self.spark.catalog.createTable(table, full_path(self.spark, path), "parquet")
         return table
 
     def partitioned_table(self, name: str, *keys: str) -> str:
@@ -76,7 +81,8 @@ class Workspace:
     ) -> CatalogTarget:
         """Create a target with the rows and column types that the accounts are served in now."""
         target = self.target(name, partition_by)
-        publish(self.read("served_accounts"), target, KEEP_TYPES, balance=False)
+        unlimited = replace(target, max_writers=None)
+        publish(self.read("served_accounts"), unlimited, KEEP_TYPES, balance=False)
         return target
 
     def database_target(self, name: str, **options) -> DatabaseTarget:
@@ -103,6 +109,11 @@ class Workspace:
         return self.read(name).hint("rebalance", *keys).write.format("parquet").partitionBy(*keys)
 
 
+def writer_limit(spark: SparkSession) -> int:
+    """Tell how many tasks may write to a target at a time: 5, unless the session says otherwise."""
+    return int(spark.conf.get(WRITERS_SETTING, str(DEFAULT_WRITERS)))
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one of the input tables."""
     return spark.read.parquet(f"{data_dir}/{name}.parquet")

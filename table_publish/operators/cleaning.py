@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
+from table_publish.functions.column_types import stored_type
 from table_publish.functions.names import literal, quote
 from table_publish.operators.publish import Match, Published, match_columns, publish
 from table_publish.operators.type_mapping import ALL_TEXT, Types, as_mapping
@@ -49,7 +50,7 @@ def publish_with_quarantine(
     target.recover()
     if target.exists():
         places = match_columns(source.columns, target.peek().schema, match)
-        declared = {name: place.dataType for name, place in places.items()}
+        declared = {name: stored_type(place) for name, place in places.items()}
     checked = [column for column in mapping.plan(source.schema, declared) if column.can_fail]
     is_bad = " OR ".join(column.fails for column in checked) or "false"
     faults = "".join(f", if({column.fails}, {literal(column.name)}, NULL)" for column in checked)

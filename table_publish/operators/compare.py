@@ -82,11 +82,14 @@ def cell_changes(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFra
     )
 
 
-def fingerprint(rows: DataFrame) -> DataFrame:
-    """Sum a table up in one row, `row_count` and `checksum`, whatever the order of its rows."""
+def fingerprint(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Sum a table, or each of its groups, up as `row_count` and `checksum`, in any row order.
+
+    No row is shuffled. Tables that differ get the same figures about once in 2^64 times.
+    """
     cells = ", ".join(f"{quote(name)}, {quote(name)} IS NULL" for name in rows.columns)
-    checksum = f"coalesce(sum(cast(xxhash64({cells}) AS decimal(28,0))), 0)"
-    return rows.selectExpr("count(*) AS row_count", f"{checksum} AS checksum")
+    checksum = F.expr(f"zeroifnull(sum(cast(xxhash64({cells}) AS decimal(28,0)))) AS checksum")
+    return rows.groupBy(*map(quote, by)).agg(F.count("*").alias("row_count"), checksum)
 
 
 def _both(old: DataFrame, new: DataFrame) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from table_publish.errors import PartitionError
 from table_publish.functions.names import column, literal, quote
 from table_publish.functions.partition_specs import parse_spec
+from table_publish.operators.compare import fingerprint
 from table_publish.operators.publish import Match, prepare
 from table_publish.operators.type_mapping import Types, as_mapping, conversion_errors
 from table_publish.sources.catalog import latest_partition, list_partitions, partition_columns
@@ -74,6 +75,28 @@ def backfill_partitions(
     return missing
 
 
+def resync_partitions(
+    spark: SparkSession, table: str, target: Target, types: Types = None
+) -> list[str]:
+    """Replace the source partitions whose rows differ from the target's, and return their values.
+
+    This catches restated history without any record of what changed. Both sides are scanned for
+    their checksums, but only the partitions that differ are written. Values of which the source
+    has no row stay in the target, as do null and empty ones.
+    """
+    name, source = _only_partition_column(spark, table), spark.table(table)
+    rows = prepare(source, target, types, Match.NAME)
+    differing = fingerprint(rows, [name])
+    if target.exists():
+        differing = differing.subtract(fingerprint(target.read(), [name]))
+    values = differing.select(column(name).try_cast(source.schema[name].dataType).cast("string"))
+    with conversion_errors():
+        changed = sorted(value for (value,) in values.collect() if value)
+    log.info("%s differs from %s in %d partitions", target.name(), table, len(changed))
+    replace_values(source, target, name, changed, types)
+    return changed
+
+
 def append_new_rows(
     source: DataFrame, target: Target, progress: Target, arrived_at: str, types: Types = None
 ) -> int:

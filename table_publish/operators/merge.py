@@ -15,6 +15,10 @@ from table_publish.operators.type_mapping import KEEP_TYPES, Types, conversion_e
 from table_publish.storage import checkpoint
 from table_publish.targets.base import Target
 
+_RANGES_PER_BATCH = 32
+_NARROWEST_RANGE = 2**24
+_MOST_RANGES = 1024
+
 
 def upsert(
     source: DataFrame, target: Target, rejects: Target, keys: Sequence[str], types: Types = None
@@ -29,28 +33,33 @@ def upsert(
     rows = prepare(source, target, types, Match.NAME)
     keys = [spelling(rows, name) for name in keys]
     quoted = [quote(name) for name in keys]
-    row = F.struct(*map(quote, rows.columns))
-    accepted = (
-        rows.dropna(subset=quoted)
-        .groupBy(*quoted)
-        .agg(F.min(row).alias("_least"), F.max(row).alias("_greatest"))
-        .where("_least = _greatest")
-        .select("_least.*")
-    )
-    known = target.read() if target.exists() else accepted.limit(0)
-    known = known.selectExpr(*quoted, "true AS _known").distinct()
+    has_null = F.expr(" OR ".join(f"{name} IS NULL" for name in quoted))
+
     with conversion_errors():
-        accepted = checkpoint(lookup(accepted, known, keys, "left"))
+        claims = checkpoint(_claims(rows.where(~has_null), target, quoted))
+    merged, conflicts = claims.where("_variants = 1"), claims.where("_variants > 1").select(*quoted)
 
-    has_null = " OR ".join(f"{name} IS NULL" for name in quoted)
-    rejected = lookup(rows, accepted.select(*quoted), keys, "anti").distinct()
-    reason = f"if({has_null}, 'null_key', 'conflict') AS reject_reason"
-    publish(rejected.selectExpr("*", reason), rejects, KEEP_TYPES)
+    without_key = rows.where(has_null).withColumn("reject_reason", F.lit("null_key"))
+    in_conflict = lookup(rows, conflicts, keys, "semi").select("*", F.lit("conflict"))
+    publish(without_key.union(in_conflict).distinct(), rejects, KEEP_TYPES)
 
     if target.exists():
         target.back_up()
-    target.replace(accepted.select(*quoted), accepted.drop("_known"))
-    return accepted.selectExpr(*quoted, "if(_known, 'updated', 'inserted') AS origin")
+    accepted = lookup(rows.where(~has_null), conflicts, keys, "anti").distinct()
+    target.replace(merged.select(*quoted), accepted)
+    return merged.selectExpr(*quoted, "if(_is_new, 'inserted', 'updated') AS origin")
+
+
+def _claims(rows: DataFrame, target: Target, keys: Sequence[str]) -> DataFrame:
+    """Give each key of `rows` its number of distinct rows, `_variants`, and `_is_new`."""
+    claims = rows.distinct().selectExpr(*keys, "true AS _in_source")
+    if target.exists():
+        claims = claims.union(target.read_near(rows.select(*keys)).selectExpr(*keys, "false"))
+    return (
+        claims.groupBy(*keys)
+        .agg(F.count_if("_in_source").alias("_variants"), F.every("_in_source").alias("_is_new"))
+        .where("_variants > 0")
+    )
 
 
 def key_violations(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -100,50 +109,69 @@ class RevisionMerge:
         decisions = checkpoint(self._decide(batch))
 
         # Cancellations are recorded first: the target must never be the only trace of one.
-        cancelled = decisions.where("_wins AND NOT _is_live")
-        self.voided.replace(cancelled.select(key), cancelled.select(key, "_rank.*"))
-
-        winners = decisions.where("_wins AND _is_live").select("_row.*")
-        changed = decisions.where("if(_is_live, _wins, _was_live)").select(key)
+        cancelled = decisions.where("_wins AND NOT _after.live")
+        self.voided.replace(cancelled.select(key), cancelled.select(key, "_after.rank.*"))
+
+        row = F.struct(*map(quote, batch.columns))
+        winners = (
+            batch.groupBy(key)
+            .agg(F.max_by(row, self._rank(batch)).alias("_row"))
+            .join(decisions.where("NOT (_wins AND _after.live)"), self.key, "anti")
+            .select("_row.*")
+        )
+        changed = decisions.where("if(_after.live, _wins, _was_live)").select(key)
         with conversion_errors():
             self.target.replace(changed, prepare(winners, self.target, self.types, Match.NAME))
 
         change_kind = f"""
-            CASE WHEN _is_live AND NOT _was_live THEN 'inserted'
-                 WHEN _was_live AND NOT _is_live THEN 'deleted'
-                 WHEN _is_live AND _rank.{revision} > _stored.rank.{revision} THEN 'updated'
+            CASE WHEN _after.live != _was_live THEN if(_was_live, 'deleted', 'inserted')
+                 WHEN _was_live AND _after.rank.{revision} > _before.rank.{revision} THEN 'updated'
                  ELSE 'none' END
         """
-        return decisions.selectExpr(key, f"_rank.{revision}", f"{change_kind} AS change_kind")
+        return decisions.selectExpr(key, f"_after.rank.{revision}", f"{change_kind} AS change_kind")
 
     def _decide(self, batch: DataFrame) -> DataFrame:
-        """Set each key's best row in the batch against the best that is stored for it."""
+        """Give each key of the batch its state, (rank, live), `_before` and `_after` the batch.
+
+        `_wins` tells whether the batch has the winning row. Only keys and ranks are shuffled.
+        """
         key = quote(self.key)
-        ranked = (self.revision, self.arrived_at)
-        rank = F.struct(*(column(n).cast(batch.schema[n].dataType).alias(n) for n in ranked))
-
-        def states(rows: DataFrame, live: bool) -> DataFrame:
-            state = F.struct(rank.alias("rank"), F.lit(live).alias("live"))
-            return rows.select(key, state.alias("state"))
-
-        stored = states(batch.limit(0), live=False)
-        for table, live in ((self.target, True), (self.voided, False)):
-            if table.exists():
-                stored = stored.union(states(table.read_near(batch.select(key)), live))
-        stored = stored.groupBy(key).agg(
-            F.max("state").alias("_stored"), F.max("state.live").alias("_in_target")
-        )
-        incoming = batch.groupBy(key).agg(
-            F.max(rank).alias("_incoming"),
-            F.max_by(F.struct(*map(quote, batch.columns)), rank).alias("_row"),
-        )
-        wins = "(_stored IS NULL OR _incoming > _stored.rank)"
-        return incoming.join(stored, self.key, "left").selectExpr(
-            key,
-            "_row",
-            "_stored",
-            f"{wins} AS _wins",
-            "greatest(_incoming, _stored.rank) AS _rank",
-            "_in_target IS TRUE AS _was_live",
-            f"if({wins}, _row.{quote(self.is_void)} IS NOT TRUE, _stored.live) AS _is_live",
+
+        def states(rows: DataFrame, origin: str, live: str) -> DataFrame:
+            state = F.struct(self._rank(batch).alias("rank"), F.expr(live).alias("live"))
+            return rows.select(key, F.lit(origin).alias("_origin"), state.alias("_state"))
+
+        known = states(batch, "batch", f"{quote(self.is_void)} IS NOT TRUE")
+        if self.target.exists():
+            known = known.union(states(self.target.read_near(batch.select(key)), "target", "true"))
+        if self.voided.exists():
+            known = known.union(states(self.voided.read_near(batch.select(key)), "voided", "false"))
+        return (
+            known.groupBy(key)
+            .agg(
+                F.expr("max(_state) FILTER (WHERE _origin = 'batch') AS _offered"),
+                F.expr("max(_state) FILTER (WHERE _origin != 'batch') AS _before"),
+                F.expr("bool_or(_origin = 'target') AS _was_live"),
+            )
+            .where("_offered IS NOT NULL")
+            .withColumn("_wins", F.expr("_before IS NULL OR _offered.rank > _before.rank"))
+            .withColumn("_after", F.expr("if(_wins, _offered, _before)"))
+            .drop("_offered")
         )
+
+    def _rank(self, batch: DataFrame) -> Column:
+        """Order a key's rows in the batch's own types, which the target may store as text."""
+        names = (self.revision, self.arrived_at)
+        return F.struct(*(column(n).cast(batch.schema[n].dataType).alias(n) for n in names))
+
+
+def key_ranges(batch: DataFrame, key: str) -> str:
+    """Write a `partition_by` that cuts an integer key into ranges, sized on a typical batch.
+
+    Where keys rise with time, later batches fall into the last ranges, and a merge rewrites only
+    those. However the keys are spread, the number of partitions stays bounded.
+    """
+    least, greatest = batch.agg(F.min(column(key)), F.max(column(key))).first()
+    span = 0 if least is None else greatest - least
+    width = max(span // _RANGES_PER_BATCH, _NARROWEST_RANGE)
+    return f"pmod({quote(key)} div {width}, {_MOST_RANGES})"

@@ -42,8 +42,9 @@ def profile_columns(rows: DataFrame) -> DataFrame:
     def figures(column: T.StructField) -> list[str]:
         value = quote(column.name)
         longest = f"max(length({value}))" if isinstance(column.dataType, T.StringType) else "NULL"
-        hashed = value if isinstance(column.dataType, T.AtomicType) else f"to_json({value})"
-        sketch = f"hll_sketch_agg(if({value} IS NULL, NULL, xxhash64({hashed})), {_DISTINCT_SKETCH_BITS})"
+        flat = value if isinstance(column.dataType, T.AtomicType) else f"to_json({value})"
+        hashed = f"if({value} IS NULL, NULL, xxhash64({flat}))"
+        sketch = f"hll_sketch_agg({hashed}, {_DISTINCT_SKETCH_BITS})"
         return ["count(*)", f"count(*) - count({value})", longest, f"hll_sketch_estimate({sketch})"]
 
     report = "row_count bigint, null_count bigint, max_length int, distinct_estimate bigint"
@@ -127,7 +128,7 @@ def decimal_precision(rows: DataFrame) -> DataFrame:
 
 
 def conversion_failures(rows: DataFrame, types: Types) -> DataFrame:
-    """Give each column's mapped type, the rule that chose it, and its values that do not convert."""
+    """Give each column's mapped type, the rule that chose it, and how many values do not fit."""
     figures = {
         column.name: [
             literal(column.source_type.simpleString()),

@@ -14,14 +14,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 from table_publish.errors import AuditFailed, NoBackup, SchemaMismatch
+from table_publish.functions.column_types import column_type_list, stored_type
 from table_publish.functions.names import quote
-from table_publish.operators.type_mapping import (
-    KEEP_TYPES,
-    Types,
-    as_mapping,
-    column_type_list,
-    conversion_errors,
-)
+from table_publish.operators.type_mapping import Types, as_mapping, conversion_errors
 from table_publish.storage import checkpoint
 from table_publish.targets.base import Role, Target
 from table_publish.targets.database import DatabaseTarget
@@ -129,8 +124,7 @@ def prepare(
     if not target.exists():
         return mapping.apply(source)
     places = match_columns(source.columns, target.peek().schema, match)
-    declared = {name: place.dataType for name, place in places.items()}
-    rows = KEEP_TYPES.apply(mapping.apply(source, declared), declared)
+    rows = mapping.apply(source, {name: stored_type(place) for name, place in places.items()})
     if rows.columns == [place.name for place in places.values()]:
         return rows
     return rows.selectExpr(*(f"{quote(name)} AS {quote(to.name)}" for name, to in places.items()))

@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from table_publish.functions.names import quote
 from table_publish.storage import checkpoint
 
+_PRECEDING = (Window.unboundedPreceding, -1)
+
+# By new column, the aggregate function and the column that it aggregates.
+_Totals = Mapping[str, tuple[Callable[[str], Column], str]]
+
 
 def lookup(
     rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner"
@@ -53,25 +58,7 @@ def with_preceding(
     blocks = rows.repartitionByRange(*keys, *order).withColumn("_block", F.spark_partition_id())
     blocks = checkpoint(blocks)
 
-    preceding = (Window.unboundedPreceding, -1)
-    earlier_blocks = Window.partitionBy(*keys).orderBy("_block").rowsBetween(*preceding)
-    earlier_rows = Window.partitionBy("_block", *keys).orderBy(*order).rowsBetween(*preceding)
-    place = F.struct("_block", *keys)
-
-    # Only the first key of a block can continue into it: this has at most one row per block.
-    carried = (
-        blocks.groupBy("_block", *keys)
-        .agg(*(total(quote(source)).alias(name) for name, (total, source) in totals.items()))
-        .select(
-            place.alias("_place"),
-            F.count("*").over(earlier_blocks).alias("_earlier_blocks"),
-            F.struct(
-                *(total(name).over(earlier_blocks).alias(name) for name, (total, _) in totals.items())
-            ).alias("_carried"),
-        )
-        .where("_earlier_blocks > 0")
-    )
-
+    earlier_rows = Window.partitionBy("_block", *keys).orderBy(*order).rowsBetween(*_PRECEDING)
     results = []
     for name, (total, source) in totals.items():
         inside, before = total(quote(source)).over(earlier_rows), F.col("_carried")[name]
@@ -79,5 +66,25 @@ def with_preceding(
             results.append((F.zeroifnull(inside) + F.zeroifnull(before)).alias(name))
         else:
             results.append(F.greatest(inside, before).alias(name))
-    joined = blocks.join(F.broadcast(carried), place == F.col("_place"), "left")
+
+    # Only the first key of a block can continue into it, so this has at most one row per block.
+    carried = F.broadcast(_carried_into_blocks(blocks, keys, totals))
+    joined = blocks.join(carried, F.struct("_block", *keys) == F.col("_place"), "left")
     return joined.select(*map(quote, rows.columns), *results)
+
+
+def _carried_into_blocks(blocks: DataFrame, keys: Sequence[str], totals: _Totals) -> DataFrame:
+    """Give each `_place`, (block, keys), whose key began earlier the totals `_carried` into it."""
+    earlier = Window.partitionBy(*keys).orderBy("_block").rowsBetween(*_PRECEDING)
+    per_block = [total(quote(source)).alias(name) for name, (total, source) in totals.items()]
+    carried = [total(name).over(earlier).alias(name) for name, (total, _) in totals.items()]
+    return (
+        blocks.groupBy("_block", *keys)
+        .agg(*per_block)
+        .select(
+            F.struct("_block", *keys).alias("_place"),
+            F.struct(*carried).alias("_carried"),
+            F.count("*").over(earlier).alias("_earlier_blocks"),
+        )
+        .where("_earlier_blocks > 0")
+    )

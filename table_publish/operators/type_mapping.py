@@ -14,6 +14,7 @@ import re
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass, field
+from itertools import pairwise
 from typing import Literal
 
 from pyspark.sql import DataFrame
@@ -21,44 +22,10 @@ from pyspark.sql import types as T
 
 from table_publish.errors import ConversionError, OverrideError, SettingError
 from table_publish.functions.casts import always_converts, convert
+from table_publish.functions.column_types import declare_lengths, default_type, named_type
 from table_publish.functions.names import literal, quote
 
-# The type names that an override may use, in PostgreSQL's and Spark's spellings.
-TYPE_NAMES: dict[str, T.DataType] = {
-    "smallint": T.ShortType(),
-    "int2": T.ShortType(),
-    "int": T.IntegerType(),
-    "integer": T.IntegerType(),
-    "int4": T.IntegerType(),
-    "bigint": T.LongType(),
-    "int8": T.LongType(),
-    "real": T.FloatType(),
-    "float4": T.FloatType(),
-    "float": T.DoubleType(),
-    "float8": T.DoubleType(),
-    "double": T.DoubleType(),
-    "double precision": T.DoubleType(),
-    "decimal": T.DecimalType(10, 0),
-    "numeric": T.DecimalType(10, 0),
-    "bool": T.BooleanType(),
-    "boolean": T.BooleanType(),
-    "text": T.StringType(),
-    "varchar": T.StringType(),
-    "character varying": T.StringType(),
-    "string": T.StringType(),
-    "bytea": T.BinaryType(),
-    "binary": T.BinaryType(),
-    "date": T.DateType(),
-    "timestamp": T.TimestampType(),
-    "timestamptz": T.TimestampType(),
-    "timestamp with time zone": T.TimestampType(),
-    "timestamp without time zone": T.TimestampNTZType(),
-    "timestamp_ntz": T.TimestampNTZType(),
-}
-
-_DECIMAL = re.compile(r"(?:decimal|numeric) ?\( ?([0-9]+) ?(?:, ?([0-9]+) ?)?\)")
-_MAX_PRECISION = 38
-_FAILURE = re.compile(r"a value of column `.*?` does not convert to [\w(),]+")
+_FAILURE = re.compile(r"a value of column `.*?` does not convert to [\w(),]+( then [\w(),]+)?")
 
 
 def parse_overrides(text: str | None) -> dict[str, str]:
@@ -75,56 +42,38 @@ def parse_overrides(text: str | None) -> dict[str, str]:
     return overrides
 
 
-def named_type(type_name: str, column_name: str) -> T.DataType:
-    """Look up the type that an override names for a column."""
-    if type_name in TYPE_NAMES:
-        return TYPE_NAMES[type_name]
-    if decimal := _DECIMAL.fullmatch(type_name):
-        precision, scale = int(decimal[1]), int(decimal[2] or 0)
-        if max(scale, 1) <= precision <= _MAX_PRECISION:
-            return T.DecimalType(precision, scale)
-    raise OverrideError(f"unknown type {type_name!r} for column {column_name!r}")
-
-
-def default_type(source: T.DataType) -> T.DataType:
-    """Give the type that a column takes in a new target when no override names it."""
-    if isinstance(source, (T.ShortType, T.IntegerType)):
-        return T.IntegerType()
-    if isinstance(source, T.LongType):
-        return source
-    return T.DoubleType() if isinstance(source, T.FractionalType) else T.StringType()
-
-
-def column_type_list(schema: T.StructType) -> str:
-    """List the columns that are not text with their types, as DDL. The list may be empty."""
-    typed = (column for column in schema if not isinstance(column.dataType, T.StringType))
-    return ", ".join(f"{quote(column.name)} {column.dataType.simpleString()}" for column in typed)
-
-
 @dataclass(frozen=True)
 class ColumnMapping:
-    """How one column is converted. The expressions are Spark SQL over the source's columns."""
+    """How one column is converted. The expressions are Spark SQL over the source's columns.
+
+    A value becomes `target_type` and is then stored as `stored_type`. The two differ only where an
+    override disagrees with an existing target, which keeps its types.
+    """
 
     name: str
     source_type: T.DataType
     target_type: T.DataType
+    stored_type: T.DataType
     rule: Literal["override", "target", "default"]
     pattern: str | None = None
 
     @property
     def can_fail(self) -> bool:
-        return not always_converts(self.source_type, self.target_type)
+        steps = pairwise([self.source_type, self.target_type, self.stored_type])
+        return not all(always_converts(*step) for step in steps)
 
     @property
     def value_or_null(self) -> str:
-        return convert(quote(self.name), self.source_type, self.target_type, self.pattern)
+        value = convert(quote(self.name), self.source_type, self.target_type, self.pattern)
+        return convert(value, self.target_type, self.stored_type)
 
     @property
     def value_or_error(self) -> str:
         if not self.can_fail:
             return self.value_or_null
-        name, type_name = quote(self.name), self.target_type.simpleString()
-        message = literal(f"a value of column {name} does not convert to {type_name}")
+        name = quote(self.name)
+        types = dict.fromkeys(to.simpleString() for to in (self.target_type, self.stored_type))
+        message = literal(f"a value of column {name} does not convert to {', then '.join(types)}")
         error = f"CASE WHEN {name} IS NOT NULL THEN raise_error({message}) END"
         return f"coalesce({self.value_or_null}, {error})"
 
@@ -162,31 +111,29 @@ class TypeMapping:
         """Decide each column's type. `declared` has the target's types by source column."""
         overrides = parse_overrides(self.overrides)
         patterns = {name.lower(): pattern for name, pattern in self.patterns.items()}
-        plan = []
+        declared, plan = declared or {}, []
         for column in schema:
             name, source, key = column.name, column.dataType, column.name.lower()
             if key in overrides:
                 target, rule = named_type(overrides[key], name), "override"
-            elif declared and name in declared:
+            elif name in declared:
                 target, rule = declared[name], "target"
             else:
                 target, rule = self.default(source), "default"
-            plan.append(ColumnMapping(name, source, target, rule, patterns.get(key)))
+            stored = declared.get(name, target)
+            plan.append(ColumnMapping(name, source, target, stored, rule, patterns.get(key)))
         return plan
 
     def apply(self, rows: DataFrame, declared: Mapping[str, T.DataType] | None = None) -> DataFrame:
         """Convert all columns in one projection, keeping their names and order."""
         plan = self.plan(rows.schema, declared)
-        if all(column.source_type == column.target_type for column in plan):
+        if all(column.source_type == column.target_type == column.stored_type for column in plan):
             return rows
         strict = self.on_error == "fail"
-        return rows.selectExpr(
-            *(
-                f"{column.value_or_error if strict else column.value_or_null}"
-                f" AS {quote(column.name)}"
-                for column in plan
-            )
-        )
+        values = [column.value_or_error if strict else column.value_or_null for column in plan]
+        named = [f"{value} AS {quote(name)}" for value, name in zip(values, rows.columns)]
+        types = {column.name: column.stored_type for column in plan}
+        return declare_lengths(rows.selectExpr(*named), types)
 
 
 Types = TypeMapping | str | None

@@ -59,12 +59,11 @@ class DurationModel:
             F.avg("log_rows").alias("usual_log_rows")
         )
         names = [f"x{position}" for position in range(len(_FEATURES))]
-        training = checkpoint(
-            _with_sizes(measured, usual_rows, columns).selectExpr(
-                "ln(cast(ended_at - started_at AS decimal(20,6))) AS label",
-                *(f"cast({feature} AS double) AS {name}" for feature, name in zip(_FEATURES, names)),
-            )
+        training = _with_sizes(measured, usual_rows, columns).selectExpr(
+            "ln(cast(ended_at - started_at AS decimal(20,6)))",
+            *(f"cast({feature} AS double)" for feature in _FEATURES),
         )
+        training = checkpoint(training.toDF("label", *names))
         shortest, longest = training.agg(F.min("label"), F.max("label")).first()
         if shortest == longest:
             constant = math.log(DEFAULT_SECONDS) if shortest is None else shortest

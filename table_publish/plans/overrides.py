@@ -102,8 +102,8 @@ def find_schema_drift(runs: DataFrame, columns: DataFrame, targets: DataFrame) -
         .distinct()
     )
     exports = lookup(exports, columns.select("table_id").distinct(), ["table_id"], "semi")
-    names = targets.select("schema_name", "table_name", "target_id")
-    pairs = lookup(exports, names, ["schema_name", "table_name"]).select("table_id", "target_id")
+    listed = targets.select("schema_name", "table_name", "target_id", "column_list")
+    pairs = lookup(exports, listed, ["schema_name", "table_name"])
 
     expected = columns.select(
         "table_id",
@@ -111,7 +111,8 @@ def find_schema_drift(runs: DataFrame, columns: DataFrame, targets: DataFrame) -
         F.col("column_name").alias("source_column"),
         default_type_name("data_type", floating="double precision").alias("expected_type"),
     )
-    actual = targets.selectExpr("target_id", "posexplode(column_list)").selectExpr(
+    actual = pairs.selectExpr("table_id", "target_id", "posexplode(column_list)").selectExpr(
+        "table_id",
         "target_id",
         "pos + 1 AS column_no",
         "col.column_name AS target_column",
@@ -126,8 +127,8 @@ def find_schema_drift(runs: DataFrame, columns: DataFrame, targets: DataFrame) -
     """
     place = ["table_id", "target_id", "column_no"]
     return (
-        lookup(pairs, expected, ["table_id"])
-        .join(lookup(pairs, actual, ["target_id"]), place, "full")
+        lookup(pairs.select("table_id", "target_id"), expected, ["table_id"])
+        .join(actual, place, "full")
         .selectExpr(*place, f"{finding} AS finding", "source_column", "target_column")
         .dropna(subset="finding")
     )

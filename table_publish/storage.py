@@ -95,6 +95,12 @@ def subfolders(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in found if status.isDirectory())
 
 
+def full_path(spark: SparkSession, path: str) -> str:
+    """Write a path as a URI. A catalog would take a relative one to lie in a schema's folder."""
+    file_system, located = _locate(spark, path)
+    return file_system.makeQualified(located).toString()
+
+
 def _locate(spark: SparkSession, folder: str) -> tuple[JavaObject, JavaObject]:
     path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(folder)
     return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), path

@@ -1,5 +1,5 @@
 """Continuous exports with Structured Streaming.
 
 Each function returns a `DataStreamWriter`, for the caller to give a trigger and start. A batch is
-one load of the target, so trigger by the minute, or with `run_available`, rather than by the second.
+one load of the target, so trigger by the minute or with `run_available`, not by the second.
 """

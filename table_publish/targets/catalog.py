@@ -27,6 +27,9 @@ from table_publish.storage import is_own_folder, new_folder, remove_own_folder,
 from table_publish.targets.base import DEFAULT_WRITERS, Role, Target, limit_writers
 from table_publish.targets.catalog_tables import PART, Table, part_of
 
+# Rows for up to this many partitions are not shuffled first: each task writes a file in each.
+_FEW_PARTS = 8
+
 
 @dataclass(frozen=True)
 class CatalogTarget(Target):
@@ -103,11 +106,12 @@ class CatalogTarget(Target):
 
         The files that this retires stay until the next change, for readers still at work on them.
         """
+        touched = self._parts_of(keys)
         try:
             if not self.exists():
-                self.stage(rows)
+                self._stage_parts(rows, touched)
                 self.publish_staging()
-            elif (touched := self._parts_of(keys)) is None:
+            elif touched is None:
                 self._remove_own_retired_folders()
                 self.stage(lookup(self.read(), keys, keys.columns, "anti").union(rows))
                 self.publish_staging()
@@ -187,6 +191,10 @@ class CatalogTarget(Target):
         wanted += f" OR {PART} IS NULL" if NULL_PARTITION in parts else ""
         return self.spark.table(self._table().name).where(wanted).drop(PART)
 
+    def _stage_parts(self, rows: DataFrame, parts: set[str] | None) -> None:
+        are_few = parts is not None and len(parts) <= _FEW_PARTS
+        self.stage(rows, balance=self.max_writers is not None or not are_few)
+
     def _replace_in_parts(self, keys: DataFrame, rows: DataFrame, touched: set[str]) -> None:
         """Stage the touched partitions, and switch to them in one statement where there is one."""
         main = self._table()
@@ -196,7 +204,7 @@ class CatalogTarget(Target):
             whole_parts = keys.columns == [self._partitioning()] and NULL_PARTITION not in replaced
             if not whole_parts:
                 rows = lookup(self._read_parts(replaced), keys, keys.columns, "anti").union(rows)
-        self.stage(rows, balance=len(touched) > 1 or self.max_writers is not None)
+        self._stage_parts(rows, touched)
         staged = self._part_folders(Role.STAGING)
         if not staged:
             main.drop_parts(replaced)

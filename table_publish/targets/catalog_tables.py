@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Collection, Iterable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 from pyspark.sql import types as T
 
+from table_publish.concurrency import run_together
 from table_publish.errors import UnsupportedTarget
+from table_publish.functions.column_types import column_definition
 from table_publish.functions.names import literal
 from table_publish.functions.partition_specs import NULL_PARTITION, parse_spec
 from table_publish.sources.catalog import describe
@@ -59,7 +61,7 @@ class Table:
         if isinstance(model, Table):
             definition = f"LIKE {model.name}"
         else:
-            definition = f"({model.toNullable().toDDL()}) USING parquet"
+            definition = f"({', '.join(map(column_definition, model))}) USING parquet"
             definition += f" PARTITIONED BY ({PART})" if partitioning else ""
         definition += f" LOCATION {literal(folder)}"
         if partitioning:
@@ -81,8 +83,13 @@ class Table:
         listing = self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()
         return {part_of(spec): spec for (spec,) in listing}
 
-    def part_folders(self, parts: Iterable[str]) -> dict[str, str]:
-        return {p: describe(self.spark, self.name, _partition(p))["location"] for p in parts}
+    def part_folders(self, parts: Collection[str]) -> dict[str, str]:
+        """Give each part's folder. The catalog tells only one per statement."""
+
+        def folder(part: str) -> str:
+            return describe(self.spark, self.name, _partition(part))["location"]
+
+        return dict(zip(parts, run_together(self.spark, folder, parts)))
 
     def add_parts(self, folders: Mapping[str, str]) -> None:
         added = [f"{_partition(part)} LOCATION {literal(path)}" for part, path in folders.items()]

@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from table_publish.errors import IncompleteWrite
-from table_publish.functions.names import column
+from table_publish.functions.column_types import column_type_list
+from table_publish.functions.names import column, spelling
 from table_publish.operators.profile import split_bounds
-from table_publish.operators.type_mapping import column_type_list
 from table_publish.storage import in_portions
 from table_publish.targets.base import DEFAULT_WRITERS, Role, Target, limit_writers
 from table_publish.targets.connection import Database
@@ -57,18 +57,21 @@ class DatabaseTarget(Target):
         return self.database.has_table(self.schema, role.value + self.table)
 
     def read(self, role: Role = Role.MAIN) -> DataFrame:
-        table = self.sql_name(role)
-        return self.database.read(table, self._slices(table))
+        return self._read(self.sql_name(role))
 
     def peek(self) -> DataFrame:
         return self.database.read(f"(SELECT * FROM {self.sql_name()} FETCH FIRST ROW ONLY) t")
 
     def read_near(self, keys: DataFrame) -> DataFrame:
-        rows, key = self.read(), keys.schema[0]
+        """Read the range that the first key column spans, if it is an integer, or else all."""
+        key = keys.schema[0]
         if not isinstance(key.dataType, T.IntegralType):
-            return rows
+            return self.read()
         least, greatest = keys.agg(F.min(column(key.name)), F.max(column(key.name))).first()
-        return rows.where(column(key.name).between(least, greatest))
+        if least is None:
+            return self.peek().limit(0)
+        in_range = f"{identifier(spelling(self.peek(), key.name))} BETWEEN {least} AND {greatest}"
+        return self._read(f"(SELECT * FROM {self.sql_name()} WHERE {in_range}) near")
 
     def distinct_values(self, name: str) -> DataFrame:
         values = f"{identifier(name)} AS v"
@@ -100,7 +103,7 @@ class DatabaseTarget(Target):
 
     def replace(self, keys: DataFrame, rows: DataFrame) -> None:
         """Send only the keys and rows given. With an index on the keys, nothing else is read."""
-        key_table = f"{Role.STAGING.value}{self.table}__keys"
+        key_table = f"{Role.STAGING.value}_keys_{self.table}"
         main, listed = self.sql_name(), identifier(self.schema, key_table)
         try:
             self.stage(rows)
@@ -126,6 +129,9 @@ class DatabaseTarget(Target):
         """Name one of the tables, quoted for use in the database's SQL."""
         return identifier(self.schema, role.value + self.table)
 
+    def _read(self, table: str) -> DataFrame:
+        return self.database.read(table, self._slices(table))
+
     def _create(self, name: str, rows: DataFrame, balance: bool) -> None:
         """Write `rows` to a new table, in the main table's own column types if that exists."""
         table = identifier(self.schema, name)

@@ -109,6 +109,7 @@ ODD_ROWS: dict[str, list[dict]] = {
             [
                 {"type_overrides": "Имя: INT;; :x;y:; имя ;a:b:c; padded: date;\f"},
                 {"type_overrides": "имя: date; ИМЯ : Text", "db_url": " eMpTy"},
+                {"type_overrides": "имя: int; ИМЯ: money; other: money", "outcome": "failed"},
                 {"type_overrides": "\r\n", "max_partition": " true", "planned_rows": 2**62},
                 {"type_overrides": None, "target_table": "tmp_backup_t", "outcome": None},
                 {"started_at": EVENING, "ended_at": DECEMBER, "target_table": "T"},

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter
+from copy import copy
 from dataclasses import replace
 from itertools import count
 from pathlib import Path
@@ -11,12 +12,12 @@ from urllib.parse import unquote, urlparse
 import pytest
 from pyspark.sql import SparkSession
 
-from table_publish import CatalogTarget, Role, publish, replace_values, restore
+from table_publish import KEEP_TYPES, CatalogTarget, Role, publish, replace_values, restore
 from table_publish.errors import ConversionError, SettingError, UnsupportedTarget
 from table_publish.sources.catalog import describe
 from table_publish.storage import remove_own_folder
 from table_publish.targets.base import limit_writers
-from tests.support import bag, executed_plan, frame
+from tests.support import bag, executed_plan, frame, stages
 
 COLUMNS = "id bigint, mon string"
 OLD = [(1, "a"), (2, "b"), (3, "c")]
@@ -26,21 +27,18 @@ class Killed(BaseException):
     """Stands for the death of the job: no handler may clean up after it."""
 
 
-class DyingSession:
-    """A session that carries out only so many statements that change the catalog."""
+def dying_session(spark: SparkSession, changes: int) -> SparkSession:
+    """Give the session as one that carries out only so many statements that change the catalog."""
+    made = count()
 
-    def __init__(self, spark: SparkSession, changes: int):
-        self._spark, self._changes_left = spark, changes
+    def sql(statement: str):
+        if statement.startswith(("CREATE", "ALTER", "DROP")) and next(made) >= changes:
+            raise Killed
+        return spark.sql(statement)
 
-    def sql(self, statement: str):
-        if statement.startswith(("CREATE", "ALTER", "DROP")):
-            if self._changes_left == 0:
-                raise Killed
-            self._changes_left -= 1
-        return self._spark.sql(statement)
-
-    def __getattr__(self, name: str):
-        return getattr(self._spark, name)
+    session = copy(spark)
+    session.sql = sql
+    return session
 
 
 def files(target: CatalogTarget, role: Role = Role.MAIN) -> set[str]:
@@ -118,6 +116,23 @@ def test_an_existing_table_keeps_its_definition_views_and_files(spark, schema, t
     assert all(path.exists() for path in original)
 
 
+def test_nested_types_can_be_kept(spark, schema):
+    rows = spark.sql("SELECT array(named_struct('a b', 1, 'c:d', map('k', 2.5))) AS `x.y`")
+    target = CatalogTarget(spark, schema, "t", None)
+    for _ in range(2):
+        publish(rows, target, KEEP_TYPES)
+        assert target.read().collect() == rows.collect()
+
+
+def test_rows_for_few_partitions_are_written_by_the_tasks_that_have_them(spark, schema):
+    target = CatalogTarget(spark, schema, "t", None, "mon")
+    rows = spark.range(0, 600, 1, 6).selectExpr("id", "'a' AS mon")
+    with stages(spark) as ran:
+        for _ in range(2):
+            replace_values(rows, target, "mon", ["a"])
+    assert ran == [6, 6]
+
+
 def test_a_backup_of_another_shape_is_replaced_but_never_restored(spark, schema):
     spark.sql(f"CREATE TABLE {schema}.backup_t USING parquet AS SELECT 1.5 AS other")
     target = CatalogTarget(spark, schema, "t")
@@ -191,7 +206,7 @@ def test_a_job_killed_at_any_statement_leaves_old_or_new_rows(spark, schema, nam
         listed = {row.tableName for row in spark.sql(f"SHOW TABLES IN {schema}").collect()}
         assert listed <= {"t", "backup_t"}
         try:
-            change(source, replace(target, spark=DyingSession(spark, changes)))
+            change(source, replace(target, spark=dying_session(spark, changes)))
             break
         except Killed:
             target.recover()

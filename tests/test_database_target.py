@@ -48,7 +48,11 @@ def appends(monkeypatch) -> list[list[int]]:
 
 @pytest.mark.parametrize(
     ("given", "added"),
-    [("", "?prepareThreshold=0"), ("?ssl=true", "&prepareThreshold=0"), ("?prepareThreshold=3", "")],
+    [
+        ("", "?prepareThreshold=0"),
+        ("?ssl=true", "&prepareThreshold=0"),
+        ("?prepareThreshold=3", ""),
+    ],
 )
 def test_the_pooler_option_is_added_to_a_postgresql_address(given, added):
     url = f"jdbc:postgresql://db.example.invalid/marts{given}"

@@ -12,6 +12,7 @@ from table_publish import (
     publish,
     replace_latest_partition,
     replace_values,
+    resync_partitions,
 )
 from tests.support import bag, frame
 
@@ -62,6 +63,15 @@ def test_backfill_reads_and_adds_only_what_is_missing(spark, schema, make_target
     assert bag(target.read()) == bag([("2024-01-01", 1), ("2024-01-02", 0), ("2024-01-03", 3)])
 
 
+def test_resync_replaces_only_the_partitions_that_differ(spark, schema, make_target):
+    source = [("a", 1), ("b", 2), ("b ", None), ("c", 6), (None, 7)]
+    table, target = stored(spark, schema, source, COLUMNS, "mon"), make_target(partition_by="mon")
+    publish(frame(spark, [*HELD, ("dropped", 8)], COLUMNS), target)
+    assert resync_partitions(spark, table, target) == ["b", "b ", "c"]
+    assert resync_partitions(spark, table, target) == []
+    assert bag(target.read()) == bag([*source[:4], *HELD[4:], ("dropped", 8)])
+
+
 def test_appends_lose_and_double_nothing_across_a_stop(spark, make_target, monkeypatch):
     target, progress = make_target(partition_by="load_no"), make_target("progress")
     arrivals = [(n, datetime(2024, 1, 1, 0, 0, 0, n)) for n in (1, 1, 2, 3)]

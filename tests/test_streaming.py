@@ -20,7 +20,7 @@ from tests.support import bag, frame
 
 
 class Feed:
-    """A landing folder whose every delivery is exported, stopped uncommitted, and exported again."""
+    """A landing folder whose every delivery is exported, left uncommitted and exported again."""
 
     def __init__(self, spark: SparkSession, folder: Path, columns: str, export: Callable):
         self.spark, self.folder, self.columns, self.export = spark, folder, columns, export

@@ -10,12 +10,8 @@ from pyspark.sql import types as T
 
 from table_publish import ALL_TEXT, KEEP_TYPES, TypeMapping, map_types
 from table_publish.errors import ConversionError, OverrideError, SettingError
-from table_publish.operators.type_mapping import (
-    column_type_list,
-    conversion_errors,
-    named_type,
-    parse_overrides,
-)
+from table_publish.functions.column_types import column_type_list, named_type
+from table_publish.operators.type_mapping import conversion_errors, parse_overrides
 from tests.support import settings
 
 ACCOUNTS = (
@@ -40,7 +36,8 @@ ACCOUNTS = (
             "active_flag_end_mon int, avg_fl_age decimal(38,18)",
         ),
         (
-            "a smallint, b int, c bigint, d tinyint, e float, f numeric, g double, h decimal(38,18)",
+            "a smallint, b int, c bigint, d tinyint, e float, f numeric, g double,"
+            " h decimal(38,18)",
             None,
             "a int, b int, c bigint, e double, f double, g double, h double",
         ),
@@ -75,7 +72,9 @@ def test_decimal_spellings(name):
     assert named_type(name, "amount") == T.DecimalType(18, 2)
 
 
-@pytest.mark.parametrize("name", ["money", "decimal(39,0)", "decimal(2,3)", "decimal(0)", "int)"])
+@pytest.mark.parametrize(
+    "name", ["money", "decimal(39,0)", "decimal(2,3)", "decimal(0)", "varchar(0)", "int)"]
+)
 def test_unknown_types_are_refused_by_column(name):
     with pytest.raises(OverrideError, match="'amount'"):
         named_type(name, "amount")
@@ -106,6 +105,12 @@ CONVERSIONS = [
     ("double('NaN')", "int", None),
     ("1e300", "real", None),
     ("double('-Infinity')", "real", "-Infinity"),
+    ("'1e999'", "float8", None),
+    ("'-inf'", "float8", "-Infinity"),
+    ("128", "tinyint", None),
+    ("'ёж'", "varchar(2)", "ёж"),
+    ("'ab '", "character varying (2)", None),
+    ("-10", "char(2)", None),
     ("-1", "bool", "true"),
     ("'no'", "bool", "false"),
     ("'2024'", "date", None),
