@@ -49,6 +49,10 @@ class UnsupportedTarget(PublishError):
     """The existing target is of a kind that cannot be replaced safely."""
 
 
+class TargetBusy(PublishError):
+    """Another load of the same target began before this one had staged its rows."""
+
+
 class TargetUnreachable(PublishError):
     """No connection to the target database could be opened."""
 

@@ -61,15 +61,19 @@ MISSED_ROWS_BY_DAY = """
     FROM marked GROUP BY op_date
 """
 
-_LISTED = """
-    coalesce(replace(replace(replace({}, '%', '%25'), '/', '%2F'), '=', '%3D'),
-             '__HIVE_DEFAULT_PARTITION__')
-"""
+# The characters that a catalog writes as %XX in a partition's name.
+_ESCAPED = r"""[\x01-\x1F"#%''*/:=?\[\\\]^{\x7F]"""
+
+
+def _listed(value: str) -> str:
+    character = f"if(c SIMILAR TO '{_ESCAPED}', printf('%%%02X', ord(c)), c)"
+    text = f"list_aggregate([{character} FOR c IN string_split({value}, '')], 'string_agg', '')"
+    return f"coalesce({text}, '__HIVE_DEFAULT_PARTITION__')"
+
 
 PARTITION_SIZES = f"""
     SELECT currency, channel,
-           'currency=' || {_LISTED.format("currency")} || '/channel=' || {_LISTED.format("channel")}
-               AS spec,
+           'currency=' || {_listed("currency")} || '/channel=' || {_listed("channel")} AS spec,
            count(*) AS row_count
     FROM (SELECT nullif(currency, '') AS currency, nullif(channel, '') AS channel FROM postings)
     GROUP BY currency, channel

@@ -19,7 +19,7 @@ def replace_latest_partition(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bring the newest month up to date in the served accounts, leaving the others untouched."""
     space = Workspace(spark, data_dir)
     source = space.partitioned_table("account_months", "mon")
-    target = space.served_accounts(partition_by="mon")
+    target = space.served_accounts_by_month()
     incremental.replace_latest_partition(spark, source, target)
     return target.read()
 
@@ -28,7 +28,7 @@ def backfill_missing_partitions(spark: SparkSession, data_dir: str) -> DataFrame
     """Add to the served accounts the months of which they have no row."""
     space = Workspace(spark, data_dir)
     source = space.partitioned_table("account_months", "mon")
-    target = space.served_accounts(partition_by="mon")
+    target = space.served_accounts_by_month()
     incremental.backfill_partitions(spark, source, target)
     return target.read()
 
@@ -37,7 +37,7 @@ def resync_changed_months(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite only those months of the served accounts that differ from the warehouse's."""
     space = Workspace(spark, data_dir)
     source = space.partitioned_table("account_months", "mon")
-    target = space.served_accounts(partition_by="mon")
+    target = space.served_accounts_by_month()
     incremental.resync_partitions(spark, source, target)
     return target.read()
 

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import uuid
-from dataclasses import replace
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
@@ -15,9 +14,10 @@ from table_publish.operators.type_mapping import KEEP_TYPES
 from table_publish.storage import full_path, shared_folder
 from table_publish.targets.base import DEFAULT_WRITERS
 from table_publish.targets.catalog import CatalogTarget
-from table_publish.targets.connection import Database, embedded_database
+from table_publish.targets.connection import Database
 from table_publish.targets.database import DatabaseTarget
 from table_publish.targets.dialects import identifier
+from table_publish.targets.embedded import embedded_database
 
 # The prefix of the session settings `url`, `user` and `password` for the jobs' database.
 DATABASE_SETTINGS = "spark.table_publish.database"
@@ -56,9 +56,7 @@ class Workspace:
 
     def table(self, name: str) -> str:
         """List an input in the warehouse schema, without copying it, and return its name there."""
-        table, path = f"{self.warehouse}.{name}", f"{self.data_dir}/{name}.parquet"
-        self.spark.catalog.createTable(table, full_path(self.spark, path), "parquet")
-        return table
+        return self._list_input(name, f"{self.warehouse}.{name}")
 
     def partitioned_table(self, name: str, *keys: str) -> str:
         """Store an input in the warehouse schema, partitioned, and return its name there."""
@@ -76,13 +74,16 @@ class Workspace:
         """Name a target in the serving schema that does not exist yet."""
         return CatalogTarget(self.spark, self.serving, name, self.max_writers, partition_by)
 
-    def served_accounts(
-        self, name: str = "accounts", partition_by: str | None = None
-    ) -> CatalogTarget:
-        """Create a target with the rows and column types that the accounts are served in now."""
-        target = self.target(name, partition_by)
-        unlimited = replace(target, max_writers=None)
-        publish(self.read("served_accounts"), unlimited, KEEP_TYPES, balance=False)
+    def served_accounts(self, name: str = "accounts") -> CatalogTarget:
+        """Make the accounts, as they are served now, a target. Their files are only ever read."""
+        target = self.target(name)
+        self._list_input("served_accounts", target.name())
+        return target
+
+    def served_accounts_by_month(self) -> CatalogTarget:
+        """Copy the accounts, as they are served now, to a target that is partitioned by month."""
+        target = self.target("accounts", partition_by="mon")
+        publish(self.read("served_accounts"), target, KEEP_TYPES)
         return target
 
     def database_target(self, name: str, **options) -> DatabaseTarget:
@@ -104,6 +105,11 @@ class Workspace:
         self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {name} LOCATION {literal(folder)}")
         return name
 
+    def _list_input(self, name: str, table: str) -> str:
+        path = full_path(self.spark, f"{self.data_dir}/{name}.parquet")
+        self.spark.catalog.createTable(table, path, "parquet")
+        return table
+
     def _partitioned(self, name: str, keys: tuple[str, ...]) -> DataFrameWriter:
         # Unlike a repartition, a rebalance splits a partition that is too large for one task.
         return self.read(name).hint("rebalance", *keys).write.format("parquet").partitionBy(*keys)

@@ -23,12 +23,6 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 _own_folders: set[str] = set()
 
 
-def runs_in_one_process(spark: SparkSession) -> bool:
-    """Tell whether the session's tasks run inside its own JVM, as under `local[n]`."""
-    master = spark.sparkContext.master
-    return master == "local" or master.startswith("local[")
-
-
 def shared_folder(spark: SparkSession) -> str:
     """Return the session's checkpoint folder, which lies under `spark.checkpoint.dir`.
 

@@ -13,19 +13,21 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import cached_property
+from posixpath import basename
 from urllib.parse import unquote
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from table_publish.errors import UnsupportedTarget
+from table_publish.errors import TargetBusy, UnsupportedTarget
 from table_publish.functions.names import literal, quote
 from table_publish.functions.partition_specs import NULL_PARTITION, piece_value
 from table_publish.operators.skew import lookup
-from table_publish.storage import is_own_folder, new_folder, remove_own_folder, subfolders
+from table_publish.storage import is_own_folder, new_folder, remove_own_folder
 from table_publish.targets.base import DEFAULT_WRITERS, Role, Target, limit_writers
-from table_publish.targets.catalog_tables import PART, Table, part_of
+from table_publish.targets.catalog_tables import PART, Table
+from table_publish.targets.retention import unused_folders
 
 # Rows for up to this many partitions are not shuffled first: each task writes a file in each.
 _FEW_PARTS = 8
@@ -80,9 +82,11 @@ class CatalogTarget(Target):
                 # Without this, each task opens a file in each partition. Hot partitions are split.
                 rows = rows.hint("rebalance", PART)
         staging.drop()
-        model = self._table() if self.exists() else rows.schema
-        staging.create(model, new_folder(self._loads), partitioning)
+        folder = new_folder(self._loads)
+        staging.create(self._table() if self.exists() else rows.schema, folder, partitioning)
         limit_writers(rows, self.max_writers, balance).write.insertInto(staging.name)
+        if not staging.exists() or basename(staging.entry().folder) != basename(folder):
+            raise TargetBusy(f"another load took over {self.name(Role.STAGING)} during this one")
 
     def back_up(self) -> None:
         self._point(Role.BACKUP, at=Role.MAIN)
@@ -136,23 +140,7 @@ class CatalogTarget(Target):
 
         Ask between loads, and give readers time to finish before removing any of them.
         """
-        shown: dict[str, set[str | None]] = {n: set() for n in subfolders(self.spark, self._loads)}
-        for table in filter(Table.exists, [*map(self._table, Role), self._previous]):
-            entry = table.entry()
-            whole = {None: entry.folder}
-            folders = table.part_folders(table.parts()) if entry.partitioning else whole
-            for part, folder in folders.items():
-                for load in shown.keys() & folder.split("/"):
-                    shown[load].add(part)
-        retired = []
-        for load, parts in shown.items():
-            folder = f"{self._loads}/{load}"
-            if not parts:
-                retired.append(folder)
-            elif None not in parts:
-                specs = (name for name in subfolders(self.spark, folder) if name.startswith(PART))
-                retired += [f"{folder}/{spec}" for spec in specs if part_of(spec) not in parts]
-        return retired
+        return unused_folders(self.spark, self._loads, [*map(self._table, Role), self._previous])
 
     @cached_property
     def _loads(self) -> str:

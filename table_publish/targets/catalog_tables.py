@@ -47,13 +47,14 @@ class Table:
         """Look the table up, refusing one that cannot be switched to other files."""
         found = describe(self.spark, self.name)
         partitioning = found.get("table_properties", {}).get(PARTITIONING)
-        if found.get("provider", "").lower() not in _FILE_FORMATS or "location" not in found:
+        provider = found.get("provider", "").lower()
+        if provider not in _FILE_FORMATS or "location" not in found:
             raise UnsupportedTarget(f"{self.name} is not a table of plain files")
         if found.get("partition_columns") and partitioning is None:
             raise UnsupportedTarget(f"{self.name} is partitioned, but not through partition_by")
         columns = [(column["name"], column["type"]) for column in found["columns"]]
-        storage = [found.get(key) for key in ("provider", "serde_library", "num_buckets")]
-        layout = (columns, storage, partitioning)
+        file_format = found.get("serde_library") if provider == "hive" else provider
+        layout = (columns, file_format, found.get("num_buckets"), partitioning)
         return Entry(found["location"], partitioning, found["type"] == "MANAGED", layout)
 
     def create(self, model: Table | T.StructType, folder: str, partitioning: str | None) -> None:

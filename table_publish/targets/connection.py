@@ -1,13 +1,12 @@
 """A relational database: Spark's JDBC source for rows, and one connection for statements.
 
 Spark offers no way to run several statements in a transaction. This module therefore opens a
-connection with the same JDBC driver, in the session's JVM, so no Python driver is needed.
+connection with the same JDBC driver, in the session's JVM, so Python needs no client library.
 """
 
 from __future__ import annotations
 
 import logging
-import uuid
 from collections.abc import Callable, Sequence
 from contextlib import suppress
 from dataclasses import dataclass, field
@@ -19,7 +18,6 @@ from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
 from table_publish.errors import DatabaseError, SettingError, TargetUnreachable
-from table_publish.storage import runs_in_one_process
 from table_publish.targets.dialects import Dialect, dialect_of
 
 log = logging.getLogger(__name__)
@@ -173,26 +171,6 @@ class Database:
         return (cause.getSQLState() or "").startswith(_PASSING_STATES)
 
 
-def embedded_database(spark: SparkSession, with_grants: bool = False) -> Database:
-    """Create an empty database in the memory of a local session, for trials and tests.
-
-    It opens no port, so no other process can see it, and it ends with the session's JVM.
-    """
-    if not runs_in_one_process(spark):
-        raise SettingError("executors cannot reach an embedded database: give a database address")
-    system = spark._jvm.java.lang.System
-    system.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
-    url = f"jdbc:derby:memory:{uuid.uuid4().hex}"
-    database = Database(spark, f"{url};create=true", user="publisher", wait_seconds=0)
-    if with_grants:
-        setting = "'derby.database.sqlAuthorization', 'true'"
-        database.transact(f"CALL SYSCS_UTIL.SYSCS_SET_DATABASE_PROPERTY({setting})")
-        # The setting takes effect at the next start. Derby reports a shutdown as a failed login.
-        with suppress(TargetUnreachable):
-            Database(spark, f"{url};shutdown=true", "publisher", attempts=1).check_reachable()
-    return database
-
-
 def stored_password(spark: SparkSession, provider: str, alias: str) -> str:
     """Fetch a password from a Hadoop credential store, such as `jceks://hdfs/path/db.jceks`."""
     session_settings = spark.sparkContext._jsc.hadoopConfiguration()

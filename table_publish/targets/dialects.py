@@ -13,7 +13,7 @@ POOLER_OPTION = "prepareThreshold=0"
 
 @dataclass(frozen=True)
 class Dialect:
-    """A database's driver and its statement templates, which take quoted names."""
+    """A database's JDBC driver and its statement templates, which take quoted names."""
 
     url_prefix: str
     driver: str

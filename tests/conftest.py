@@ -10,7 +10,7 @@ from pyspark.sql import SparkSession
 
 from table_publish import CatalogTarget, Database, DatabaseTarget, Target
 from table_publish.functions.names import literal
-from table_publish.targets.connection import embedded_database
+from table_publish.targets.embedded import embedded_database
 from tests.odd_tables import write_odd_tables
 from tests.support import local_session
 

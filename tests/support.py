@@ -23,19 +23,22 @@ def data_dir(scale: str) -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 
-def local_session(folder: Path, **settings: str) -> SparkSession:
-    """Start a local session that keeps all its files in `folder`."""
-    defaults = {
+def local_session(folder: Path, catalog: str = "in-memory") -> SparkSession:
+    """Start a local session that keeps all its files in `folder`, and tries each task twice."""
+    values = {
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "4g",
         "spark.buffer.pageSize": "1m",
+        "spark.sql.artifact.isolation.enabled": "false",
+        "spark.sql.catalogImplementation": catalog,
+        "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "UTC",
         "spark.sql.warehouse.dir": str(folder / "warehouse"),
         "spark.checkpoint.dir": str(folder / "shared"),
     }
-    spark = SparkSession.builder.master("local[*]").config(map=defaults | settings).getOrCreate()
+    spark = SparkSession.builder.master("local[*, 2]").config(map=values).getOrCreate()
     spark.sparkContext.setLogLevel("OFF")
     return spark
 

@@ -10,10 +10,10 @@ from pathlib import Path
 from urllib.parse import unquote, urlparse
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrameWriter, SparkSession
 
 from table_publish import KEEP_TYPES, CatalogTarget, Role, publish, replace_values, restore
-from table_publish.errors import ConversionError, SettingError, UnsupportedTarget
+from table_publish.errors import ConversionError, SettingError, TargetBusy, UnsupportedTarget
 from table_publish.sources.catalog import describe
 from table_publish.storage import remove_own_folder
 from table_publish.targets.base import limit_writers
@@ -81,6 +81,22 @@ def test_a_failed_load_leaves_no_folder(spark, schema, tmp_path):
     assert not list(tmp_path.glob("*/_loads/t/*"))
 
 
+def test_the_staging_table_of_an_overlapping_load_is_never_published(spark, schema, monkeypatch):
+    target, insert = CatalogTarget(spark, schema, "t"), DataFrameWriter.insertInto
+    publish(frame(spark, OLD, COLUMNS), target)
+
+    def overtaken(writer: DataFrameWriter, staging: str) -> None:
+        insert(writer, staging)
+        spark.sql(f"DROP TABLE {staging}")
+        spark.sql(f"CREATE TABLE {staging} LIKE {target.name()}")
+
+    monkeypatch.setattr(DataFrameWriter, "insertInto", overtaken)
+    with pytest.raises(TargetBusy):
+        publish(frame(spark, OLD[:1], COLUMNS), target)
+    assert bag(target.read()) == bag(OLD)
+    assert not target.exists(Role.BACKUP)
+
+
 def test_a_managed_backup_never_takes_the_targets_files_with_it(spark, schema):
     target = CatalogTarget(spark, schema, "t")
     frame(spark, [], COLUMNS).write.saveAsTable(target.name(Role.BACKUP))
