@@ -1,27 +1,20 @@
-"""Follow the links between tables, to any depth: export order and stale targets.
-
-Each step joins ids alone and ends in a checkpoint in the shared folder, so plans stay short and a
-lost executor costs one step at most. Steps double in length while that is cheap, so a chain of a
-thousand tables takes ten of them.
-"""
+"""What the links between tables mean for their exports: the order, and which targets are stale."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from itertools import repeat
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from table_publish.functions.parameters import parameter
 from table_publish.operators.skew import lookup
 from table_publish.plans.runs import target_name
+from table_publish.plans.walks import walk
 from table_publish.storage import checkpoint
 
-# Steps are doubled only if the join that does it gives at most this many rows per original link,
-# or so few rows in all that they cost less than the steps they save.
-_ROWS_PER_LINK = 16
-_FEW_ROWS = 1_000_000
+# A hub is built from at least this many tables and has at least this share of all links. The share
+# bounds the number of hubs.
+_HUB_LINKS = 100
+_HUB_SHARE = 0.001
 
 
 def order_in_waves(tables: DataFrame, lineage: DataFrame) -> DataFrame:
@@ -33,19 +26,12 @@ def order_in_waves(tables: DataFrame, lineage: DataFrame) -> DataFrame:
     ids = tables.select("table_id")
     links = lookup(_links(lineage), ids, ["table_id"], "semi")
     links = lookup(links, ids.toDF("upstream_id"), ["upstream_id"], "semi")
-    waves, walked = _walk(ids.toDF("node"), links.select("upstream_id", "table_id"), keep=F.max)
+    waves, walked = walk(ids.toDF("node"), links.select("upstream_id", "table_id"), keep=F.max)
     return waves.selectExpr(
         "node AS table_id", f"nullif(distance, {walked}) AS wave", f"distance = {walked} AS blocked"
     )
 
 
-def inputs_of(roots: DataFrame, lineage: DataFrame) -> DataFrame:
-    """Pair each distinct `table_id` of `roots` with itself and every `input_id` behind it."""
-    starts = roots.selectExpr("table_id", "table_id AS node").distinct()
-    inputs, _ = _walk(starts, _links(lineage), keep=F.min)
-    return inputs.selectExpr("table_id", "node AS input_id")
-
-
 def find_stale_targets(runs: DataFrame, lineage: DataFrame, partitions: DataFrame) -> DataFrame:
     """Tell for each target whether any input got a partition after its last good export began."""
     good = runs.where((F.col("outcome") == "ok") & parameter("sample_data").isNull())
@@ -56,16 +42,44 @@ def find_stale_targets(runs: DataFrame, lineage: DataFrame, partitions: DataFram
         .agg(F.max(F.struct("started_at", "run_id", "table_id")).alias("last"))
         .selectExpr("target_name", "last.table_id", "last.started_at AS exported_at")
     )
-    newest = partitions.groupBy(F.col("table_id").alias("input_id")).agg(
-        F.max("created_at").alias("created_at")
+    return lookup(exports, sum_up_inputs(exports, lineage, partitions), ["table_id"]).selectExpr(
+        "*", "(newest_data_at > exported_at) IS TRUE AS stale"
     )
-    freshness = (
-        lookup(inputs_of(exports, lineage), newest, ["input_id"], "left")
+
+
+def inputs_of(roots: DataFrame, lineage: DataFrame) -> DataFrame:
+    """Pair each distinct `table_id` of `roots` with itself and every `input_id` behind it."""
+    inputs, _ = walk(roots.selectExpr("table_id", "table_id AS node").distinct(), _links(lineage))
+    return inputs.selectExpr("table_id", "node AS input_id")
+
+
+def sum_up_inputs(roots: DataFrame, lineage: DataFrame, partitions: DataFrame) -> DataFrame:
+    """Give each distinct `table_id` of `roots` its `input_count` and their `newest_data_at`.
+
+    The many tables that read a hub are never paired with the many behind it. A root's own inputs
+    end at the hubs, and those behind are found once for all roots that reach the same hubs.
+    """
+    hubs = _hubs(lineage)
+    own = inputs_of(roots, lineage.where(~F.col("table_id").isin(hubs)))
+    if not hubs:
+        return _count_and_newest(own, "table_id", partitions)
+
+    reached = own.where(F.col("input_id").isin(hubs)).groupBy("table_id")
+    reached = checkpoint(reached.agg(F.sort_array(F.collect_set("input_id")).alias("hubs")))
+    starts = reached.select("hubs").distinct().selectExpr("hubs", "explode(hubs) AS node")
+    shared, _ = walk(starts, _links(lineage))
+    shared = shared.selectExpr("hubs", "node AS input_id")
+
+    own = lookup(lookup(own, reached, ["table_id"], "left"), shared, ["hubs", "input_id"], "anti")
+    behind_hubs = lookup(reached, _count_and_newest(shared, "hubs", partitions), ["hubs"])
+    return (
+        _count_and_newest(own, "table_id", partitions)
+        .unionByName(behind_hubs.drop("hubs"))
         .groupBy("table_id")
-        .agg(F.count("*").alias("input_count"), F.max("created_at").alias("newest_data_at"))
-    )
-    return lookup(exports, freshness, ["table_id"]).selectExpr(
-        "*", "(newest_data_at > exported_at) IS TRUE AS stale"
+        .agg(
+            F.sum("input_count").alias("input_count"),
+            F.max("newest_data_at").alias("newest_data_at"),
+        )
     )
 
 
@@ -74,50 +88,16 @@ def _links(lineage: DataFrame) -> DataFrame:
     return lineage.where("table_id != upstream_id").select("table_id", "upstream_id").distinct()
 
 
-def _walk(
-    starts: DataFrame, links: DataFrame, keep: Callable[[str], Column]
-) -> tuple[DataFrame, int]:
-    """Carry each row of `starts` from its `node` along `links`, whose columns are (from, to).
+def _hubs(lineage: DataFrame) -> list[int]:
+    least = max(_HUB_LINKS, _HUB_SHARE * lineage.count())
+    hubs = lineage.groupBy("table_id").count().where(F.col("count") >= least)
+    return [hub.table_id for hub in hubs.dropna().collect()]
 
-    Returns each distinct row at each node it gets to, with the least or greatest `distance` as
-    `keep` decides, and the distance walked. A distance below that is final. Final distances leave
-    no gap, so the walk ends as soon as none lies just below.
-    """
-    found, walked = starts.withColumn("distance", F.lit(0)), 0
-    for length, steps in _steps(links):
-        moved = lookup(found.where(F.col("distance") > walked - length), steps, ["node"])
-        moved = moved.withColumns({"node": F.col("next"), "distance": F.col("distance") + length})
-        both = found.unionByName(moved.drop("next"))
-        found = checkpoint(both.groupBy(starts.columns).agg(keep("distance").alias("distance")))
-        walked += length
-        if found.where(F.col("distance") == walked - 1).isEmpty():
-            break
-    return found, walked
-
-
-def _steps(links: DataFrame) -> Iterator[tuple[int, DataFrame]]:
-    """Yield, without end, a length and all (`node`, `next`) that a chain of this length joins.
-
-    The length stays as it is once doubling would multiply the rows, as it does around a table with
-    very many links in and out. The walk then takes more steps to the same result.
-    """
-    length, steps = 1, checkpoint(links.toDF("node", "next"))
-    yield length, steps
-    link_count, doubled_rows = _sizes(steps)
-    while doubled_rows <= max(_ROWS_PER_LINK * link_count, _FEW_ROWS):
-        doubled = lookup(steps.toDF("node", "via"), steps.toDF("via", "next"), ["via"])
-        length, steps = 2 * length, checkpoint(doubled.drop("via").distinct())
-        yield length, steps
-        _, doubled_rows = _sizes(steps)
-    yield from repeat((length, steps))
-
-
-def _sizes(steps: DataFrame) -> tuple[int, int]:
-    """Count the steps, and the rows that joining them end to end would give, without that join."""
+
+def _count_and_newest(inputs: DataFrame, by: str, partitions: DataFrame) -> DataFrame:
+    per_table = partitions.groupBy(F.col("table_id").alias("input_id"))
     return (
-        steps.selectExpr("stack(2, node, 1, 0, next, 0, 1) AS (node, leaving, arriving)")
-        .groupBy("node")
-        .agg(F.sum("leaving").alias("leaving"), F.sum("arriving").alias("arriving"))
-        .selectExpr("zeroifnull(sum(leaving))", "zeroifnull(sum(double(leaving) * arriving))")
-        .first()
+        lookup(inputs, per_table.agg(F.max("created_at").alias("newest")), ["input_id"], "left")
+        .groupBy(by)
+        .agg(F.count("*").alias("input_count"), F.max("newest").alias("newest_data_at"))
     )

@@ -11,7 +11,7 @@ import pytest
 
 from table_publish.errors import SettingError
 from table_publish.plans.durations import DEFAULT_SECONDS, DurationModel
-from table_publish.plans.lineage import inputs_of, order_in_waves
+from table_publish.plans.lineage import inputs_of, order_in_waves, sum_up_inputs
 from table_publish.storage import shared_folder
 from tests.support import bag, frame, stages
 
@@ -43,7 +43,7 @@ def name(request, monkeypatch) -> str:
     if request.param in GRAPHS:
         return request.param
     sizes = iter([(1, 0), (1, math.inf)])
-    monkeypatch.setattr("table_publish.plans.lineage._sizes", lambda steps: next(sizes))
+    monkeypatch.setattr("table_publish.plans.walks._sizes", lambda steps: next(sizes))
     return "random 0"
 
 
@@ -58,14 +58,36 @@ def test_waves_against_repeated_passes(spark, name):
     assert bag(found) == bag((n, waves.get(n), n not in waves) for n in tables)
 
 
-def test_inputs_against_repeated_passes(spark, name):
-    pairs = {(root, root) for root in range(0, 40, 3)}
+def inputs_by_passes(roots: range, links: list[tuple]) -> set[tuple]:
+    pairs = {(root, root) for root in roots}
     for _ in range(42):
-        pairs |= {(r, u) for r, n in pairs for t, u in GRAPHS[name] if t == n and u is not None}
+        pairs |= {(r, u) for r, n in pairs for t, u in links if t == n and u is not None}
+    return pairs
+
+
+def test_inputs_against_repeated_passes(spark, name):
+    pairs = inputs_by_passes(range(0, 40, 3), GRAPHS[name])
     roots = spark.range(0, 40, 3).toDF("table_id")
     assert bag(inputs_of(roots.union(roots), frame(spark, GRAPHS[name], LINKS))) == bag(pairs)
 
 
+@pytest.mark.parametrize("seed", range(2))
+def test_inputs_behind_shared_hubs_count_once(spark, monkeypatch, seed):
+    monkeypatch.setattr("table_publish.plans.lineage._HUB_LINKS", 3)
+    links, created = random_links(seed), {n: n * 7 % 41 for n in range(0, 42, 2)}
+    pairs = inputs_by_passes(range(40), links)
+    inputs = {root: {n for r, n in pairs if r == root} for root in range(40)}
+    found = sum_up_inputs(
+        spark.range(40).toDF("table_id"),
+        frame(spark, links, LINKS),
+        frame(spark, list(created.items()), "table_id bigint, created_at int"),
+    )
+    assert bag(found) == bag(
+        (root, len(tables), max((created[n] for n in tables if n in created), default=None))
+        for root, tables in inputs.items()
+    )
+
+
 def test_a_chain_of_a_thousand_tables_takes_few_steps(spark):
     tables = spark.range(1_000).toDF("table_id")
     with stages(spark) as ran:
@@ -77,7 +99,11 @@ def test_a_chain_of_a_thousand_tables_takes_few_steps(spark):
 def test_the_links_into_and_out_of_a_hub_are_never_paired(spark):
     tables = spark.range(-200_000, 200_001).toDF("table_id")
     links = tables.selectExpr("greatest(table_id, 0)", "least(table_id, 0)")
-    waves = order_in_waves(tables, links.toDF("table_id", "upstream_id"))
+    links = links.toDF("table_id", "upstream_id")
+    sums = sum_up_inputs(tables, links, tables.selectExpr("*", "0 AS created_at"))
+    input_counts = [(1, 200_000), (200_001, 1), (200_002, 200_000)]
+    assert bag(sums.groupBy("input_count").count()) == bag(input_counts)
+    waves = order_in_waves(tables, links)
     assert bag(waves.groupBy("wave").count()) == bag([(0, 200_000), (1, 1), (2, 200_000)])
 
 
