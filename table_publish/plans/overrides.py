@@ -54,35 +54,13 @@ def audit_overrides(runs: DataFrame, columns: DataFrame) -> DataFrame:
 def planned_type_lists(runs: DataFrame, columns: DataFrame) -> DataFrame:
     """Derive for each run the list of non-text column types with which its target is created.
 
-    A table's columns travel as one array, the size of the list itself, so runs are never
-    multiplied by columns.
+    A schedule repeats the same exports, so each distinct source and override text is worked out
+    only once.
     """
-    listed = F.struct(
-        "column_no",
-        F.lower("column_name").alias("name"),
-        default_type_name("data_type").alias("type"),
-    )
-    tables = columns.groupBy("table_id").agg(F.sort_array(F.collect_list(listed)).alias("columns"))
-
-    # Reversed, so that the first entry found for a name is the last one written.
-    entries = F.transform(F.reverse(F.split(parameter("type_overrides"), ";")), _entry)
-    entries = F.filter(entries, lambda entry: entry.is_valid).alias("entries")
-
-    def declaration(column: Column) -> Column:
-        place = F.array_position("entries.column_name", column["name"]).cast("int")
-        type_name = F.coalesce(F.get("entries", place - 1).target_type, column["type"])
-        return F.concat(column["name"], F.lit(" "), F.nullif(type_name, F.lit("text")))
-
-    return (
-        lookup(runs.select("run_id", "table_id", entries), tables, ["table_id"])
-        .withColumn("declared", F.array_compact(F.transform("columns", declaration)))
-        .selectExpr(
-            "run_id",
-            "table_id",
-            "array_join(declared, ', ') AS type_list",
-            "cast(size(columns) - size(declared) AS bigint) AS text_columns",
-        )
-    )
+    export = ["table_id", "type_overrides"]
+    runs = runs.select("run_id", *export).fillna("", "type_overrides")
+    lists = _type_lists(runs.select(export).distinct(), columns)
+    return lookup(runs, lists, export).drop("type_overrides")
 
 
 def find_schema_drift(runs: DataFrame, columns: DataFrame, targets: DataFrame) -> DataFrame:
@@ -134,6 +112,39 @@ def find_schema_drift(runs: DataFrame, columns: DataFrame, targets: DataFrame) -
     )
 
 
+def _type_lists(exports: DataFrame, columns: DataFrame) -> DataFrame:
+    """Add `type_list` and `text_columns` to each export whose table has columns.
+
+    A table's columns travel as one array, about the size of the one value that is made from it.
+    """
+    listed = F.struct(
+        "column_no",
+        F.lower("column_name").alias("name"),
+        default_type_name("data_type").alias("type"),
+    )
+    tables = columns.groupBy("table_id").agg(F.sort_array(F.collect_list(listed)).alias("columns"))
+
+    # Reversed, so that the first entry found for a name is the last one written.
+    entries = F.transform(F.reverse(F.split("type_overrides", ";")), _entry)
+    entries = F.filter(entries, lambda entry: entry.is_valid)
+
+    def declaration(column: Column) -> Column:
+        place = F.array_position("entries.column_name", column["name"]).cast("int")
+        type_name = F.coalesce(F.get("entries", place - 1).target_type, column["type"])
+        return F.concat(column["name"], F.lit(" "), F.nullif(type_name, F.lit("text")))
+
+    return (
+        lookup(exports, tables, ["table_id"])
+        .withColumn("entries", entries)
+        .withColumn("declared", F.array_compact(F.transform("columns", declaration)))
+        .selectExpr(
+            *exports.columns,
+            "array_join(declared, ', ') AS type_list",
+            "cast(size(columns) - size(declared) AS bigint) AS text_columns",
+        )
+    )
+
+
 def _entry(piece: Column) -> Column:
     """Split one `column: type` entry at its first ':'."""
     name = F.lower(trimmed(F.substring_index(piece, ":", 1)))
