@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from table_publish.functions.names import column, quote, spelling
@@ -15,6 +15,8 @@ from table_publish.operators.type_mapping import KEEP_TYPES, Types, conversion_e
 from table_publish.storage import checkpoint
 from table_publish.targets.base import Target
 
+# What `key_ranges` aims for. Narrower ranges would mean small files, and more would burden the
+# catalog.
 _RANGES_PER_BATCH = 32
 _NARROWEST_RANGE = 2**24
 _MOST_RANGES = 1024
@@ -27,6 +29,7 @@ def upsert(
 
     Equal source rows count once. Those with a null in their key, or whose key a different row also
     claims, go to `rejects` with a `reject_reason`. The target's previous rows become its backup.
+    The source is scanned several times rather than copied, so it must not change meanwhile.
 
     Returns the merged keys with their `origin`: 'updated' or 'inserted'.
     """

@@ -76,8 +76,9 @@ def publish(
             target.stage(rows, balance)
         if refresh:
             findings = _run_audit(audit, target) if audit else None
-            target.back_up()
-        target.publish_staging()
+            target.refresh_from_staging()
+        else:
+            target.publish_staging()
     finally:
         if not (refresh and keep_staging):
             target.drop_staging()

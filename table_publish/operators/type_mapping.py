@@ -25,7 +25,8 @@ from table_publish.functions.casts import always_converts, convert
 from table_publish.functions.column_types import declare_lengths, default_type, named_type
 from table_publish.functions.names import literal, quote
 
-_FAILURE = re.compile(r"a value of column `.*?` does not convert to [\w(),]+( then [\w(),]+)?")
+# How Spark reports the error that `ColumnMapping.value_or_error` raises in a task.
+_FAILURE = re.compile(r"\[USER_RAISED_EXCEPTION\] (a value of column .*?) SQLSTATE")
 
 
 def parse_overrides(text: str | None) -> dict[str, str]:
@@ -160,5 +161,5 @@ def conversion_errors() -> Iterator[None]:
         yield
     except Exception as error:
         if failure := _FAILURE.search(str(error)):
-            raise ConversionError(failure[0]) from error
+            raise ConversionError(failure[1]) from error
         raise

@@ -101,6 +101,11 @@ class Target(ABC):
         Both may be evaluated more than once. A main table that does not exist is created.
         """
 
+    def refresh_from_staging(self) -> None:
+        """Give the backup the main table's rows, and the main table the staged ones."""
+        self.back_up()
+        self.publish_staging()
+
     def recover(self) -> None:
         """Bring back a main table that went missing in the middle of a refresh.
 

@@ -4,8 +4,8 @@ Every load writes its staging table to a new folder, `<schema's folder>/_loads/<
 Backup, publish and restore only point tables at such folders. They copy nothing, whatever the size
 and also on an object store, and a reader that has started on the old rows finishes on them.
 
-A run removes its own folders once no table shows them. Those of earlier runs are left to the
-owner's retention job, for which `CatalogTarget.retired_folders` lists them.
+A run removes its own folders once none of the target's tables shows them. Those of earlier runs are
+left to the owner's retention job, for which `CatalogTarget.retired_folders` lists them.
 """
 
 from __future__ import annotations

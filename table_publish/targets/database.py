@@ -1,8 +1,8 @@
 """Targets in a relational database.
 
 Rows cross the network once, into the staging table. Backup and publish are then transactions
-inside the database. They refill the existing tables rather than replace them, so grants, indexes
-and dependent views survive, and readers see all old or all new rows.
+inside the database, so readers see all old or all new rows. By default they refill the existing
+tables rather than replace them, so that grants, indexes and dependent views survive.
 """
 
 from __future__ import annotations
@@ -42,6 +42,9 @@ class DatabaseTarget(Target):
             splits most evenly. A table without one is read over a single connection.
         rows_per_commit: about how many rows a writer sends in one transaction. This is all that a
             lost executor has to send again.
+        swap_tables: refresh by renaming the tables, in one transaction, instead of copying rows
+            twice. This takes a moment whatever the size, but indexes, constraints, views and other
+            grants than those above go with the old table, and no staging table is left to keep.
     """
 
     database: Database
@@ -52,6 +55,7 @@ class DatabaseTarget(Target):
     readers: tuple[str, ...] = ()
     split_by: str | None = None
     rows_per_commit: int = 5_000_000
+    swap_tables: bool = False
 
     def exists(self, role: Role = Role.MAIN) -> bool:
         return self.database.has_table(self.schema, role.value + self.table)
@@ -92,8 +96,15 @@ class DatabaseTarget(Target):
         if self.exists():
             self._copy(Role.STAGING, Role.MAIN)
         else:
-            names = {"table": self.sql_name(Role.STAGING), "name": identifier(self.table)}
-            self.database.transact(self.database.dialect.rename.format(**names))
+            self.database.transact(self._rename(Role.STAGING, Role.MAIN))
+
+    def refresh_from_staging(self) -> None:
+        if self.swap_tables:
+            renames = [self._rename(Role.MAIN, Role.BACKUP), self._rename(Role.STAGING, Role.MAIN)]
+            drops = [f"DROP TABLE {self.sql_name(Role.BACKUP)}"] if self.exists(Role.BACKUP) else []
+            self.database.transact(*drops, *renames)
+        else:
+            super().refresh_from_staging()
 
     def restore_backup(self) -> None:
         self._copy(Role.BACKUP, Role.MAIN)
@@ -178,6 +189,10 @@ class DatabaseTarget(Target):
             prepare = [f"TRUNCATE TABLE {table}"]
         self.database.transact(*prepare, f"INSERT INTO {table} SELECT * FROM {rows}")
 
+    def _rename(self, role: Role, to: Role) -> str:
+        name = identifier(to.value + self.table)
+        return self.database.dialect.rename.format(table=self.sql_name(role), name=name)
+
     def _columns(self, table: str) -> T.StructType:
         return self.database.read(table).schema
 

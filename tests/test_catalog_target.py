@@ -12,7 +12,7 @@ from urllib.parse import unquote, urlparse
 import pytest
 from pyspark.sql import DataFrameWriter, SparkSession
 
-from table_publish import KEEP_TYPES, CatalogTarget, Role, publish, replace_values, restore
+from table_publish import KEEP_TYPES, CatalogTarget, Export, Role, publish, replace_values, restore
 from table_publish.errors import ConversionError, SettingError, TargetBusy, UnsupportedTarget
 from table_publish.sources.catalog import describe
 from table_publish.storage import remove_own_folder
@@ -240,6 +240,13 @@ def test_writers_get_even_shares_of_a_skewed_source(spark, schema):
     assert all(abs(share - 1_800) <= 20 for share in shares.values())
 
 
+def test_a_view_is_computed_by_more_tasks_than_write_it(spark, schema):
+    spark.sql(f"CREATE VIEW {schema}.source AS SELECT * FROM range(0, 100, 1, 20)")
+    with stages(spark) as ran:
+        Export(f"{schema}.source", CatalogTarget(spark, schema, "t")).run(spark)
+    assert ran == [20, 5]
+
+
 def test_a_plain_scan_reaches_its_writers_without_a_shuffle(spark):
     rows = spark.range(0, 100, 1, 20)
     assert limit_writers(rows, 5, balance=False).rdd.getNumPartitions() == 5

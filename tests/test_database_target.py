@@ -93,6 +93,24 @@ def test_a_publish_that_the_database_refuses_is_rolled_back(spark, target):
     assert not target.exists(Role.STAGING)
 
 
+def test_swapped_tables_rotate_and_keep_their_readers(spark, target):
+    target = replace(target, swap_tables=True, readers=("REPORTING",))
+    for rows in ([], OLD, OLD[:1]):
+        publish(frame(spark, rows, COLUMNS), target)
+    assert (bag(target.read()), bag(target.read(Role.BACKUP))) == (bag(OLD[:1]), bag(OLD))
+    assert replace(target.database, user="reporting").count(target.sql_name()) == 1
+    assert not target.exists(Role.STAGING)
+
+
+def test_a_swap_that_fails_at_its_last_step_is_rolled_back(spark, target):
+    target = replace(target, swap_tables=True)
+    for rows in (OLD, OLD[:1]):
+        publish(frame(spark, rows, COLUMNS), target)
+    with pytest.raises(DatabaseError, match="tmp_t"):
+        target.refresh_from_staging()
+    assert (bag(target.read()), bag(target.read(Role.BACKUP))) == (bag(OLD[:1]), bag(OLD))
+
+
 def test_grants_let_the_readers_in_and_no_one_else(spark, target):
     target = replace(target, readers=("REPORTING",))
     publish(frame(spark, OLD, COLUMNS), target)
