@@ -68,14 +68,14 @@ def new_folder(parent: str) -> str:
     return folder
 
 
-def is_own_folder(folder: str) -> bool:
-    """Tell whether this run made `folder`, or the folder directly above it."""
-    return folder in _own_folders or folder.rpartition("/")[0] in _own_folders
+def own_folders(parent: str) -> list[str]:
+    """List the folders that this run has named within `parent` and not yet removed."""
+    return [folder for folder in sorted(_own_folders) if folder.rpartition("/")[0] == parent]
 
 
 def remove_own_folder(spark: SparkSession, folder: str) -> None:
-    """Remove a folder that this run made, with all that it holds."""
-    if not is_own_folder(folder):
+    """Remove a folder that this run made, or one directly within it, with all that it holds."""
+    if _own_folders.isdisjoint([folder, folder.rpartition("/")[0]]):
         raise ValueError(f"{folder} was not made by this run")
     file_system, path = _locate(spark, folder)
     file_system.delete(path, True)

@@ -24,7 +24,7 @@ from table_publish.errors import TargetBusy, UnsupportedTarget
 from table_publish.functions.names import literal, quote
 from table_publish.functions.partition_specs import NULL_PARTITION, piece_value
 from table_publish.operators.skew import lookup
-from table_publish.storage import is_own_folder, new_folder, remove_own_folder
+from table_publish.storage import new_folder, own_folders, remove_own_folder, subfolders
 from table_publish.targets.base import DEFAULT_WRITERS, Role, Target, limit_writers
 from table_publish.targets.catalog_tables import PART, Table
 from table_publish.targets.retention import unused_folders
@@ -140,7 +140,8 @@ class CatalogTarget(Target):
 
         Ask between loads, and give readers time to finish before removing any of them.
         """
-        return unused_folders(self.spark, self._loads, [*map(self._table, Role), self._previous])
+        names = subfolders(self.spark, self._loads)
+        return self._unused([f"{self._loads}/{name}" for name in names])
 
     @cached_property
     def _loads(self) -> str:
@@ -154,8 +155,11 @@ class CatalogTarget(Target):
     def _table(self, role: Role = Role.MAIN, suffix: str = "") -> Table:
         return Table(self.spark, quote(self.schema, f"{role.value}{self.table}{suffix}"))
 
+    def _unused(self, loads: list[str]) -> list[str]:
+        return unused_folders(self.spark, loads, [*map(self._table, Role), self._previous])
+
     def _remove_own_retired_folders(self) -> None:
-        for folder in filter(is_own_folder, self.retired_folders()):
+        for folder in self._unused(own_folders(self._loads)):
             remove_own_folder(self.spark, folder)
 
     def _partitioning(self) -> str | None:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
+from posixpath import basename
 
 from pyspark.sql import SparkSession
 
@@ -10,30 +11,36 @@ from table_publish.storage import subfolders
 from table_publish.targets.catalog_tables import PART, Table, part_of
 
 
-def unused_folders(spark: SparkSession, loads: str, tables: Iterable[Table]) -> list[str]:
-    """List the folders within `loads`, or the partitions within them, that none of `tables` uses.
-
-    A load is recognised by its unique name, since a catalog may respell the rest of a path.
-    """
-    used_whole: set[str] = set()
-    used_parts: dict[str, set[str]] = {}
+def unused_folders(spark: SparkSession, loads: list[str], tables: Iterable[Table]) -> list[str]:
+    """List those of the folders `loads`, or of the partitions in them, that no table uses."""
+    if not loads:
+        return []
+    partitioned: dict[Table, set[str]] = {}
     for table in filter(Table.exists, tables):
         entry = table.entry()
         if entry.partitioning is None:
-            used_whole.update(entry.folder.split("/"))
-            continue
-        for part, folder in table.part_folders(table.parts()).items():
-            for name in folder.split("/"):
-                used_parts.setdefault(name, set()).add(part)
-
-    unused = []
-    for load in subfolders(spark, loads):
-        folder = f"{loads}/{load}"
-        if load in used_whole:
-            continue
-        if load in used_parts:
-            specs = (name for name in subfolders(spark, folder) if name.startswith(PART))
-            unused += [f"{folder}/{s}" for s in specs if part_of(s) not in used_parts[load]]
+            loads = [load for load in loads if not _lies_in(entry.folder, load)]
         else:
-            unused.append(folder)
-    return unused
+            partitioned[table] = set(table.parts())
+    if not partitioned:
+        return loads
+    return [folder for load in loads for folder in _unused_parts(spark, load, partitioned)]
+
+
+def _unused_parts(spark: SparkSession, load: str, tables: dict[Table, set[str]]) -> list[str]:
+    """List the unused partitions of one load, or the load itself if all of them are unused."""
+    written = {part_of(name): name for name in subfolders(spark, load) if name.startswith(PART)}
+    used = {
+        part
+        for table, held in tables.items()
+        for part, folder in table.part_folders(held & written.keys()).items()
+        if _lies_in(folder, load)
+    }
+    if not used:
+        return [load]
+    return [f"{load}/{name}" for part, name in written.items() if part not in used]
+
+
+def _lies_in(folder: str, load: str) -> bool:
+    """Go by the load's unique name alone, since a catalog may respell the rest of a path."""
+    return basename(load) in folder.split("/")
