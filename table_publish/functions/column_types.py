@@ -47,10 +47,8 @@ def named_type(type_name: str, column_name: str) -> T.DataType:
     for data_type, names in TYPE_NAMES.items():
         if type_name in names:
             return data_type
-    if varchar := _VARCHAR.fullmatch(type_name):
-        return T.VarcharType(int(varchar[1]))
-    if char := _CHAR.fullmatch(type_name):
-        return T.CharType(int(char[1]))
+    if sized := _sized_text(type_name):
+        return sized
     if decimal := _DECIMAL.fullmatch(type_name):
         precision, scale = int(decimal[1]), int(decimal[2] or 0)
         if max(scale, 1) <= precision <= _MAX_PRECISION:
@@ -81,9 +79,7 @@ def default_type(source: T.DataType) -> T.DataType:
 
 def stored_type(field: T.StructField) -> T.DataType:
     """Give the type of an existing table's column, with the length that it may have."""
-    if isinstance(field.dataType, T.StringType) and _STORED_TYPE in field.metadata:
-        return named_type(field.metadata[_STORED_TYPE], field.name)
-    return field.dataType
+    return _sized_text(field.metadata.get(_STORED_TYPE, "")) or field.dataType
 
 
 def declare_lengths(rows: DataFrame, types: Mapping[str, T.DataType]) -> DataFrame:
@@ -121,3 +117,11 @@ def type_ddl(data_type: T.DataType) -> str:
     if isinstance(data_type, T.MapType):
         return f"map<{type_ddl(data_type.keyType)},{type_ddl(data_type.valueType)}>"
     return data_type.simpleString()
+
+
+def _sized_text(type_name: str) -> T.DataType | None:
+    if varchar := _VARCHAR.fullmatch(type_name):
+        return T.VarcharType(int(varchar[1]))
+    if char := _CHAR.fullmatch(type_name):
+        return T.CharType(int(char[1]))
+    return None

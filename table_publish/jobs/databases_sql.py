@@ -12,6 +12,13 @@ ACCOUNTS_IN_DECLARED_TYPES = """
 
 TABLES_AFTER_TWO_REFRESHES = main_and_backup(LATEST_ACCOUNTS, ACCOUNTS_AS_SERVED)
 
+ACCOUNTS_WITH_BIGINT_FLAGS = f"""
+    SELECT * REPLACE (
+        active_flag::BIGINT AS active_flag, active_flag_end_mon::BIGINT AS active_flag_end_mon
+    )
+    FROM ({ACCOUNTS_AS_SERVED})
+"""
+
 LEDGER_COPY = "SELECT op_id, acc_id, amount, op_date FROM postings"
 
 OBJECTS_AFTER_REFRESH = """

@@ -29,8 +29,6 @@ def per_column(
     `aggregates` gives, by column name, one SQL expression for each field of `report`.
     """
     schema = T.StructType.fromDDL(f"column_name string, {report}")
-    if not aggregates:
-        return rows.sparkSession.createDataFrame([], schema)
     lines = (f"struct({literal(name)}, {', '.join(cells)})" for name, cells in aggregates.items())
     table = f"cast(array({', '.join(lines)}) AS array<{schema.simpleString()}>)"
     return rows.agg(F.expr(table).alias("report")).select(F.inline("report"))

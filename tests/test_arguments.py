@@ -71,6 +71,8 @@ def test_the_source_is_the_table_or_its_latest_partition(spark, schema):
         (["max_partition=EMPTY"], [(1, 9), (2, 12)]),
         (["max_partition=true"], [(1, 9)]),
         (["max_partition=true", "partition_order=value"], [(2, 12)]),
+        (["max_partition=true", "partition=mon=12"], [(2, 12)]),
+        (["postgres_types=mon: decimal(1)", "bad_values=null"], [(1, 9), (2, None)]),
     ]:
         run_from_arguments(spark, common + more)
         assert bag(CatalogTarget(spark, schema, "t").read()) == bag(expected)

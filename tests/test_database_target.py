@@ -11,7 +11,7 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.sql import functions as F
 
-from table_publish import Database, DatabaseTarget, Role, overwrite_in_place, publish
+from table_publish import Database, DatabaseTarget, Role, map_types, overwrite_in_place, publish
 from table_publish.errors import (
     ConversionError,
     DatabaseError,
@@ -20,6 +20,7 @@ from table_publish.errors import (
     SettingError,
     TargetUnreachable,
 )
+from table_publish.functions.column_types import column_type_list
 from table_publish.storage import shared_folder
 from table_publish.targets.dialects import POSTGRESQL, dialect_of
 from tests.support import bag, frame
@@ -196,6 +197,34 @@ def test_overwrite_checks_columns_and_values_before_it_removes_rows(spark, targe
     assert not target.exists(Role.BACKUP)
 
 
+def test_the_column_types_that_spark_declares_in_postgresql(spark):
+    declared = {
+        "int2": "SMALLINT",
+        "integer": "INTEGER",
+        "int8": "BIGINT",
+        "real": "FLOAT4",
+        "float": "FLOAT8",
+        "numeric(18, 2)": "NUMERIC(18,2)",
+        "bool": "BOOLEAN",
+        "text": "TEXT",
+        "varchar(64)": "VARCHAR(64)",
+        "bytea": "BYTEA",
+        "date": "DATE",
+        "timestamptz": "TIMESTAMP WITH TIME ZONE",
+        "timestamp without time zone": "TIMESTAMP",
+    }
+    source = frame(spark, [], ", ".join(f"`{name}` string" for name in declared))
+    rows = map_types(source, "; ".join(f"{name}: {name}" for name in declared))
+    sql = spark._jvm.org.apache.spark.sql
+    columns = sql.execution.datasources.jdbc.JdbcUtils.schemaString(
+        sql.jdbc.JdbcDialects.get(POSTGRESQL.url_prefix),
+        rows._jdf.schema(),
+        False,
+        spark._jvm.scala.Some(column_type_list(rows.schema)),
+    )
+    assert columns.strip().split(" , ") == [f'"{name}" {ddl}' for name, ddl in declared.items()]
+
+
 def test_the_statements_sent_to_postgresql():
     class Recorder:
         dialect, tables, transactions = POSTGRESQL, {"tmp_t"}, []
