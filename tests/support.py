@@ -30,6 +30,7 @@ def local_session(folder: Path, catalog: str = "in-memory") -> SparkSession:
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "4g",
         "spark.buffer.pageSize": "1m",
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
         "spark.sql.artifact.isolation.enabled": "false",
         "spark.sql.catalogImplementation": catalog,
         "spark.sql.codegen.cache.maxEntries": "2000",
