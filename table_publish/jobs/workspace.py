@@ -28,6 +28,9 @@ WRITERS_SETTING = "spark.table_publish.max_writers"
 # The moments at which the monthly loads of the ledger's last quarter were taken.
 MONTH_STARTS = ("2024-11-01 00:00:00", "2024-12-01 00:00:00")
 
+# Small row groups let several tasks share the reading of one partition.
+_ROW_GROUP_BYTES = 8 * 2**20
+
 
 class Workspace:
     """A fresh warehouse schema and serving schema in the folder that all executors share.
@@ -112,7 +115,8 @@ class Workspace:
 
     def _partitioned(self, name: str, keys: tuple[str, ...]) -> DataFrameWriter:
         # Unlike a repartition, a rebalance splits a partition that is too large for one task.
-        return self.read(name).hint("rebalance", *keys).write.format("parquet").partitionBy(*keys)
+        writer = self.read(name).hint("rebalance", *keys).write.partitionBy(*keys)
+        return writer.format("parquet").option("parquet.block.size", _ROW_GROUP_BYTES)
 
 
 def writer_limit(spark: SparkSession) -> int:

@@ -29,40 +29,37 @@ def upsert(
 
     Equal source rows count once. Those with a null in their key, or whose key a different row also
     claims, go to `rejects` with a `reject_reason`. The target's previous rows become its backup.
-    The source is scanned several times rather than copied, so it must not change meanwhile.
 
     Returns the merged keys with their `origin`: 'updated' or 'inserted'.
     """
     rows = prepare(source, target, types, Match.NAME)
     keys = [spelling(rows, name) for name in keys]
-    quoted = [quote(name) for name in keys]
+    quoted, columns = [quote(name) for name in keys], [quote(name) for name in rows.columns]
     has_null = F.expr(" OR ".join(f"{name} IS NULL" for name in quoted))
-
     with conversion_errors():
-        claims = checkpoint(_claims(rows.where(~has_null), target, quoted))
-    merged, conflicts = claims.where("_variants = 1"), claims.where("_variants > 1").select(*quoted)
+        judged = checkpoint(_with_claims(rows.where(~has_null), target, keys))
 
-    without_key = rows.where(has_null).withColumn("reject_reason", F.lit("null_key"))
-    in_conflict = lookup(rows, conflicts, keys, "semi").select("*", F.lit("conflict"))
-    publish(without_key.union(in_conflict).distinct(), rejects, KEEP_TYPES)
+    without_key = rows.where(has_null).distinct().withColumn("reject_reason", F.lit("null_key"))
+    in_conflict = judged.where("_variants > 1").select(*columns, F.lit("conflict"))
+    publish(without_key.union(in_conflict), rejects, KEEP_TYPES)
 
+    accepted = judged.where("_variants = 1")
     if target.exists():
         target.back_up()
-    accepted = lookup(rows.where(~has_null), conflicts, keys, "anti").distinct()
-    target.replace(merged.select(*quoted), accepted)
-    return merged.selectExpr(*quoted, "if(_is_new, 'inserted', 'updated') AS origin")
+    target.replace(accepted.select(*quoted), accepted.select(*columns))
+    return accepted.selectExpr(*quoted, "if(_is_new, 'inserted', 'updated') AS origin")
 
 
-def _claims(rows: DataFrame, target: Target, keys: Sequence[str]) -> DataFrame:
-    """Give each key of `rows` its number of distinct rows, `_variants`, and `_is_new`."""
-    claims = rows.distinct().selectExpr(*keys, "true AS _in_source")
+def _with_claims(rows: DataFrame, target: Target, keys: Sequence[str]) -> DataFrame:
+    """Give each distinct row its key's number of such rows, `_variants`, and `_is_new`."""
+    quoted, distinct = [quote(name) for name in keys], rows.distinct()
+    claims = distinct.selectExpr(*quoted, "true AS _in_source")
     if target.exists():
-        claims = claims.union(target.read_near(rows.select(*keys)).selectExpr(*keys, "false"))
-    return (
-        claims.groupBy(*keys)
-        .agg(F.count_if("_in_source").alias("_variants"), F.every("_in_source").alias("_is_new"))
-        .where("_variants > 0")
+        claims = claims.union(target.read_near(rows.select(*quoted)).selectExpr(*quoted, "false"))
+    per_key = claims.groupBy(*quoted).agg(
+        F.count_if("_in_source").alias("_variants"), F.every("_in_source").alias("_is_new")
     )
+    return lookup(distinct, per_key.where("_variants > 0"), keys)
 
 
 def key_violations(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
