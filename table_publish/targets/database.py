@@ -9,7 +9,6 @@ from __future__ import annotations
 
 import logging
 from dataclasses import dataclass
-from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,17 +17,14 @@ from pyspark.sql import types as T
 from table_publish.errors import IncompleteWrite
 from table_publish.functions.column_types import column_type_list
 from table_publish.functions.names import column, spelling
-from table_publish.operators.profile import split_bounds
 from table_publish.storage import in_portions
 from table_publish.targets.base import DEFAULT_WRITERS, Role, Target, limit_writers
 from table_publish.targets.connection import Database
 from table_publish.targets.dialects import identifier
+from table_publish.targets.slices import slice_conditions
 
 log = logging.getLogger(__name__)
 
-# About how many rows are drawn to find even slices. Smaller tables are read in one piece.
-_SLICING_SAMPLE = 1_000
-
 
 @dataclass(frozen=True)
 class DatabaseTarget(Target):
@@ -38,8 +34,8 @@ class DatabaseTarget(Target):
         max_writers: how many connections may carry rows at a time, also when reading.
         owner: the role that is to own the tables that this target creates.
         readers: the roles that may read those tables.
-        split_by: the integer column by whose ranges tables are read. By default it is the one that
-            splits most evenly. A table without one is read over a single connection.
+        split_by: the integer or text column by whose ranges tables are read. By default it is the
+            one that splits most evenly.
         rows_per_commit: about how many rows a writer sends in one transaction. This is all that a
             lost executor has to send again.
         swap_tables: refresh by renaming the tables, in one transaction, instead of copying rows
@@ -141,7 +137,8 @@ class DatabaseTarget(Target):
         return identifier(self.schema, role.value + self.table)
 
     def _read(self, table: str) -> DataFrame:
-        return self.database.read(table, self._slices(table))
+        slices = slice_conditions(self.database, table, self.max_writers, self.split_by)
+        return self.database.read(table, slices)
 
     def _create(self, name: str, rows: DataFrame, balance: bool) -> None:
         """Write `rows` to a new table, in the main table's own column types if that exists."""
@@ -215,36 +212,6 @@ class DatabaseTarget(Target):
         left, right = (dialect.comparable_text.format(value=side) for side in sides)
         return dialect.text_equals.format(left=left, right=right)
 
-    def _slices(self, table: str) -> list[str]:
-        """Cut a table into ranges of about equal size that hold each row exactly once.
-
-        The cuts are quantiles of a sample, since even steps from the least to the greatest value
-        would leave nearly all rows in one range as soon as there is an outlier.
-        """
-        integers = [c.name for c in self._columns(table) if isinstance(c.dataType, T.IntegralType)]
-        candidates = [self.split_by] if self.split_by else integers
-        if not candidates or self.max_writers == 1:
-            return []
-        share = _SLICING_SAMPLE / max(self.database.count(table), 1)
-        if share >= 1 and not self.split_by:
-            return []
-        names = ", ".join(map(identifier, candidates))
-        sample = self.database.read(f"(SELECT {names} FROM {table} WHERE RANDOM() < {share:e}) t")
-        cuts: dict[str, set[int]] = {name: set() for name in candidates}
-        for bound in split_bounds(sample, candidates, self.max_writers).collect():
-            if bound.cut_value is not None:
-                cuts[bound.column_name].add(bound.cut_value)
-        best = max(candidates, key=lambda name: len(cuts[name]))
-        return range_conditions(identifier(best), sorted(cuts[best]))
-
-
-def range_conditions(key: str, cuts: list[int]) -> list[str]:
-    """Write one SQL condition per range between the rising `cuts`. Nulls go to the last range."""
-    if not cuts:
-        return []
-    inner = [f"{key} > {low} AND {key} <= {high}" for low, high in pairwise(cuts)]
-    return [f"{key} <= {cuts[0]}", *inner, f"({key} > {cuts[-1]} OR {key} IS NULL)"]
-
 
 def _empty_copy(table: str, model: str, names: str = "*") -> str:
     return f"CREATE TABLE {table} AS SELECT {names} FROM {model} WITH NO DATA"

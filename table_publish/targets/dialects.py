@@ -13,12 +13,17 @@ POOLER_OPTION = "prepareThreshold=0"
 
 @dataclass(frozen=True)
 class Dialect:
-    """A database's JDBC driver and its statement templates, which take quoted names."""
+    """A database's JDBC driver and its statement templates, which take quoted names.
+
+    `as_text` orders any column that Spark reads as text, such as a uuid. `comparable_text` does no
+    more than equality needs, so that an index can still serve it.
+    """
 
     url_prefix: str
     driver: str
     rename: str
     set_owner: str | None
+    as_text: str
     text_equals: str = "{left} = {right}"
     comparable_text: str = "{value}"
     url_option: str | None = None
@@ -36,6 +41,7 @@ POSTGRESQL = Dialect(
     driver="org.postgresql.Driver",
     rename="ALTER TABLE {table} RENAME TO {name}",
     set_owner="ALTER TABLE {table} OWNER TO {owner}",
+    as_text="CAST({value} AS TEXT)",
     url_option=POOLER_OPTION,
     properties={"reWriteBatchedInserts": "true"},
 )
@@ -47,6 +53,7 @@ DERBY = Dialect(
     driver="org.apache.derby.iapi.jdbc.AutoloadedDriver",
     rename="RENAME TABLE {table} TO {name}",
     set_owner=None,
+    as_text="CAST({value} AS VARCHAR(32672))",
     text_equals="{left} = {right} AND LENGTH({left}) = LENGTH({right})",
     comparable_text="CAST({value} AS VARCHAR(32672))",
 )

@@ -183,6 +183,19 @@ def test_reads_are_whole_and_even_despite_outliers(spark, target):
     assert bag(target.read().where("flag = 1")) == bag(rows.where("flag = 1"))
 
 
+def test_a_table_of_text_is_read_in_slices_too(spark, target):
+    odd = [None, "", " ", "it's", "\\", "5 ", "Я", "long" * 10_000]
+    rows = frame(spark, [(None, text) for text in odd], "none int, note string")
+    rows = rows.union(spark.range(5_000).selectExpr("NULL", "id || '\\'; --'"))
+    publish(rows, target)
+    shares = [n for _, n in target.read().groupBy(F.spark_partition_id()).count().collect()]
+    assert len(shares) == 5 and max(shares) < 1_500
+    assert bag(target.read()) == bag(rows)
+    assert bag(replace(target, split_by="none").read()) == bag(rows)
+    with pytest.raises(SettingError, match="to split by"):
+        replace(target, split_by="absent").read()
+
+
 def test_overwrite_checks_columns_and_values_before_it_removes_rows(spark, target):
     publish(frame(spark, OLD, COLUMNS), target)
     target.database.transact(f'CREATE INDEX "by_id" ON {target.sql_name()} ("id")')
