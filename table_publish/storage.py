@@ -45,22 +45,27 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def in_portions(rows: DataFrame, rows_per_file: int, files: int) -> Iterator[Iterator[DataFrame]]:
-    """Compute `rows` on the whole cluster, then offer them in portions of a few files each.
+def as_files(rows: DataFrame, rows_per_file: int) -> Iterator[DataFrame]:
+    """Compute `rows` once, on the whole cluster, into files of bounded size, and read those.
 
     The files lie in a new folder within the shared one, which is removed when the block ends.
     """
     spark = rows.sparkSession
     folder = new_folder(f"{shared_folder(spark)}/portions")
-    reader = spark.read.schema(rows.schema)
     try:
         rows.write.option("maxRecordsPerFile", rows_per_file).parquet(folder)
-        paths = sorted(map(unquote, reader.parquet(folder).inputFiles()))
-        yield (reader.parquet(*portion) for portion in batched(paths, files))
+        yield spark.read.schema(rows.schema).parquet(folder)
     finally:
         remove_own_folder(spark, folder)
 
 
+def in_portions(stored: DataFrame, files: int) -> Iterator[DataFrame]:
+    """Read what `as_files` stored in portions of a few files each."""
+    paths = sorted(map(unquote, stored.inputFiles()))
+    for portion in batched(paths, files):
+        yield stored.sparkSession.read.schema(stored.schema).parquet(*portion)
+
+
 def new_folder(parent: str) -> str:
     """Name a folder within `parent` that does not exist yet, and remember it as this run's own."""
     folder = f"{parent}/{uuid.uuid4().hex}"

@@ -125,7 +125,7 @@ class Database:
         return self._run(lambda connection: _rows(query(connection), *names))
 
     def _connect(self) -> JavaObject:
-        # The context class loader sees a driver given with --jars; DriverManager would not.
+        # The context class loader sees a jar given with --jars; DriverManager would not.
         java = self.spark._jvm.java
         try:
             loader = java.lang.Thread.currentThread().getContextClassLoader()

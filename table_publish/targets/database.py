@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 from table_publish.errors import IncompleteWrite
 from table_publish.functions.column_types import column_type_list
 from table_publish.functions.names import column, spelling
-from table_publish.storage import in_portions
+from table_publish.storage import as_files, in_portions
 from table_publish.targets.base import DEFAULT_WRITERS, Role, Target, limit_writers
 from table_publish.targets.connection import Database
 from table_publish.targets.dialects import identifier
@@ -128,41 +128,52 @@ class DatabaseTarget(Target):
             self.drop_staging()
 
     def overwrite(self, rows: DataFrame) -> None:
-        """Empty the main table and fill it directly. This alone is not all or nothing."""
-        self.database.transact(f"TRUNCATE TABLE {self.sql_name()}")
-        self._fill(self.sql_name(), rows, balance=True)
+        """Compute `rows`, then empty and fill the main table. This alone is not all or nothing."""
+        with as_files(rows, self.rows_per_commit) as stored:
+            self.database.transact(f"TRUNCATE TABLE {self.sql_name()}")
+            self._fill(self.sql_name(), stored, stored.count(), balance=True)
 
     def sql_name(self, role: Role = Role.MAIN) -> str:
         """Name one of the tables, quoted for use in the database's SQL."""
         return identifier(self.schema, role.value + self.table)
 
+    @property
+    def _rows_per_portion(self) -> int:
+        return self.max_writers * self.rows_per_commit
+
     def _read(self, table: str) -> DataFrame:
         slices = slice_conditions(self.database, table, self.max_writers, self.split_by)
         return self.database.read(table, slices)
 
     def _create(self, name: str, rows: DataFrame, balance: bool) -> None:
-        """Write `rows` to a new table, in the main table's own column types if that exists."""
+        """Write `rows` to a new table, in the main table's own column types if that exists.
+
+        Only a small, plain scan is sent as it is. Anything else is stored first, so that counting
+        the rows or sending them again does not compute them again.
+        """
         table = identifier(self.schema, name)
         self._drop(name)
         if self.exists():
             names = ", ".join(map(identifier, rows.columns))
             self.database.transact(_empty_copy(table, self.sql_name(), names))
-        self._fill(table, rows, balance)
+        if not balance and (expected := rows.count()) <= self._rows_per_portion:
+            self._fill(table, rows, expected, balance=False)
+        else:
+            with as_files(rows, self.rows_per_commit) as stored:
+                self._fill(table, stored, stored.count(), balance=True)
 
-    def _fill(self, table: str, rows: DataFrame, balance: bool) -> None:
+    def _fill(self, table: str, rows: DataFrame, expected: int, balance: bool) -> None:
         """Fill an empty table, and start over if it ends up with too many rows.
 
         Each task commits by itself. One whose executor is lost just after the commit is run again
         and inserts its rows twice, without any error.
         """
-        expected = rows.count()
         for _ in range(self.database.attempts):
-            if expected <= self.max_writers * self.rows_per_commit:
+            if expected <= self._rows_per_portion:
                 self._send(table, rows, balance)
             else:
-                with in_portions(rows, self.rows_per_commit, self.max_writers) as portions:
-                    for portion in portions:
-                        self._send(table, portion, balance=False)
+                for portion in in_portions(rows, self.max_writers):
+                    self._send(table, portion, balance=False)
             found = self.database.count(table)
             if found == expected:
                 return

@@ -210,6 +210,24 @@ def test_overwrite_checks_columns_and_values_before_it_removes_rows(spark, targe
     assert not target.exists(Role.BACKUP)
 
 
+def test_a_table_can_be_overwritten_from_itself(spark, target):
+    publish(frame(spark, OLD * 2, COLUMNS), target)
+    overwrite_in_place(target.read().distinct(), target)
+    assert bag(target.read()) == bag(OLD)
+
+
+def test_a_query_is_computed_once(spark, target):
+    computed = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            computed.add(batch.num_rows)
+            yield batch
+
+    publish(spark.range(0, 100, 1, 2).mapInArrow(counting, "id bigint"), target)
+    assert computed.value == 100
+
+
 def test_the_column_types_that_spark_declares_in_postgresql(spark):
     declared = {
         "int2": "SMALLINT",
