@@ -50,12 +50,13 @@ def test_a_sample_goes_to_a_database_in_debug_mode(spark, database, schema, capl
         *("hive_schema=no", "hive_table=such", 'sample_data={"id":["7"],"note":["k=v"]}'),
         *(f"postgres_jdbc_url={database.url}", f"postgres_user={database.user}"),
         *(f"postgres_schema={schema}", "postgres_table=Notes", "postgres_types=id: int8"),
-        *("reader_roles=a, b", "debug=true"),
+        *("reader_roles=a, b", "debug=true", "max_partiton=true"),
     ]
     with caplog.at_level("INFO", "table_publish"):
         outcomes = [run_from_arguments(spark, arguments).outcome for _ in range(2)]
     assert outcomes == ["created", "refreshed"]
     assert "types: `id` bigint" in caplog.text
+    assert "no effect: max_partiton\n" in caplog.text
     target = DatabaseTarget(database, schema, "notes")
     assert all(bag(target.read(role)) == bag([(7, "k=v")]) for role in Role)
     assert database.access(schema, "backup_notes")[1] == ["a", "b"]
