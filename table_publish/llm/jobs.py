@@ -79,7 +79,7 @@ def stored_as_tokens(documents: DataFrame, tokenizer_dir: str | None = None) ->
     tokenizer = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_NAME)
     folder = new_folder(f"{shared_folder(spark)}/tokens")
     write_token_files(documents, folder, tokenizer, END_ID)
-    return read_token_files(spark, folder).drop("ids").withColumn("folder", F.lit(folder))
+    return read_token_files(spark, folder, with_ids=False).withColumn("folder", F.lit(folder))
 
 
 def personal_data_report(spark: SparkSession, data_dir: str) -> DataFrame:

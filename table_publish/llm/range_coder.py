@@ -24,7 +24,7 @@ import numpy as np
 _MAGIC = b"TKR1"
 _HEADER, _TRAILER = "<4s4I", "<I"
 
-_LANE_IDS = 512
+_LANE_IDS = 500
 _DIGIT_BITS = 32
 _DIGIT = np.uint64(2**_DIGIT_BITS)
 _FULL_RANGE = np.uint64(2**64 - 1)
@@ -78,7 +78,7 @@ def decode_block(block: bytes) -> np.ndarray:
         coder.narrow(*model.interval(step))
         model.learn(step)
 
-    ids = alphabet[steps.T.ravel()[:count]]
+    ids = alphabet.take(steps.T).ravel()[:count]
     if ids_checksum(ids) != checksum:
         raise CorruptBlock("the decoded ids do not match their checksum")
     return ids
@@ -91,9 +91,8 @@ def ids_checksum(ids: np.ndarray) -> int:
 
 def _alphabet(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Return the distinct ids, and each id's place among them."""
-    is_used = np.zeros(int(ids.max(initial=0)) + 1, bool)
-    is_used[ids] = True
-    return np.flatnonzero(is_used), (np.cumsum(is_used, dtype=np.int32) - 1)[ids]
+    is_used = np.bincount(ids) > 0
+    return np.flatnonzero(is_used), (np.cumsum(is_used, dtype=np.int32) - 1).take(ids)
 
 
 def _step_count(ids: int, lanes: int) -> int:

@@ -19,6 +19,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from table_publish.llm.documents import in_pieces, whole_text
 from table_publish.llm.range_coder import CorruptBlock, decode_block, encode_block, ids_checksum
@@ -28,7 +29,7 @@ from table_publish.llm.words import as_binaries, bounds_of
 Batches = Iterable[pa.RecordBatch]
 
 _BLOCKS = "shard int, start long, n_ids long, doc_ids array<long>, sizes array<long>, block binary"
-_DOCUMENTS = "doc_id long, start long, n_tokens long, ids_crc32 long, ids binary"
+_DOCUMENTS = "doc_id long, start long, n_tokens long, ids_crc32 long"
 
 # Blocks are large and already compressed, and a reader holds one row group at a time.
 _PARQUET_OPTIONS = {
@@ -74,11 +75,12 @@ def write_token_files(
     shards.mapInArrow(encode, _BLOCKS).write.options(**_PARQUET_OPTIONS).parquet(folder)
 
 
-def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
+def read_token_files(spark: SparkSession, folder: str, with_ids: bool = True) -> DataFrame:
     """Decode and verify all blocks, and report each document of the stream.
 
     `start` counts the ids before it, and `n_tokens` its own, with the end id. `ids` holds them as
     little-endian, unsigned 32-bit integers, and `ids_crc32` is the checksum of those bytes.
+    Without `with_ids`, the ids themselves are left out.
     """
     blocks = spark.read.schema(_BLOCKS).parquet(folder)
     # This has one row per file, so it is smaller than the listing that Spark holds anyway.
@@ -86,7 +88,12 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     before = F.sum("n_ids").over(Window.orderBy("shard")) - F.col("n_ids")
     placed = blocks.join(F.broadcast(shards.select("shard", before.alias("before"))), "shard")
     placed = placed.select((F.col("before") + F.col("start")).alias("start"), *blocks.columns[3:])
-    return placed.mapInArrow(_decode, _DOCUMENTS)
+    columns = T.StructType.fromDDL(_DOCUMENTS + (", ids binary" if with_ids else ""))
+
+    def decode(batches: Batches) -> Iterator[pa.RecordBatch]:
+        return (documents.select(columns.names) for documents in _decode(batches))
+
+    return placed.mapInArrow(decode, columns)
 
 
 class _OpenBlock:

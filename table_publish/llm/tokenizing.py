@@ -1,13 +1,13 @@
 """Turn texts into token ids with the tokenizers library, asking it only once for each word.
 
-That is right only for a tokenizer that drops white space and encodes each word by itself. Any other
-is given the whole texts. The ids are the same either way.
+That is right only for a tokenizer that drops white space, encodes each word by itself and marks its
+end. Any other is given the whole texts. The ids are the same either way.
 """
 
 from __future__ import annotations
 
 import string
-from itertools import chain
+from itertools import chain, filterfalse
 
 import numpy as np
 import pyarrow as pa
@@ -33,8 +33,6 @@ _IS_STOP, _IS_LETTER = (
     for characters in (_STOPS, string.ascii_letters)
 )
 
-# Many words are encoded in one call, with this word between them.
-_DIVIDER = "\x01"
 _WORDS_PER_CALL = 256
 
 _TRIAL_TEXTS = [
@@ -50,7 +48,6 @@ class TextEncoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._mark_ids = np.zeros(256, np.uint32)
         self._forget()
         self.is_wordwise = self._passes_trial()
 
@@ -61,11 +58,15 @@ class TextEncoder:
         return self._encode_each(texts.to_pylist())
 
     def _passes_trial(self) -> bool:
-        marks = _STOPS + _DIVIDER
-        ids, bounds = self._encode_each(list(marks))
-        if np.any(np.diff(bounds) != 1):
+        suffix = getattr(self._tokenizer.model, "end_of_word_suffix", None)
+        ids, bounds = self._encode_each(list(_STOPS))
+        if not suffix or np.any(np.diff(bounds) != 1):
             return False
-        self._mark_ids[list(marks.encode())] = ids
+        self._stop_ids = np.zeros(256, np.uint32)
+        self._stop_ids[list(_STOPS.encode())] = ids
+        vocabulary = self._tokenizer.get_vocab()
+        self._ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self._ends_word[[at for token, at in vocabulary.items() if token.endswith(suffix)]] = True
         by_word = self._encode_words(Words.of(pa.array(_TRIAL_TEXTS)))
         return all(map(np.array_equal, by_word, self._encode_each(_TRIAL_TEXTS)))
 
@@ -75,13 +76,11 @@ class TextEncoder:
         return ids, bounds_of(np.array([len(encoding) for encoding in encodings], np.int64))
 
     def _encode_together(self, words: list[str]) -> Encoded:
+        """Encode words of letters alone as running text, which is faster, and part them again."""
         calls = range(0, len(words), _WORDS_PER_CALL)
-        joined = [f" {_DIVIDER} ".join([*words[at : at + _WORDS_PER_CALL], ""]) for at in calls]
-        ids, _ = self._encode_each(joined)
-        dividers = np.flatnonzero(ids == self._mark_ids[ord(_DIVIDER)])
-        if len(dividers) != len(words):
-            return self._encode_each(words)
-        return np.delete(ids, dividers), np.append(0, dividers - np.arange(len(words)))
+        ids, _ = self._encode_each([" ".join(words[at : at + _WORDS_PER_CALL]) for at in calls])
+        ends = np.flatnonzero(self._ends_word[ids]) + 1
+        return (ids, np.append(0, ends)) if len(ends) == len(words) else self._encode_each(words)
 
     def _encode_words(self, words: Words) -> Encoded:
         last = words.data.take(words.ends - 1)
@@ -95,7 +94,7 @@ class TextEncoder:
         counts[stopped] += 1
         bounds = bounds_of(counts)
         ids = self._ids.take(ranges(starts, counts), mode="clip")
-        ids[bounds[stopped + 1] - 1] = self._mark_ids[last[stopped]]
+        ids[bounds[stopped + 1] - 1] = self._stop_ids[last[stopped]]
         return ids, bounds[words.bounds]
 
     def _places(self, words: Words, sizes: np.ndarray) -> np.ndarray:
@@ -114,7 +113,7 @@ class TextEncoder:
         new = unknown[np.unique(slots[unknown], return_index=True)[1]]
         asked = np.concatenate([new, too_long])
         spans = zip(words.starts[asked].tolist(), (words.starts + sizes)[asked].tolist())
-        stored = self._store([content[start:end].decode() for start, end in spans])
+        stored = self._learn([content[start:end].decode() for start, end in spans])
         self._table[slots[new], -1] = stored[: len(new)]
         places[unknown], places[too_long] = self._table[slots[unknown], -1], stored[len(new) :]
         return places.view(np.int64)
@@ -139,13 +138,18 @@ class TextEncoder:
         places[missed] = self._table[slots[missed], -1]
         return slots, places
 
-    def _store(self, words: list[str]) -> np.ndarray:
-        ids, bounds = self._encode_together(words)
+    def _learn(self, words: list[str]) -> np.ndarray:
+        is_plain, places = np.fromiter(map(str.isalpha, words), bool), np.empty(len(words), np.int64)
+        places[is_plain] = self._store(*self._encode_together(list(filter(str.isalpha, words))))
+        places[~is_plain] = self._store(*self._encode_each(list(filterfalse(str.isalpha, words))))
+        self._word_count += len(words)
+        return places
+
+    def _store(self, ids: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         first, self._id_count = self._id_count, self._id_count + len(ids)
         if self._id_count > len(self._ids):
             self._ids = np.resize(self._ids, self._id_count * 3 // 2)
         self._ids[first : self._id_count] = ids
-        self._word_count += len(words)
         return (first + bounds[:-1]) << 32 | np.diff(bounds)
 
     def _forget(self) -> None:
