@@ -56,6 +56,19 @@ def in_pieces(
         yield from (batch[rows] for rows in piece_slices(batch["text"], piece_bytes))
 
 
+def in_whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
+    """Do the same for batches that are sorted by `key`, without parting the rows of one key."""
+    waiting: list[pa.RecordBatch] = []
+    for piece in filter(len, in_pieces(batches)):
+        keys = piece[key].to_numpy()
+        if last_group := np.searchsorted(keys, keys[-1]):
+            yield pa.concat_batches([*waiting, piece[:last_group]])
+            waiting = []
+        waiting.append(piece[last_group:])
+    if waiting:
+        yield pa.concat_batches(waiting)
+
+
 def piece_slices(texts: pa.Array, piece_bytes: int = _PIECE_BYTES) -> list[slice]:
     """Cut between texts, so that a piece holds at most `piece_bytes` and one more text."""
     sizes = pc.binary_length(texts).to_numpy() + 64

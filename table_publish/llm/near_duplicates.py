@@ -5,21 +5,22 @@ minhashes, and every pair of them is a table key (Andoni and Indyk, 2006). So 20
 minhashes stand for 190 tables of 8. Sets that meet in a bucket are candidates, and a link is made
 only after their full sets have been compared.
 
-No bucket is expanded into its pairs, and yet no candidate that could join two groups is passed over:
+No pair of candidates is ever shuffled, and none that could join two groups is passed over:
 
 1. Equal sets become one node.
-2. Each node is compared with one leader, the most central node that shares a bucket with it.
-3. Of the nodes that still share a bucket with another group, those drop out that provably have
-   too few shingles in common with other groups.
-4. The rest are compared with a few pivots per bucket. While a bucket has more nodes outside its
-   largest group than it has pivots, this is repeated with eight times as many.
+2. Buckets that hold much the same nodes are united into a cell, so a text is sent about once.
+3. A task takes a cell's texts, verifies its candidates, and returns one link per node.
+4. A cell too large for one task is split into parts, and its most central node visits each. Of the
+   nodes left outside its largest group, those drop out that provably share too few shingles with
+   other groups. Only the rest meet the other parts, two parts to a task.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from fractions import Fraction
 from itertools import count, pairwise
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -29,20 +30,33 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from table_publish.llm.components import connected_components, relabel
-from table_publish.llm.documents import keyed, per_text, row_key, uniform, whole_text
+from table_publish.llm.documents import (
+    in_whole_groups,
+    keyed,
+    per_text,
+    row_key,
+    uniform,
+    whole_text,
+)
 from table_publish.llm.words import (
     Words,
     as_lists,
+    bounds_of,
     distinct,
+    ranges,
     reduce_segments,
     rows_as_lists,
+    run_bounds,
     scramble,
     shingles,
 )
 from table_publish.operators.skew import lookup
 from table_publish.storage import checkpoint
 
-_PIVOT_GROWTH = 8
+Counts = TypeVar("Counts", Column, np.ndarray)
+
+# What a node weighs in a part, besides its shingles.
+_NODE_WEIGHT = 100
 _SKETCH = "struct<size: bigint, digest: binary, halves: array<bigint>>"
 
 
@@ -53,12 +67,15 @@ class Banding:
     A set holds the distinct runs of `shingle_words` words, with A to Z in lower case. Fewer words
     make one shingle. There are enough half keys, of `half_rows` minhashes each, that a pair exactly
     at the threshold shares no bucket with a chance below `miss_rate`.
+
+    `part_shingles` bounds what one task holds, and does not change the result.
     """
 
     threshold: float = 0.8
     shingle_words: int = 5
     half_rows: int = 4
     miss_rate: float = 1e-5
+    part_shingles: int = 2**19
 
     def __post_init__(self) -> None:
         if not (0 < self.threshold <= 1 and 0 < self.miss_rate < 1):
@@ -70,10 +87,10 @@ class Banding:
         fewer_than_two = ((m, (1 - agree) ** (m - 1) * (1 + (m - 1) * agree)) for m in count(2))
         return next(m for m, chance in fewer_than_two if chance <= self.miss_rate)
 
-    def is_enough(self, common: Column, size: Column, other_size: Column) -> Column:
+    def is_enough(self, common: Counts, size: Counts, other_size: Counts) -> Counts:
         """Tell, in whole numbers, whether so many common shingles link sets of these sizes."""
-        part, whole = Fraction(self.threshold).limit_denominator(10**6).as_integer_ratio()
-        return common * (whole + part) >= (size + other_size) * part
+        millionths = round(self.threshold * 10**6)
+        return common * (10**6 + millionths) >= (size + other_size) * millionths
 
     def shingle_set(self, text: Column) -> Column:
         """List the 64-bit hashes of a text's distinct shingles."""
@@ -88,25 +105,57 @@ class Banding:
         """Describe a text's set by its `size`, a 128-bit `digest` and its `halves`."""
         return per_text(self._sketches, _SKETCH, text)
 
+    def link_tiles(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Take each `group` and `text`, sorted by `tile`, and link the groups within a tile."""
+        for piece in in_whole_groups(batches, "tile"):
+            hashes, bounds = self._sets(piece["text"])
+            halves, before = self._halves(hashes, bounds), piece["group"].to_numpy()
+            after = before.copy()
+            for start, stop in pairwise(run_bounds(piece["tile"].to_numpy())):
+                own = hashes[bounds[start] : bounds[stop]], bounds[start : stop + 1] - bounds[start]
+                self._merge_groups(after[start:stop], halves[:, start:stop], *own)
+            yield pa.record_batch({"a": before, "b": after}).filter(before != after)
+
+    def _merge_groups(
+        self, groups: np.ndarray, halves: np.ndarray, hashes: np.ndarray, bounds: np.ndarray
+    ) -> None:
+        """Verify each set against the later ones that share a table key but not yet its group."""
+        _, numbers, holders = np.unique(hashes, return_inverse=True, return_counts=True)
+        sizes, shared = np.diff(bounds), reduce_segments(np.add, holders[numbers] > 1, bounds)
+        last_holder = np.full(len(holders), -1, np.int32)
+        for own in np.flatnonzero(self.is_enough(shared, sizes, shared)[:-1]):
+            may_link = self.is_enough(np.minimum(shared, shared[own]), sizes, sizes[own])
+            others = own + np.flatnonzero((may_link & (groups != groups[own]))[own:])
+            others = others[(halves[:, others] == halves[:, [own]]).sum(axis=0) >= 2]
+            if len(others):
+                last_holder[numbers[bounds[own] : bounds[own + 1]]] = own
+                is_common = last_holder[numbers[ranges(bounds[others], sizes[others])]] == own
+                common = reduce_segments(np.add, is_common, bounds_of(sizes[others]))
+                linked = others[self.is_enough(common, sizes[others], sizes[own])]
+                groups[np.isin(groups, groups[linked])] = groups[own]
+
     def _sets(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         words = Words.of(pc.ascii_lower(texts))
         hashes, _, bounds = distinct(*shingles(words.hashes(), words.bounds, self.shingle_words))
         return hashes, bounds
 
-    def _sketches(self, texts: pa.Array) -> pa.Array:
-        hashes, bounds = self._sets(texts)
+    def _halves(self, hashes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        """Compute the half keys, one column for each set."""
         seeds = scramble(np.arange(1, self.halves * self.half_rows + 1, dtype=np.uint64))
         short = hashes.astype(np.uint32)
         permuted = np.empty_like(short)
-        least = np.empty((len(seeds), len(texts)), np.uint64)
+        least = np.empty((len(seeds), len(bounds) - 1), np.uint64)
         for row, multiplier in zip(least, seeds.astype(np.uint32) | 1):
             row[:] = reduce_segments(np.minimum, np.multiply(short, multiplier, permuted), bounds)
-        parts = scramble(least + seeds[:, None]).reshape(self.halves, self.half_rows, len(texts))
+        return sum(np.split(scramble(least + seeds[:, None]), self.half_rows)).view(np.int64)
+
+    def _sketches(self, texts: pa.Array) -> pa.Array:
+        hashes, bounds = self._sets(texts)
         digests = [xxhash.xxh3_128_digest(hashes[start:stop]) for start, stop in pairwise(bounds)]
         fields = {
             "size": np.diff(bounds),
             "digest": pa.array(digests, pa.binary()),
-            "halves": rows_as_lists(parts.sum(axis=1).view(np.int64).T),
+            "halves": rows_as_lists(self._halves(hashes, bounds).T),
         }
         return pa.record_batch(fields).to_struct_array()
 
@@ -151,55 +200,52 @@ def _with_keepers(documents: DataFrame, banding: Banding) -> DataFrame:
 
 
 def _labels(nodes: DataFrame, texts: DataFrame, banding: Banding) -> DataFrame:
-    """Give each `node` that shares a bucket the `label` of its group.
-
-    `members` are the nodes still in question, with their `group` so far, the `halves` still of use,
-    and a bound on the shingles that they have in `common` with any node of another group.
-    """
-    members = nodes.withColumns({"group": F.col("node"), "common": F.col("size")})
-    members = _still_contested(members, banding)
-    led = checkpoint(_with_leaders(members))
-
-    wanted = nodes.join(led, "node", "semi").select("key", "node")
-    candidates = lookup(texts, wanted, ["key"]).dropDuplicates(["node"])
-    sets = checkpoint(candidates.select("node", banding.shingle_set(F.col("text")).alias("set")))
-
-    def merged(labels: DataFrame, pairs: DataFrame) -> DataFrame:
-        groups = connected_components(_confirmed(pairs, sets, banding))
-        return checkpoint(relabel(labels, "label", groups))
-
-    followers = led.where("node != other").withColumns({"a": F.col("node"), "b": F.col("other")})
-    labels = merged(led.select("node", F.col("node").alias("label")), followers)
-    members = _still_contested(relabel(members, "group", labels), banding)
-    members, pivots = _with_common_shingles(members, sets), _PIVOT_GROWTH
-    while not members.isEmpty():
-        members = _still_contested(members, banding)
-        places = _places(members)
-        labels = merged(labels, _pivot_pairs(places, pivots, banding))
-        unfinished = members.join(places.where(F.col("outsiders") > pivots), "node", "semi")
-        regrouped = relabel(unfinished.withColumn("group", F.col("node")), "group", labels)
-        members, pivots = checkpoint(regrouped), pivots * _PIVOT_GROWTH
-    return labels
-
-
-def _still_contested(members: DataFrame, banding: Banding) -> DataFrame:
-    """Keep the halves through which a node might link to another group, if it has two or more.
-
-    Most documents share no half at all, so their table keys are never formed.
+    """Give each `node` that has a link the `label` of its group."""
+    wanted = _cells(nodes).join(nodes.select("node", "key", "size"), "node")
+    members = checkpoint(lookup(texts, wanted, ["key"]).drop("key").dropDuplicates(["cell", "node"]))
+    weight = F.sum(F.col("size") + _NODE_WEIGHT) / banding.part_shingles
+    centre = F.max_by("node", "rank").alias("centre")
+    cells = checkpoint(members.groupBy("cell").agg(F.ceil(weight).alias("parts"), centre))
+
+    own_part = F.array(F.floor(uniform("node") * F.col("parts")))
+    visited = F.when(F.col("node") == F.col("centre"), _below(F.col("parts"))).otherwise(own_part)
+    placed = lookup(members, cells, ["cell"]).withColumn("group", F.col("node"))
+    parts = placed.withColumn("part", F.explode(visited))
+    labels = connected_components(_links(parts, F.xxhash64("cell", "part"), banding))
+    if cells.where("parts > 1").isEmpty():
+        return labels
+
+    labels = checkpoint(labels)
+    in_question = _may_link(relabel(placed.where("parts > 1"), "group", labels), banding)
+    merges = checkpoint(connected_components(_links_between_parts(in_question, weight, banding)))
+    return relabel(labels, "label", merges).union(merges.join(labels, "node", "anti"))
+
+
+def _cells(nodes: DataFrame) -> DataFrame:
+    """List `cell`, `node` and `rank`, so that any two nodes that share a bucket share a cell.
+
+    A node ranks by how widely its halves are held. Each node follows the best node in any of its
+    buckets, and each bucket then joins the cell of the best that any of its nodes follows. Most
+    documents share no half at all, so their table keys are never formed.
     """
-    own = ["node", "group", "size", "common"]
-    halves = members.select(*own, F.explode("halves").alias("half"))
-    shared = halves.groupBy("half").agg(
-        _spans_groups(), F.count("*").alias("holders"), F.min("size").alias("least_size")
-    )
-    least_partner = F.greatest("least_size", "common")
-    return checkpoint(
-        lookup(halves, shared.where("spans_groups"), ["half"])
-        .where(banding.is_enough(F.col("common"), F.col("size"), least_partner))
-        .groupBy(*own)
-        .agg(F.sort_array(F.collect_list("half")).alias("halves"), F.sum("holders").alias("rank"))
-        .where(F.size("halves") >= 2)
+    halves = nodes.select("node", F.explode("halves").alias("half"))
+    shared = lookup(halves, halves.groupBy("half").count().where("count > 1"), ["half"])
+    members = shared.groupBy("node").agg(
+        F.sort_array(F.collect_list("half")).alias("halves"),
+        (F.sum("count") + uniform("node")).alias("rank"),
     )
+    members = checkpoint(members.where(F.size("halves") >= 2))
+    best = F.max_by("cell", "rank").alias("cell"), F.max("rank").alias("rank")
+
+    def best_of_each_bucket(voters: DataFrame) -> DataFrame:
+        keys = _table_keys(voters)
+        buckets = keys.groupBy("bucket").agg(*best, F.count("*").alias("nodes"))
+        return lookup(keys.select("bucket", "node"), buckets.where("nodes > 1"), ["bucket"])
+
+    offers = best_of_each_bucket(members.withColumn("cell", F.col("node")))
+    followers = checkpoint(offers.groupBy("node").agg(*best).join(members.drop("rank"), "node"))
+    cells = best_of_each_bucket(followers).select("cell", "node").distinct()
+    return cells.join(members.drop("halves"), "node")
 
 
 def _table_keys(members: DataFrame) -> DataFrame:
@@ -212,71 +258,42 @@ def _table_keys(members: DataFrame) -> DataFrame:
     )
 
 
-def _with_leaders(members: DataFrame) -> DataFrame:
-    """Pair each `node` that shares a bucket with the `other` whose halves are most widely held."""
-    keys = _table_keys(members.withColumn("rank", F.col("rank") + uniform("node")))
-    best = [F.max_by("node", "rank").alias("other"), F.max("rank").alias("rank")]
-    leaders = keys.groupBy("bucket").agg(*best, F.count("*").alias("nodes")).where("nodes > 1")
-    offers = lookup(keys.select("bucket", "node"), leaders, ["bucket"])
-    return offers.groupBy("node").agg(F.max_by("other", "rank").alias("other"))
-
-
-def _with_common_shingles(members: DataFrame, sets: DataFrame) -> DataFrame:
-    """Count as `common` a node's shingles that occur in some member of another group."""
-    found = members.join(sets, "node").select("node", "group", F.explode("set").alias("shingle"))
-    shared = found.groupBy("shingle").agg(_spans_groups()).where("spans_groups")
-    counts = lookup(found, shared, ["shingle"]).groupBy("node").agg(F.count("*").alias("common"))
-    return checkpoint(members.drop("common").join(counts, "node"))
-
-
-def _places(members: DataFrame) -> DataFrame:
-    """List the members of buckets that span groups, with each one's `largest` and `outsiders`."""
-    keys = _table_keys(members)
-    by_group = keys.groupBy("bucket", "group").count()
-    buckets = by_group.groupBy("bucket").agg(
-        F.max_by("group", "count").alias("largest"),
-        F.max("count").alias("insiders"),
-        (F.sum("count") - F.max("count")).alias("outsiders"),
-    )
-    return lookup(keys, checkpoint(buckets.where("outsiders > 0")), ["bucket"])
-
-
-def _pivot_pairs(places: DataFrame, pivots: int, banding: Banding) -> DataFrame:
-    """Pair about `pivots` nodes inside, and as many outside, a bucket's largest group with others.
-
-    A pair is made only in the first bucket that it shares, and only if it may prove a link.
-    """
-    is_inside = F.col("group") == F.col("largest")
-    peers = F.when(is_inside, F.col("insiders")).otherwise(F.col("outsiders"))
-    is_needed = ~is_inside | (F.col("outsiders") > pivots)
-    member = F.struct("node", "group", "size", "common", "halves")
-    chosen = places.where(is_needed & (uniform("node") * peers < pivots))
-    met = lookup(
-        places.select("bucket", member.alias("one")),
-        chosen.select("bucket", member.alias("pivot")),
-        ["bucket"],
-    )
-    one, pivot = F.col("one"), F.col("pivot")
-    shared = F.array_intersect(one["halves"], pivot["halves"])
-    hopeful = met.where(
-        (one["group"] != pivot["group"])
-        & banding.is_enough(F.least(one["common"], pivot["common"]), one["size"], pivot["size"])
-        & (F.xxhash64(F.get(shared, 0), F.get(shared, 1)) == F.col("bucket"))
+def _may_link(members: DataFrame, banding: Banding) -> DataFrame:
+    """Keep the members that have enough shingles in their cell's other groups, taken together."""
+    members = checkpoint(members.withColumn("set", banding.shingle_set(F.col("text"))))
+    found = members.select("cell", "node", "group", F.explode("set").alias("shingle"))
+    spans_groups = (F.min("group") != F.max("group")).alias("spans_groups")
+    shared = found.groupBy("cell", "shingle").agg(spans_groups).where("spans_groups")
+    counts = lookup(found, shared, ["cell", "shingle"]).groupBy("cell", "node").count()
+    smallest = members.groupBy("cell").agg(F.min("size").alias("least_size"))
+    counted = lookup(members.drop("set").join(counts, ["cell", "node"]), smallest, ["cell"])
+    common, least_partner = F.col("count"), F.greatest("count", "least_size")
+    return checkpoint(counted.where(banding.is_enough(common, F.col("size"), least_partner)))
+
+
+def _links_between_parts(members: DataFrame, weight: Column, banding: Banding) -> DataFrame:
+    """Let each part outside a cell's largest group meet every part, inside that group or not."""
+    groups = members.groupBy("cell", "group").agg(weight.alias("weight"))
+    cells = groups.groupBy("cell").agg(
+        F.count("*").alias("groups"),
+        F.max_by("group", "weight").alias("largest"),
+        F.ceil(F.max("weight")).alias("inside"),
+        F.ceil(F.sum("weight") - F.max("weight")).alias("outside"),
     )
-    return hopeful.select(
-        F.least(one["node"], pivot["node"]).alias("node"),
-        F.greatest(one["node"], pivot["node"]).alias("other"),
-        F.least(one["group"], pivot["group"]).alias("a"),
-        F.greatest(one["group"], pivot["group"]).alias("b"),
-    ).distinct()
+    placed = lookup(members, checkpoint(cells.where("groups > 1")), ["cell"])
+    is_inside, inside, outside = F.col("group") == F.col("largest"), F.col("inside"), F.col("outside")
+    draw = uniform("node")
+    part = F.when(is_inside, outside + F.floor(draw * inside)).otherwise(F.floor(draw * outside))
+    met = F.explode(_below(F.when(is_inside, outside).otherwise(outside + inside)))
+    tile = F.xxhash64("cell", F.least(part, F.col("met")), F.greatest(part, F.col("met")))
+    return _links(placed.withColumn("met", met), tile, banding)
 
 
-def _confirmed(pairs: DataFrame, sets: DataFrame, banding: Banding) -> DataFrame:
-    """Keep the pairs of a `node` and an `other` whose full sets are similar enough."""
-    both = lookup(lookup(pairs, sets, ["node"]), sets.toDF("other", "other_set"), ["other"])
-    sizes = F.size(F.array_intersect("set", "other_set")), F.size("set"), F.size("other_set")
-    return both.where(banding.is_enough(*(size.cast("long") for size in sizes)))
+def _links(members: DataFrame, tile: Column, banding: Banding) -> DataFrame:
+    tiles = members.select(tile.alias("tile"), "rank", "group", "text").repartition("tile")
+    ordered = tiles.sortWithinPartitions("tile", F.desc("rank"))
+    return ordered.mapInArrow(banding.link_tiles, "a long, b long")
 
 
-def _spans_groups() -> Column:
-    return (F.min("group") != F.max("group")).alias("spans_groups")
+def _below(limit: Column) -> Column:
+    return F.sequence(F.lit(0), limit - 1)
