@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def quote(*parts: str) -> str:
@@ -25,3 +28,16 @@ def literal(text: str) -> str:
     """Write text as a Spark SQL string literal."""
     escaped = text.replace("\\", "\\\\").replace("'", "\\'").replace("$", "\\u0024")
     return f"'{escaped}'"
+
+
+def typed_literal(text: str | None, data_type: T.DataType) -> str:
+    """Write a value that is given as text, or null, as a Spark SQL constant of a type."""
+    return f"cast({'NULL' if text is None else literal(text)} AS {data_type.simpleString()})"
+
+
+def is_among(field: T.StructField, values: Collection[str | None]) -> str:
+    """Write the condition that a column has one of `values`, given as text. None matches null."""
+    listed = ", ".join(typed_literal(text, field.dataType) for text in values if text is not None)
+    tests = [f"{quote(field.name)} IN ({listed})"] if listed else []
+    tests += [f"{quote(field.name)} IS NULL"] if None in values else []
+    return f"({' OR '.join(tests) or 'false'})"

@@ -8,10 +8,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from itertools import batched
-from urllib.parse import unquote
+from itertools import accumulate, count
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
@@ -39,33 +38,38 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once and keep them in the shared folder."""
+    """Compute `rows` once and keep them in the shared folder.
+
+    The shuffles behind them are released at once, rather than at some later garbage collection.
+    """
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    own_plan = rows.select("*")
+    kept = own_plan.checkpoint()
+    own_plan.rdd.cleanShuffleDependencies()
+    return kept
 
 
 @contextmanager
-def as_files(rows: DataFrame, rows_per_file: int) -> Iterator[DataFrame]:
-    """Compute `rows` once, on the whole cluster, into files of bounded size, and read those.
+def scratch_tables(
+    spark: SparkSession, rows_per_file: int = 0
+) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Give a function that computes rows once, on the whole cluster, into files, and reads those.
 
     The files lie in a new folder within the shared one, which is removed when the block ends.
     """
-    spark = rows.sparkSession
-    folder = new_folder(f"{shared_folder(spark)}/portions")
+    folder, numbers = new_folder(f"{shared_folder(spark)}/scratch"), count()
+
+    def store(rows: DataFrame) -> DataFrame:
+        path = f"{folder}/{next(numbers)}"
+        rows.write.option("maxRecordsPerFile", rows_per_file).parquet(path)
+        return spark.read.schema(rows.schema).parquet(path)
+
     try:
-        rows.write.option("maxRecordsPerFile", rows_per_file).parquet(folder)
-        yield spark.read.schema(rows.schema).parquet(folder)
+        yield store
     finally:
         remove_own_folder(spark, folder)
 
 
-def in_portions(stored: DataFrame, files: int) -> Iterator[DataFrame]:
-    """Read what `as_files` stored in portions of a few files each."""
-    paths = sorted(map(unquote, stored.inputFiles()))
-    for portion in batched(paths, files):
-        yield stored.sparkSession.read.schema(stored.schema).parquet(*portion)
-
-
 def new_folder(parent: str) -> str:
     """Name a folder within `parent` that does not exist yet, and remember it as this run's own."""
     folder = f"{parent}/{uuid.uuid4().hex}"
@@ -78,9 +82,15 @@ def own_folders(parent: str) -> list[str]:
     return [folder for folder in sorted(_own_folders) if folder.rpartition("/")[0] == parent]
 
 
+def is_own_folder(folder: str) -> bool:
+    """Tell whether this run made a folder, or one that it lies in."""
+    steps = folder.split("/")
+    return ".." not in steps and not _own_folders.isdisjoint(accumulate(steps, "{}/{}".format))
+
+
 def remove_own_folder(spark: SparkSession, folder: str) -> None:
-    """Remove a folder that this run made, or one directly within it, with all that it holds."""
-    if _own_folders.isdisjoint([folder, folder.rpartition("/")[0]]):
+    """Remove a folder that this run made, or one within it, with all that it holds."""
+    if not is_own_folder(folder):
         raise ValueError(f"{folder} was not made by this run")
     file_system, path = _locate(spark, folder)
     file_system.delete(path, True)
