@@ -1,16 +1,18 @@
 """Conversions between column types, as Spark SQL text.
 
 Text keeps the projection of a table with hundreds of columns down to one `selectExpr` call. No
-expression depends on the session's ANSI mode, and a clock time without a zone always means UTC
-when it becomes an instant or a number.
+expression depends on the session's ANSI mode or time zone: a clock time without a zone always means
+UTC, and an instant is written as its clock time in UTC.
 """
 
 from __future__ import annotations
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from table_publish.functions.column_types import SIZED_TEXT, type_ddl
-from table_publish.functions.names import literal
+from table_publish.functions.column_types import SIZED_TEXT, family_of, type_ddl
+from table_publish.functions.names import literal, quote
 
 # The spellings in which text is accepted as a date or a time.
 ISO_DATE = r"(?!0000)\d{4}-\d{2}-\d{2}"
@@ -24,6 +26,20 @@ _PADDING = r"[\x00-\x20\x7F]*"
 _INFINITY = "double('Infinity')"
 _INTEGERS = (T.ByteType, T.ShortType, T.IntegerType, T.LongType)
 _TIMES = (T.DateType, T.TimestampNTZType, T.TimestampType)
+_EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
+
+# By kind of type, the kinds into which none of its values converts.
+_IMPOSSIBLE = {
+    "exact": ("clock", "nested"),
+    "floating": ("any_decimal", "clock", "nested"),
+    "boolean": ("any_decimal", "clock", "instant", "nested"),
+    "text": ("any_decimal", "nested"),
+    "binary": ("any_decimal", "exact", "floating", "boolean", "clock", "instant", "nested"),
+    "clock": ("any_decimal", "boolean", "nested"),
+    "instant": ("any_decimal", "boolean", "nested"),
+    "interval": ("any_decimal", "floating", "boolean", "clock", "instant", "nested"),
+    "nested": ("any_decimal", "exact", "floating", "boolean", "clock", "instant"),
+}
 
 
 def convert(value: str, source: T.DataType, target: T.DataType, pattern: str | None = None) -> str:
@@ -48,6 +64,8 @@ def convert(value: str, source: T.DataType, target: T.DataType, pattern: str | N
         return _instant(value)
     if isinstance(source, _TIMES) and isinstance(target, T.NumericType):
         value = epoch_seconds(value, source)
+    elif isinstance(source, T.TimestampType):
+        value = _in_utc(value, source)
     elif isinstance(source, T.FractionalType) and isinstance(target, T.IntegralType):
         value = f"round({value})" if isinstance(source, T.DecimalType) else f"rint({value})"
     elif isinstance(source, T.DoubleType) and isinstance(target, T.FloatType):
@@ -55,6 +73,17 @@ def convert(value: str, source: T.DataType, target: T.DataType, pattern: str | N
     return f"try_cast({value} AS {type_ddl(target)})"
 
 
+def can_convert(source: T.DataType, target: T.DataType) -> bool:
+    """Tell whether there is any conversion between two types."""
+    return family_of(target) not in _IMPOSSIBLE.get(family_of(source), ())
+
+
+def is_impossible(source_family: Column, target_family: Column) -> Column:
+    """Tell the opposite for columns that name the kinds of two types."""
+    pairs = [f"{source}>{target}" for source, targets in _IMPOSSIBLE.items() for target in targets]
+    return F.concat(source_family, F.lit(">"), target_family).isin(pairs)
+
+
 def always_converts(source: T.DataType, target: T.DataType) -> bool:
     """Tell whether every value of `source` converts, so that none needs checking."""
     if type_ddl(source) == type_ddl(target) or isinstance(target, (T.StringType, T.BinaryType)):
@@ -68,7 +97,7 @@ def to_text(value: str, source: T.DataType) -> str:
     """Write a value of any type as text: decimals without exponent, bytes as valid UTF-8."""
     if source == T.StringType():
         return value
-    text = f"try_cast({value} AS string)"
+    text = f"try_cast({_in_utc(value, source)} AS string)"
     return f"make_valid_utf8({text})" if "binary" in source.simpleString() else text
 
 
@@ -76,10 +105,30 @@ def epoch_seconds(value: str, source: T.DataType) -> str:
     """Give the exact seconds from 1970-01-01 00:00:00 UTC to a date or time."""
     if isinstance(source, T.TimestampType):
         return f"cast(unix_micros({value}) * 0.000001 AS decimal(20,6))"
-    elapsed = f"cast({value} AS timestamp_ntz) - TIMESTAMP_NTZ '1970-01-01 00:00:00'"
+    elapsed = f"cast({value} AS timestamp_ntz) - {_EPOCH}"
     return f"cast({elapsed} AS decimal(20,6))"
 
 
+def _in_utc(value: str, source: T.DataType, depth: int = 0) -> str:
+    """Replace each instant, also within a nested value, by its clock time in UTC."""
+    if "TimestampType" not in repr(source):
+        return value
+    if isinstance(source, T.TimestampType):
+        return f"({_EPOCH} + unix_micros({value}) * INTERVAL '0.000001' SECOND)"
+    key, item, inner = f"_key{depth}", f"_item{depth}", depth + 1
+    if isinstance(source, T.ArrayType):
+        return f"transform({value}, {item} -> {_in_utc(item, source.elementType, inner)})"
+    if isinstance(source, T.MapType):
+        keys, items = _in_utc(key, source.keyType, inner), _in_utc(item, source.valueType, inner)
+        rekeyed = f"transform_keys({value}, ({key}, {item}) -> {keys})"
+        return f"transform_values({rekeyed}, ({key}, {item}) -> {items})"
+    fields = (
+        f"{literal(field.name)}, {_in_utc(f'({value}).{quote(field.name)}', field.dataType, inner)}"
+        for field in source
+    )
+    return f"CASE WHEN {value} IS NOT NULL THEN named_struct({', '.join(fields)}) END"
+
+
 def _instant(clock_time: str) -> str:
     return f"timestamp_seconds({epoch_seconds(clock_time, T.TimestampNTZType())})"
 

@@ -20,7 +20,6 @@ TYPE_NAMES: dict[T.DataType, tuple[str, ...]] = {
     T.LongType(): ("bigint", "int8", "long"),
     T.FloatType(): ("real", "float4"),
     T.DoubleType(): ("double precision", "double", "float", "float8"),
-    T.DecimalType(10, 0): ("decimal", "numeric", "dec"),
     T.BooleanType(): ("boolean", "bool"),
     T.StringType(): ("text", "varchar", "character varying", "string"),
     T.BinaryType(): ("bytea", "binary"),
@@ -31,6 +30,25 @@ TYPE_NAMES: dict[T.DataType, tuple[str, ...]] = {
 
 SIZED_TEXT = (T.VarcharType, T.CharType)
 
+# Without a precision these names promise every digit, which only an exact source can be given.
+_ANY_DECIMAL = ("decimal", "numeric", "dec")
+
+# The digits of each integer type's greatest value.
+_INTEGER_DIGITS = {T.ByteType(): 3, T.ShortType(): 5, T.IntegerType(): 10, T.LongType(): 19}
+
+# The kinds of type that decide which conversions there are.
+_FAMILIES = {
+    "exact": (T.IntegralType, T.DecimalType),
+    "floating": (T.FloatType, T.DoubleType),
+    "boolean": (T.BooleanType,),
+    "text": (T.StringType, *SIZED_TEXT),
+    "binary": (T.BinaryType,),
+    "clock": (T.DateType, T.TimestampNTZType),
+    "instant": (T.TimestampType,),
+    "interval": (T.DayTimeIntervalType, T.YearMonthIntervalType),
+    "nested": (T.ArrayType, T.MapType, T.StructType),
+}
+
 _DECIMAL = re.compile(r"(?:decimal|numeric|dec) ?\( ?([0-9]+) ?(?:, ?([0-9]+) ?)?\)")
 _VARCHAR = re.compile(r"(?:varchar|character varying) ?\( ?([1-9][0-9]*) ?\)")
 _CHAR = re.compile(r"(?:char|character) ?\( ?([1-9][0-9]*) ?\)")
@@ -42,8 +60,12 @@ _DECLARED_TYPE = "declared_type"
 _STORED_TYPE = "__CHAR_VARCHAR_TYPE_STRING"
 
 
-def named_type(type_name: str, column_name: str) -> T.DataType:
-    """Look up the type that an override names, in lower case, for a column."""
+def named_type(type_name: str, column_name: str, source: T.DataType) -> T.DataType:
+    """Look up the type that an override names, in lower case, for a source column."""
+    if type_name in _ANY_DECIMAL:
+        if family_of(source) != "exact":
+            raise OverrideError(f"give {type_name} a precision and scale for {column_name!r}")
+        return _as_decimal(source)
     for data_type, names in TYPE_NAMES.items():
         if type_name in names:
             return data_type
@@ -62,12 +84,47 @@ def is_type_name(text: Column) -> Column:
     precision, scale = (F.regexp_extract(name, rf"\A{_DECIMAL.pattern}\z", n) for n in (1, 2))
     least_precision = F.greatest(scale.try_cast("double"), F.lit(1))
     return (
-        name.isin([known for names in TYPE_NAMES.values() for known in names])
+        name.isin(*_ANY_DECIMAL, *(known for names in TYPE_NAMES.values() for known in names))
         | name.rlike(rf"\A(?:{_VARCHAR.pattern}|{_CHAR.pattern})\z")
         | F.zeroifnull(precision.try_cast("double")).between(least_precision, _MAX_PRECISION)
     )
 
 
+def family_of(data_type: T.DataType) -> str | None:
+    """Name a type's kind, or give None for a rare one."""
+    return next((name for name, types in _FAMILIES.items() if isinstance(data_type, types)), None)
+
+
+def family_of_name(text: Column | str, is_override: bool = False) -> Column:
+    """Do the same for type names. An override without a precision is of the kind 'any_decimal'."""
+    name = F.regexp_replace(F.lower(text), r"\s+", " ")
+    base = F.regexp_replace(name, r" ?\([0-9, ]*\)| ?<.*", "")
+    family = F.when(F.lit(is_override) & name.isin(*_ANY_DECIMAL), "any_decimal")
+    family = family.when(base.isin(*_ANY_DECIMAL), "exact")
+    family = family.when(base.isin("char", "character"), "text")
+    family = family.when(base.isin("array", "map", "struct"), "nested")
+    family = family.when(base.startswith("interval"), "interval")
+    for data_type, names in TYPE_NAMES.items():
+        family = family.when(base.isin(*names), family_of(data_type))
+    return family
+
+
+def wider_type(held: T.DataType, offered: T.DataType) -> T.DataType:
+    """Widen a column's type so that it also holds another of its kind. Other kinds leave it."""
+    if family_of(held) != family_of(offered):
+        return held
+    if isinstance(held, T.IntegralType) and isinstance(offered, T.IntegralType):
+        return max(held, offered, key=_INTEGER_DIGITS.get)
+    if family_of(held) == "exact":
+        decimals = _as_decimal(held), _as_decimal(offered)
+        scale = max(decimal.scale for decimal in decimals)
+        whole_digits = max(decimal.precision - decimal.scale for decimal in decimals)
+        return T.DecimalType(min(whole_digits + scale, _MAX_PRECISION), scale)
+    if isinstance(held, T.VarcharType) and isinstance(offered, SIZED_TEXT):
+        return T.VarcharType(max(held.length, offered.length))
+    return offered if isinstance(offered, T.DoubleType) else held
+
+
 def default_type(source: T.DataType) -> T.DataType:
     """Give the type that a column takes in a new target when no override names it."""
     if isinstance(source, (T.ShortType, T.IntegerType)):
@@ -119,6 +176,10 @@ def type_ddl(data_type: T.DataType) -> str:
     return data_type.simpleString()
 
 
+def _as_decimal(exact: T.DataType) -> T.DecimalType:
+    return exact if isinstance(exact, T.DecimalType) else T.DecimalType(_INTEGER_DIGITS[exact], 0)
+
+
 def _sized_text(type_name: str) -> T.DataType | None:
     if varchar := _VARCHAR.fullmatch(type_name):
         return T.VarcharType(int(varchar[1]))

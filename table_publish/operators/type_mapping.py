@@ -20,8 +20,8 @@ from typing import Literal
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-from table_publish.errors import ConversionError, OverrideError, SettingError
-from table_publish.functions.casts import always_converts, convert
+from table_publish.errors import ConversionError, OverrideError, SchemaMismatch, SettingError
+from table_publish.functions.casts import always_converts, can_convert, convert
 from table_publish.functions.column_types import declare_lengths, default_type, named_type
 from table_publish.functions.names import literal, quote
 
@@ -58,6 +58,14 @@ class ColumnMapping:
     rule: Literal["override", "target", "default"]
     pattern: str | None = None
 
+    def __post_init__(self) -> None:
+        first_fault = OverrideError if self.rule == "override" else SchemaMismatch
+        steps = pairwise([self.source_type, self.target_type, self.stored_type])
+        for step, fault in zip(steps, [first_fault, SchemaMismatch]):
+            if not can_convert(*step):
+                source, target = (data_type.simpleString() for data_type in step)
+                raise fault(f"column {self.name!r} cannot be converted from {source} to {target}")
+
     @property
     def can_fail(self) -> bool:
         steps = pairwise([self.source_type, self.target_type, self.stored_type])
@@ -116,7 +124,7 @@ class TypeMapping:
         for column in schema:
             name, source, key = column.name, column.dataType, column.name.lower()
             if key in overrides:
-                target, rule = named_type(overrides[key], name), "override"
+                target, rule = named_type(overrides[key], name, source), "override"
             elif name in declared:
                 target, rule = declared[name], "target"
             else:

@@ -4,13 +4,16 @@ from __future__ import annotations
 
 import random
 from decimal import Decimal
+from itertools import product
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import types as T
 
 from table_publish import ALL_TEXT, KEEP_TYPES, TypeMapping, map_types
-from table_publish.errors import ConversionError, OverrideError, SettingError
-from table_publish.functions.column_types import column_type_list, named_type
+from table_publish.errors import ConversionError, OverrideError, SchemaMismatch, SettingError
+from table_publish.functions.casts import can_convert, convert
+from table_publish.functions.column_types import TYPE_NAMES, column_type_list, named_type
 from table_publish.operators.type_mapping import conversion_errors, parse_overrides
 from tests.support import settings
 
@@ -69,7 +72,7 @@ def test_malformed_overrides_are_refused(text):
 
 @pytest.mark.parametrize("name", ["numeric(18, 2)", "decimal ( 18 ,2 )", "decimal(18,2)"])
 def test_decimal_spellings(name):
-    assert named_type(name, "amount") == T.DecimalType(18, 2)
+    assert named_type(name, "amount", T.StringType()) == T.DecimalType(18, 2)
 
 
 @pytest.mark.parametrize(
@@ -77,7 +80,7 @@ def test_decimal_spellings(name):
 )
 def test_unknown_types_are_refused_by_column(name):
     with pytest.raises(OverrideError, match="'amount'"):
-        named_type(name, "amount")
+        named_type(name, "amount", T.StringType())
 
 
 def test_unknown_error_mode_is_refused():
@@ -167,3 +170,48 @@ def test_a_wide_table_is_mapped_in_one_projection(spark):
     plan = map_types(wide)._jdf.queryExecution().analyzed().toString()
     assert plan.count("Project") == 2
     assert map_types(wide, KEEP_TYPES) is wide
+
+
+@pytest.mark.parametrize("name", ["numeric", "decimal", "dec"])
+def test_a_decimal_without_a_precision_keeps_every_digit_or_is_refused(spark, name):
+    rows = spark.sql(f"SELECT 12.75 AS amount, {2**63 - 1} AS id, 0.49D AS share, '1.5' AS text")
+    assert map_types(rows, f"amount: {name}; id: {name}").first()[:2] == (12.75, 2**63 - 1)
+    for column in ("share", "text"):
+        with pytest.raises(OverrideError, match=f"precision and scale for '{column}'"):
+            map_types(rows, f"{column}: {name}")
+
+
+def test_a_pair_of_types_without_a_conversion_is_refused_by_column(spark):
+    rows = spark.sql("SELECT 1 AS id, DATE '2024-01-01' AS day")
+    for override in ("id: date", "day: bool"):
+        with pytest.raises(OverrideError, match=f"column '{override.split(':')[0]}' cannot"):
+            map_types(rows, TypeMapping(override, on_error="null"))
+    with pytest.raises(SchemaMismatch, match="'id' cannot be converted from int to date"):
+        TypeMapping().apply(rows, {"id": T.DateType()})
+
+
+def test_exactly_those_pairs_are_refused_that_spark_cannot_cast(spark):
+    types = [*TYPE_NAMES, T.DecimalType(12, 2)]
+    sources = [*types, T.ArrayType(T.DateType()), T.DayTimeIntervalType()]
+    for source, target in product(sources, types):
+        value = convert(f"cast(NULL AS {source.simpleString()})", source, target)
+        try:
+            spark.sql(f"SELECT {value}")
+            assert can_convert(source, target)
+        except AnalysisException:
+            assert not can_convert(source, target)
+
+
+def test_instants_are_written_in_utc_whatever_the_sessions_zone(spark):
+    rows = spark.sql(
+        """
+        SELECT at, at AS clock, at - INTERVAL 3 HOUR AS day, array(struct(map(at, at)), NULL) AS a
+        FROM VALUES TIMESTAMP '2024-11-03 05:30:00Z', TIMESTAMP '2024-11-03 06:30:00.5Z' AS t (at)
+        """
+    )
+    with settings(spark, {"spark.sql.session.timeZone": "America/New_York"}):
+        texts = map_types(map_types(rows, "clock: timestamp_ntz; day: date"), ALL_TEXT).collect()
+    assert texts == [
+        (at, at, "2024-11-03", f"[{{{{{at} -> {at}}}}}, null]")
+        for at in ("2024-11-03 05:30:00", "2024-11-03 06:30:00.5")
+    ]
