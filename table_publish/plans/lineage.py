@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from table_publish.functions.parameters import parameter
 from table_publish.operators.skew import lookup
 from table_publish.plans.runs import target_name
-from table_publish.plans.walks import walk
+from table_publish.plans.walks import longest_paths, reachable
 from table_publish.storage import checkpoint
 
 # A hub is built from at least this many tables and has at least this share of all links. The share
@@ -20,16 +20,15 @@ _HUB_SHARE = 0.001
 def order_in_waves(tables: DataFrame, lineage: DataFrame) -> DataFrame:
     """Give each table a wave above those of all the listed tables that it is built from.
 
-    A table's wave is the length of the longest chain that leads to it. On and behind a cycle that
-    length never stops growing: such tables are `blocked` and have no wave.
+    A table's wave is the length of the longest chain that leads to it. On and behind a cycle there
+    is no such length: those tables are `blocked` and have no wave.
     """
     ids = tables.select("table_id")
     links = lookup(_links(lineage), ids, ["table_id"], "semi")
     links = lookup(links, ids.toDF("upstream_id"), ["upstream_id"], "semi")
-    waves, walked = walk(ids.toDF("node"), links.select("upstream_id", "table_id"), keep=F.max)
-    return waves.selectExpr(
-        "node AS table_id", f"nullif(distance, {walked}) AS wave", f"distance = {walked} AS blocked"
-    )
+    waves = longest_paths(ids.selectExpr("table_id AS node", "0 AS value"), links)
+    waves = waves.selectExpr("node AS table_id", "length AS wave")
+    return ids.join(waves, "table_id", "left").withColumn("blocked", F.isnull("wave"))
 
 
 def find_stale_targets(runs: DataFrame, lineage: DataFrame, partitions: DataFrame) -> DataFrame:
@@ -49,36 +48,72 @@ def find_stale_targets(runs: DataFrame, lineage: DataFrame, partitions: DataFram
 
 def inputs_of(roots: DataFrame, lineage: DataFrame) -> DataFrame:
     """Pair each distinct `table_id` of `roots` with itself and every `input_id` behind it."""
-    inputs, _ = walk(roots.selectExpr("table_id", "table_id AS node").distinct(), _links(lineage))
+    inputs = reachable(roots.selectExpr("table_id", "table_id AS node"), _links(lineage))
     return inputs.selectExpr("table_id", "node AS input_id")
 
 
 def sum_up_inputs(roots: DataFrame, lineage: DataFrame, partitions: DataFrame) -> DataFrame:
     """Give each distinct `table_id` of `roots` its `input_count` and their `newest_data_at`.
 
+    A table that is built from just one other has that one's inputs, and itself. So such chains are
+    only measured, and the inputs are listed once for the table at which they end.
+    """
+    links = checkpoint(_links(lineage))
+    newest = partitions.groupBy("table_id").agg(F.max("created_at").alias("created_at"))
+    ids = roots.select("table_id").distinct()
+    tables = ids.union(links.selectExpr("explode(array(table_id, upstream_id))")).distinct()
+    tables = checkpoint(tables.join(newest, "table_id", "left"))
+
+    sole = links.groupBy("table_id").agg(F.min("upstream_id"), F.count("*").alias("links"))
+    chains = longest_paths(tables.toDF("node", "value"), sole.where("links = 1").drop("links"))
+    chains = ids.join(chains.withColumnRenamed("node", "table_id"), "table_id", "left").selectExpr(
+        "table_id AS root",
+        "coalesce(end, table_id) AS table_id",
+        "zeroifnull(length) AS length",
+        "value",
+    )
+    shared = checkpoint(lookup(chains, _sum_up(chains, links, tables), ["table_id"]))
+
+    # Where the end lies on a cycle, its inputs may include a part of the chain.
+    overlaps = F.expr("length > 0 AND on_cycle")
+    sums = shared.where(~overlaps).selectExpr(
+        "root AS table_id",
+        "length + input_count AS input_count",
+        "greatest(value, newest_data_at) AS newest_data_at",
+    )
+    rest = shared.where(overlaps).selectExpr("root AS table_id")
+    return sums if rest.isEmpty() else sums.union(_sum_up(rest, links, tables).drop("on_cycle"))
+
+
+def _sum_up(roots: DataFrame, links: DataFrame, tables: DataFrame) -> DataFrame:
+    """Sum the inputs up by listing them, and tell whether each root may lie `on_cycle`.
+
     The many tables that read a hub are never paired with the many behind it. A root's own inputs
     end at the hubs, and those behind are found once for all roots that reach the same hubs.
     """
-    hubs = _hubs(lineage)
-    own = inputs_of(roots, lineage.where(~F.col("table_id").isin(hubs)))
-    if not hubs:
-        return _count_and_newest(own, "table_id", partitions)
-
+    hubs = _hubs(links)
+    own = inputs_of(roots, links.where(~F.col("table_id").isin(hubs)))
     reached = own.where(F.col("input_id").isin(hubs)).groupBy("table_id")
     reached = checkpoint(reached.agg(F.sort_array(F.collect_set("input_id")).alias("hubs")))
-    starts = reached.select("hubs").distinct().selectExpr("hubs", "explode(hubs) AS node")
-    shared, _ = walk(starts, _links(lineage))
-    shared = shared.selectExpr("hubs", "node AS input_id")
+    shared = reached.select("hubs").distinct().selectExpr("hubs", "explode(hubs) AS node")
+    shared = (reachable(shared, links) if hubs else shared).selectExpr("hubs", "node AS input_id")
+
+    # A root lies on a cycle if one of its own inputs is built from it, or if it is behind its hubs.
+    closing = lookup(own, links.toDF("input_id", "table_id"), ["input_id", "table_id"], "semi")
+    behind = lookup(reached, shared.toDF("hubs", "table_id"), ["hubs", "table_id"], "semi")
+    cyclic = closing.select("table_id").union(behind.select("table_id"))
 
     own = lookup(lookup(own, reached, ["table_id"], "left"), shared, ["hubs", "input_id"], "anti")
-    behind_hubs = lookup(reached, _count_and_newest(shared, "hubs", partitions), ["hubs"])
+    behind_hubs = lookup(reached, _count_and_newest(shared, "hubs", tables), ["hubs"])
     return (
-        _count_and_newest(own, "table_id", partitions)
+        _count_and_newest(own, "table_id", tables)
         .unionByName(behind_hubs.drop("hubs"))
+        .unionByName(cyclic, allowMissingColumns=True)
         .groupBy("table_id")
         .agg(
             F.sum("input_count").alias("input_count"),
             F.max("newest_data_at").alias("newest_data_at"),
+            F.bool_or(F.isnull("input_count")).alias("on_cycle"),
         )
     )
 
@@ -94,10 +129,9 @@ def _hubs(lineage: DataFrame) -> list[int]:
     return [hub.table_id for hub in hubs.dropna().collect()]
 
 
-def _count_and_newest(inputs: DataFrame, by: str, partitions: DataFrame) -> DataFrame:
-    per_table = partitions.groupBy(F.col("table_id").alias("input_id"))
+def _count_and_newest(inputs: DataFrame, by: str, tables: DataFrame) -> DataFrame:
     return (
-        lookup(inputs, per_table.agg(F.max("created_at").alias("newest")), ["input_id"], "left")
+        lookup(inputs, tables.toDF("input_id", "newest"), ["input_id"], "left")
         .groupBy(by)
         .agg(F.count("*").alias("input_count"), F.max("newest").alias("newest_data_at"))
     )

@@ -1,69 +1,75 @@
-"""Carry rows along links, to any depth.
+"""Follow links, whose columns are (from, to), to any depth.
 
-Each step joins ids alone and ends in a checkpoint in the shared folder, so plans stay short and a
-lost executor costs one step at most. Steps double in length while that is cheap, so a chain of a
-thousand links takes ten of them.
+A step writes only the rows that are new or still open, to the shared folder. So plans stay short,
+and a lost executor costs one step at most. Steps double in length wherever nodes have few links,
+so a chain of a thousand takes about ten. A hub is never jumped over, since that would pair its
+links, but it slows down no other part of the graph.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from itertools import repeat
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from table_publish.operators.skew import lookup
-from table_publish.storage import checkpoint
+from table_publish.storage import checkpoint, scratch_tables
 
-# Steps are doubled only if the join that does it gives at most this many rows per original link.
-_ROWS_PER_LINK = 8
+# A node with at most this many links may be jumped over.
+_FEW_LINKS = 4
 
 
-def walk(
-    starts: DataFrame, links: DataFrame, keep: Callable[[str], Column] = F.min
-) -> tuple[DataFrame, int]:
-    """Carry each row of `starts` from its `node` along `links`, whose columns are (from, to).
+def longest_paths(nodes: DataFrame, links: DataFrame) -> DataFrame:
+    """Sum up the paths from each `node` to nodes without links, unless one leads into a cycle.
 
-    Returns each distinct row at each node it gets to, with the least or greatest `distance` as
-    `keep` decides, and the distance walked. A distance below that is final. Final distances leave
-    no gap, so the walk ends as soon as none lies just below.
+    `nodes` has each `node` once, with a `value`, and includes both ends of all links. The result
+    has the greatest `length`, `end` and `value` on any of the node's paths.
     """
-    found, walked = starts.withColumn("distance", F.lit(0)), 0
-    for length, steps in _steps(links):
-        moved = lookup(found.where(F.col("distance") > walked - length), steps, ["node"])
-        moved = moved.withColumns({"node": F.col("next"), "distance": F.col("distance") + length})
-        both = found.unionByName(moved.drop("next"))
-        found = checkpoint(both.groupBy(starts.columns).agg(keep("distance").alias("distance")))
-        walked += length
-        if found.where(F.col("distance") == walked - 1).isEmpty():
-            break
-    return found, walked
+    links = links.toDF("node", "next")
+    nothing = F.lit(None).cast(links.schema["next"].dataType)
+    totals = ["length", "end", "value"]
+    with scratch_tables(nodes.sparkSession) as store:
+        paths = lookup(nodes, links, ["node"], "left").withColumns(
+            {"length": F.isnotnull("next").cast("int"), "end": F.nvl2("next", nothing, "node")}
+        )
+        settled = paths.limit(0)
+        while True:
+            paths = store(_with_link_counts(paths))
+            arrived = paths.where("links = 0").drop("links")
+            if arrived.isEmpty():
+                return checkpoint(settled.select("node", *totals))
+            settled = settled.unionByName(arrived)
 
+            thin = paths.where(F.col("links").between(1, _FEW_LINKS)).drop("links")
+            onward = F.struct("next", *totals).alias("onward")
+            jumps = settled.unionByName(thin).select(F.col("node").alias("next"), onward)
+            # Only around a cycle can a length overflow, and there it is never reported.
+            jumped = lookup(paths.where("links > 0"), jumps, ["next"], "left").selectExpr(
+                "node",
+                "nvl2(onward, onward.next, next) AS next",
+                "zeroifnull(try_add(length, zeroifnull(onward.length))) AS length",
+                "coalesce(onward.end, end) AS end",
+                "greatest(onward.value, value) AS value",
+            )
+            greatest = (F.max(name).alias(name) for name in totals)
+            paths = jumped.groupBy("node", "next").agg(*greatest)
 
-def _steps(links: DataFrame) -> Iterator[tuple[int, DataFrame]]:
-    """Yield, without end, a length and all (`node`, `next`) that a chain of this length joins.
 
-    The length stays as it is once doubling would multiply the rows, as it does around a node with
-    very many links in and out. The walk then takes more steps to the same result.
-    """
-    length, steps = 1, checkpoint(links.toDF("node", "next"))
-    yield length, steps
-    link_count, doubled_rows = _sizes(steps)
-    while doubled_rows <= _ROWS_PER_LINK * link_count:
-        doubled = lookup(steps.toDF("node", "via"), steps.toDF("via", "next"), ["via"])
-        length, steps = 2 * length, checkpoint(doubled.drop("via").distinct())
-        yield length, steps
-        _, doubled_rows = _sizes(steps)
-    yield from repeat((length, steps))
+def reachable(starts: DataFrame, links: DataFrame) -> DataFrame:
+    """Carry each row of `starts` from its `node` along `links`, and return it once at each node."""
+    with scratch_tables(starts.sparkSession) as store:
+        found = frontier = store(starts.distinct())
+        all_steps = longest = store(links.toDF("node", "next"))
+        while not frontier.isEmpty():
+            moved = lookup(frontier, all_steps, ["node"]).withColumn("node", F.col("next"))
+            frontier = store(moved.select(starts.columns).subtract(found))
+            found = found.union(frontier)
+            if not longest.isEmpty():
+                thin = _with_link_counts(longest).where(F.col("links") <= _FEW_LINKS).drop("links")
+                doubled = lookup(thin.toDF("node", "via"), thin.toDF("via", "next"), ["via"])
+                longest = store(doubled.drop("via").where("node != next").distinct())
+                all_steps = all_steps.union(longest)
+        return checkpoint(found)
 
 
-def _sizes(steps: DataFrame) -> tuple[int, float]:
-    """Count the steps, and the rows that joining them end to end would give, without that join."""
-    return (
-        steps.selectExpr("stack(2, node, 1, 0, next, 0, 1) AS (node, leaving, arriving)")
-        .groupBy("node")
-        .agg(F.sum("leaving").alias("leaving"), F.sum("arriving").alias("arriving"))
-        .selectExpr("zeroifnull(sum(leaving))", "zeroifnull(sum(double(leaving) * arriving))")
-        .first()
-    )
+def _with_link_counts(steps: DataFrame) -> DataFrame:
+    return lookup(steps, steps.groupBy("node").agg(F.count("next").alias("links")), ["node"])

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
-import math
 import random
 from datetime import datetime, timedelta
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
+import pyarrow.dataset as ds
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from table_publish.errors import SettingError
 from table_publish.plans.durations import DEFAULT_SECONDS, DurationModel
@@ -42,8 +45,7 @@ def name(request, monkeypatch) -> str:
     """Names each graph in turn, and one again with too little room for long steps."""
     if request.param in GRAPHS:
         return request.param
-    sizes = iter([(1, 0), (1, math.inf)])
-    monkeypatch.setattr("table_publish.plans.walks._sizes", lambda steps: next(sizes))
+    monkeypatch.setattr("table_publish.plans.walks._FEW_LINKS", 1)
     return "random 0"
 
 
@@ -96,6 +98,39 @@ def test_a_chain_of_a_thousand_tables_takes_few_steps(spark):
     assert len(ran) < 200
 
 
+@pytest.fixture
+def written(monkeypatch) -> list[int]:
+    """Records the number of rows that each step of a walk writes."""
+    sizes, write = [], DataFrameWriter.parquet
+
+    def recording(writer: DataFrameWriter, path: str) -> None:
+        write(writer, path)
+        sizes.append(ds.dataset(urlparse(path).path).count_rows())
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    return sizes
+
+
+def test_a_deep_chain_with_a_hub_takes_few_steps_and_leaves_no_files(spark, written):
+    chain = [(n + 1, n) for n in range(999)]
+    hub = [(2_000, n) for n in range(999, 1_040)] + [(n, 2_000) for n in range(1_040, 1_080)]
+    tables, links = spark.range(2_001).toDF("table_id"), frame(spark, chain + hub, LINKS)
+
+    waves = order_in_waves(tables, links)
+    assert bag(waves.where("table_id IN (999, 1079)").select("wave")) == bag([(999,), (1_001,)])
+    assert len(written) <= 15 and max(written[1:]) < 1_100
+
+    written.clear()
+    assert inputs_of(tables.where("table_id = 1079"), links).count() == 1_042
+    assert len(written) <= 35
+
+    written.clear()
+    sums = sum_up_inputs(tables, links, tables.selectExpr("*", "-table_id AS created_at"))
+    assert bag(sums.where("table_id IN (999, 1079)")) == bag([(999, 1_000, 0), (1079, 1_042, 0)])
+    assert sum(written) < 40_000
+    assert not list(Path(urlparse(shared_folder(spark)).path).glob("scratch/*"))
+
+
 def test_the_links_into_and_out_of_a_hub_are_never_paired(spark):
     tables = spark.range(-200_000, 200_001).toDF("table_id")
     links = tables.selectExpr("greatest(table_id, 0)", "least(table_id, 0)")
