@@ -11,7 +11,14 @@ from table_publish.operators.incremental import (
     resync_partitions,
 )
 from table_publish.operators.merge import RevisionMerge, key_ranges, upsert
-from table_publish.operators.publish import Match, Published, overwrite_in_place, publish, restore
+from table_publish.operators.publish import (
+    Match,
+    Published,
+    migrate,
+    overwrite_in_place,
+    publish,
+    restore,
+)
 from table_publish.operators.type_mapping import ALL_TEXT, KEEP_TYPES, TypeMapping, map_types
 from table_publish.sources.catalog import list_partitions, read_latest_partition, read_partition
 from table_publish.sources.folder import read_folder, read_latest_folder
@@ -39,6 +46,7 @@ __all__ = [
     "key_ranges",
     "list_partitions",
     "map_types",
+    "migrate",
     "overwrite_in_place",
     "publish",
     "publish_with_quarantine",

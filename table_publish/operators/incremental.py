@@ -13,11 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from table_publish.errors import PartitionError
-from table_publish.functions.names import column, literal, quote
+from table_publish.functions.names import column, is_among, quote, spelling, typed_literal
 from table_publish.functions.partition_specs import parse_spec
 from table_publish.operators.compare import fingerprint
 from table_publish.operators.publish import Match, prepare
-from table_publish.operators.type_mapping import Types, as_mapping, conversion_errors
+from table_publish.operators.type_mapping import KEEP_TYPES, Types, as_mapping, conversion_errors
 from table_publish.sources.catalog import latest_partition, list_partitions, partition_columns
 from table_publish.targets.base import Role, Target
 
@@ -27,17 +27,16 @@ LOAD_NO = "load_no"
 
 
 def replace_values(
-    source: DataFrame, target: Target, name: str, values: Sequence[str], types: Types = None
+    source: DataFrame, target: Target, name: str, values: Sequence[str | None], types: Types = None
 ) -> None:
     """Where column `name` has one of `values`, replace the target's rows by the source's.
 
-    The values are given as text. Columns are matched by name, and the change is all or nothing.
+    The values are text, or None for null. Columns are matched by name. All change, or none.
     """
-    type_name = source.schema[name].dataType.simpleString()
-    typed = [f"cast({literal(value)} AS {type_name})" for value in values]
+    typed = [typed_literal(value, source.schema[name].dataType) for value in values]
     if not typed:
         return
-    chosen = source.where(f"{quote(name)} IN ({', '.join(typed)})")
+    chosen = source.where(is_among(source.schema[name], values))
     rows = prepare(chosen, target, types, Match.NAME)
     [key] = [stored for stored in rows.schema if stored.name.lower() == name.lower()]
     keys = source.sparkSession.sql(f"VALUES ({'), ('.join(typed)}) AS keys({quote(key.name)})")
@@ -76,24 +75,29 @@ def backfill_partitions(
 
 
 def resync_partitions(
-    spark: SparkSession, table: str, target: Target, types: Types = None
-) -> list[str]:
-    """Replace the source partitions whose rows differ from the target's, and return their values.
+    spark: SparkSession, table: str, target: Target, types: Types = None, keep_dropped: bool = False
+) -> list[str | None]:
+    """Replace the partitions in which source and target differ, and return their values.
 
     This catches restated history without any record of what changed. Both sides are scanned for
-    their checksums, but only the partitions that differ are written. Values of which the source
-    has no row stay in the target, as do null and empty ones.
+    their checksums, but only the partitions that differ are written. Null and empty are values like
+    any other. Those of which the source has no row leave the target, unless `keep_dropped`.
     """
-    name, source = _only_partition_column(spark, table), spark.table(table)
-    rows = prepare(source, target, types, Match.NAME)
-    differing = fingerprint(rows, [name])
+    rows = prepare(spark.table(table), target, types, Match.NAME)
+    name = spelling(rows, _only_partition_column(spark, table))
+    sides = fingerprint(rows, [name]).withColumn("_in_source", F.lit(True))
     if target.exists():
-        differing = differing.subtract(fingerprint(target.read(), [name]))
-    values = differing.select(column(name).try_cast(source.schema[name].dataType).cast("string"))
+        sides = sides.union(fingerprint(target.read(), [name]).select("*", F.lit(False)))
+    per_value = sides.groupBy(column(name).cast("string").alias("value")).agg(
+        F.expr("count(*) = 2 AND count(DISTINCT row_count, checksum) = 1 AS agrees"),
+        F.bool_or("_in_source").alias("in_source"),
+    )
+    differing = per_value.where(~F.col("agrees") & (F.col("in_source") | (not keep_dropped)))
     with conversion_errors():
-        changed = sorted(value for (value,) in values.collect() if value)
+        values = [row.value for row in differing.collect()]
+    changed = sorted(values, key=lambda value: (value is None, value))
     log.info("%s differs from %s in %d partitions", target.name(), table, len(changed))
-    replace_values(source, target, name, changed, types)
+    replace_values(rows, target, name, changed, KEEP_TYPES)
     return changed
 
 

@@ -9,30 +9,45 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from table_publish.functions.names import column, quote, spelling
-from table_publish.operators.publish import Match, prepare, publish
+from table_publish.operators.publish import Match, migrate, prepare, publish
 from table_publish.operators.skew import lookup
 from table_publish.operators.type_mapping import KEEP_TYPES, Types, conversion_errors
 from table_publish.storage import checkpoint
 from table_publish.targets.base import Target
 
-# What `key_ranges` aims for. Narrower ranges would mean small files, and more would burden the
-# catalog.
-_RANGES_PER_BATCH = 32
-_NARROWEST_RANGE = 2**24
-_MOST_RANGES = 1024
+# `key_ranges` cuts a batch into at least this many ranges, and reuses a partition only after this
+# many batches' worth of keys.
+_RANGES_PER_BATCH = 16
+_BATCHES_PER_CYCLE = 64
 
 
 def upsert(
-    source: DataFrame, target: Target, rejects: Target, keys: Sequence[str], types: Types = None
+    source: DataFrame,
+    target: Target,
+    rejects: Target,
+    keys: Sequence[str],
+    types: Types = None,
+    *,
+    back_up: bool = True,
+    origin_as: str | None = None,
 ) -> DataFrame:
     """Update the keys that the target has, insert the others, and keep all remaining rows.
 
     Equal source rows count once. Those with a null in their key, or whose key a different row also
-    claims, go to `rejects` with a `reject_reason`. The target's previous rows become its backup.
+    claims, go to `rejects` with a `reject_reason`.
 
-    Returns the merged keys with their `origin`: 'updated' or 'inserted'.
+    Args:
+        back_up: keep the target's previous rows as its backup. Without, a merge into a partitioned
+            or database target costs only what its keys touch.
+        origin_as: a column, added to the target if need be, in which every row records whether this
+            merge 'kept', 'updated' or 'inserted' it. All rows are then rewritten and backed up.
+
+    Returns the merged keys with their `origin`.
     """
-    rows = prepare(source, target, types, Match.NAME)
+    target.recover()
+    if origin_as and target.exists() and origin_as in target.peek().columns:
+        source = source.withColumn(origin_as, F.lit(None).cast("string"))
+    rows = prepare(source, target, types, Match.NAME).drop(*filter(None, [origin_as]))
     keys = [spelling(rows, name) for name in keys]
     quoted, columns = [quote(name) for name in keys], [quote(name) for name in rows.columns]
     has_null = F.expr(" OR ".join(f"{name} IS NULL" for name in quoted))
@@ -43,11 +58,16 @@ def upsert(
     in_conflict = judged.where("_variants > 1").select(*columns, F.lit("conflict"))
     publish(without_key.union(in_conflict), rejects, KEEP_TYPES)
 
-    accepted = judged.where("_variants = 1")
-    if target.exists():
-        target.back_up()
-    target.replace(accepted.select(*quoted), accepted.select(*columns))
-    return accepted.selectExpr(*quoted, "if(_is_new, 'inserted', 'updated') AS origin")
+    accepted, origin = judged.where("_variants = 1"), F.expr("if(_is_new, 'inserted', 'updated')")
+    if origin_as is None:
+        target.replace(accepted.select(*quoted), accepted.select(*columns), back_up)
+    else:
+        merged = accepted.select(*columns, origin.alias(origin_as))
+        if target.exists():
+            kept = lookup(target.read(), accepted.select(*quoted), keys, "anti")
+            merged = kept.withColumn(origin_as, F.lit("kept")).unionByName(merged)
+        migrate(merged, target, KEEP_TYPES)
+    return accepted.select(*quoted, origin.alias("origin"))
 
 
 def _with_claims(rows: DataFrame, target: Target, keys: Sequence[str]) -> DataFrame:
@@ -106,19 +126,15 @@ class RevisionMerge:
         self.target.recover()
         self.voided.recover()
         key, revision = quote(self.key), quote(self.revision)
-        decisions = checkpoint(self._decide(batch))
+        best = F.max_by(F.struct(*map(quote, batch.columns)), self._rank(batch)).alias("_row")
+        offers = checkpoint(batch.groupBy(key).agg(best).select("_row.*"))
+        decisions = checkpoint(self._decide(offers))
 
         # Cancellations are recorded first: the target must never be the only trace of one.
         cancelled = decisions.where("_wins AND NOT _after.live")
         self.voided.replace(cancelled.select(key), cancelled.select(key, "_after.rank.*"))
 
-        row = F.struct(*map(quote, batch.columns))
-        winners = (
-            batch.groupBy(key)
-            .agg(F.max_by(row, self._rank(batch)).alias("_row"))
-            .join(decisions.where("NOT (_wins AND _after.live)"), self.key, "anti")
-            .select("_row.*")
-        )
+        winners = offers.join(decisions.where("NOT (_wins AND _after.live)"), self.key, "anti")
         changed = decisions.where("if(_after.live, _wins, _was_live)").select(key)
         with conversion_errors():
             self.target.replace(changed, prepare(winners, self.target, self.types, Match.NAME))
@@ -165,13 +181,16 @@ class RevisionMerge:
         return F.struct(*(column(n).cast(batch.schema[n].dataType).alias(n) for n in names))
 
 
-def key_ranges(batch: DataFrame, key: str) -> str:
-    """Write a `partition_by` that cuts an integer key into ranges, sized on a typical batch.
+def key_ranges(batch: DataFrame, key: str, rows_per_range: int = 2_000_000) -> str:
+    """Write a `partition_expression` that cuts an integer key into ranges, sized on a usual batch.
 
-    Where keys rise with time, later batches fall into the last ranges, and a merge rewrites only
-    those. However the keys are spread, the number of partitions stays bounded.
+    A range holds about `rows_per_range` rows, or a sixteenth of the batch if that is less. It is
+    all that one late row makes a merge rewrite. The width follows the middle half of the keys, so
+    outliers do not stretch it. However the keys are spread, the number of partitions stays bounded.
     """
-    least, greatest = batch.agg(F.min(column(key)), F.max(column(key))).first()
-    span = 0 if least is None else greatest - least
-    width = max(span // _RANGES_PER_BATCH, _NARROWEST_RANGE)
-    return f"pmod({quote(key)} div {width}, {_MOST_RANGES})"
+    middle_half = F.percentile_approx(column(key), [0.25, 0.75])
+    rows, quartiles = batch.agg(F.count("*"), middle_half).first()
+    lower, upper = quartiles or (0, 0)
+    ranges = max(_RANGES_PER_BATCH, -(-rows // rows_per_range))
+    width = max(2 * (upper - lower) // ranges, 1)
+    return f"pmod({quote(key)} div {width}, {ranges * _BATCHES_PER_CYCLE})"

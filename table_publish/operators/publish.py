@@ -1,4 +1,4 @@
-"""Publish a DataFrame as a whole table: first load, staged refresh and restore."""
+"""Publish a DataFrame as a whole table: first load, staged refresh, migration and restore."""
 
 from __future__ import annotations
 
@@ -6,16 +6,23 @@ import logging
 import time
 from collections import Counter
 from collections.abc import Callable
+from contextlib import nullcontext
 from dataclasses import dataclass
 from enum import Enum
 from typing import Literal
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from table_publish.errors import AuditFailed, NoBackup, SchemaMismatch
-from table_publish.functions.column_types import column_type_list, stored_type
-from table_publish.functions.names import quote
+from table_publish.functions.column_types import (
+    column_type_list,
+    declare_lengths,
+    stored_type,
+    wider_type,
+)
+from table_publish.functions.names import column, quote
 from table_publish.operators.type_mapping import Types, as_mapping, conversion_errors
 from table_publish.storage import checkpoint
 from table_publish.targets.base import Role, Target
@@ -72,21 +79,53 @@ def publish(
     rows = prepare(source, target, types, match)
     refresh, findings = target.exists(), None
     try:
-        with conversion_errors():
-            target.stage(rows, balance)
-        if refresh:
-            findings = _run_audit(audit, target) if audit else None
-            target.refresh_from_staging()
-        else:
+        with target.refreshing(keep_staging) if refresh else nullcontext():
+            with conversion_errors():
+                target.stage(rows, balance)
+            if refresh and audit:
+                findings = _run_audit(audit, target)
+        if not refresh:
             target.publish_staging()
     finally:
         if not (refresh and keep_staging):
             target.drop_staging()
-    outcome = "refreshed" if refresh else "created"
-    seconds = time.monotonic() - started
-    result = Published(target.name(), outcome, column_type_list(rows.schema), seconds, findings)
-    log.info("%s %s in %.1f s; types: %s", outcome, result.target, seconds, result.column_types)
-    return result
+    return _report(target, "refreshed" if refresh else "created", rows, started, findings)
+
+
+def migrate(source: DataFrame, target: Target, types: Types = None) -> Published:
+    """Publish as `publish` does, but let the target's columns follow a source that has changed.
+
+    Columns are matched by name. The target keeps its names and order, and gains the source's new
+    columns at its end. A column that the source lacks stays, and holds null. One is widened where
+    the source has a wider type of the same kind. The backup keeps the previous rows and columns.
+    """
+    started, mapping = time.monotonic(), as_mapping(types)
+    target.recover()
+    if not target.exists():
+        return publish(source, target, mapping)
+    if repeated := _repeated(source.columns):
+        raise SchemaMismatch(f"the source repeats the columns {', '.join(repeated)}")
+
+    held = {place.name.lower(): place for place in target.peek().schema}
+    names = {key: place.name for key, place in held.items()}
+    kinds = {key: stored_type(place) for key, place in held.items()}
+    values = {key: F.lit(None).cast(place.dataType) for key, place in held.items()}
+    for planned in mapping.plan(source.schema):
+        key = planned.name.lower()
+        offered = planned.target_type if planned.rule == "override" else planned.source_type
+        names.setdefault(key, planned.name)
+        kinds[key] = wider_type(kinds[key], offered) if key in held else planned.target_type
+        values[key] = column(planned.name)
+
+    rows = mapping.apply(source, {name: kinds[name.lower()] for name in source.columns})
+    rows = rows.select([values[key].alias(name) for key, name in names.items()])
+    rows = declare_lengths(rows, {name: kinds[key] for key, name in names.items()})
+    try:
+        with conversion_errors():
+            target.migrate(rows)
+    finally:
+        target.drop_staging()
+    return _report(target, "refreshed", rows, started)
 
 
 def restore(target: Target) -> None:
@@ -133,7 +172,7 @@ def prepare(
 def match_columns(names: list[str], target: T.StructType, match: Match) -> dict[str, T.StructField]:
     """Pair each source column with the target column that it fills, in the target's order."""
     given, wanted = [name.lower() for name in names], [name.lower() for name in target.names]
-    faults = {"repeated": [name for name, count in Counter(given).items() if count > 1]}
+    faults = {"repeated": _repeated(names)}
     if match is Match.POSITION:
         faults["only in the source"] = given[len(wanted) :]
         faults["only in the target"] = wanted[len(given) :]
@@ -150,6 +189,19 @@ def match_columns(names: list[str], target: T.StructType, match: Match) -> dict[
     return dict(zip(names, target))
 
 
+def _repeated(names: list[str]) -> list[str]:
+    return [name for name, count in Counter(map(str.lower, names)).items() if count > 1]
+
+
+def _report(
+    target: Target, outcome: str, rows: DataFrame, started: float, findings: DataFrame | None = None
+) -> Published:
+    seconds = time.monotonic() - started
+    result = Published(target.name(), outcome, column_type_list(rows.schema), seconds, findings)
+    log.info("%s %s in %.1f s; types: %s", outcome, result.target, seconds, result.column_types)
+    return result
+
+
 def _run_audit(audit: Audit, target: Target) -> DataFrame:
     """Compute the findings, which must outlive the staging table, and raise if any is a failure."""
     findings = checkpoint(audit(target.read(), target.read(Role.STAGING)))

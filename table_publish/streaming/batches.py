@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter
 
+from table_publish.functions.names import literal
 from table_publish.operators.incremental import replace_values
 from table_publish.operators.type_mapping import Types
 from table_publish.targets.base import Target
@@ -58,3 +60,25 @@ def with_load_id(rows: DataFrame, load_id: str) -> DataFrame:
 def append_once(rows: DataFrame, target: Target, load_id: str, types: Types = None) -> None:
     """Add `rows` under `load_id`, in place of whatever an earlier delivery left under it."""
     replace_values(with_load_id(rows, load_id), target, LOAD_ID, [load_id], types)
+
+
+def compact_loads(target: Target) -> None:
+    """Unite the loads appended since the last call under one id, and so in one partition.
+
+    Each stream's last load keeps its id, since it may be delivered again. Call this between
+    batches, as often as suits the catalog.
+    """
+    target.recover()
+    batches = target.distinct_values(LOAD_ID).where("value RLIKE '-[0-9]+$'").selectExpr(
+        "value",
+        "regexp_replace(value, '[0-9]+$', '') AS stream",
+        "bigint(substring_index(value, '-', -1)) AS batch_no",
+    )
+    ranked = batches.selectExpr("*", "max(batch_no) OVER (PARTITION BY stream) AS last_no")
+    ids = [row.value for row in ranked.where("batch_no < last_no").collect()]
+    if len(ids) > 1:
+        united = uuid.uuid4().hex
+        listed = ", ".join(map(literal, [*ids, united]))
+        keys = batches.sparkSession.sql(f"VALUES {listed} AS keys({LOAD_ID})")
+        rows = target.read_near(keys).where(f"{LOAD_ID} IN ({listed})")
+        target.replace(keys, rows.withColumn(LOAD_ID, F.lit(united)))

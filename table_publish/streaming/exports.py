@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from table_publish.functions.names import column
+from table_publish.functions.names import column, typed_literal
 from table_publish.operators.merge import RevisionMerge
 from table_publish.operators.publish import Match, publish
 from table_publish.operators.type_mapping import Types
@@ -36,14 +36,20 @@ def latest_partition_stream(
     """Keep the target at the rows with the greatest value of the column `partition` so far.
 
     Rows with that value are appended. A greater value refreshes the target, whose previous rows
-    become the backup. Rows with a smaller, null or empty value are ignored.
+    become the backup. Rows with a smaller, null or empty value are ignored. The target is asked
+    for its value only in the first batch after a start.
     """
-    value = column(partition).cast(stream.schema[partition].dataType).alias("value")
+    data_type = stream.schema[partition].dataType
+    value = column(partition).cast(data_type).alias("value")
+    left_by_last_batch: list[str] = []
 
     def load(batch: DataFrame, load_id: str) -> None:
         target.recover()
         values = batch.select(value, F.lit(False).alias("is_held"))
-        if target.exists():
+        if left_by_last_batch:
+            held = typed_literal(left_by_last_batch.pop(), data_type)
+            values = values.union(batch.sparkSession.sql(f"SELECT {held}, true"))
+        elif target.exists():
             values = values.union(target.peek().select(value, F.lit(True)))
         newest = (
             values.where("cast(value AS string) != ''")
@@ -60,6 +66,7 @@ def latest_partition_stream(
             append_once(rows, target, load_id, types)
         else:
             publish(with_load_id(rows, load_id), target, types, match=Match.NAME)
+        left_by_last_batch.append(newest.value)
 
     return for_each_load(stream, target, progress_dir, load)
 

@@ -44,12 +44,14 @@ def trigger_stream(
 
     The table `greatest` remembers each table's greatest name, and is updated last. A batch that
     comes again before that update finds the same triggers, which replace themselves. After the
-    update it finds none and writes nothing.
+    update it finds none and writes nothing. If `greatest` is partitioned by ranges of `table_id`, a
+    batch reads and rewrites only those that it touches.
     """
 
     def load(batch: DataFrame, load_id: str) -> None:
         greatest.recover()
-        triggers = checkpoint(find_triggers(batch, greatest.read() if greatest.exists() else None))
+        before = greatest.read_near(batch.select("table_id")) if greatest.exists() else None
+        triggers = checkpoint(find_triggers(batch, before))
         if greatest.exists() and triggers.isEmpty():
             return
         append_once(triggers, requests, load_id, KEEP_TYPES)

@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Iterator
+from contextlib import contextmanager
 from enum import Enum
 
 from pyspark.sql import DataFrame
 
-from table_publish.errors import SettingError
-
 # A database allows 100 connections by default, which many exports and readers have to share.
 DEFAULT_WRITERS = 5
 
@@ -25,20 +25,6 @@ class Role(Enum):
         return self.name.lower()
 
 
-def limit_writers(rows: DataFrame, max_writers: int | None, balance: bool) -> DataFrame:
-    """Arrange `rows` so that at most `max_writers` tasks write them.
-
-    With `balance`, rows are dealt out in turn: shares are even whatever the skew, and the work
-    before the write keeps its parallelism. Without, the writers run that work themselves, which
-    saves the shuffle and suits a plain scan.
-    """
-    if max_writers is None:
-        return rows
-    if max_writers < 1:
-        raise SettingError(f"max_writers must be at least 1, not {max_writers}")
-    return rows.repartition(max_writers) if balance else rows.coalesce(max_writers)
-
-
 class Target(ABC):
     """A published table with its staging and backup tables.
 
@@ -94,15 +80,22 @@ class Target(ABC):
         """Drop the staging table, if there is one."""
 
     @abstractmethod
-    def replace(self, keys: DataFrame, rows: DataFrame) -> None:
+    def replace(self, keys: DataFrame, rows: DataFrame, back_up: bool = False) -> None:
         """Remove the main rows that match a row of `keys`, and add `rows` in the same step.
 
-        `keys` has some of the main table's columns, without nulls, and covers every row of `rows`.
-        Both may be evaluated more than once. A main table that does not exist is created.
+        `keys` has some of the main table's columns, and covers every row of `rows`. Null matches
+        null. Both may be evaluated more than once. A main table that does not exist is created.
+        With `back_up`, the backup gets all previous rows.
         """
 
-    def refresh_from_staging(self) -> None:
-        """Give the backup the main table's rows, and the main table the staged ones."""
+    @abstractmethod
+    def migrate(self, rows: DataFrame) -> None:
+        """Refresh the main table through staging, giving it the columns that `rows` has."""
+
+    @contextmanager
+    def refreshing(self, keep_staging: bool = False) -> Iterator[None]:
+        """Enclose the staging of new rows. If that succeeds, back up and publish them."""
+        yield
         self.back_up()
         self.publish_staging()
 

@@ -1,33 +1,35 @@
-"""Targets in the Spark catalog, published by switching a table's location.
+"""Targets in the Spark catalog, published by switching a table or its partitions to other files.
 
-Every load writes its staging table to a new folder, `<schema's folder>/_loads/<table>/<id>`.
-Backup, publish and restore only point tables at such folders. They copy nothing, whatever the size
-and also on an object store, and a reader that has started on the old rows finishes on them.
+Every load writes its staging table to a new folder, `<schema's folder>/_loads/<table>/<id>`. A
+refresh hands the target's folders to the backup and the staged ones to the target. That copies
+nothing, and the target changes in a single call to the catalog, so it is never missing or mixed.
+Wherever two tables would end up on the same files, one of them gets a copy.
 
-A run removes its own folders once none of the target's tables shows them. Those of earlier runs are
-left to the owner's retention job, for which `CatalogTarget.retired_folders` lists them.
+No load removes files that were ever published, since a reader may still be at work on them.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import cached_property
 from posixpath import basename
 from urllib.parse import unquote
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from table_publish.errors import TargetBusy, UnsupportedTarget
-from table_publish.functions.names import literal, quote
-from table_publish.functions.partition_specs import NULL_PARTITION, piece_value
+from table_publish.errors import SettingError, TargetBusy, UnsupportedTarget
+from table_publish.functions.names import column, quote
+from table_publish.functions.partition_specs import piece_value
 from table_publish.operators.skew import lookup
-from table_publish.storage import new_folder, own_folders, remove_own_folder, subfolders
-from table_publish.targets.base import DEFAULT_WRITERS, Role, Target, limit_writers
-from table_publish.targets.catalog_tables import PART, Table
-from table_publish.targets.retention import unused_folders
+from table_publish.storage import new_folder
+from table_publish.targets import retention
+from table_publish.targets.base import DEFAULT_WRITERS, Role, Target
+from table_publish.targets.catalog_tables import Table
+from table_publish.targets.partitioning import PART, Part, Partitioning, is_digest
+from table_publish.targets.writers import in_waves
 
 # Rows for up to this many partitions are not shuffled first: each task writes a file in each.
 _FEW_PARTS = 8
@@ -37,111 +39,131 @@ _FEW_PARTS = 8
 class CatalogTarget(Target):
     """A file-based table of the Spark catalog. New tables are Parquet.
 
-    An existing table keeps its format, properties and dependent views. Its original files serve
-    as the first backup and are never removed.
+    An existing table keeps its columns, format, partitioning, properties and dependent views. Its
+    original files serve as the first backup and are never removed. On a partitioned table,
+    `replace` rewrites only the partitions that it touches.
 
     Args:
         max_writers: how many tasks may write at a time, or None for as many as the rows need.
-        partition_by: a column name or SQL expression by which a new table is partitioned, so that
-            `replace` rewrites only the partitions it touches. Its value is stored as text in one
-            more column, `publish_part`. The table's own columns thus keep their order, and empty
-            text stays apart from null. An existing table keeps the partitioning it has.
+        partition_by: the column or columns by which a new table is partitioned. As in any Spark
+            table they stand last, and hold empty text as null.
+        partition_expression: instead, SQL by whose value a new table is partitioned, such as a
+            range of keys. That takes one more column, `publish_part`, but leaves the others in
+            their order and allows any value in them.
     """
 
     spark: SparkSession
     schema: str
     table: str
     max_writers: int | None = DEFAULT_WRITERS
-    partition_by: str | None = None
+    partition_by: str | Sequence[str] | None = None
+    partition_expression: str | None = None
+
+    def __post_init__(self) -> None:
+        if self.partition_by and self.partition_expression:
+            raise SettingError("give partition_by or partition_expression, not both")
 
     def exists(self, role: Role = Role.MAIN) -> bool:
         return self._table(role).exists()
 
     def read(self, role: Role = Role.MAIN) -> DataFrame:
-        return self.spark.table(self._table(role).name).drop(PART)
+        return self._stored(role).drop(PART)
 
     def peek(self) -> DataFrame:
         return self.read().limit(1)
 
     def read_near(self, keys: DataFrame) -> DataFrame:
-        parts = self._parts_of(keys)
-        return self.read() if parts is None else self._read_parts(parts)
+        partitioning = self._partitioning()
+        return self._read_parts(partitioning, partitioning.parts_of(keys))
 
     def distinct_values(self, name: str) -> DataFrame:
-        if self._partitioning() in (name, quote(name)):
-            listing = self.spark.sql(f"SHOW PARTITIONS {self._table().name}")
-            return listing.select(piece_value(F.col("partition")).alias("value")).dropna()
-        values = self.read().selectExpr(f"cast({quote(name)} AS string) AS value")
-        return values.where("value != ''").distinct()
+        def scanned(rows: DataFrame) -> DataFrame:
+            values = rows.selectExpr(f"cast({quote(name)} AS string) AS value")
+            return values.where("value != ''").distinct()
+
+        partitioning = self._partitioning()
+        if not partitioning.is_by([name]):
+            return scanned(self.read())
+        listing = self.spark.sql(f"SHOW PARTITIONS {self._table().name}")
+        listed = listing.select(piece_value(F.col("partition")).alias("value")).dropna()
+        if not partitioning.expression:
+            return listed
+        unlisted = scanned(self._stored().where(is_digest(PART)))
+        return listed.where(f"NOT {is_digest('value')}").union(unlisted)
 
     def stage(self, rows: DataFrame, balance: bool = True) -> None:
-        staging, partitioning = self._table(Role.STAGING), self._partitioning()
-        if partitioning is not None:
-            rows = rows.selectExpr("*", _part(partitioning))
-            if balance and self.max_writers is None:
-                # Without this, each task opens a file in each partition. Hot partitions are split.
-                rows = rows.hint("rebalance", PART)
-        staging.drop()
-        folder = new_folder(self._loads)
-        staging.create(self._table() if self.exists() else rows.schema, folder, partitioning)
-        limit_writers(rows, self.max_writers, balance).write.insertInto(staging.name)
-        if not staging.exists() or basename(staging.entry().folder) != basename(folder):
-            raise TargetBusy(f"another load took over {self.name(Role.STAGING)} during this one")
+        self._write(rows, self._table(Role.STAGING), self._table(), balance)
+
+    @contextmanager
+    def refreshing(self, keep_staging: bool = False) -> Iterator[None]:
+        yield
+        self._hand_over(self._table(), Role.BACKUP)
+        self.publish_staging()
+        if keep_staging:
+            self._copy(Role.MAIN, Role.STAGING)
+
+    def migrate(self, rows: DataFrame) -> None:
+        self._write(rows, self._table(Role.STAGING), self._table(), True, own_columns=True)
+        self._hand_over(self._table(), Role.BACKUP)
+        self._switch(self._table(Role.STAGING), with_columns=True)
 
     def back_up(self) -> None:
-        self._point(Role.BACKUP, at=Role.MAIN)
+        self._copy(Role.MAIN, Role.BACKUP)
 
     def publish_staging(self) -> None:
-        if self.exists():
-            self._point(Role.MAIN, at=Role.STAGING)
-        else:
-            self._table(Role.STAGING).rename(self._table())
+        self._switch(self._table(Role.STAGING))
 
     def restore_backup(self) -> None:
-        self._point(Role.MAIN, at=Role.BACKUP)
+        self._copy(Role.BACKUP, Role.MAIN)
 
     def drop_staging(self) -> None:
-        if self.exists(Role.STAGING):
-            self._table(Role.STAGING).drop()
-            self._remove_own_retired_folders()
+        self._table(Role.STAGING).drop()
+        retention.remove_unpublished(self.spark, self._loads)
 
-    def replace(self, keys: DataFrame, rows: DataFrame) -> None:
+    def replace(self, keys: DataFrame, rows: DataFrame, back_up: bool = False) -> None:
         """Rewrite the partitions that `keys` fall into, or else the whole table.
 
-        The files that this retires stay until the next change, for readers still at work on them.
+        The catalog is asked about no other partition, so the cost does not grow with the history.
         """
-        touched = self._parts_of(keys)
+        main, staging, partitioning = self._table(), self._table(Role.STAGING), self._partitioning()
+        touched, exists = partitioning.parts_of(keys), main.exists()
+        is_partial = exists and touched is not None
+        replaced = main.parts_among(partitioning.keys, touched) if is_partial else None
+        if exists and replaced != set() and not partitioning.is_by(keys.columns):
+            rows = _without(self._read_parts(partitioning, replaced), keys).unionByName(rows)
+        are_many = touched is None or len(touched) > _FEW_PARTS
         try:
-            if not self.exists():
-                self._stage_parts(rows, touched)
-                self.publish_staging()
-            elif touched is None:
-                self._remove_own_retired_folders()
-                self.stage(lookup(self.read(), keys, keys.columns, "anti").union(rows))
+            self.stage(rows, balance=are_many and self.max_writers is None)
+            if is_partial:
+                if back_up:
+                    self.back_up()
+                retention.mark_published(staging.entry().folder)
+                main.switch_partitions(staging, replaced)
+            else:
+                if exists and back_up:
+                    self._hand_over(main, Role.BACKUP)
                 self.publish_staging()
-            elif touched:
-                self._replace_in_parts(keys, rows, touched)
         finally:
-            self._table(Role.STAGING).drop()
+            self.drop_staging()
 
     def recover(self) -> None:
-        """Also undo or finish a change of several partitions that stopped between its renames."""
-        main = self._table()
-        if main.exists():
-            self.spark.catalog.refreshTable(main.name)
-            self._previous.drop()
-        elif self._previous.exists():
-            self._previous.rename(main)
+        """Also forget what the session has cached of the target, and a copy left unfinished."""
+        self._spare.drop()
+        if self.exists():
+            self.spark.catalog.refreshTable(self._table().name)
         else:
             super().recover()
 
     def retired_folders(self) -> list[str]:
-        """List the folders of loads, and of single partitions, that no table shows any more.
+        """List, between loads, the folders of loads and partitions that no table shows any more."""
+        return retention.retired_folders(self.spark, self._loads, map(self._table, Role))
 
-        Ask between loads, and give readers time to finish before removing any of them.
+    def remove_retired(self, grace_seconds: float) -> list[str]:
+        """Remove, and list, the folders that this method first found retired that long ago.
+
+        Call it now and then, between loads. It removes only folders that this process wrote.
         """
-        names = subfolders(self.spark, self._loads)
-        return self._unused([f"{self._loads}/{name}" for name in names])
+        return retention.remove_after(self.spark, self.retired_folders(), grace_seconds)
 
     @cached_property
     def _loads(self) -> str:
@@ -149,109 +171,101 @@ class CatalogTarget(Target):
         return f"{home}/_loads/{self.table.lower()}"
 
     @property
-    def _previous(self) -> Table:
-        return self._table(Role.STAGING, "__previous")
-
-    def _table(self, role: Role = Role.MAIN, suffix: str = "") -> Table:
-        return Table(self.spark, quote(self.schema, f"{role.value}{self.table}{suffix}"))
-
-    def _unused(self, loads: list[str]) -> list[str]:
-        return unused_folders(self.spark, loads, [*map(self._table, Role), self._previous])
-
-    def _remove_own_retired_folders(self) -> None:
-        for folder in self._unused(own_folders(self._loads)):
-            remove_own_folder(self.spark, folder)
-
-    def _partitioning(self) -> str | None:
-        return self._table().entry().partitioning if self.exists() else self.partition_by
-
-    def _parts_of(self, keys: DataFrame) -> set[str] | None:
-        """List the partitions that `keys` fall into, or give None if they do not decide that."""
-        partitioning = self._partitioning()
-        if partitioning is None:
-            return None
-        try:
-            parts = keys.selectExpr(_part(partitioning))
-        except AnalysisException:
-            return None
-        found = parts.collect() if keys.isLocal() else parts.distinct().collect()
-        return {part or NULL_PARTITION for (part,) in found}
-
-    def _read_parts(self, parts: set[str]) -> DataFrame:
-        values = ", ".join(map(literal, sorted(parts - {NULL_PARTITION})))
-        wanted = f"{PART} IN ({values})" if values else "false"
-        wanted += f" OR {PART} IS NULL" if NULL_PARTITION in parts else ""
-        return self.spark.table(self._table().name).where(wanted).drop(PART)
-
-    def _stage_parts(self, rows: DataFrame, parts: set[str] | None) -> None:
-        are_few = parts is not None and len(parts) <= _FEW_PARTS
-        self.stage(rows, balance=self.max_writers is not None or not are_few)
-
-    def _replace_in_parts(self, keys: DataFrame, rows: DataFrame, touched: set[str]) -> None:
-        """Stage the touched partitions, and switch to them in one statement where there is one."""
-        main = self._table()
-        held = main.parts().keys()
-        if replaced := touched & held:
-            self._remove_own_retired_folders()
-            whole_parts = keys.columns == [self._partitioning()] and NULL_PARTITION not in replaced
-            if not whole_parts:
-                rows = lookup(self._read_parts(replaced), keys, keys.columns, "anti").union(rows)
-        self._stage_parts(rows, touched)
-        staged = self._part_folders(Role.STAGING)
-        if not staged:
-            main.drop_parts(replaced)
-        elif not replaced:
-            main.add_parts(staged)
-        elif len(replaced) == 1 and staged.keys() == replaced:
-            [(part, folder)] = staged.items()
-            main.set_folder(folder, part)
-        else:
-            self._redefine(Role.MAIN, Role.STAGING, main.part_folders(held - replaced) | staged)
-
-    def _part_folders(self, role: Role) -> dict[str, str]:
-        table = self._table(role)
-        if role is not Role.STAGING:
-            return table.part_folders(table.parts())
-        # Staged partitions lie where they were written, which saves asking the catalog for each.
-        folder = table.entry().folder
-        return {part: f"{folder}/{spec}" for part, spec in table.parts().items()}
-
-    def _point(self, role: Role, at: Role) -> None:
-        """Make one of the target's tables show the files of another."""
-        table, source = self._table(role), self._table(at).entry()
-        held = table.entry() if table.exists() else None
-        fits = held is not None and held.layout == source.layout
-        if role is Role.MAIN and held is not None and not fits:
-            raise UnsupportedTarget(f"{self.name(at)} lacks the columns or format of {self.name()}")
-        if source.partitioning is not None:
-            self._redefine(role, at, self._part_folders(at))
-        elif held is None:
-            table.create(self._table(at), source.folder, None)
-        # A managed backup must not share files, since they would go whenever it is dropped.
-        elif fits and (role is Role.MAIN or not held.is_managed):
-            table.set_folder(source.folder)
+    def _spare(self) -> Table:
+        """The name under which a table is made before it takes the place of another."""
+        return Table(self.spark, quote(self.schema, f"{Role.STAGING.value}{self.table}__next"))
+
+    def _table(self, role: Role = Role.MAIN) -> Table:
+        return Table(self.spark, quote(self.schema, role.value + self.table))
+
+    def _stored(self, role: Role = Role.MAIN) -> DataFrame:
+        return self.spark.table(self._table(role).name)
+
+    def _partitioning(self, model: Table | None = None) -> Partitioning:
+        if (model := model or self._table()).exists():
+            return model.entry().partitioning
+        if self.partition_expression:
+            return Partitioning((PART,), self.partition_expression)
+        keys = self.partition_by or ()
+        return Partitioning((keys,) if isinstance(keys, str) else tuple(keys))
+
+    def _read_parts(self, partitioning: Partitioning, parts: set[Part] | None) -> DataFrame:
+        return self.read() if parts is None else partitioning.only(self._stored(), parts).drop(PART)
+
+    def _write(
+        self, rows: DataFrame, table: Table, model: Table, balance: bool, own_columns: bool = False
+    ) -> None:
+        """Write `table` anew, in a new folder, and defined like `model` if that exists."""
+        partitioning = self._partitioning(model)
+        rows, folder = partitioning.arrange(rows), new_folder(self._loads)
+        table.drop()
+        table.create(model if model.exists() else rows.schema, folder, partitioning)
+        if own_columns:
+            table.set_columns(rows.schema)
+        rows = partitioning.checked(rows)
+        if partitioning.keys and balance and self.max_writers is None:
+            # Without this, each task opens a file in each partition. Hot partitions are split.
+            rows = rows.hint("rebalance", *map(column, partitioning.keys))
+        for wave in in_waves(rows, self.max_writers, balance):
+            wave.write.insertInto(table.name)
+        if not table.exists() or basename(table.entry().folder) != basename(folder):
+            raise TargetBusy(f"another load took over {table.name} during this one")
+
+    def _switch(self, staged: Table, with_columns: bool = False) -> None:
+        """Make the main table show the files of `staged`."""
+        main, new = self._table(), staged.entry()
+        old = main.entry() if main.exists() else None
+        if old and (old.layout != new.layout or old.columns != new.columns and not with_columns):
+            raise UnsupportedTarget(f"the new rows lack the columns or format of {self.name()}")
+        retention.mark_published(new.folder)
+        if old is None:
+            staged.rename(main)
+        elif new.partitioning.keys:
+            if with_columns:
+                main.set_columns(staged)
+            main.switch_partitions(staged, main.parts())
+            # The old folder now holds the backup's files, which an overwrite there would remove.
+            main.set_folder(new.folder)
+        elif with_columns:
+            main.take_columns_and_folder(staged)
         else:
-            self._redefine(role, at, {})
-
-    def _redefine(self, role: Role, like: Role, folders: Mapping[str, str]) -> None:
-        """Define a table anew beside the old one and swap their names. No file moves.
-
-        A catalog cannot switch several partitions in one statement. With the swap, readers never
-        see a mix, but for the moment between the two renames they find no table.
-        """
-        table, model = self._table(role), self._table(like)
-        following, entry = self._table(Role.STAGING, "__next"), model.entry()
-        following.drop()
-        following.create(model, entry.folder, entry.partitioning)
-        following.add_parts(folders)
-        if role is Role.MAIN and table.exists():
-            table.rename(self._previous)
-            following.rename(table)
-            self._previous.drop()
+            main.set_folder(new.folder)
+
+    def _hand_over(self, source: Table, role: Role) -> None:
+        """Make a table show the files of `source`, which is about to leave them."""
+        table, new = self._table(role), source.entry()
+        old = table.entry() if table.exists() else None
+        fits = old and (old.columns, old.layout) == (new.columns, new.layout)
+        # A managed table gets no files that it did not write, since dropping it removes them.
+        if fits and not (old.is_managed or new.partitioning.keys):
+            table.set_folder(new.folder)
+        elif old is None and not new.partitioning.keys:
+            table.create(source, new.folder, new.partitioning)
         else:
+            self._spare.drop()
+            self._spare.create(source, new.folder, new.partitioning)
+            if new.partitioning.keys:
+                self._spare.add_partitions_of(source)
             table.drop()
-            following.rename(table)
+            self._spare.rename(table)
+
+    def _copy(self, source: Role, to: Role) -> None:
+        """Give one table the rows of another, in files of its own."""
+        spare = self._spare
+        try:
+            self._write(self.read(source), spare, self._table(source), balance=False)
+            if to is Role.MAIN:
+                self._switch(spare)
+            else:
+                retention.mark_published(spare.entry().folder)
+                self._table(to).drop()
+                spare.rename(self._table(to))
+        finally:
+            spare.drop()
 
 
-def _part(partitioning: str) -> str:
-    return f"cast({partitioning} AS string) AS {PART}"
+def _without(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """Drop the rows that match a row of `keys`. Within a struct, null matches null."""
+    key = F.struct(*(column(name).alias(f"_{at}") for at, name in enumerate(keys.columns)))
+    kept = lookup(rows.withColumn("_key", key), keys.select(key.alias("_key")), ["_key"], "anti")
+    return kept.drop("_key")

@@ -1,23 +1,27 @@
-"""The catalog statements behind `CatalogTarget`. A "part" is the value of one partition."""
+"""The catalog statements behind `CatalogTarget`.
+
+Spark SQL moves one partition per statement, and cannot change columns and location together. The
+session's catalog does either in one call, so those calls go to it directly.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Collection, Iterable, Mapping
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 from pyspark.sql import types as T
 
-from table_publish.concurrency import run_together
 from table_publish.errors import UnsupportedTarget
 from table_publish.functions.column_types import column_definition
-from table_publish.functions.names import literal
+from table_publish.functions.names import literal, quote
 from table_publish.functions.partition_specs import NULL_PARTITION, parse_spec
 from table_publish.sources.catalog import describe
+from table_publish.targets.partitioning import Part, Partitioning
 
-# The partition column of a partitioned target, and the table property that says how it is filled.
-PART = "publish_part"
-PARTITIONING = "table_publish.partition_by"
+# The table property that holds the expression by which a table is partitioned.
+_EXPRESSION = "table_publish.partition_by"
 
 # Formats in which a table is nothing more than the files under its location.
 _FILE_FORMATS = ("parquet", "orc", "avro", "csv", "json", "hive")
@@ -25,11 +29,15 @@ _FILE_FORMATS = ("parquet", "orc", "avro", "csv", "json", "hive")
 
 @dataclass(frozen=True)
 class Entry:
-    """What the catalog says about a table. Tables of one `layout` can read each other's files."""
+    """What the catalog says about a table.
+
+    Tables that agree in `columns` and `layout` can read each other's files.
+    """
 
     folder: str
-    partitioning: str | None
+    partitioning: Partitioning
     is_managed: bool
+    columns: list[tuple]
     layout: tuple
 
 
@@ -46,27 +54,28 @@ class Table:
     def entry(self) -> Entry:
         """Look the table up, refusing one that cannot be switched to other files."""
         found = describe(self.spark, self.name)
-        partitioning = found.get("table_properties", {}).get(PARTITIONING)
-        provider = found.get("provider", "").lower()
+        provider, keys = found.get("provider", "").lower(), found.get("partition_columns", [])
         if provider not in _FILE_FORMATS or "location" not in found:
             raise UnsupportedTarget(f"{self.name} is not a table of plain files")
-        if found.get("partition_columns") and partitioning is None:
-            raise UnsupportedTarget(f"{self.name} is partitioned, but not through partition_by")
+        if keys and provider != "hive" and found.get("partition_provider") != "Catalog":
+            raise UnsupportedTarget(f"the catalog does not list the partitions of {self.name}")
+        partitioning = Partitioning(tuple(keys), found.get("table_properties", {}).get(_EXPRESSION))
         columns = [(column["name"], column["type"]) for column in found["columns"]]
         file_format = found.get("serde_library") if provider == "hive" else provider
-        layout = (columns, file_format, found.get("num_buckets"), partitioning)
-        return Entry(found["location"], partitioning, found["type"] == "MANAGED", layout)
+        layout = (file_format, found.get("num_buckets"), partitioning)
+        return Entry(found["location"], partitioning, found["type"] == "MANAGED", columns, layout)
 
-    def create(self, model: Table | T.StructType, folder: str, partitioning: str | None) -> None:
+    def create(self, model: Table | T.StructType, folder: str, partitioning: Partitioning) -> None:
         """Define the table over `folder`: like another table, or as Parquet with these columns."""
         if isinstance(model, Table):
             definition = f"LIKE {model.name}"
         else:
             definition = f"({', '.join(map(column_definition, model))}) USING parquet"
-            definition += f" PARTITIONED BY ({PART})" if partitioning else ""
+            if partitioning.keys:
+                definition += f" PARTITIONED BY ({', '.join(map(quote, partitioning.keys))})"
         definition += f" LOCATION {literal(folder)}"
-        if partitioning:
-            definition += f" TBLPROPERTIES ('{PARTITIONING}' = {literal(partitioning)})"
+        if partitioning.expression:
+            definition += f" TBLPROPERTIES ('{_EXPRESSION}' = {literal(partitioning.expression)})"
         self.spark.sql(f"CREATE TABLE {self.name} {definition}")
 
     def drop(self) -> None:
@@ -76,36 +85,107 @@ class Table:
     def rename(self, to: Table) -> None:
         self.spark.sql(f"ALTER TABLE {self.name} RENAME TO {to.name}")
 
-    def set_folder(self, folder: str, part: str | None = None) -> None:
-        self.spark.sql(f"ALTER TABLE {self.name} {_partition(part)} SET LOCATION {literal(folder)}")
+    def set_folder(self, folder: str) -> None:
+        self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION {literal(folder)}")
 
-    def parts(self) -> dict[str, str]:
-        """Give each part with the name under which it is listed."""
+    def set_columns(self, columns: Table | T.StructType) -> None:
+        """Add and widen columns. Partition columns stay as they are."""
+        if isinstance(columns, Table):
+            schema = columns._definition().schema()
+        else:
+            schema = self._parser.parseTableSchema(", ".join(map(column_definition, columns)))
+        self._change("alterTableSchema", self._identifier, schema)
+
+    def take_columns_and_folder(self, source: Table) -> None:
+        """Change both in one call. A Hive metastore must be given the columns first."""
+        if self.spark.conf.get("spark.sql.catalogImplementation") == "hive":
+            self.set_columns(source)
+        own, other = self._definition(), source._definition()
+        fields = [
+            other if own.productElementName(at) in ("schema", "storage", "stats") else own
+            for at in range(own.productArity())
+        ]
+        values = [table.productElement(at) for at, table in enumerate(fields)]
+        self._change("alterTable", own.copy(*values))
+
+    def parts(self) -> set[Part]:
         listing = self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()
-        return {part_of(spec): spec for (spec,) in listing}
-
-    def part_folders(self, parts: Collection[str]) -> dict[str, str]:
-        """Give each part's folder. The catalog tells only one per statement."""
-
-        def folder(part: str) -> str:
-            return describe(self.spark, self.name, _partition(part))["location"]
-
-        return dict(zip(parts, run_together(self.spark, folder, parts)))
-
-    def add_parts(self, folders: Mapping[str, str]) -> None:
-        added = [f"{_partition(part)} LOCATION {literal(path)}" for part, path in folders.items()]
-        if added:
-            self.spark.sql(f"ALTER TABLE {self.name} ADD {' '.join(added)}")
-
-    def drop_parts(self, parts: Iterable[str]) -> None:
-        if dropped := ", ".join(map(_partition, parts)):
-            self.spark.sql(f"ALTER TABLE {self.name} DROP {dropped}")
-
-
-def part_of(spec: str) -> str:
-    """Give the part that a listed name, which is also that of its folder, stands for."""
-    return parse_spec(spec)[PART] or NULL_PARTITION
-
-
-def _partition(part: str | None) -> str:
-    return "" if part is None else f"PARTITION ({PART} = {literal(part)})"
+        return {_part(name) for (name,) in listing}
+
+    def parts_among(self, keys: Sequence[str], parts: Collection[Part]) -> set[Part]:
+        """Tell which of some parts the table has, without listing any other."""
+        jvm, catalog, identifier = self.spark._jvm, self._catalog, self._identifier
+        as_map, some = jvm.PythonUtils.toScalaMap, getattr(jvm, "scala.Some")
+
+        def listed(part: Part) -> list[str]:
+            spec = as_map({key: value or NULL_PARTITION for key, value in zip(keys, part)})
+            return catalog.listPartitionNames(identifier, some(spec)).mkString("\n").split("\n")
+
+        return {_part(name) for part in parts for name in listed(part) if name} & set(parts)
+
+    def folders(self) -> list[str]:
+        """List the folders that the table's rows lie in."""
+        entry = self.entry()
+        if not entry.partitioning.keys:
+            return [entry.folder]
+        found = self._partitions().toIndexedSeq()
+        return [found.apply(at).location().getPath() for at in range(found.size())]
+
+    def add_partitions_of(self, source: Table) -> None:
+        self._change("createPartitions", self._identifier, source._partitions(), False)
+
+    def switch_partitions(self, staged: Table, replaced: set[Part]) -> None:
+        """Show the partitions of `staged` in place of the `replaced` ones, all at one moment.
+
+        `replaced` must include every staged part that the table has. New partitions are added
+        beforehand, and vanishing ones dropped afterwards, while they lie in empty folders. So only
+        the one call that moves them all changes any row.
+        """
+        entry, filled = staged.entry(), staged.parts()
+        keys, emptied = entry.partitioning.keys, replaced - filled
+        staged._add_empty(keys, emptied, f"{entry.folder}/_emptied")
+        self._add_empty(keys, filled - replaced, f"{entry.folder}/_added")
+        if filled or emptied:
+            self._change("alterPartitions", self._identifier, staged._partitions())
+        if emptied:
+            clauses = ", ".join(_clause(keys, part) for part in emptied)
+            self.spark.sql(f"ALTER TABLE {self.name} DROP {clauses}")
+
+    def _add_empty(self, keys: Sequence[str], parts: Collection[Part], folder: str) -> None:
+        clauses = [
+            f"{_clause(keys, part)} LOCATION {literal(f'{folder}/{number}')}"
+            for number, part in enumerate(parts)
+        ]
+        if clauses:
+            self.spark.sql(f"ALTER TABLE {self.name} ADD {' '.join(clauses)}")
+
+    @property
+    def _catalog(self) -> JavaObject:
+        return self.spark._jsparkSession.sessionState().catalog()
+
+    @property
+    def _parser(self) -> JavaObject:
+        return self.spark._jsparkSession.sessionState().sqlParser()
+
+    @property
+    def _identifier(self) -> JavaObject:
+        return self._parser.parseTableIdentifier(self.name)
+
+    def _definition(self) -> JavaObject:
+        return self._catalog.getTableRawMetadata(self._identifier)
+
+    def _partitions(self) -> JavaObject:
+        return self._catalog.listPartitions(self._identifier, self.spark._jvm.scala.Option.empty())
+
+    def _change(self, call: str, *arguments: object) -> None:
+        getattr(self._catalog, call)(*arguments)
+        self.spark.catalog.refreshTable(self.name)
+
+
+def _part(name: str) -> Part:
+    return tuple(parse_spec(name).values())
+
+
+def _clause(keys: Sequence[str], part: Part) -> str:
+    values = ("NULL" if value is None else literal(value) for value in part)
+    return f"PARTITION ({', '.join(f'{quote(key)} = {value}' for key, value in zip(keys, values))})"

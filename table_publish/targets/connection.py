@@ -68,17 +68,18 @@ class Database:
 
     def count(self, table: str) -> int:
         """Count a table's rows inside the database."""
-        query = f"SELECT COUNT(*) AS n FROM {table}"
-        return self._fetch(lambda c: c.createStatement().executeQuery(query), "n")[0][0]
+        return self.value(f"SELECT COUNT(*) FROM {table}")
+
+    def value(self, query: str) -> Any:
+        """Run a query that gives one value."""
+        return self._fetch(lambda c: c.createStatement().executeQuery(query), 1)[0][0]
 
     def has_table(self, schema: str, table: str) -> bool:
         """Tell whether the database has a table of exactly this name."""
 
         def search(connection: JavaObject) -> bool:
-            metadata = connection.getMetaData()
-            name = table[: metadata.getMaxTableNameLength() or None]
-            found = metadata.getTables(None, schema, name, None)
-            return (schema, name) in _rows(found, "TABLE_SCHEM", "TABLE_NAME")
+            found = connection.getMetaData().getTables(None, schema, table, None)
+            return (schema, table) in _rows(found, "TABLE_SCHEM", "TABLE_NAME")
 
         return self._run(search)
 
@@ -105,11 +106,14 @@ class Database:
         predicates = list(conditions) or None
         return self.spark.read.jdbc(self._url, table, predicates=predicates, properties=properties)
 
-    def append(self, rows: DataFrame, table: str, max_connections: int, types: str = "") -> None:
-        """Insert `rows`, first creating the table with the column `types` if it does not exist."""
+    def create(self, model: DataFrame, table: str, types: str = "") -> None:
+        """Create an empty table with the columns of `model`, declaring some with these `types`."""
+        properties = self._properties(createTableColumnTypes=types or None)
+        model.limit(0).write.jdbc(self._url, table, mode="error", properties=properties)
+
+    def append(self, rows: DataFrame, table: str, max_connections: int) -> None:
+        """Insert `rows` in batches, with one transaction for each task."""
         properties = self._properties(batchsize=self.batch_size, numPartitions=max_connections)
-        if types:
-            properties["createTableColumnTypes"] = types
         rows.write.jdbc(self._url, table, mode="append", properties=properties)
 
     @property
@@ -121,7 +125,7 @@ class Database:
         values |= {**self.dialect.properties, **more}
         return {key: str(value) for key, value in values.items() if value is not None}
 
-    def _fetch(self, query: Callable[[JavaObject], JavaObject], *names: str) -> list[tuple]:
+    def _fetch(self, query: Callable[[JavaObject], JavaObject], *names: str | int) -> list[tuple]:
         return self._run(lambda connection: _rows(query(connection), *names))
 
     def _connect(self) -> JavaObject:
@@ -182,7 +186,7 @@ def stored_password(spark: SparkSession, provider: str, alias: str) -> str:
     return spark._jvm.java.lang.String.copyValueOf(characters)
 
 
-def _rows(result: JavaObject, *names: str) -> list[tuple[Any, ...]]:
+def _rows(result: JavaObject, *names: str | int) -> list[tuple[Any, ...]]:
     rows = []
     while result.next():
         rows.append(tuple(result.getObject(name) for name in names))

@@ -8,39 +8,51 @@ tables rather than replace them, so that grants, indexes and dependent views sur
 from __future__ import annotations
 
 import logging
+from collections.abc import Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from table_publish.errors import IncompleteWrite
-from table_publish.functions.column_types import column_type_list
+from table_publish.errors import IncompleteWrite, SettingError, UnsupportedTarget
+from table_publish.functions.column_types import SIZED_TEXT, column_type_list, stored_type
 from table_publish.functions.names import column, spelling
-from table_publish.storage import as_files, in_portions
-from table_publish.targets.base import DEFAULT_WRITERS, Role, Target, limit_writers
+from table_publish.storage import scratch_tables
+from table_publish.targets.base import DEFAULT_WRITERS, Role, Target
 from table_publish.targets.connection import Database
 from table_publish.targets.dialects import identifier
 from table_publish.targets.slices import slice_conditions
 
 log = logging.getLogger(__name__)
 
+# The prefixes of tables that last for one load: keys to replace, the next backup, rows in transit.
+_KEYS, _NEXT_BACKUP, _RELAY = "tmp__k_", "tmp__b_", "tmp__r_"
+
 
 @dataclass(frozen=True)
 class DatabaseTarget(Target):
     """A table in a database. Names are taken exactly as written, case included.
 
+    A name that the database would cut, also with the prefix of the backup, is refused at once. So
+    is an owner other than the login, if the database cannot change a table's owner.
+
     Args:
         max_writers: how many connections may carry rows at a time, also when reading.
         owner: the role that is to own the tables that this target creates.
         readers: the roles that may read those tables.
         split_by: the integer or text column by whose ranges tables are read. By default it is the
-            one that splits most evenly.
+            one with the most distinct values.
         rows_per_commit: about how many rows a writer sends in one transaction. This is all that a
             lost executor has to send again.
         swap_tables: refresh by renaming the tables, in one transaction, instead of copying rows
             twice. This takes a moment whatever the size, but indexes, constraints, views and other
             grants than those above go with the old table, and no staging table is left to keep.
+        overlap_backup: copy the target's rows to a new table while staging is being written. That
+            table then replaces the backup, so views on the backup stand in its way.
     """
 
     database: Database
@@ -52,12 +64,22 @@ class DatabaseTarget(Target):
     split_by: str | None = None
     rows_per_commit: int = 5_000_000
     swap_tables: bool = False
+    overlap_backup: bool = False
+
+    def __post_init__(self) -> None:
+        if self.max_writers < 1:
+            raise SettingError(f"max_writers must be at least 1, not {self.max_writers}")
+        prefixes = [role.value for role in Role] + [_KEYS, _NEXT_BACKUP, _RELAY]
+        self._check_names([self.schema, *(prefix + self.table for prefix in prefixes)])
+        if self.owner and not self.database.dialect.set_owner:
+            if self.owner.lower() != (self.database.user or "").lower():
+                raise SettingError(f"this database cannot give a table the owner {self.owner!r}")
 
     def exists(self, role: Role = Role.MAIN) -> bool:
         return self.database.has_table(self.schema, role.value + self.table)
 
     def read(self, role: Role = Role.MAIN) -> DataFrame:
-        return self._read(self.sql_name(role))
+        return self._read(role)
 
     def peek(self) -> DataFrame:
         return self.database.read(f"(SELECT * FROM {self.sql_name()} FETCH FIRST ROW ONLY) t")
@@ -71,19 +93,21 @@ class DatabaseTarget(Target):
         if least is None:
             return self.peek().limit(0)
         in_range = f"{identifier(spelling(self.peek(), key.name))} BETWEEN {least} AND {greatest}"
-        return self._read(f"(SELECT * FROM {self.sql_name()} WHERE {in_range}) near")
+        return self._read(Role.MAIN, in_range)
 
     def distinct_values(self, name: str) -> DataFrame:
         values = f"{identifier(name)} AS v"
-        if isinstance(self.peek().schema[name].dataType, T.StringType):
+        if self._is_cut_to_compare(self.peek().schema[name]):
+            self._check_key_length(self.sql_name(), name)
             text = self.database.dialect.comparable_text.format(value=identifier(name))
             values = f"{text} AS v, LENGTH({text}) AS n"
         found = self.database.read(f"(SELECT DISTINCT {values} FROM {self.sql_name()}) t")
         return found.selectExpr("cast(v AS string) AS value").where("length(value) > 0")
 
     def stage(self, rows: DataFrame, balance: bool = True) -> None:
-        self._create(Role.STAGING.value + self.table, rows, balance)
-        self.database.transact(*self._grants(Role.STAGING))
+        """The rows are always stored first, and then dealt out evenly."""
+        self._create(Role.STAGING.value + self.table, rows, like_main=self.exists())
+        self.database.transact(*self._grants(self.sql_name(Role.STAGING)))
 
     def back_up(self) -> None:
         self._copy(Role.MAIN, Role.BACKUP)
@@ -92,15 +116,26 @@ class DatabaseTarget(Target):
         if self.exists():
             self._copy(Role.STAGING, Role.MAIN)
         else:
-            self.database.transact(self._rename(Role.STAGING, Role.MAIN))
+            self.database.transact(self._rename(self.sql_name(Role.STAGING), Role.MAIN))
 
-    def refresh_from_staging(self) -> None:
+    @contextmanager
+    def refreshing(self, keep_staging: bool = False) -> Iterator[None]:
         if self.swap_tables:
-            renames = [self._rename(Role.MAIN, Role.BACKUP), self._rename(Role.STAGING, Role.MAIN)]
-            drops = [f"DROP TABLE {self.sql_name(Role.BACKUP)}"] if self.exists(Role.BACKUP) else []
-            self.database.transact(*drops, *renames)
+            yield
+            self._swap()
+        elif self.overlap_backup:
+            with self._backing_up():
+                yield
+            self.publish_staging()
         else:
-            super().refresh_from_staging()
+            with super().refreshing(keep_staging):
+                yield
+
+    def migrate(self, rows: DataFrame) -> None:
+        """The staging table takes the target's place, as with `swap_tables`."""
+        self._create(Role.STAGING.value + self.table, rows, like_main=False)
+        self.database.transact(*self._grants(self.sql_name(Role.STAGING)))
+        self._swap()
 
     def restore_backup(self) -> None:
         self._copy(Role.BACKUP, Role.MAIN)
@@ -108,72 +143,87 @@ class DatabaseTarget(Target):
     def drop_staging(self) -> None:
         self._drop(Role.STAGING.value + self.table)
 
-    def replace(self, keys: DataFrame, rows: DataFrame) -> None:
+    def replace(self, keys: DataFrame, rows: DataFrame, back_up: bool = False) -> None:
         """Send only the keys and rows given. With an index on the keys, nothing else is read."""
-        key_table = f"{Role.STAGING.value}_keys_{self.table}"
-        main, listed = self.sql_name(), identifier(self.schema, key_table)
+        main, listed = self.sql_name(), identifier(self.schema, _KEYS + self.table)
         try:
-            self.stage(rows)
-            if self.exists():
-                self._create(key_table, keys, balance=True)
-                match = " AND ".join(self._equal(main, "k", key) for key in keys.schema)
-                self.database.transact(
-                    f"DELETE FROM {main} WHERE EXISTS (SELECT 1 FROM {listed} k WHERE {match})",
-                    f"INSERT INTO {main} SELECT * FROM {self.sql_name(Role.STAGING)}",
-                )
-            else:
+            if not self.exists():
+                self.stage(rows)
                 self.publish_staging()
+                return
+            self._create(_KEYS + self.table, keys, like_main=True)
+            match = " AND ".join(self._matches(listed, key) for key in keys.schema)
+            self.stage(rows)
+            if back_up:
+                self.back_up()
+            self.database.transact(
+                f"DELETE FROM {main} WHERE EXISTS (SELECT 1 FROM {listed} WHERE {match})",
+                f"INSERT INTO {main} SELECT * FROM {self.sql_name(Role.STAGING)}",
+            )
         finally:
-            self._drop(key_table)
+            self._drop(_KEYS + self.table)
             self.drop_staging()
 
     def overwrite(self, rows: DataFrame) -> None:
         """Compute `rows`, then empty and fill the main table. This alone is not all or nothing."""
-        with as_files(rows, self.rows_per_commit) as stored:
+        with scratch_tables(rows.sparkSession, self.rows_per_commit) as store:
+            stored = store(rows)
             self.database.transact(f"TRUNCATE TABLE {self.sql_name()}")
-            self._fill(self.sql_name(), stored, stored.count(), balance=True)
+            self._fill(self.sql_name(), stored)
 
     def sql_name(self, role: Role = Role.MAIN) -> str:
         """Name one of the tables, quoted for use in the database's SQL."""
         return identifier(self.schema, role.value + self.table)
 
-    @property
-    def _rows_per_portion(self) -> int:
-        return self.max_writers * self.rows_per_commit
-
-    def _read(self, table: str) -> DataFrame:
-        slices = slice_conditions(self.database, table, self.max_writers, self.split_by)
-        return self.database.read(table, slices)
+    def _read(self, role: Role, where: str = "1 = 1") -> DataFrame:
+        place = self.database, self.schema, role.value + self.table
+        slices = slice_conditions(*place, self.max_writers, self.split_by, where)
+        return self.database.read(self.sql_name(role), slices)
 
-    def _create(self, name: str, rows: DataFrame, balance: bool) -> None:
-        """Write `rows` to a new table, in the main table's own column types if that exists.
+    def _create(self, name: str, rows: DataFrame, like_main: bool) -> None:
+        """Write `rows` to a new table, which may take the main table's own column types.
 
-        Only a small, plain scan is sent as it is. Anything else is stored first, so that counting
-        the rows or sending them again does not compute them again.
+        The rows are stored first, so that counting them or sending them again reads the source only
+        once, and a source that changes meanwhile does no harm.
         """
         table = identifier(self.schema, name)
+        self._check_names(rows.columns)
         self._drop(name)
-        if self.exists():
+        if like_main:
             names = ", ".join(map(identifier, rows.columns))
             self.database.transact(_empty_copy(table, self.sql_name(), names))
-        if not balance and (expected := rows.count()) <= self._rows_per_portion:
-            self._fill(table, rows, expected, balance=False)
         else:
-            with as_files(rows, self.rows_per_commit) as stored:
-                self._fill(table, stored, stored.count(), balance=True)
+            self.database.create(rows, table, column_type_list(rows.schema))
+        with scratch_tables(rows.sparkSession, self.rows_per_commit) as store:
+            self._fill(table, store(rows))
+
+    def _fill(self, table: str, stored: DataFrame) -> None:
+        """Send rows to an empty table, through one of plain text if the dialect needs that."""
+        if self.database.dialect.takes_sized_nulls or not _has_sized_text(self._columns(table)):
+            self._send(table, stored)
+            return
+        relay = identifier(self.schema, _RELAY + self.table)
+        self._drop(_RELAY + self.table)
+        try:
+            self.database.create(stored, relay)
+            self._send(relay, stored)
+            self.database.transact(f"INSERT INTO {table} SELECT * FROM {relay}")
+        finally:
+            self._drop(_RELAY + self.table)
 
-    def _fill(self, table: str, rows: DataFrame, expected: int, balance: bool) -> None:
-        """Fill an empty table, and start over if it ends up with too many rows.
+    def _send(self, table: str, stored: DataFrame) -> None:
+        """Fill an empty table from files, and start over if it ends up with too many rows.
 
         Each task commits by itself. One whose executor is lost just after the commit is run again
         and inserts its rows twice, without any error.
         """
+        sizes = dict(stored.groupBy(F.input_file_name()).count().collect())
+        expected = sum(sizes.values())
         for _ in range(self.database.attempts):
-            if expected <= self._rows_per_portion:
-                self._send(table, rows, balance)
-            else:
-                for portion in in_portions(rows, self.max_writers):
-                    self._send(table, portion, balance=False)
+            for paths in _portions(sizes, self.max_writers * self.rows_per_commit):
+                portion = stored.sparkSession.read.schema(stored.schema).parquet(*paths)
+                deal = portion.coalesce if len(paths) == self.max_writers else portion.repartition
+                self.database.append(deal(self.max_writers), table, self.max_writers)
             found = self.database.count(table)
             if found == expected:
                 return
@@ -181,14 +231,35 @@ class DatabaseTarget(Target):
             self.database.transact(f"TRUNCATE TABLE {table}")
         raise IncompleteWrite(f"{table} could not be filled with exactly {expected} rows")
 
-    def _send(self, table: str, rows: DataFrame, balance: bool) -> None:
-        shares = limit_writers(rows, self.max_writers, balance)
-        self.database.append(shares, table, self.max_writers, column_type_list(rows.schema))
+    @contextmanager
+    def _backing_up(self) -> Iterator[None]:
+        """Copy the main table during the block. Only if both succeed is that the new backup."""
+        name, main = _NEXT_BACKUP + self.table, self.sql_name()
+        copy = identifier(self.schema, name)
+        self._drop(name)
+        try:
+            self.database.transact(_empty_copy(copy, main), *self._grants(copy))
+            with ThreadPoolExecutor(1) as pool:
+                insert = f"INSERT INTO {copy} SELECT * FROM {main}"
+                copying = pool.submit(self.database.transact, insert)
+                yield
+                copying.result()
+            self.database.transact(*self._as_backup(copy))
+        finally:
+            self._drop(name)
+
+    def _swap(self) -> None:
+        publish = self._rename(self.sql_name(Role.STAGING), Role.MAIN)
+        self.database.transact(*self._as_backup(self.sql_name()), publish)
+
+    def _as_backup(self, table: str) -> list[str]:
+        drops = [f"DROP TABLE {self.sql_name(Role.BACKUP)}"] if self.exists(Role.BACKUP) else []
+        return [*drops, self._rename(table, Role.BACKUP)]
 
     def _copy(self, source: Role, destination: Role) -> None:
         """Give one table the rows of another, in one transaction."""
         table, rows = self.sql_name(destination), self.sql_name(source)
-        create = [_empty_copy(table, rows), *self._grants(destination)]
+        create = [_empty_copy(table, rows), *self._grants(table)]
         if not self.exists(destination):
             prepare = create
         elif destination is Role.BACKUP and self._columns(table) != self._columns(rows):
@@ -197,9 +268,9 @@ class DatabaseTarget(Target):
             prepare = [f"TRUNCATE TABLE {table}"]
         self.database.transact(*prepare, f"INSERT INTO {table} SELECT * FROM {rows}")
 
-    def _rename(self, role: Role, to: Role) -> str:
+    def _rename(self, table: str, to: Role) -> str:
         name = identifier(to.value + self.table)
-        return self.database.dialect.rename.format(table=self.sql_name(role), name=name)
+        return self.database.dialect.rename.format(table=table, name=name)
 
     def _columns(self, table: str) -> T.StructType:
         return self.database.read(table).schema
@@ -208,20 +279,56 @@ class DatabaseTarget(Target):
         if self.database.has_table(self.schema, name):
             self.database.transact(f"DROP TABLE {identifier(self.schema, name)}")
 
-    def _grants(self, role: Role) -> list[str]:
-        table, set_owner = self.sql_name(role), self.database.dialect.set_owner
+    def _grants(self, table: str) -> list[str]:
+        set_owner = self.database.dialect.set_owner
         statements = [f"GRANT SELECT ON {table} TO {identifier(name)}" for name in self.readers]
         if self.owner and set_owner:
             statements.append(set_owner.format(table=table, owner=identifier(self.owner)))
         return statements
 
-    def _equal(self, table: str, other: str, key: T.StructField) -> str:
-        sides = [f"{name}.{identifier(key.name)}" for name in (table, other)]
-        if not isinstance(key.dataType, T.StringType):
-            return " = ".join(sides)
-        dialect = self.database.dialect
-        left, right = (dialect.comparable_text.format(value=side) for side in sides)
-        return dialect.text_equals.format(left=left, right=right)
+    def _matches(self, listed: str, key: T.StructField) -> str:
+        """Write that the main table and the table `listed` agree in one column."""
+        sides = [f"{table}.{identifier(key.name)}" for table in (self.sql_name(), listed)]
+        equal = " = ".join(sides)
+        if self._is_cut_to_compare(key):
+            self._check_key_length(listed, key.name)
+            texts = (self.database.dialect.comparable_text.format(value=side) for side in sides)
+            equal = f"{' = '.join(texts)} AND LENGTH({sides[0]}) = LENGTH({sides[1]})"
+        # The test for nulls keeps a database from using an index, so it is added only if needed.
+        if self.database.count(f"{listed} WHERE {sides[1]} IS NULL"):
+            return f"({equal} OR {sides[0]} IS NULL AND {sides[1]} IS NULL)"
+        return equal
+
+    def _is_cut_to_compare(self, key: T.StructField) -> bool:
+        return bool(self.database.dialect.max_key_chars) and isinstance(key.dataType, T.StringType)
+
+    def _check_key_length(self, table: str, name: str) -> None:
+        limit = self.database.dialect.max_key_chars
+        if self.database.count(f"{table} WHERE LENGTH({identifier(name)}) > {limit}"):
+            raise UnsupportedTarget(f"a key in {name} is longer than the {limit} that are compared")
+
+    def _check_names(self, names: Iterable[str]) -> None:
+        limit = self.database.dialect.max_name_bytes
+        for name in names:
+            if len(name.encode()) > limit:
+                raise SettingError(f"the name {name!r} is longer than the database's {limit} bytes")
+
+
+def _portions(sizes: dict[str, int], most_rows: int) -> Iterator[list[str]]:
+    """Group files, given with their numbers of rows."""
+    paths, rows = [], 0
+    for uri, size in sorted(sizes.items()):
+        if paths and rows + size > most_rows:
+            yield paths
+            paths, rows = [], 0
+        paths.append(unquote(uri))
+        rows += size
+    if paths:
+        yield paths
+
+
+def _has_sized_text(columns: T.StructType) -> bool:
+    return any(isinstance(stored_type(field), SIZED_TEXT) for field in columns)
 
 
 def _empty_copy(table: str, model: str, names: str = "*") -> str:

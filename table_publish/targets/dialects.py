@@ -16,7 +16,8 @@ class Dialect:
     """A database's JDBC driver and its statement templates, which take quoted names.
 
     `as_text` orders any column that Spark reads as text, such as a uuid. `comparable_text` does no
-    more than equality needs, so that an index can still serve it.
+    more than equality needs, so that an index can still serve it. It holds up to `max_key_chars`
+    UTF-16 units. `table_bytes` takes names as text, and `sample` ends in a condition.
     """
 
     url_prefix: str
@@ -24,7 +25,11 @@ class Dialect:
     rename: str
     set_owner: str | None
     as_text: str
-    text_equals: str = "{left} = {right}"
+    table_bytes: str
+    sample: str
+    max_name_bytes: int
+    max_key_chars: int | None = None
+    takes_sized_nulls: bool = True
     comparable_text: str = "{value}"
     url_option: str | None = None
     properties: Mapping[str, str] = field(default_factory=dict)
@@ -42,19 +47,34 @@ POSTGRESQL = Dialect(
     rename="ALTER TABLE {table} RENAME TO {name}",
     set_owner="ALTER TABLE {table} OWNER TO {owner}",
     as_text="CAST({value} AS TEXT)",
+    table_bytes=(
+        "SELECT CAST(pg_relation_size({full_name}) + COALESCE(SUM(pg_relation_size(relid)), 0)"
+        " AS BIGINT) FROM pg_partition_tree({full_name}) WHERE level > 0"
+    ),
+    sample="SELECT {columns} FROM {table} TABLESAMPLE SYSTEM (100 * {share}) WHERE TRUE",
+    max_name_bytes=63,
     url_option=POOLER_OPTION,
     properties={"reWriteBatchedInserts": "true"},
 )
 
 # Derby ships with Spark. Its tables belong to their schema's owner, it holds text as CLOB, which
-# cannot be compared, and its comparisons overlook trailing spaces.
+# cannot be compared, and its comparisons overlook trailing spaces. Its VARCHAR columns refuse the
+# nulls that Spark sends, which are typed as CLOB.
 DERBY = Dialect(
     url_prefix="jdbc:derby:",
     driver="org.apache.derby.iapi.jdbc.AutoloadedDriver",
     rename="RENAME TABLE {table} TO {name}",
     set_owner=None,
     as_text="CAST({value} AS VARCHAR(32672))",
-    text_equals="{left} = {right} AND LENGTH({left}) = LENGTH({right})",
+    table_bytes=(
+        "SELECT SUM(numallocatedpages * pagesize)"
+        " FROM TABLE (SYSCS_DIAG.SPACE_TABLE({schema}, {table})) t WHERE isindex = 0"
+    ),
+    sample="SELECT {columns} FROM {table} WHERE RANDOM() < {share}",
+    max_name_bytes=128,
+    max_key_chars=32672,
+    takes_sized_nulls=False,
+    properties={"pushDownPredicate": "false"},
     comparable_text="CAST({value} AS VARCHAR(32672))",
 )
 
@@ -70,3 +90,8 @@ def dialect_of(url: str) -> Dialect:
 def identifier(*parts: str) -> str:
     """Quote a name, given as its parts, so that the database takes it exactly as written."""
     return ".".join('"' + part.replace('"', '""') + '"' for part in parts)
+
+
+def text_literal(text: str) -> str:
+    """Write text as a string constant of standard SQL."""
+    return "'" + text.replace("'", "''") + "'"

@@ -1,46 +1,57 @@
-"""Find the folders of past loads that no catalog table shows any more."""
+"""Find the folders of past loads that no catalog table shows any more, and remove them in time."""
 
 from __future__ import annotations
 
+import time
 from collections.abc import Iterable
 from posixpath import basename
 
 from pyspark.sql import SparkSession
 
-from table_publish.storage import subfolders
-from table_publish.targets.catalog_tables import PART, Table, part_of
+from table_publish.storage import is_own_folder, own_folders, remove_own_folder, subfolders
+from table_publish.targets.catalog_tables import Table
 
+# The names of this run's loads that readers may have seen, and since when a folder is known to be
+# retired. Loads go by their unique name alone, since a catalog may respell the rest of a path.
+_published: set[str] = set()
+_retired_since: dict[str, float] = {}
 
-def unused_folders(spark: SparkSession, loads: list[str], tables: Iterable[Table]) -> list[str]:
-    """List those of the folders `loads`, or of the partitions in them, that no table uses."""
-    if not loads:
-        return []
-    partitioned: dict[Table, set[str]] = {}
+
+def mark_published(folder: str) -> None:
+    """Note, before any table is pointed at a load's folder, that it may get readers."""
+    _published.add(basename(folder))
+
+
+def remove_unpublished(spark: SparkSession, loads: str) -> None:
+    """Remove those of this run's folders in `loads` that were never published."""
+    for folder in own_folders(loads):
+        if basename(folder) not in _published:
+            remove_own_folder(spark, folder)
+
+
+def retired_folders(spark: SparkSession, loads: str, tables: Iterable[Table]) -> list[str]:
+    """List the folders in `loads`, or the partitions within them, that none of `tables` uses."""
+    names, used = subfolders(spark, loads), set()
+    known = set(names)
     for table in filter(Table.exists, tables):
-        entry = table.entry()
-        if entry.partitioning is None:
-            loads = [load for load in loads if not _lies_in(entry.folder, load)]
-        else:
-            partitioned[table] = set(table.parts())
-    if not partitioned:
-        return loads
-    return [folder for load in loads for folder in _unused_parts(spark, load, partitioned)]
-
-
-def _unused_parts(spark: SparkSession, load: str, tables: dict[Table, set[str]]) -> list[str]:
-    """List the unused partitions of one load, or the load itself if all of them are unused."""
-    written = {part_of(name): name for name in subfolders(spark, load) if name.startswith(PART)}
-    used = {
-        part
-        for table, held in tables.items()
-        for part, folder in table.part_folders(held & written.keys()).items()
-        if _lies_in(folder, load)
-    }
-    if not used:
-        return [load]
-    return [f"{load}/{name}" for part, name in written.items() if part not in used]
-
-
-def _lies_in(folder: str, load: str) -> bool:
-    """Go by the load's unique name alone, since a catalog may respell the rest of a path."""
-    return basename(load) in folder.split("/")
+        for steps in (folder.split("/") for folder in [table.entry().folder, *table.folders()]):
+            for start in (at for at, step in enumerate(steps) if step in known):
+                used.update("/".join(steps[start : end + 1]) for end in range(start, len(steps)))
+
+    def retired(path: str) -> list[str]:
+        if path not in used:
+            return [f"{loads}/{path}"]
+        partitions = (name for name in subfolders(spark, f"{loads}/{path}") if "=" in name)
+        return [folder for name in partitions for folder in retired(f"{path}/{name}")]
+
+    return [folder for name in names for folder in retired(name)]
+
+
+def remove_after(spark: SparkSession, retired: list[str], grace_seconds: float) -> list[str]:
+    """Remove, and list, this run's own folders that were first found retired that long ago."""
+    now, own = time.monotonic(), filter(is_own_folder, retired)
+    due = [path for path in own if now - _retired_since.setdefault(path, now) >= grace_seconds]
+    for folder in due:
+        remove_own_folder(spark, folder)
+        del _retired_since[folder]
+    return due

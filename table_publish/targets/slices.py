@@ -1,53 +1,59 @@
 """Cut a database table into slices of about equal size, one for each connection that reads it.
 
 The cuts are quantiles of a sample. Even steps from the least to the greatest value, as Spark's JDBC
-source takes them, leave nearly all rows in one slice as soon as there is an outlier.
+source takes them, leave nearly all rows in one slice as soon as there is an outlier. A cut that
+falls among the rows of one value, or among the nulls, parts them by a second column.
 """
 
 from __future__ import annotations
 
 import re
-from bisect import bisect_left
-from collections import Counter
+from collections.abc import Sequence
 
+from pyspark.sql import Row
 from pyspark.sql import types as T
 
 from table_publish.errors import SettingError
 from table_publish.targets.connection import Database
-from table_publish.targets.dialects import identifier
+from table_publish.targets.dialects import identifier, text_literal
 
-Value = int | str
+Value = int | str | None
 
-# About how many rows are drawn. Smaller tables are read in one piece, unless a column is named.
-_SAMPLE_ROWS = 1_000
+# The sample covers about this many bytes of the table, and never has more rows than this.
+_SAMPLE_BYTES = 2**17
+_MOST_SAMPLE_ROWS = 20_000
 
 # A cut need not occur in the table, so of a text only a start that needs no escaping is used.
 _PLAIN_START = re.compile(r"[\w .:/-]{0,64}")
 
 
-def slice_conditions(database: Database, table: str, slices: int, by: str | None) -> list[str]:
-    """Write up to `slices` SQL conditions, of which each row of `table` meets exactly one.
+def slice_conditions(
+    database: Database, schema: str, table: str, slices: int, by: str | None, where: str = "1 = 1"
+) -> list[str]:
+    """Write up to `slices` SQL conditions, of which each row that meets `where` meets exactly one.
 
-    They are ranges of the integer or text column `by`, or of the one that splits most evenly. No
-    condition at all stands for the whole table.
+    They are ranges of the integer or text column `by`, or of the one with the most distinct values.
     """
-    keys = _keys(database, table)
-    if by is not None:
-        if by not in keys:
-            raise SettingError(f"{table} has no integer or text column {by!r} to split by")
-        keys = {by: keys[by]}
-    if not keys or slices == 1:
-        return []
-    share = _SAMPLE_ROWS / max(database.count(table), 1)
-    if share >= 1 and by is None:
-        return []
-
-    names = ", ".join(map(identifier, keys))
-    sample = database.read(f"(SELECT {names} FROM {table} WHERE RANDOM() < {share:e}) t").collect()
-    values = {name: [row[name] for row in sample] for name in keys}
-    cuts = {name: _cuts(values[name], slices) for name in keys}
-    best = min(keys, key=lambda name: _cost(values[name], cuts[name]))
-    return _ranges(keys[best], cuts[best])
+    keys = _keys(database, identifier(schema, table))
+    if by is not None and by not in keys:
+        raise SettingError(f"{schema}.{table} has no integer or text column {by!r} to split by")
+    sample = _sample(database, schema, table, list(keys), where) if keys and slices > 1 else []
+    if not sample:
+        return [where]
+
+    names = sorted(keys, key=lambda name: (name != by, -_merit([row[name] for row in sample])))[:2]
+    points = sorted(([row[name] for name in names] for row in sample), key=_nulls_last)
+    cuts = []
+    for at in (len(points) * number // slices for number in range(1, slices)):
+        is_shared = at + 1 < len(points) and points[at + 1][0] == points[at][0]
+        cuts.append(_up_to([keys[name] for name in names], points[at][: 1 + is_shared]))
+
+    # Each slice excludes all earlier ones, since the database may sort text in an order of its own.
+    conditions, passed = [], [where]
+    for cut in dict.fromkeys(cuts):
+        conditions.append(" AND ".join([*passed, cut]))
+        passed.append(f"NOT {cut}")
+    return [*conditions, " AND ".join(passed)]
 
 
 def _keys(database: Database, table: str) -> dict[str, str]:
@@ -62,27 +68,33 @@ def _keys(database: Database, table: str) -> dict[str, str]:
     return keys
 
 
-def _cuts(values: list[Value | None], slices: int) -> list[Value]:
-    filled = sorted(value for value in values if value is not None)
-    quantiles = [filled[len(filled) * n // slices] for n in range(1, slices)] if filled else []
-    return sorted({_PLAIN_START.match(q)[0] if isinstance(q, str) else q for q in quantiles})
+def _sample(database: Database, schema: str, table: str, names: list[str], where: str) -> list[Row]:
+    """Draw rows at a rate that follows from the table's size on disk, without counting them."""
+    dialect, full_name = database.dialect, identifier(schema, table)
+    spellings = {"schema": schema, "table": table, "full_name": full_name}
+    literals = {key: text_literal(name) for key, name in spellings.items()}
+    share = _SAMPLE_BYTES / max(database.value(dialect.table_bytes.format(**literals)) or 0, 1)
+    columns = ", ".join(map(identifier, names))
+    drawn = dialect.sample.format(columns=columns, table=full_name, share=f"{min(share, 1):e}")
+    bounded = f"{drawn} AND {where} FETCH FIRST {_MOST_SAMPLE_ROWS} ROWS ONLY"
+    return database.read(f"({bounded}) t").collect()
 
 
-def _cost(values: list[Value | None], cuts: list[Value]) -> int:
-    """Weigh the largest slice. A database takes about twice as long to filter by text."""
-    weight = 2 if cuts and isinstance(cuts[0], str) else 1
-    sizes = Counter(len(cuts) if value is None else bisect_left(cuts, value) for value in values)
-    return weight * max(sizes.values(), default=0)
+def _merit(values: list[Value]) -> float:
+    """Rate a column as the one to cut by. A database filters by text far more slowly."""
+    return len(set(values)) / (50 if any(isinstance(value, str) for value in values) else 1)
 
 
-def _ranges(key: str, cuts: list[Value]) -> list[str]:
-    """Give a row to the first cut that it does not exceed, and nulls and the rest to a last range.
+def _nulls_last(point: Sequence[Value]) -> list[tuple]:
+    return [(value is None, value) for value in point]
 
-    Each range excludes all earlier ones, since the database may sort text in an order of its own.
-    """
-    conditions, passed = [], []
-    for cut in cuts:
-        bound = f"'{cut}'" if isinstance(cut, str) else cut
-        conditions.append(" AND ".join([*passed, f"{key} <= {bound}"]))
-        passed.append(f"{key} > {bound}")
-    return [*conditions, f"({' AND '.join(passed)} OR {key} IS NULL)"] if cuts else []
+
+def _up_to(keys: Sequence[str], point: Sequence[Value]) -> str:
+    """Write that a row does not sort after `point`, as a condition that is never null."""
+    key, value = keys[0], point[0]
+    tie = _up_to(keys[1:], point[1:]) if point[1:] else None
+    if value is None:
+        return f"({key} IS NOT NULL OR {tie})" if tie else "(1 = 1)"
+    bound = text_literal(_PLAIN_START.match(value)[0]) if isinstance(value, str) else value
+    within = f"{key} IS NOT NULL AND {key} <= {bound}"
+    return f"({within} AND ({key} < {bound} OR {tie}))" if tie else f"({within})"

@@ -43,12 +43,12 @@ def schema(spark, tmp_path) -> str:
 
 @pytest.fixture(params=["catalog", "partitioned", "database"])
 def make_target(request, spark, schema, database) -> Callable[..., Target]:
-    """Makes targets of each kind in turn. Only the partitioned kind heeds `partition_by`."""
+    """Makes targets of each kind in turn. Only the partitioned kind heeds the expression."""
 
     def make(table: str = "t", partition_by: str | None = None) -> Target:
         if request.param == "database":
             return DatabaseTarget(database, schema, table, max_writers=2)
         partitioning = partition_by if request.param == "partitioned" else None
-        return CatalogTarget(spark, schema, table, None, partitioning)
+        return CatalogTarget(spark, schema, table, None, partition_expression=partitioning)
 
     return make

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 from collections import Counter
-from copy import copy
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import replace
 from itertools import count
 from pathlib import Path
@@ -12,12 +13,23 @@ from urllib.parse import unquote, urlparse
 import pytest
 from pyspark.sql import DataFrameWriter, SparkSession
 
-from table_publish import KEEP_TYPES, CatalogTarget, Export, Role, publish, replace_values, restore
+from table_publish import (
+    KEEP_TYPES,
+    CatalogTarget,
+    Export,
+    Role,
+    migrate,
+    publish,
+    replace_values,
+    restore,
+    upsert,
+)
 from table_publish.errors import ConversionError, SettingError, TargetBusy, UnsupportedTarget
 from table_publish.sources.catalog import describe
 from table_publish.storage import remove_own_folder
-from table_publish.targets.base import limit_writers
-from tests.support import bag, executed_plan, frame, stages
+from table_publish.targets.catalog_tables import Table
+from table_publish.targets.writers import in_waves
+from tests.support import bag, frame, settings, stages
 
 COLUMNS = "id bigint, mon string"
 OLD = [(1, "a"), (2, "b"), (3, "c")]
@@ -27,18 +39,33 @@ class Killed(BaseException):
     """Stands for the death of the job: no handler may clean up after it."""
 
 
-def dying_session(spark: SparkSession, changes: int) -> SparkSession:
-    """Give the session as one that carries out only so many statements that change the catalog."""
+@contextmanager
+def watching_the_catalog(watch: Callable[[str], None]) -> Iterator[None]:
+    """Show `watch` every statement, and every direct change of the catalog, before it is made."""
+    sql, change = SparkSession.sql, Table._change
+
+    def watched_sql(session: SparkSession, statement: str):
+        watch(statement)
+        return sql(session, statement)
+
+    def watched_change(table: Table, call: str, *arguments) -> None:
+        watch(f"ALTER {table.name} BY {call}")
+        change(table, call, *arguments)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(SparkSession, "sql", watched_sql)
+        patch.setattr(Table, "_change", watched_change)
+        yield
+
+
+def dying_after(changes: int) -> Callable[[str], None]:
     made = count()
 
-    def sql(statement: str):
+    def watch(statement: str) -> None:
         if statement.startswith(("CREATE", "ALTER", "DROP")) and next(made) >= changes:
             raise Killed
-        return spark.sql(statement)
 
-    session = copy(spark)
-    session.sql = sql
-    return session
+    return watch
 
 
 def files(target: CatalogTarget, role: Role = Role.MAIN) -> set[str]:
@@ -50,15 +77,49 @@ def files_on_disk(folder: Path) -> set[str]:
     return set(map(str, folder.rglob("*.parquet")))
 
 
-def test_backup_publish_and_restore_copy_nothing(spark, schema, tmp_path):
+def test_a_refresh_copies_nothing_and_retired_files_get_their_grace(spark, schema, tmp_path):
     target, loads = CatalogTarget(spark, schema, "t", max_writers=1), []
     for _ in range(3):
         publish(frame(spark, OLD, COLUMNS), target)
         loads.append(files(target))
     assert files(target, Role.BACKUP) == loads[1]
+    assert target.remove_retired(grace_seconds=3600) == []
+    assert files_on_disk(tmp_path) == set.union(*loads)
+    assert len(target.remove_retired(grace_seconds=0)) == 1
     assert files_on_disk(tmp_path) == loads[1] | loads[2]
-    restore(target)
-    assert files(target) == loads[1]
+
+
+@pytest.fixture(params=["", "PARTITIONED BY (mon)"], ids=["plain", "partitioned"])
+def owners_table(request, spark, schema) -> CatalogTarget:
+    """A managed table that its owner made, refreshed once from OLD to one other row."""
+    spark.sql(f"CREATE TABLE {schema}.t ({COLUMNS}) USING parquet {request.param}")
+    frame(spark, OLD, COLUMNS).write.insertInto(f"{schema}.t")
+    target = CatalogTarget(spark, schema, "t")
+    publish(frame(spark, [(9, "a")], COLUMNS), target, keep_staging=True)
+    return target
+
+
+@pytest.mark.parametrize("restored", [False, True])
+@pytest.mark.parametrize("statement", ["INSERT OVERWRITE {} VALUES (0, 'a')", "DROP TABLE {}"])
+def test_the_backup_outlives_any_change_to_the_target(spark, owners_table, restored, statement):
+    if restored:
+        restore(owners_table)
+    spark.sql(statement.format(owners_table.name()))
+    assert bag(spark.newSession().table(owners_table.name(Role.BACKUP))) == bag(OLD)
+
+
+def test_kept_staging_has_files_of_its_own(spark, owners_table):
+    assert bag(owners_table.read(Role.STAGING)) == bag([(9, "a")])
+    spark.sql(f"INSERT OVERWRITE {owners_table.name(Role.STAGING)} VALUES (0, 'a')")
+    assert bag(spark.newSession().table(owners_table.name())) == bag([(9, "a")])
+
+
+def test_the_backup_of_a_partial_merge_shares_no_partition(spark, schema):
+    target, rejects = (CatalogTarget(spark, schema, name, None, "mon") for name in ("t", "r"))
+    publish(frame(spark, OLD, COLUMNS), target)
+    upsert(frame(spark, [(9, "a")], COLUMNS), target, rejects, ["id", "mon"])
+    assert bag(target.read(Role.BACKUP)) == bag(OLD)
+    assert files(target).isdisjoint(files(target, Role.BACKUP))
 
 
 def test_folders_of_earlier_runs_are_listed_but_never_removed(spark, schema, tmp_path, monkeypatch):
@@ -68,6 +129,7 @@ def test_folders_of_earlier_runs_are_listed_but_never_removed(spark, schema, tmp
     monkeypatch.setattr("table_publish.storage._own_folders", set())
     for _ in range(3):
         publish(frame(spark, OLD, COLUMNS), target)
+    target.remove_retired(grace_seconds=0)
     [retired] = target.retired_folders()
     assert retired == f"file:{Path(earlier).parent}"
     with pytest.raises(ValueError, match="not made by this run"):
@@ -116,6 +178,60 @@ def test_a_reader_that_began_before_a_change_finishes_on_the_old_rows(spark, sch
     assert bag(begun.collect()) == bag(OLD)
 
 
+def test_a_reader_that_never_refreshes_outlives_several_loads(spark, owners_table):
+    reader = spark.newSession()
+    assert bag(reader.table(owners_table.name())) == bag([(9, "a")])
+    for _ in range(3):
+        publish(frame(spark, OLD, COLUMNS), owners_table)
+        assert bag(reader.table(owners_table.name())) in (bag([(9, "a")]), bag(OLD))
+
+
+def test_a_partitioned_table_keeps_its_columns_and_is_still_pruned(spark, schema, tmp_path):
+    columns, table = "id bigint, yr int, mon string", f"{schema}.t"
+    old, new = [(1, 2023, "a"), (2, None, None)], [(3, 2023, "a"), (4, 2024, "b/c"), (5, None, "a")]
+    frame(spark, old, columns).write.partitionBy("yr", "mon").saveAsTable(table)
+    target = CatalogTarget(spark, schema, "t")
+    publish(frame(spark, new, columns), target)
+    assert (bag(spark.table(table)), bag(target.read(Role.BACKUP))) == (bag(new), bag(old))
+    assert spark.sql(f"SHOW PARTITIONS {table}").count() == 3
+
+    for path in tmp_path.glob("**/yr=2023/**/*.parquet"):
+        path.write_text("deliberately corrupted for the test")
+    keys = frame(spark, [(2024, "b/c"), (None, "a")], "yr int, mon string")
+    assert bag(target.read_near(keys)) == bag(new[1:])
+    target.replace(keys, frame(spark, [(6, 2024, "b/c")], columns))
+    assert bag(spark.table(table).where("NOT yr <=> 2023")) == bag([(6, 2024, "b/c")])
+
+
+@pytest.mark.parametrize("value", ["x" * 300, "a\0b", "/" * 90], ids=["long", "nul", "escaped"])
+def test_a_value_that_cannot_name_a_folder(spark, schema, value):
+    rows = [*OLD, (4, value), (5, "__HIVE_DEFAULT_PARTITION__")]
+    target = CatalogTarget(spark, schema, "t", partition_expression="mon")
+    publish(frame(spark, rows, COLUMNS), target)
+    assert bag(target.distinct_values("mon")) == bag((mon,) for _, mon in rows)
+    replace_values(frame(spark, [(9, value)], COLUMNS), target, "mon", [value])
+    assert bag(target.read()) == bag([*OLD, (9, value), rows[-1]])
+    with pytest.raises(ConversionError, match="`mon` cannot name a folder"):
+        publish(frame(spark, rows, COLUMNS), CatalogTarget(spark, schema, "u", partition_by="mon"))
+
+
+def test_a_partial_load_asks_the_catalog_the_same_whatever_the_history(spark, schema):
+    def statements(partitions: int) -> list[str]:
+        target, issued = CatalogTarget(spark, schema, f"t{partitions}", None, "mon"), []
+        publish(frame(spark, OLD, COLUMNS), target)
+        more = " ".join(f"PARTITION (mon = '{number}')" for number in range(partitions - len(OLD)))
+        spark.sql(f"ALTER TABLE {target.name()} ADD {more}")
+        rows = frame(spark, [(7, "new"), (8, "a"), (9, "b")], COLUMNS)
+        with watching_the_catalog(issued.append):
+            for values in (["new"], ["a", "b"]):
+                replace_values(rows, target, "mon", values)
+        return issued
+
+    few, many = statements(10), statements(1_000)
+    assert len(few) == len(many)
+    assert all("tmp_" in statement for statement in many if statement.startswith("SHOW"))
+
+
 def test_an_existing_table_keeps_its_definition_views_and_files(spark, schema, tmp_path):
     table = f"{schema}.t"
     spark.sql(f"CREATE TABLE {table} (id bigint, mon varchar(9)) USING orc TBLPROPERTIES (a = 'b')")
@@ -168,16 +284,9 @@ def test_a_target_lost_in_mid_refresh_comes_back_from_its_backup(spark, schema):
     assert bag(target.read(Role.BACKUP)) == bag(OLD)
 
 
-@pytest.mark.parametrize(
-    "statement",
-    [
-        "CREATE VIEW {} AS SELECT 1L AS id, 'a' AS mon",
-        "CREATE TABLE {} USING parquet PARTITIONED BY (mon) AS SELECT 1L AS id, 'a' AS mon",
-    ],
-)
-def test_tables_that_cannot_be_switched_are_refused(spark, schema, statement):
+def test_a_view_is_refused(spark, schema):
     target = CatalogTarget(spark, schema, "t")
-    spark.sql(statement.format(target.name()))
+    spark.sql(f"CREATE VIEW {target.name()} AS SELECT 1L AS id, 'a' AS mon")
     with pytest.raises(UnsupportedTarget):
         publish(frame(spark, OLD, COLUMNS), target)
     assert bag(target.read()) == bag(OLD[:1])
@@ -198,16 +307,24 @@ def test_replacing_a_month_rewrites_no_other_and_reclaims_its_files(spark, schem
         replace_values(frame(spark, [(new_id, "c")], COLUMNS), target, "mon", ["c"])
         history.append(files(target))
     assert len(set.intersection(*history)) == 2
-    assert files_on_disk(tmp_path) == history[-2] | history[-1]
+    target.remove_retired(grace_seconds=0)
+    assert files_on_disk(tmp_path) == history[-1]
+
 
+NEW = [(8, "a"), (9, "d")]
 
 CHANGES = {
-    "refresh": (None, publish, [(8, "a"), (9, "b")]),
-    "partitioned refresh": ("mon", publish, [(8, "a"), (9, "b")]),
-    "two months": (
+    "refresh": (None, publish, NEW),
+    "partitioned refresh": ("mon", publish, NEW),
+    "three months": (
         "mon",
-        lambda rows, target: replace_values(rows, target, "mon", ["a", "b"]),
-        [(8, "a"), (9, "b"), (3, "c")],
+        lambda rows, target: replace_values(rows, target, "mon", ["a", "b", "d"]),
+        [*NEW, (3, "c")],
+    ),
+    "migration": (
+        None,
+        lambda rows, target: migrate(rows.selectExpr("*", "id AS more"), target),
+        [(8, "a", 8), (9, "d", 9)],
     ),
 }
 
@@ -215,20 +332,21 @@ CHANGES = {
 @pytest.mark.parametrize("name", CHANGES)
 def test_a_job_killed_at_any_statement_leaves_old_or_new_rows(spark, schema, name):
     partition_by, change, new = CHANGES[name]
-    target = CatalogTarget(spark, schema, "t", None, partition_by)
-    source = frame(spark, [(8, "a"), (9, "b")], COLUMNS)
+    source = frame(spark, NEW, COLUMNS)
     for changes in count():
+        target = CatalogTarget(spark, schema, f"t{changes}", None, partition_by)
         publish(frame(spark, OLD, COLUMNS), target)
-        listed = {row.tableName for row in spark.sql(f"SHOW TABLES IN {schema}").collect()}
-        assert listed <= {"t", "backup_t"}
         try:
-            change(source, replace(target, spark=dying_session(spark, changes)))
+            with watching_the_catalog(dying_after(changes)):
+                change(source, target)
             break
         except Killed:
-            target.recover()
-            assert bag(target.read()) in (bag(OLD), bag(new))
+            assert bag(spark.newSession().table(target.name())) in (bag(OLD), bag(new))
+            change(source, target)
+            assert bag(target.read()) == bag(new)
     assert changes > 3
     assert bag(target.read()) == bag(new)
+    assert spark.sql(f"SHOW TABLES IN {schema} LIKE 'tmp_*'").isEmpty()
 
 
 def test_writers_get_even_shares_of_a_skewed_source(spark, schema):
@@ -247,10 +365,19 @@ def test_a_view_is_computed_by_more_tasks_than_write_it(spark, schema):
     assert ran == [20, 5]
 
 
-def test_a_plain_scan_reaches_its_writers_without_a_shuffle(spark):
+def test_a_plain_scan_is_written_in_waves_of_five_bounded_tasks(spark, schema):
+    spark.range(0, 1_200, 1, 12).write.saveAsTable(f"{schema}.source")
+    target = CatalogTarget(spark, schema, "t")
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "1m"}), stages(spark) as ran:
+        Export(f"{schema}.source", target).run(spark)
+    assert ran == [5, 5, 2]
+    sizes = Counter(spark.table(target.name()).select("_metadata.file_name").collect())
+    assert list(sizes.values()) == [100] * 12
+    assert bag(target.read()) == bag(spark.range(1_200))
+
+
+def test_the_limit_of_writers_may_be_absent_but_not_zero(spark):
     rows = spark.range(0, 100, 1, 20)
-    assert limit_writers(rows, 5, balance=False).rdd.getNumPartitions() == 5
-    assert "Exchange" not in executed_plan(limit_writers(rows, 5, balance=False))
-    assert limit_writers(rows, None, balance=True) is rows
+    assert list(in_waves(rows, None, balance=True)) == [rows]
     with pytest.raises(SettingError):
-        limit_writers(rows, 0, balance=True)
+        next(in_waves(rows, 0, balance=True))

@@ -11,7 +11,15 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.sql import functions as F
 
-from table_publish import Database, DatabaseTarget, Role, map_types, overwrite_in_place, publish
+from table_publish import (
+    Database,
+    DatabaseTarget,
+    Role,
+    map_types,
+    overwrite_in_place,
+    publish,
+    replace_values,
+)
 from table_publish.errors import (
     ConversionError,
     DatabaseError,
@@ -19,6 +27,7 @@ from table_publish.errors import (
     SchemaMismatch,
     SettingError,
     TargetUnreachable,
+    UnsupportedTarget,
 )
 from table_publish.functions.column_types import column_type_list
 from table_publish.storage import shared_folder
@@ -108,7 +117,8 @@ def test_a_swap_that_fails_at_its_last_step_is_rolled_back(spark, target):
     for rows in (OLD, OLD[:1]):
         publish(frame(spark, rows, COLUMNS), target)
     with pytest.raises(DatabaseError, match="tmp_t"):
-        target.refresh_from_staging()
+        with target.refreshing():
+            target.drop_staging()
     assert (bag(target.read()), bag(target.read(Role.BACKUP))) == (bag(OLD[:1]), bag(OLD))
 
 
@@ -151,7 +161,7 @@ def test_a_large_load_is_sent_in_bounded_transactions(spark, target, appends):
     publish(rows, replace(target, max_writers=2, rows_per_commit=125))
     assert appends == [[125, 125]] * 4
     assert bag(target.read()) == bag(rows)
-    assert not list(Path(urlparse(shared_folder(spark)).path).glob("portions/*"))
+    assert not list(Path(urlparse(shared_folder(spark)).path).glob("scratch/*"))
 
 
 @pytest.mark.parametrize("faulty_writes", [1, 3])
@@ -183,6 +193,68 @@ def test_reads_are_whole_and_even_despite_outliers(spark, target):
     assert bag(target.read().where("flag = 1")) == bag(rows.where("flag = 1"))
 
 
+@pytest.mark.parametrize("hot", ["7", "NULL"])
+@pytest.mark.parametrize("count", [500, 20_000])
+def test_a_key_that_holds_half_the_rows_is_read_in_five_even_slices(spark, target, hot, count):
+    rows = spark.range(count).selectExpr("id", f"if(id % 2 = 0, {hot}, id) AS key")
+    publish(rows, target)
+    read = replace(target, split_by="key").read()
+    shares = [n for _, n in read.groupBy(F.spark_partition_id()).count().collect()]
+    assert len(shares) == 5 and max(shares) < count / 4
+    assert bag(read) == bag(rows)
+
+
+def test_a_name_that_the_database_would_cut_is_refused(spark, target):
+    server = Database(spark, "jdbc:postgresql://db.example.invalid/marts")
+    DatabaseTarget(server, "s", "t" * 56)
+    for schema, table in [("s", "t" * 57), ("s", "я" * 29), ("s" * 64, "t")]:
+        with pytest.raises(SettingError, match="63 bytes"):
+            DatabaseTarget(server, schema, table)
+    with pytest.raises(SettingError, match="128 bytes"):
+        publish(spark.range(1).toDF("c" * 129), target)
+
+
+def test_an_owner_that_cannot_be_set_is_refused(target):
+    replace(target, owner=target.database.user)
+    with pytest.raises(SettingError, match="owner 'admin'"):
+        replace(target, owner="admin")
+
+
+def test_a_key_is_compared_whole_or_refused(spark, target):
+    longest, rows = "k" * 32_672, frame(spark, [(1, "k" * 32_672 + "a")], COLUMNS)
+    publish(rows, target)
+    replace_values(rows, target, "note", [longest])
+    with pytest.raises(UnsupportedTarget, match="longer"):
+        replace_values(rows, target, "note", [longest + "b"])
+    with pytest.raises(UnsupportedTarget, match="longer"):
+        target.distinct_values("note")
+    assert bag(target.read()) == bag(rows)
+
+
+def test_the_backup_is_copied_during_staging_but_a_failure_keeps_the_old_one(
+    spark, target, monkeypatch
+):
+    target, transact = replace(target, overlap_backup=True), Database.transact
+    append, copied = Database.append, threading.Event()
+    publish(frame(spark, OLD, COLUMNS), target)
+
+    def noting_the_copy(self, *statements):
+        transact(self, *statements)
+        if statements and statements[0].startswith("INSERT"):
+            copied.set()
+
+    def waiting_for_the_copy(self, *arguments):
+        assert copied.wait(30)
+        append(self, *arguments)
+
+    monkeypatch.setattr(Database, "transact", noting_the_copy)
+    monkeypatch.setattr(Database, "append", waiting_for_the_copy)
+    publish(frame(spark, OLD[:1], COLUMNS), target)
+    with pytest.raises(ConversionError):
+        publish(frame(spark, [("x", "y")], "id string, note string"), target)
+    assert (bag(target.read()), bag(target.read(Role.BACKUP))) == (bag(OLD[:1]), bag(OLD))
+
+
 def test_a_table_of_text_is_read_in_slices_too(spark, target):
     odd = [None, "", " ", "it's", "\\", "5 ", "Я", "long" * 10_000]
     rows = frame(spark, [(None, text) for text in odd], "none int, note string")
@@ -216,7 +288,8 @@ def test_a_table_can_be_overwritten_from_itself(spark, target):
     assert bag(target.read()) == bag(OLD)
 
 
-def test_a_query_is_computed_once(spark, target):
+@pytest.mark.parametrize("balance", [True, False])
+def test_a_source_is_computed_once(spark, target, balance):
     computed = spark.sparkContext.accumulator(0)
 
     def counting(batches):
@@ -224,7 +297,7 @@ def test_a_query_is_computed_once(spark, target):
             computed.add(batch.num_rows)
             yield batch
 
-    publish(spark.range(0, 100, 1, 2).mapInArrow(counting, "id bigint"), target)
+    publish(spark.range(0, 100, 1, 2).mapInArrow(counting, "id bigint"), target, balance=balance)
     assert computed.value == 100
 
 

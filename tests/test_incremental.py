@@ -14,6 +14,7 @@ from table_publish import (
     replace_values,
     resync_partitions,
 )
+from table_publish.operators.compare import reconcile
 from tests.support import bag, frame
 
 COLUMNS = "mon string, id bigint"
@@ -29,7 +30,7 @@ def test_values_are_replaced_added_and_emptied_exactly(spark, make_target):
     target, expected = make_target(partition_by="mon"), HELD
     publish(frame(spark, HELD, COLUMNS), target)
     source = [("b", 6), ("c'/%41", 7), ("", 8), ("ignored", 9)]
-    for values in (["b"], ["c'/%41"], ["a"], [""], ["b", "b ", "new"], []):
+    for values in (["b"], ["c'/%41"], ["a"], [""], ["b", "b ", "new"], [], [None]):
         replace_values(frame(spark, source, COLUMNS), target, "mon", values)
         expected = [row for row in expected if row[0] not in values]
         expected += [row for row in source if row[0] in values]
@@ -67,9 +68,12 @@ def test_resync_replaces_only_the_partitions_that_differ(spark, schema, make_tar
     source = [("a", 1), ("b", 2), ("b ", None), ("c", 6), (None, 7)]
     table, target = stored(spark, schema, source, COLUMNS, "mon"), make_target(partition_by="mon")
     publish(frame(spark, [*HELD, ("dropped", 8)], COLUMNS), target)
-    assert resync_partitions(spark, table, target) == ["b", "b ", "c"]
+    assert resync_partitions(spark, table, target, keep_dropped=True) == ["b", "b ", "c", None]
+    assert bag(target.read()) == bag([*source, ("", 4), ("dropped", 8)])
+    assert resync_partitions(spark, table, target) == ["", "dropped"]
     assert resync_partitions(spark, table, target) == []
-    assert bag(target.read()) == bag([*source[:4], *HELD[4:], ("dropped", 8)])
+    verdicts = reconcile(spark.table(table), target.read(), ["mon"]).select("verdict")
+    assert bag(verdicts) == bag([("equal",)] * 5)
 
 
 def test_appends_lose_and_double_nothing_across_a_stop(spark, make_target, monkeypatch):

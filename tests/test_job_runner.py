@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import pytest
 
+from table_publish.errors import SettingError
 from table_publish.jobs import exports
 from table_publish.jobs.__main__ import all_jobs, main
 from table_publish.jobs.planning_sql import LEFTOVER_TABLES
-from table_publish.jobs.workspace import WRITERS_SETTING
+from table_publish.targets.writers import WRITERS_SETTING
 from tests.support import assert_matches_sql, settings
 
 
@@ -29,3 +30,8 @@ def test_the_session_can_change_the_writer_limit(spark, odd_dir):
     assert len(exports.export_derived_mart(spark, odd_dir).inputFiles()) == 5
     with settings(spark, {WRITERS_SETTING: "7"}):
         assert len(exports.export_derived_mart(spark, odd_dir).inputFiles()) == 7
+
+
+def test_the_schedulers_entry_point_follows_that_limit_too(spark, odd_dir):
+    with settings(spark, {WRITERS_SETTING: "0"}), pytest.raises(SettingError, match="at least 1"):
+        exports.export_from_arguments(spark, odd_dir)

@@ -13,7 +13,13 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter
 
 from table_publish import CatalogTarget, RevisionMerge
-from table_publish.streaming.batches import LOAD_ID, read_arriving, run_available
+from table_publish.streaming.batches import (
+    LOAD_ID,
+    append_once,
+    compact_loads,
+    read_arriving,
+    run_available,
+)
 from table_publish.streaming.exports import append_stream, latest_partition_stream, merge_stream
 from table_publish.streaming.triggers import trigger_stream
 from tests.support import bag, frame
@@ -57,6 +63,25 @@ def test_rows_are_appended_once_also_by_a_later_stream(spark, make_target, tmp_p
     assert bag(target.read().drop(LOAD_ID)) == bag([(1,), (1,), (1,), (None,), (2,)])
 
 
+def test_compaction_unites_all_loads_but_the_last_of_each_stream(spark, make_target):
+    target, loads = make_target(partition_by=LOAD_ID), ["a-1-2", "a-1-9", "b-0", "a-1-10"]
+    for number, load_id in enumerate(loads):
+        append_once(frame(spark, [(number,)], "id int"), target, load_id)
+    compact_loads(target)
+    found = dict(target.read().collect())
+    assert found[0] == found[1] not in loads and [found[2], found[3]] == loads[2:]
+    assert target.read().count() == 4
+
+
+def test_a_running_stream_remembers_its_month(spark, schema, tmp_path):
+    target, landing = CatalogTarget(spark, schema, "t", None, LOAD_ID), str(tmp_path / "landing")
+    for row in [(1, 9), (2, 12), (3, 9), (4, 12)]:
+        frame(spark, [row], "id int, mon int").write.mode("append").parquet(landing)
+    stream = read_arriving(spark, landing, T.StructType.fromDDL("id int, mon int"), max_bytes=1)
+    run_available(latest_partition_stream(stream, target, str(tmp_path / "progress"), "mon"))
+    assert bag(spark.newSession().table(target.name()).drop(LOAD_ID)) == bag([(2, 12), (4, 12)])
+
+
 def test_the_target_follows_the_greatest_month(spark, make_target, tmp_path):
     target = make_target(partition_by=LOAD_ID)
 
