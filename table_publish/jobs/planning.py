@@ -56,7 +56,7 @@ def export_run_plan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_preflight(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the reasons for which scheduled runs would be refused, so they can be mended in time."""
-    names = ("export_runs", "source_tables", "source_columns", "source_partitions")
+    names = ("export_runs", "source_tables", "source_columns", "source_partitions", "target_tables")
     return preflight.find_refused_runs(*_tables(spark, data_dir, *names))
 
 

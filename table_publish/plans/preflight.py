@@ -2,62 +2,69 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from table_publish.functions.column_types import is_type_name
+from table_publish.functions.casts import is_impossible
+from table_publish.functions.column_types import family_of_name, is_type_name
 from table_publish.functions.parameters import parameter
 from table_publish.operators.skew import lookup
 from table_publish.plans.overrides import audit_overrides
 from table_publish.plans.partitions import plan_latest_partitions
 from table_publish.plans.runs import source_mode
 from table_publish.sources.sample import decode_samples
+from table_publish.targets.base import Role
+from table_publish.targets.dialects import POSTGRESQL
 
 _REQUIRED_PARAMETERS = ("target_schema", "target_table", "db_url")
 
 
 def find_refused_runs(
-    runs: DataFrame, tables: DataFrame, columns: DataFrame, partitions: DataFrame
+    runs: DataFrame,
+    tables: DataFrame,
+    columns: DataFrame,
+    partitions: DataFrame,
+    targets: DataFrame,
 ) -> DataFrame:
     """List each `problem` for which a run would be refused, with a `detail` that locates it.
 
     missing_parameter   the parameter's name
+    name_too_long       the parameter's name, if the database would cut a name made from it
     malformed_override  the entry's number
-    unknown_type        the entry's number, for an override that applies to the source table
+    unknown_type        the entry's number, for an override that applies to a source column
+    impossible_cast     the column, if it cannot take its override's type, or then the target's
+    column_mismatch     the first position at which source and existing target differ in name
     bad_sample          no detail
     unknown_source      no detail
     no_partition        the source's name, for a latest-partition export that would find none
+
+    A sample's own columns, all text, stand for those of the source.
     """
+    samples = runs.select("run_id", parameter("sample_data").alias("sample")).dropna()
+    usable = decode_samples(samples, "sample").where("size(names) > 0")
+    bad_samples = samples.join(usable, "run_id", "anti").select("run_id", F.lit("bad_sample"))
+    entries = audit_overrides(runs, columns.limit(0))
+    malformed = entries.where("verdict = 'malformed'")
+    in_force = entries.where("verdict NOT IN ('malformed', 'superseded')")
     return (
         _parameter_problems(runs)
-        .unionByName(_override_problems(runs, columns))
-        .unionByName(_sample_problems(runs), allowMissingColumns=True)
-        .unionByName(_source_problems(runs, tables, partitions))
+        .union(malformed.selectExpr("run_id", "'malformed_override'", "string(entry_no)"))
+        .union(bad_samples.withColumn("detail", F.lit(None)))
+        .union(_source_problems(runs, tables, partitions))
+        .union(_column_problems(_planned_columns(runs, usable, columns, targets), in_force))
     )
 
 
 def _parameter_problems(runs: DataFrame) -> DataFrame:
-    unset = [F.when(parameter(name).isNull(), name) for name in _REQUIRED_PARAMETERS]
-    problem = F.lit("missing_parameter").alias("problem")
-    return runs.select("run_id", problem, F.explode(F.array(unset)).alias("detail")).dropna()
-
-
-def _override_problems(runs: DataFrame, columns: DataFrame) -> DataFrame:
-    table_read = F.when(source_mode() != "sample", F.col("table_id"))
-    problem = F.when(F.col("verdict") == "malformed", "malformed_override").when(
-        (F.col("verdict") == "applied") & ~is_type_name(F.col("target_type")), "unknown_type"
-    )
-    return (
-        audit_overrides(runs.withColumn("table_id", table_read), columns)
-        .select("run_id", problem.alias("problem"), F.expr("string(entry_no) AS detail"))
-        .dropna()
-    )
-
-
-def _sample_problems(runs: DataFrame) -> DataFrame:
-    samples = runs.select("run_id", parameter("sample_data").alias("sample")).dropna()
-    usable = decode_samples(samples, "sample").where("size(names) > 0")
-    return samples.join(usable, "run_id", "anti").selectExpr("run_id", "'bad_sample' AS problem")
+    room = POSTGRESQL.max_name_bytes
+    rooms = {"target_schema": room, "target_table": room - len(Role.BACKUP.value)}
+    unset = [("missing_parameter", parameter(key).isNull(), key) for key in _REQUIRED_PARAMETERS]
+    long = [("name_too_long", F.octet_length(parameter(key)) > n, key) for key, n in rooms.items()]
+    found = [
+        F.when(test, F.struct(F.lit(problem).alias("problem"), F.lit(key).alias("detail")))
+        for problem, test, key in unset + long
+    ]
+    return runs.select("run_id", F.inline(F.array_compact(F.array(found))))
 
 
 def _source_problems(runs: DataFrame, tables: DataFrame, partitions: DataFrame) -> DataFrame:
@@ -71,3 +78,55 @@ def _source_problems(runs: DataFrame, tables: DataFrame, partitions: DataFrame)
         .selectExpr("run_id", f"{problem} AS problem", "source_name AS detail")
         .dropna(subset="problem")
     )
+
+
+def _planned_columns(
+    runs: DataFrame, samples: DataFrame, columns: DataFrame, targets: DataFrame
+) -> DataFrame:
+    """List the `source` and `target` column at each position of each run that has a source."""
+    listed = F.sort_array(F.collect_list(F.struct("column_no", "column_name", "data_type")))
+    listed = F.transform(listed, lambda column: column.dropFields("column_no")).alias("listed")
+    sampled = "transform(names, n -> struct(n AS column_name, 'text' AS data_type)) AS sampled"
+    planned = runs.select(
+        "run_id",
+        F.when(source_mode() != "sample", F.col("table_id")).alias("table_id"),
+        F.lower(parameter("target_schema")).alias("schema_name"),
+        F.lower(parameter("target_table")).alias("table_name"),
+    ).join(samples.selectExpr("run_id", sampled), "run_id", "left")
+    planned = lookup(planned, targets, ["schema_name", "table_name"], "left")
+    planned = lookup(planned, columns.groupBy("table_id").agg(listed), ["table_id"], "left")
+    pairs = """
+        zip_with(coalesce(sampled, listed), coalesce(column_list, array()),
+                 (source, target) -> struct(source, target))
+    """
+    return planned.selectExpr(
+        "run_id", "column_list IS NOT NULL AS has_target", f"posexplode({pairs})"
+    ).selectExpr("run_id", "has_target", "pos + 1 AS column_no", "col.*")
+
+
+def _column_problems(planned: DataFrame, overrides: DataFrame) -> DataFrame:
+    named = planned.withColumn("column_name", F.lower("source.column_name"))
+    is_known = is_type_name(F.col("target_type"))
+    source, stored = family_of_name("source.data_type"), family_of_name("target.data_type")
+    override = F.when(is_known, family_of_name("target_type", is_override=True))
+    converted = F.when(F.isnull("entry_no"), source).when(is_known, family_of_name("target_type"))
+    differs = F.col("has_target") & ~F.col("column_name").eqNullSafe(F.lower("target.column_name"))
+
+    def listing(condition: Column, value: str) -> Column:
+        return F.collect_set(F.when(condition, F.col(value).cast("string")))
+
+    found = named.join(overrides, ["run_id", "column_name"], "left").groupBy("run_id")
+    found = found.agg(
+        F.min(F.when(differs, F.col("column_no"))).cast("string").alias("mismatch"),
+        listing(~is_known, "entry_no").alias("unknown"),
+        listing(is_impossible(source, override), "column_name").alias("to_override"),
+        listing(is_impossible(converted, stored), "column_name").alias("to_target"),
+    )
+    return found.selectExpr(
+        "run_id",
+        """
+        stack(3, 'column_mismatch', array_compact(array(mismatch)), 'unknown_type', unknown,
+              'impossible_cast', array_union(to_override, nvl2(mismatch, array(), to_target)))
+        AS (problem, details)
+        """,
+    ).selectExpr("run_id", "problem", "explode(details)")

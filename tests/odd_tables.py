@@ -115,6 +115,7 @@ ODD_ROWS: dict[str, list[dict]] = {
                 {"started_at": EVENING, "ended_at": DECEMBER, "target_table": "T"},
                 {"started_at": EVENING, "ended_at": EVENING},
                 {"started_at": DECEMBER, "table_id": None, "planned_rows": None},
+                {"type_overrides": "имя: date", "target_table": "я" * 29, "outcome": "failed"},
             ]
         )
     ],

@@ -4,21 +4,28 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterator
+from itertools import zip_longest
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from table_publish import CatalogTarget, Export, Match, TypeMapping
 from table_publish.arguments import Arguments
-from table_publish.errors import OverrideError
+from table_publish.errors import OverrideError, PublishError, SchemaMismatch
 from table_publish.functions.column_types import is_type_name, named_type
 from table_publish.functions.partition_specs import NULL_PARTITION
 from table_publish.jobs import planning
+from table_publish.operators.publish import match_columns
 from table_publish.operators.type_mapping import parse_overrides
+from table_publish.plans.preflight import find_refused_runs
 from tests.json_samples import table_by_python
 from tests.support import bag, data_dir, frame
 
 TYPE_NAMES = [
     *("int8", "double   precision", "varchar(64)", "character (3)", "dec(38)", "numeric(5, 5)"),
+    "numeric",
     *("", "money", "varchar(0)", "char(1)x", "decimal(39)", "decimal(0)", "decimal(2,3)"),
     *("decimal(5,99999999999999999999)", "struct<a:int>"),
 ]
@@ -26,27 +33,63 @@ TYPE_NAMES = [
 
 def accepts(type_name: str) -> bool:
     try:
-        named_type(parse_overrides(f"c: {type_name}")["c"], "c")
+        named_type(parse_overrides(f"c: {type_name}")["c"], "c", T.IntegerType())
     except OverrideError:
         return False
     return True
 
 
-def problems(run: dict, names: dict, columns: dict, usable: set) -> Iterator[tuple]:
+def listed_type(name: str) -> T.DataType:
+    """Read a type as the warehouse or the database lists it."""
+    name = name.lower().strip()
+    return named_type(name, "c", T.LongType()) if accepts(name) else T.DataType.fromDDL(name)
+
+
+def column_problems(source: list[tuple], overrides: dict, held: list | None) -> Iterator[tuple]:
+    names, declared = [name for name, _ in source], {}
+    if held is not None:
+        held_names = [(column or {}).get("column_name") or "" for column in held]
+        places = T.StructType([T.StructField(name, T.NullType()) for name in held_names])
+        try:
+            match_columns(names, places, Match.NAME_AND_ORDER)
+            declared = {name: listed_type(to["data_type"]) for name, to in zip(names, held)}
+        except SchemaMismatch:
+            pairs = enumerate(zip_longest(names, map(str.lower, held_names)), 1)
+            yield "column_mismatch", next(str(no) for no, (own, other) in pairs if own != other)
+    for name, data_type in source:
+        entry_no, type_name = overrides.get(name, (None, None))
+        if type_name and not accepts(type_name):
+            yield "unknown_type", str(entry_no)
+            continue
+        try:
+            column = T.StructType([T.StructField("c", data_type)])
+            stored = {"c": declared[name]} if declared else None
+            TypeMapping(type_name and f"c: {type_name}").plan(column, stored)
+        except (OverrideError, SchemaMismatch):
+            yield "impossible_cast", name
+
+
+def problems(run: dict, names: dict, columns: dict, usable: set, targets: dict) -> Iterator[tuple]:
     given = Arguments(f"{key}={value}" for key, value in run.items() if isinstance(value, str))
     sample, table_id = given.get("sample_data"), run["table_id"]
     for key in ("target_schema", "target_table", "db_url"):
         if given.get(key) is None:
             yield "missing_parameter", key
+    for key, prefix in (("target_schema", ""), ("target_table", "backup_")):
+        if len((prefix + given.get(key, "")).encode()) > 63:
+            yield "name_too_long", key
     last_entries = {}
     for entry_no, entry in enumerate(given.get("type_overrides", "").split(";"), 1):
         try:
             last_entries |= {name: (entry_no, to) for name, to in parse_overrides(entry).items()}
         except OverrideError:
             yield "malformed_override", str(entry_no)
-    for name, (entry_no, type_name) in last_entries.items():
-        if not sample and name in columns[table_id] and not accepts(type_name):
-            yield "unknown_type", str(entry_no)
+    source = columns[table_id]
+    if sample:
+        source = [(name.lower(), T.StringType()) for name in table_by_python(sample)[0] or []]
+    target = tuple(given.get(key, "").lower() for key in ("target_schema", "target_table"))
+    if source:
+        yield from set(column_problems(source, last_entries, targets.get(target)))
     if sample:
         if not table_by_python(sample)[0]:
             yield "bad_sample", None
@@ -61,9 +104,11 @@ def problems_by_python(folder: str) -> list[tuple]:
         return pq.read_table(f"{folder}/{name}.parquet").to_pylist()
 
     names = {t["table_id"]: f"{t['schema_name']}.{t['table_name']}" for t in rows("source_tables")}
-    columns = defaultdict(set)
-    for column in rows("source_columns"):
-        columns[column["table_id"]].add(column["column_name"].lower())
+    targets = {(t["schema_name"], t["table_name"]): t["column_list"] for t in rows("target_tables")}
+    columns = defaultdict(list)
+    for column in sorted(rows("source_columns"), key=lambda column: column["column_no"]):
+        listed = column["column_name"].lower(), listed_type(column["data_type"])
+        columns[column["table_id"]].append(listed)
     usable = {
         partition["table_id"]
         for partition in rows("source_partitions")
@@ -72,7 +117,7 @@ def problems_by_python(folder: str) -> list[tuple]:
     return [
         (run["run_id"], *problem)
         for run in rows("export_runs")
-        for problem in problems(run, names, columns, usable)
+        for problem in problems(run, names, columns, usable, targets)
     ]
 
 
@@ -88,4 +133,42 @@ def test_the_run_log_shows_every_kind_of_problem(spark, odd_dir):
         expected = problems_by_python(folder)
         assert bag(planning.export_preflight(spark, folder)) == bag(expected)
         kinds |= {problem for _, problem, _ in expected}
-    assert len(kinds) == 6
+    assert len(kinds) == 9
+
+
+@pytest.mark.parametrize(
+    ("sample", "overrides", "held", "expected"),
+    [
+        (None, "id: numeric", "id bigint, day string", []),
+        ('{"a":[1]}', "a: nonsense; id: nonsense", None, [("unknown_type", "1")]),
+        ('{"a":[1]}', "a: numeric", None, [("impossible_cast", "a")]),
+        (None, "day: bool", None, [("impossible_cast", "day")]),
+        (None, None, "id date, day date", [("impossible_cast", "id")]),
+        (None, None, "id int, other string", [("column_mismatch", "2")]),
+        ('{"id":[1]}', None, "id int, day string", [("column_mismatch", "2")]),
+    ],
+)
+def test_an_export_fails_exactly_if_the_preflight_objects(
+    spark, schema, sample, overrides, held, expected
+):
+    spark.sql(f"CREATE TABLE {schema}.source AS SELECT 1 AS id, DATE '2024-01-01' AS day")
+    if held:
+        spark.sql(f"CREATE TABLE {schema}.t ({held})")
+    run = {"run_id": 1, "table_id": 1, "target_schema": schema, "target_table": "t", "db_url": "u"}
+    run |= {"max_partition": "", "type_overrides": overrides or "", "sample_data": sample or ""}
+    listed = [(schema, "t", [tuple(column.split()) for column in held.split(",")])] if held else []
+    column, name = "column_name string, data_type string", "schema_name string, table_name string"
+    columns = [(1, 1, "id", "int"), (1, 2, "day", "date")]
+    found = find_refused_runs(
+        spark.range(1).select([F.lit(value).alias(key) for key, value in run.items()]),
+        frame(spark, [(1, schema, "source")], f"table_id int, {name}"),
+        frame(spark, columns, f"table_id int, column_no int, {column}"),
+        spark.read.parquet(f"{data_dir('sf0.001')}/source_partitions.parquet"),
+        frame(spark, listed, f"{name}, column_list array<struct<{column}>>"),
+    )
+    assert bag(found.drop("run_id")) == bag(expected)
+    try:
+        Export(f"{schema}.source", CatalogTarget(spark, schema, "t"), overrides, sample).run(spark)
+        assert not expected
+    except PublishError:
+        assert expected
