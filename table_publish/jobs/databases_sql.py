@@ -1,6 +1,11 @@
 """The expected results of the jobs in `databases`, in DuckDB's SQL."""
 
-from table_publish.jobs.shared_sql import ACCOUNTS_AS_SERVED, LATEST_ACCOUNTS, main_and_backup
+from table_publish.jobs.shared_sql import (
+    ACCOUNTS_AS_SERVED,
+    LATEST_ACCOUNTS,
+    LATEST_MONTH,
+    main_and_backup,
+)
 
 ACCOUNTS_IN_DECLARED_TYPES = """
     SELECT * REPLACE (
@@ -12,6 +17,19 @@ ACCOUNTS_IN_DECLARED_TYPES = """
 
 TABLES_AFTER_TWO_REFRESHES = main_and_backup(LATEST_ACCOUNTS, ACCOUNTS_AS_SERVED)
 
+_OVERRIDDEN_ACCOUNTS = """
+    SELECT * REPLACE (
+        nullif(mon, '') AS mon, acc_date_op::VARCHAR AS acc_date_op,
+        active_flag <> 0 AS active_flag, avg_fl_age::DECIMAL(20, 0) AS avg_fl_age
+    )
+    FROM account_months
+"""
+
+TABLES_AFTER_DEBUG_RUN = f"""
+    {main_and_backup(_OVERRIDDEN_ACCOUNTS, f"{_OVERRIDDEN_ACCOUNTS} WHERE mon = {LATEST_MONTH}")}
+    UNION ALL SELECT 'staging', * FROM ({_OVERRIDDEN_ACCOUNTS})
+"""
+
 ACCOUNTS_WITH_BIGINT_FLAGS = f"""
     SELECT * REPLACE (
         active_flag::BIGINT AS active_flag, active_flag_end_mon::BIGINT AS active_flag_end_mon

@@ -11,7 +11,6 @@ from table_publish.jobs.read_back import labelled, union_all
 from table_publish.jobs.workspace import MONTH_STARTS, Workspace, between
 from table_publish.operators import incremental
 from table_publish.operators.merge import RevisionMerge, key_ranges, upsert
-from table_publish.operators.skew import lookup
 from table_publish.operators.type_mapping import map_types
 
 
@@ -34,7 +33,7 @@ def backfill_missing_partitions(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def resync_changed_months(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rewrite only those months of the served accounts that differ from the warehouse's."""
+    """Make the served accounts equal the warehouse's, rewriting only the months that differ."""
     space = Workspace(spark, data_dir)
     source = space.partitioned_table("account_months", "mon")
     target = space.served_accounts_by_month()
@@ -62,8 +61,9 @@ def upsert_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the account months into the served accounts by key. Returns each row's origin too."""
     space = Workspace(spark, data_dir)
     target, keys = space.served_accounts(), ["acc_id", "mon"]
-    merged = upsert(space.read("account_months"), target, space.target("accounts_rejected"), keys)
-    return lookup(target.read(), merged, keys, "left").fillna("kept", "origin")
+    rejects = space.target("accounts_rejected")
+    upsert(space.read("account_months"), target, rejects, keys, origin_as="origin")
+    return target.read()
 
 
 def ledger_merge(space: Workspace) -> RevisionMerge:
@@ -74,8 +74,8 @@ def ledger_merge(space: Workspace) -> RevisionMerge:
     first_month = space.read("postings").where(between("loaded_at", None, MONTH_STARTS[0]))
     ranges = key_ranges(first_month, "op_id")
     return RevisionMerge(
-        target=space.target("operations", partition_by=ranges),
-        voided=space.target("operations_voided", partition_by=ranges),
+        target=space.target("operations", partition_expression=ranges),
+        voided=space.target("operations_voided", partition_expression=ranges),
         key="op_id",
         revision="revision",
         arrived_at="loaded_at",

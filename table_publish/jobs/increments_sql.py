@@ -5,6 +5,7 @@ from table_publish.jobs.shared_sql import (
     LATEST_ACCOUNTS,
     LATEST_MONTH,
     SERVED_ACCOUNTS,
+    partitioned_by_month,
 )
 
 ACCOUNTS_WITH_LATEST_MONTH = f"""
@@ -16,10 +17,7 @@ ACCOUNTS_WITH_MISSING_MONTHS = f"""
     {ACCOUNTS_AS_SERVED} ANTI JOIN served_accounts USING (mon) WHERE mon <> ''
 """
 
-ACCOUNTS_WITH_SOURCE_MONTHS = f"""
-    {SERVED_ACCOUNTS} ANTI JOIN (SELECT mon FROM account_months WHERE mon <> '') USING (mon)
-    UNION ALL {ACCOUNTS_AS_SERVED} WHERE mon <> ''
-"""
+ACCOUNTS_WITH_SOURCE_MONTHS = partitioned_by_month(ACCOUNTS_AS_SERVED)
 
 _MONTHLY_BATCH = """
     CASE WHEN loaded_at < TIMESTAMP '2024-11-01' THEN 1

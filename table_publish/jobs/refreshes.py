@@ -4,25 +4,23 @@ from __future__ import annotations
 
 import threading
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
 from table_publish.concurrency import run_together
 from table_publish.errors import AuditFailed
 from table_publish.jobs.read_back import accounts_by_month, all_tables, labelled, union_all
-from table_publish.jobs.workspace import (
-    MONTH_STARTS,
-    Workspace,
-    between,
-    newest_month,
-    writer_limit,
-)
+from table_publish.jobs.workspace import MONTH_STARTS, Workspace, between, newest_month
 from table_publish.operators.compare import fingerprint, row_diff
 from table_publish.operators.export import Export
 from table_publish.operators.profile import audit_filled_values
 from table_publish.operators.publish import Match, publish, restore
 from table_publish.storage import checkpoint
 from table_publish.targets.base import Role
+from table_publish.targets.catalog import CatalogTarget
+from table_publish.targets.writers import writer_limit
 
 
 def export_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,6 +44,18 @@ def export_latest_partition_refresh(spark: SparkSession, data_dir: str) -> DataF
     return all_tables(target)
 
 
+def refresh_partitioned_target(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refresh an ordinary table that its owner partitioned by month. It keeps columns and layout.
+
+    Returns the target and its backup, with the `target_columns` that any reader sees afterwards.
+    """
+    space = Workspace(spark, data_dir)
+    target = space.owners_accounts()
+    Export(space.partitioned_table("account_months", "mon"), target).run(spark)
+    seen = F.lit("|".join(spark.table(target.name()).columns)).alias("target_columns")
+    return all_tables(target).select("table_role", *space.read("served_accounts").columns, seen)
+
+
 def backup_rotation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the postings as known at three month ends, counting target and backup after each."""
     space = Workspace(spark, data_dir)
@@ -106,42 +116,59 @@ def refresh_with_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def refresh_under_readers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Refresh the served accounts while other sessions checksum the target again and again.
+    """Refresh a plain and a partitioned target twice, while other sessions checksum them.
 
-    Returns per reader the rows it saw first and last, and `torn_reads`: how often it saw anything
-    but exactly the backup's or the target's final rows. A read that fails ends the job.
+    The first refresh takes the newest month, the second all months. Of each target's two readers,
+    one `refreshes` the table before every look and one never does. Returns per reader the rows it
+    saw first, those it sees after a final refresh of the table, and `torn_reads`: how often it saw
+    anything but one of the three whole versions. A read that fails ends the job.
     """
     space = Workspace(spark, data_dir)
-    target, readers = space.served_accounts(), 2
-    all_reading, refreshed = threading.Barrier(readers + 1), threading.Event()
+    accounts = space.read("account_months")
+    targets = {"plain": space.served_accounts(), "partitioned": space.owners_accounts("by_month")}
+
+    def observe(layout: str) -> DataFrame:
+        versions = [newest_month(accounts), accounts]
+        return labelled(_observed(targets[layout], versions), layout=layout)
+
+    return union_all(run_together(spark, observe, targets))
+
+
+def _observed(target: CatalogTarget, versions: list[DataFrame]) -> DataFrame:
+    spark, all_reading, finished = target.spark, threading.Barrier(3), threading.Event()
 
     def refresh() -> list[Row]:
         all_reading.wait()
         try:
-            publish(space.read("account_months"), target)
+            whole = [fingerprint(target.read()).first()]
+            for rows in versions:
+                publish(rows, target, match=Match.NAME)
+                whole.append(fingerprint(target.read()).first())
+            return whole
         finally:
-            refreshed.set()
-        return fingerprint(target.read(Role.BACKUP)).union(fingerprint(target.read())).collect()
+            finished.set()
 
-    def watch() -> list[Row]:
+    def watch(refreshes: bool) -> list[Row]:
         view = replace(target, spark=spark.newSession())
 
-        def look() -> Row:
-            view.spark.catalog.refreshTable(view.name())
+        def look(afresh: bool) -> Row:
+            if afresh:
+                view.spark.catalog.refreshTable(view.name())
             return fingerprint(view.read()).first()
 
         try:
-            seen = [look()]
+            seen = [look(refreshes)]
         finally:
             all_reading.wait()
-        while not refreshed.is_set():
-            seen.append(look())
-        return [*seen, look()]
+        while not finished.is_set():
+            seen.append(look(refreshes))
+        return [*seen, look(refreshes), look(True)]
 
-    tasks = [refresh] + [watch] * readers
+    tasks = [refresh, partial(watch, True), partial(watch, False)]
     whole, *watched = run_together(spark, lambda task: task(), tasks, at_a_time=len(tasks))
     lines = ", ".join(
-        f"({no}, {seen[0].row_count}L, {seen[-1].row_count}L, {sum(s not in whole for s in seen)}L)"
-        for no, seen in enumerate(watched, 1)
+        f"({flag}, {seen[0].row_count}L, {seen[-1].row_count}L,"
+        f" {sum(look not in whole for look in seen)}L)"
+        for flag, seen in zip([True, False], watched)
     )
-    return spark.sql(f"VALUES {lines}").toDF("reader_no", "first_rows", "last_rows", "torn_reads")
+    return spark.sql(f"VALUES {lines}").toDF("refreshes", "first_rows", "last_rows", "torn_reads")

@@ -6,12 +6,19 @@ from table_publish.jobs.shared_sql import (
     SERVED_ACCOUNTS,
     by_month,
     main_and_backup,
+    partitioned_by_month,
 )
 
 TABLES_AFTER_REFRESH = main_and_backup(ACCOUNTS_AS_SERVED, SERVED_ACCOUNTS)
 
 TABLES_AFTER_LATEST_MONTH = main_and_backup(LATEST_ACCOUNTS, SERVED_ACCOUNTS)
 
+PARTITIONED_TABLES_AFTER_REFRESH = f"""
+    SELECT *, 'inn|acc_date_op|acc_id|acc_num|active_flag|active_flag_end_mon|avg_fl_age'
+              || '|avg_fl_age_group|mon' AS target_columns
+    FROM ({partitioned_by_month(TABLES_AFTER_REFRESH)})
+"""
+
 DAYS_AFTER_EACH_EXPORT = """
     SELECT export_no, table_role, op_date::VARCHAR AS op_date, count(*) AS row_count
     FROM postings JOIN (
@@ -60,7 +67,8 @@ AUDIT_FINDINGS = f"""
 """
 
 WHAT_READERS_SAW = """
-    SELECT reader_no, (SELECT count(*) FROM served_accounts) AS first_rows,
+    SELECT layout, refreshes, (SELECT count(*) FROM served_accounts) AS first_rows,
            (SELECT count(*) FROM account_months) AS last_rows, 0::BIGINT AS torn_reads
-    FROM (VALUES (1), (2)) readers (reader_no)
+    FROM (VALUES ('plain'), ('partitioned')) targets (layout),
+         (VALUES (true), (false)) readers (refreshes)
 """

@@ -20,6 +20,11 @@ def main_and_backup(main: str, backup: str) -> str:
     """
 
 
+def partitioned_by_month(accounts: str) -> str:
+    """The accounts as a table partitioned by month holds them: an empty month is null."""
+    return f"SELECT * REPLACE (nullif(mon, '') AS mon) FROM ({accounts})"
+
+
 def by_month(tables: str) -> str:
     """The rows and active accounts per table role and month."""
     return f"""

@@ -15,6 +15,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from table_publish.jobs.increments import ledger_merge
 from table_publish.jobs.workspace import MONTH_STARTS, Workspace, between
+from table_publish.operators.merge import key_ranges
 from table_publish.streaming.batches import LOAD_ID, read_arriving, run_available
 from table_publish.streaming.exports import append_stream, latest_partition_stream, merge_stream
 from table_publish.streaming.triggers import trigger_stream
@@ -68,7 +69,8 @@ def stream_export_triggers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Request an export whenever a table's newly registered partition is its greatest so far."""
     space = Workspace(spark, data_dir)
     requests = space.target("export_requests", partition_by=LOAD_ID)
-    greatest = space.target("greatest_partitions")
+    ranges = key_ranges(space.read("source_partitions").select("table_id").distinct(), "table_id")
+    greatest = space.target("greatest_partitions", partition_expression=ranges)
     _follow(
         space,
         "source_partitions",

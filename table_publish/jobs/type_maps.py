@@ -113,6 +113,43 @@ def export_strict_overrides(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_all(run_together(spark, load, overrides))
 
 
+def export_sized_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the postings under three sets of varchar(n) overrides. One longer value fails a load.
+
+    Reports per load and overridden column the rows that are too long, and what the target holds.
+    """
+    space = Workspace(spark, data_dir)
+    postings = space.read("postings")
+    loads = {
+        1: "currency: VARCHAR(3); purpose: varchar(40000); op_date: varchar(10)",
+        2: "inn: varchar(12)",
+        3: "channel: varchar(64); purpose: varchar(64)",
+    }
+
+    def load(load_no: int) -> DataFrame:
+        target, mapping = space.target(f"postings_{load_no}"), TypeMapping(loads[load_no])
+        with suppress(ConversionError):
+            publish(postings, target, mapping)
+        # A load that was published had no value too long, so only one table needs to be read.
+        if target.exists():
+            rows, figures = target.read(), "0L, true, count(*), zeroifnull(sum(length({name})))"
+        else:
+            rows, figures = postings, "count_if({fails}), false, bigint(NULL), bigint(NULL)"
+        lines = [
+            f"struct('{sized.name}', {sized.target_type.length},"
+            f" {figures.format(name=sized.name, fails=sized.fails)})"
+            for sized in mapping.plan(postings.schema)
+            if sized.rule == "override"
+        ]
+        report = rows.selectExpr(f"array({', '.join(lines)}) AS lines").selectExpr("inline(lines)")
+        return labelled(report, load_no=load_no).toDF(
+            *("load_no", "column_name", "size_limit", "too_long_rows"),
+            *("published", "target_rows", "target_chars"),
+        )
+
+    return union_all(run_together(spark, load, loads))
+
+
 def export_with_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the account months that fit four overrides, and set the others aside.
 

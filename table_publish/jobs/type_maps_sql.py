@@ -146,3 +146,25 @@ ACCOUNT_COLUMN_MAPPINGS = """
     )
     SELECT mapped.*, coalesce(bad_rows, 0) AS bad_rows FROM mapped LEFT JOIN bad USING (column_name)
 """
+
+SIZED_TEXT_LOADS = """
+    WITH sized AS (
+        SELECT load_no, column_name, size_limit, count(postings.op_id) AS row_count,
+               count(*) FILTER (size > size_limit) AS too_long_rows,
+               coalesce(sum(size), 0)::BIGINT AS chars
+        FROM (
+            VALUES (1, 'currency', 3), (1, 'purpose', 40000), (1, 'op_date', 10), (2, 'inn', 12),
+                   (3, 'channel', 64), (3, 'purpose', 64)
+        ) overrides (load_no, column_name, size_limit)
+        LEFT JOIN postings ON true, LATERAL (
+            SELECT length(CASE column_name
+                WHEN 'currency' THEN currency WHEN 'purpose' THEN purpose WHEN 'inn' THEN inn
+                WHEN 'channel' THEN channel ELSE op_date::VARCHAR END) AS size
+        )
+        GROUP BY ALL
+    )
+    SELECT load_no, column_name, size_limit, too_long_rows,
+           max(too_long_rows) OVER (PARTITION BY load_no) = 0 AS published,
+           if(published, row_count, NULL) AS target_rows, if(published, chars, NULL) AS target_chars
+    FROM sized
+"""

@@ -12,19 +12,16 @@ from table_publish.functions.names import literal
 from table_publish.operators.publish import publish
 from table_publish.operators.type_mapping import KEEP_TYPES
 from table_publish.storage import full_path, shared_folder
-from table_publish.targets.base import DEFAULT_WRITERS
 from table_publish.targets.catalog import CatalogTarget
 from table_publish.targets.connection import Database
 from table_publish.targets.database import DatabaseTarget
 from table_publish.targets.dialects import identifier
 from table_publish.targets.embedded import embedded_database
+from table_publish.targets.writers import writer_limit
 
 # The prefix of the session settings `url`, `user` and `password` for the jobs' database.
 DATABASE_SETTINGS = "spark.table_publish.database"
 
-# The session setting that changes the limit of those jobs that limit their writers.
-WRITERS_SETTING = "spark.table_publish.max_writers"
-
 # The moments at which the monthly loads of the ledger's last quarter were taken.
 MONTH_STARTS = ("2024-11-01 00:00:00", "2024-12-01 00:00:00")
 
@@ -73,9 +70,9 @@ class Workspace:
         self._partitioned(name, keys).save(path)
         return path
 
-    def target(self, name: str, partition_by: str | None = None) -> CatalogTarget:
+    def target(self, name: str, **partitioning: str) -> CatalogTarget:
         """Name a target in the serving schema that does not exist yet."""
-        return CatalogTarget(self.spark, self.serving, name, self.max_writers, partition_by)
+        return CatalogTarget(self.spark, self.serving, name, self.max_writers, **partitioning)
 
     def served_accounts(self, name: str = "accounts") -> CatalogTarget:
         """Make the accounts, as they are served now, a target. Their files are only ever read."""
@@ -84,11 +81,20 @@ class Workspace:
         return target
 
     def served_accounts_by_month(self) -> CatalogTarget:
-        """Copy the accounts, as they are served now, to a target that is partitioned by month."""
-        target = self.target("accounts", partition_by="mon")
+        """Copy the accounts, as they are served now, to a target that is partitioned by month.
+
+        The month is given as an expression, so that an empty one stays apart from null.
+        """
+        target = self.target("accounts", partition_expression="mon")
         publish(self.read("served_accounts"), target, KEEP_TYPES)
         return target
 
+    def owners_accounts(self, name: str = "accounts") -> CatalogTarget:
+        """Store the served accounts as their owner would: by plain Spark, in monthly partitions."""
+        target = self.target(name)
+        self._partitioned("served_accounts", ("mon",)).saveAsTable(target.name())
+        return target
+
     def database_target(self, name: str, **options) -> DatabaseTarget:
         """Name a table in a new schema of the configured database, or else of an embedded one."""
         url, user, password = (
@@ -101,7 +107,7 @@ class Workspace:
             database = Database(self.spark, url, user, password)
         schema = f"serving_{uuid.uuid4().hex[:12]}"
         database.transact(f"CREATE SCHEMA {identifier(schema)}")
-        return DatabaseTarget(database, schema, name, **options)
+        return DatabaseTarget(database, schema, name, writer_limit(self.spark), **options)
 
     def _create_schema(self, kind: str) -> str:
         name, folder = f"{kind}_{self._id}", f"{self.folder}/{kind}"
@@ -119,11 +125,6 @@ class Workspace:
         return writer.format("parquet").option("parquet.block.size", _ROW_GROUP_BYTES)
 
 
-def writer_limit(spark: SparkSession) -> int:
-    """Tell how many tasks may write to a target at a time: 5, unless the session says otherwise."""
-    return int(spark.conf.get(WRITERS_SETTING, str(DEFAULT_WRITERS)))
-
-
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one of the input tables."""
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
