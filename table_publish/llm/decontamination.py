@@ -61,26 +61,18 @@ class LeakRule:
 def find_leaks(
     documents: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule()
 ) -> DataFrame:
-    """Report for each `doc_id` whether it is `contaminated`, and by how many items, `n_items`.
+    """Report `doc_id`, `item_id`, `alignment_score` and `similarity` for each item in a document.
 
-    `item_id`, `alignment_score` and `similarity` describe the most similar of them, the least id
-    among equals, and are null for a clean document. `benchmark` has an integer `item_id`, which may
-    be null, and a `text`. Repeated items count once, and an empty benchmark leaves all clean.
+    A clean document has no row. `benchmark` has an integer `item_id`, which may be null, and a
+    `text`. Repeated items count once, and an empty benchmark leaves all documents clean.
     """
-    found = documents.select("doc_id", leaked_items(documents, benchmark, rule).alias("leaks"))
-    ranked = F.transform("leaks", lambda leak: F.struct(-leak.similarity, leak.alias("leak")))
-    return found.select(
-        "doc_id",
-        (F.size("leaks") > 0).alias("contaminated"),
-        F.size("leaks").alias("n_items"),
-        F.array_min(ranked).leak.alias("best"),
-    ).select("doc_id", "contaminated", "n_items", "best.*")
+    return documents.select("doc_id", F.inline(leaked_items(documents, benchmark, rule)))
 
 
 def drop_contaminated(
     documents: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule()
 ) -> DataFrame:
-    """Keep the rows that `find_leaks` finds clean."""
+    """Keep the rows in which `find_leaks` finds nothing."""
     return documents.where(F.size(leaked_items(documents, benchmark, rule)) == 0)
 
 

@@ -41,7 +41,7 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tell for every document whether it holds a benchmark item, copied or edited."""
+    """List every benchmark item that a document holds, copied or edited."""
     documents = read_table(spark, data_dir, "documents")
     return find_leaks(documents, read_table(spark, data_dir, "benchmark"))
 

@@ -22,7 +22,8 @@ def smith_waterman(first: list, second: list) -> int:
     for word in first:
         above, row = row, [0]
         for at, other in enumerate(second):
-            row.append(max(0, above[at] + (2 if word == other else -1), above[at + 1] - 1, row[-1] - 1))
+            aligned = above[at] + (2 if word == other else -1)
+            row.append(max(0, aligned, above[at + 1] - 1, row[-1] - 1))
         best = max(best, *row)
     return best
 
@@ -67,23 +68,19 @@ def test_edited_copies_are_found_and_clean_documents_left_alone(spark, block_byt
     texts = [f"{prose(n, 60)} {inside} {prose(-n, n)}" for n, inside in enumerate(leaks + clean)]
     benchmark = frame(spark, [*enumerate(ITEMS), (0, ITEMS[0]), (8, None), (9, "e")], ITEM_COLUMNS)
     found = find_leaks(corpus(spark, numbered(texts)), benchmark, LeakRule(block_bytes=block_bytes))
-
-    def expected(doc_id: int, text: str) -> tuple:
-        items = leaks_by_brute_force(text)
-        best = max(items, key=lambda leak: leak[2], default=(None, None, None))
-        return doc_id, doc_id < len(leaks), len(items), *best
-
-    assert bag(found) == bag(map(expected, range(len(texts)), texts))
+    expected = [(n, *leak) for n, text in enumerate(texts) for leak in leaks_by_brute_force(text)]
+    assert bag(found) == bag(expected)
+    assert {doc_id for doc_id, *_ in expected} == set(range(len(leaks)))
 
 
 def test_an_item_in_most_documents_is_still_found_among_odd_rows(spark):
     halves = ITEMS[0].split()[:7], ITEMS[0].split()[8:]
     clean = [(500 + n, " ".join(half), "a") for n, half in enumerate(halves)] + ODD_ROWS
     documents = corpus(spark, numbered([ITEMS[0]] * 300) + clean, 1)
-    assert bag(drop_contaminated(documents, frame(spark, [(None, ITEMS[0])], ITEM_COLUMNS))) == bag(clean)
+    benchmark = frame(spark, [(None, ITEMS[0])], ITEM_COLUMNS)
+    assert bag(drop_contaminated(documents, benchmark)) == bag(clean)
 
 
 @pytest.mark.parametrize("items", [[], [(1, "?!")]])
 def test_a_benchmark_without_words_leaves_all_clean(spark, items):
-    found = find_leaks(corpus(spark, ODD_ROWS), frame(spark, items, ITEM_COLUMNS))
-    assert bag(found) == bag((row[0], False, 0, None, None, None) for row in ODD_ROWS)
+    assert not find_leaks(corpus(spark, ODD_ROWS), frame(spark, items, ITEM_COLUMNS)).collect()

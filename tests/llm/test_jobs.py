@@ -19,7 +19,6 @@ NATIVE_JOBS = [jobs.source_mix, jobs.license_report, jobs.personal_data_report]
 JOBS = [
     *NATIVE_JOBS,
     jobs.quality_scores,
-    jobs.benchmark_leaks,
     jobs.repeated_passages,
     jobs.language_model_scores,
     jobs.token_stream,
@@ -29,7 +28,7 @@ JOBS = [
 ITEM = prose(500, 30)
 
 
-def write_tables(folder: Path, documents: DataFrame, labels: list[tuple], items: list[tuple]) -> str:
+def write_tables(folder: Path, documents: DataFrame, labels: list, items: list) -> str:
     spark = documents.sparkSession
     with_clashing_columns(documents).write.parquet(f"{folder}/documents.parquet")
     frame(spark, labels, "doc_id long, quality int").write.parquet(f"{folder}/labels.parquet")
@@ -56,6 +55,7 @@ def test_every_job_gives_one_row_per_document(spark, tmp_path, rows):
     folder = write_tables(tmp_path, corpus(spark, rows), [], [(1, ITEM)] if rows else [])
     found = run_together(spark, lambda job: job(spark, folder).toArrow().select([0]), JOBS)
     assert list(map(bag, found)) == [bag(row[:1] for row in rows)] * len(JOBS)
+    assert not jobs.benchmark_leaks(spark, folder).collect()
     index = corpus_pipeline.run(spark, folder).select("doc_id").collect()
     assert set(index) <= {row[:1] for row in rows} and bool(index) == (rows == ODD_ROWS)
 
@@ -70,8 +70,9 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, tmp_path):
     good = [prose(n, 200 + n) for n in range(30)]
     # The junk is made up for the test.
     junk = [prose(n, 200).upper().replace(" ", "$$$ ") for n in range(30, 40)]
-    planted = [good[0], edited(good[1], 1, 0), f"{prose(41, 100)} {edited(ITEM, 3, 0)} {prose(42, 90)}"]
-    rows = [(n, text, "ab"[n % 2]) for n, text, _ in numbered(good + junk + planted)]
+    leak = f"{prose(41, 100)} {edited(ITEM, 3, 0)} {prose(42, 90)}"
+    unwanted = [good[0], edited(good[1], 1, 0), leak]
+    rows = [(n, text, "ab"[n % 2]) for n, text, _ in numbered(good + junk + unwanted)]
     labels = [(n, int(n not in range(30, 40))) for n in [*range(0, 40, 2), 41, 42]]
     folder = write_tables(tmp_path, corpus(spark, rows), labels, [(1, ITEM)])
 
