@@ -14,8 +14,8 @@ from table_publish.storage import checkpoint
 def connected_components(links: DataFrame) -> DataFrame:
     """Give each `node` of the `links`, between integers `a` and `b`, one node as its `label`.
 
-    In each round every node takes the name of its first neighbour, in a fixed random order, and
-    links within one name vanish. A star takes two rounds and a chain logarithmically many. No
+    In each pass every node takes the name of its first neighbour, in a fixed random order, and
+    links within one name vanish. A star takes two passes and a chain logarithmically many. No
     node's neighbours are gathered in one task.
     """
     links, renamings = checkpoint(links.select("a", "b")), []

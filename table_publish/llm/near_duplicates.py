@@ -202,7 +202,8 @@ def _with_keepers(documents: DataFrame, banding: Banding) -> DataFrame:
 def _labels(nodes: DataFrame, texts: DataFrame, banding: Banding) -> DataFrame:
     """Give each `node` that has a link the `label` of its group."""
     wanted = _cells(nodes).join(nodes.select("node", "key", "size"), "node")
-    members = checkpoint(lookup(texts, wanted, ["key"]).drop("key").dropDuplicates(["cell", "node"]))
+    members = lookup(texts, wanted, ["key"]).drop("key")
+    members = checkpoint(members.dropDuplicates(["cell", "node"]))
     weight = F.sum(F.col("size") + _NODE_WEIGHT) / banding.part_shingles
     centre = F.max_by("node", "rank").alias("centre")
     cells = checkpoint(members.groupBy("cell").agg(F.ceil(weight).alias("parts"), centre))
@@ -281,7 +282,8 @@ def _links_between_parts(members: DataFrame, weight: Column, banding: Banding) -
         F.ceil(F.sum("weight") - F.max("weight")).alias("outside"),
     )
     placed = lookup(members, checkpoint(cells.where("groups > 1")), ["cell"])
-    is_inside, inside, outside = F.col("group") == F.col("largest"), F.col("inside"), F.col("outside")
+    inside, outside = F.col("inside"), F.col("outside")
+    is_inside = F.col("group") == F.col("largest")
     draw = uniform("node")
     part = F.when(is_inside, outside + F.floor(draw * inside)).otherwise(F.floor(draw * outside))
     met = F.explode(_below(F.when(is_inside, outside).otherwise(outside + inside)))

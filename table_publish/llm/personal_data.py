@@ -80,9 +80,9 @@ def _is_phone(value: Column) -> Column:
 
 # Look-behinds and possessive repeats change no match here. They keep a long run of letters or
 # digits from taking quadratic time or overflowing the stack.
-_MAILBOX = "[A-Za-z0-9._%+-]"
+_MAILBOX, _HOST = "[A-Za-z0-9._%+-]", "[A-Za-z0-9-]"
 BASE_KINDS = (
-    Kind("email", rf"(?:\G|(?<!{_MAILBOX})){_MAILBOX}++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++", cue="@"),
+    Kind("email", rf"(?:\G|(?<!{_MAILBOX})){_MAILBOX}++@{_HOST}++(?:\.{_HOST}++)++", cue="@"),
     Kind("ip", r"[0-9](?<![0-9]{2})[0-9]*+(?:\.[0-9]++){3}", _is_address),
     Kind("card", r"[0-9](?:[\x20-]?+[0-9])++", _is_card, _digits),
     Kind("phone", r"\+[0-9][\x20().0-9-]+[0-9]", _is_phone, _digits, cue="+"),

@@ -35,7 +35,7 @@ class Training:
     """How the model is made. Every document is counted, and is trained on once per epoch.
 
     Each pass hides `mask_rate` of a document's tokens, with all its tokens as context. An epoch
-    has `rounds` parts. In each, every task trains its own copy, and the copies are then averaged.
+    has `phases`, in each of which every task trains a copy, and the copies are then averaged.
 
     At most `max_tokens` of the commonest tokens keep their own counts. Each other token gets the
     mean count of the other tokens in its class.
@@ -45,7 +45,7 @@ class Training:
     max_tokens: int = 2**18
     mask_rate: float = 0.15
     epochs: int = 1
-    rounds: int = 3
+    phases: int = 3
     learning_rate: float = 0.05
     seed: int = 0
 
@@ -115,13 +115,13 @@ def train_masked_model(documents: DataFrame, training: Training = Training()) ->
     The weights depend a little on how the rows are partitioned. A corpus without tokens gives a
     model that finds all classes equally likely.
     """
-    part = F.pmod(F.xxhash64(row_key()), F.lit(training.rounds))
+    part = F.pmod(F.xxhash64(row_key()), F.lit(training.phases))
     texts = documents.select(whole_text().alias("text"), part.alias("part"))
     vocabulary = _count_vocabulary(texts.select("text"), training.max_tokens)
     network = WindowNetwork.untrained(training.shape, vocabulary.class_counts, training.seed)
     model = MaskedModel(vocabulary, training.shape, network.values)
-    for number in range(training.epochs * training.rounds):
-        share = texts.where(F.col("part") == number % training.rounds).select("text")
+    for number in range(training.epochs * training.phases):
+        share = texts.where(F.col("part") == number % training.phases).select("text")
         model = replace(model, weights=_averaged_weights(model, share, training, number))
     return model
 
@@ -174,13 +174,13 @@ def _vocabulary(known: pa.Table, others: pa.Table) -> Vocabulary:
 
 
 def _averaged_weights(
-    model: MaskedModel, texts: DataFrame, training: Training, round_number: int
+    model: MaskedModel, texts: DataFrame, training: Training, phase: int
 ) -> np.ndarray:
     """Train a copy in each task by AdaGrad, and average the copies by the examples they saw."""
 
     def train(batches: Batches) -> Iterator[pa.RecordBatch]:
         network = WindowNetwork(model.shape, model.weights.copy())
-        random = np.random.default_rng([training.seed, round_number])
+        random = np.random.default_rng([training.seed, phase])
         squares, examples = np.ones_like(network.values), 0
         for piece in in_pieces(batches):
             contexts, entries, _ = model.examples(piece["text"])

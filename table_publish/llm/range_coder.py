@@ -34,7 +34,7 @@ _MAX_FREQUENCY_BITS = 22
 _CONFIDENCE_BITS = 3
 _MAX_CONFIDENCE = 2**_CONFIDENCE_BITS - 1
 _ORDER_2_BITS = 18
-_STEPS_PER_REVIEW = 64
+_STEPS_PER_UPDATE = 64
 
 
 class CorruptBlock(ValueError):
@@ -136,12 +136,12 @@ class _Mixture:
         self._last = self._before_last = np.zeros(lanes, np.int32)
         # By both confidences and whether the orders agree: neither, order 1, 2 or both were right.
         self._outcomes = np.zeros((2 ** (2 * _CONFIDENCE_BITS + 1), 4), np.int64)
-        self._unreviewed: list[tuple[np.ndarray, np.ndarray]] = []
+        self._pending: list[tuple[np.ndarray, np.ndarray]] = []
         self._steps = 0
 
     def predict(self) -> None:
-        if self._steps.bit_count() <= 1 or self._steps % _STEPS_PER_REVIEW == 0:
-            self._review()
+        if self._steps.bit_count() <= 1 or self._steps % _STEPS_PER_UPDATE == 0:
+            self._update_tables()
         first, second = self._orders
         pairs = (self._before_last * 0x10DCD + self._last).view(np.uint32) * np.uint32(0x9E3779B1)
         first.predict(self._last.astype(np.intp))
@@ -174,16 +174,16 @@ class _Mixture:
 
     def learn(self, symbols: np.ndarray) -> None:
         first, second = (order.learn(symbols).view(np.int8) for order in self._orders)
-        self._unreviewed.append((symbols, self._state << 2 | (second * 2 + first)))
+        self._pending.append((symbols, self._state << 2 | (second * 2 + first)))
         self._before_last, self._last = self._last, symbols
         self._steps += 1
 
-    def _review(self) -> None:
+    def _update_tables(self) -> None:
         """Bring the frequencies and the weights up to date with the symbols seen since."""
-        for symbols, outcomes in self._unreviewed:
+        for symbols, outcomes in self._pending:
             np.add.at(self._counts, symbols, 1)
             np.add.at(self._outcomes.ravel(), outcomes, 1)
-        self._unreviewed, self._symbol_of_part = [], None
+        self._pending, self._symbol_of_part = [], None
 
         spare_parts = 2**self._frequency_bits - len(self._counts)
         sizes = 1 + self._counts * spare_parts // self._counts.sum()

@@ -71,7 +71,8 @@ def write_token_files(
     order = F.asc_nulls_last("doc_id"), F.xxhash64("text")
     texts = documents.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
     ordered = texts.repartitionByRange(*order).sortWithinPartitions(*order)
-    shards = ordered.withColumns({"shard": F.spark_partition_id(), "text": F.make_valid_utf8("text")})
+    valid_text = F.make_valid_utf8("text").alias("text")
+    shards = ordered.select(F.spark_partition_id().alias("shard"), "doc_id", valid_text)
     shards.mapInArrow(encode, _BLOCKS).write.options(**_PARQUET_OPTIONS).parquet(folder)
 
 

@@ -139,7 +139,8 @@ class TextEncoder:
         return slots, places
 
     def _learn(self, words: list[str]) -> np.ndarray:
-        is_plain, places = np.fromiter(map(str.isalpha, words), bool), np.empty(len(words), np.int64)
+        is_plain = np.fromiter(map(str.isalpha, words), bool)
+        places = np.empty(len(words), np.int64)
         places[is_plain] = self._store(*self._encode_together(list(filter(str.isalpha, words))))
         places[~is_plain] = self._store(*self._encode_each(list(filterfalse(str.isalpha, words))))
         self._word_count += len(words)

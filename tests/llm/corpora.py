@@ -28,7 +28,7 @@ def prose(seed: int, count: int, vocabulary: int = 5_000) -> str:
     """Draw words, of which a few are common and most are rare."""
     draw = random.Random(seed)
     numbers = (int(vocabulary ** draw.random()) for _ in range(count))
-    return " ".join(str(number).translate(str.maketrans("0123456789", "aeiotnsrlé")) for number in numbers)
+    return " ".join(map(str, numbers)).translate(str.maketrans("0123456789", "aeiotnsrlé"))
 
 
 def edited(text: str, changes: int, seed: int) -> str:

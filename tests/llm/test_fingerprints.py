@@ -20,9 +20,10 @@ def likenesses(spark, prints: Fingerprinter, pairs: list[tuple]) -> list[float]:
 @pytest.mark.parametrize(("bits", "words"), [(1, 400), (2, 30), (4, 30), (4, 3_000), (8, 400)])
 def test_likeness_estimates_the_jaccard_similarity_without_bias(spark, bits, words):
     texts = [prose(seed, words) for seed in range(150)]
-    pairs = [(text, edited(text, words * (seed % 6) // 30, seed)) for seed, text in enumerate(texts)]
+    pairs = [(text, edited(text, words * (n % 6) // 30, n)) for n, text in enumerate(texts)]
     sets = [[shingles_of(text, 5) for text in pair] for pair in pairs]
-    errors = np.subtract(likenesses(spark, Fingerprinter(bits=bits), pairs), [len(a & b) / len(a | b) for a, b in sets])
+    estimates = likenesses(spark, Fingerprinter(bits=bits), pairs)
+    errors = np.subtract(estimates, [len(a & b) / len(a | b) for a, b in sets])
     assert abs(errors.mean()) < 0.012 and errors.std() < 0.06
 
 

@@ -12,16 +12,20 @@ from tests.support import bag, frame
 
 BSD = TEXTS["BSD-3-Clause"]
 
+RESPELT = MIT.replace("sublicense", "sub-licence").replace(" and ", " & ").replace('"', "”")
+OWNED = f"Copyright Example Ltd\nAll rights reserved.\n{BSD.replace('HOLDER', 'OWNER')}"
+NOTICES = "Licensed under CC BY-NC 4.0.\n# SPDX-License-Identifier: MIT"
+
 CASES = [
     (MIT, ["MIT"], True),
     (f"The MIT License (MIT)\n\nCopyright (c) 2031 Ann Example\n{MIT}", ["MIT"], True),
     ("/* © Example Ltd\r\n" + MIT.upper().replace("\n", "\r\n * ") + "*/", ["MIT"], True),
-    (MIT.replace("sublicense", "sub-licence").replace(" and ", " & ").replace('"', "”"), ["MIT"], True),
-    (f"Copyright Example Ltd\nAll rights reserved.\n{BSD.replace('HOLDER', 'OWNER')}", ["BSD-3-Clause"], True),
+    (RESPELT, ["MIT"], True),
+    (OWNED, ["BSD-3-Clause"], True),
     (BSD.replace("1. ", "  * ").replace("2. ", "(b) "), ["BSD-3-Clause"], True),
     (MIT.replace("without restriction", "with restriction"), [], False),
     (MIT + "The Software shall be used for Good.", [], False),
-    (f"{prose(1, 50)}\nLicensed under CC BY-NC 4.0.\n# SPDX-License-Identifier: MIT", ["CC-BY-NC-4.0", "MIT"], False),
+    (f"{prose(1, 50)}\n{NOTICES}", ["CC-BY-NC-4.0", "MIT"], False),
     (f"{prose(2, 50)}\n{TEXTS['MPL-2.0']}\n{prose(3, 9)}", ["MPL-2.0"], False),
     ("This is not released under the MIT License.", [], False),
     ("Copyright 2031 Example Ltd", [], False),
@@ -38,7 +42,7 @@ def wrapped(text: str, width: int) -> str:
 
 
 def test_every_license_is_found_however_it_is_wrapped(spark):
-    cases = [(name, wrapped(text, width)) for name, text in TEXTS.items() for width in range(40, 100)]
+    cases = [(name, wrapped(TEXTS[name], width)) for name in TEXTS for width in range(40, 100)]
     found = scan_licenses(corpus(spark, numbered([text for _, text in cases]))).orderBy("doc_id")
     assert [row.licenses for row in found.collect()] == [[name] for name, _ in cases]
 
@@ -48,8 +52,10 @@ def test_no_wording_stands_for_two_licenses(spark):
 
 
 def test_own_wordings_and_odd_rows(spark):
-    own = frame(spark, [("A", "one!"), ("B", "ONE"), ("B", "one"), ("C", "?"), ("D", None)], "license_id string, text string")
+    wordings = [("A", "one!"), ("B", "ONE"), ("B", "one"), ("C", "?"), ("D", None)]
+    own = frame(spark, wordings, "license_id string, text string")
     found = scan_licenses(corpus(spark, ODD_ROWS), own).collect()
-    assert bag(row[:2] for row in found) == bag((row[0], ["A", "B"] * (row[1] == "One")) for row in ODD_ROWS)
+    expected = [(doc_id, ["A", "B"] if text == "One" else []) for doc_id, text, _ in ODD_ROWS]
+    assert bag(row[:2] for row in found) == bag(expected)
     digests = {row.doc_id: row.canonical_sha256 for row in found}
     assert (digests[-5], digests[-2]) == (sha256(b"").hexdigest(), sha256(b"one").hexdigest())

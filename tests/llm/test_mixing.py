@@ -43,7 +43,7 @@ def test_every_source_comes_within_half_a_document_of_its_target(spark, rows):
     assert bag(row[:3] for row in plan) == bag((n, s, len(words_of(text))) for n, text, s in rows)
     for source, target in targets_by_resharing(sizes).items():
         own = [row for row in plan if row.source == source]
-        assert all((row.source_size, row.target) == (sizes[source], pytest.approx(target)) for row in own)
+        assert all(row[3:5] == (sizes[source], pytest.approx(target)) for row in own)
         assert abs(sum(row.taken for row in own) - target) <= max(row.size for row in own) / 2
         copies = {row.copies for row in own if row.size}
         assert max(copies) <= min(3, min(copies) + 1)

@@ -24,28 +24,33 @@ def least_reachable(count: int, links: list[tuple]) -> list[int]:
 
 
 def by_all_pairs(texts: list[str | None], banding: Banding) -> list[tuple]:
-    sets, percent = [shingles_of(text, banding.shingle_words) for text in texts], round(100 * banding.threshold)
+    sets = [shingles_of(text, banding.shingle_words) for text in texts]
+    percent = round(100 * banding.threshold)
     links = [
         (first, second)
         for (first, one), (second, other) in combinations(enumerate(sets), 2)
         if one and 100 * len(one & other) >= percent * len(one | other)
     ]
-    return [(n, len(sets[n]), least, n == least) for n, least in enumerate(least_reachable(len(texts), links))]
+    components = least_reachable(len(texts), links)
+    return [(n, len(sets[n]), least, n == least) for n, least in enumerate(components)]
 
 
 def test_components_of_chains_stars_and_random_links(spark):
     draw = random.Random(1)
     links = [(n, n + 1) for n in range(300)] + [(400, n) for n in range(350, 450)] + [(460, 460)]
     links += [(draw.randrange(500, 900), draw.randrange(500, 900)) for _ in range(220)]
-    labels, expected = dict(connected_components(frame(spark, links, "a long, b long")).collect()), least_reachable(900, links)
+    labels = dict(connected_components(frame(spark, links, "a long, b long")).collect())
+    expected = least_reachable(900, links)
     assert labels.keys() == {node for link in links for node in link}
     assert all(expected[node] == expected[label] for node, label in labels.items())
     assert len(set(labels.values())) == len({expected[node] for node in labels})
 
 
-@pytest.mark.parametrize("banding", [Banding(), Banding(0.85, 3, part_shingles=600)], ids=["whole", "parts"])
+@pytest.mark.parametrize(
+    "banding", [Banding(), Banding(0.85, 3, part_shingles=600)], ids=["whole", "parts"]
+)
 def test_families_around_the_threshold_and_drifting_chains(spark, banding):
-    texts = [edited(prose(family, 150), n % 6, n) for family in range(3) for n in range(40 * family + 5)]
+    texts = [edited(prose(kin, 150), n % 6, n) for kin in range(3) for n in range(40 * kin + 5)]
     words = prose(7, 400).split()
     texts += [" ".join(words[start : start + 100]) for start in range(0, 300, 7)]
     texts += [None, "", " ", "A b", "a\tB", "É", "é", "a b a b a b", "b a b a b a b"]
@@ -55,7 +60,8 @@ def test_families_around_the_threshold_and_drifting_chains(spark, banding):
 
 
 def test_a_pair_exactly_at_the_threshold_is_linked(spark):
-    texts = [" ".join(f"w{pair}x{n}" for n in range(size)) for pair in range(60) for size in (102, 87 - pair % 2)]
+    sizes = [(pair, size) for pair in range(60) for size in (102, 87 - pair % 2)]
+    texts = [" ".join(f"w{pair}x{n}" for n in range(size)) for pair, size in sizes]
     found = group_near_duplicates(corpus(spark, numbered(texts)), Banding(0.85, 3))
     assert sorted(row.doc_id for row in found.where("NOT kept").collect()) == list(range(1, 120, 4))
 
@@ -70,8 +76,9 @@ def test_large_groups_are_split_and_each_text_is_sent_about_once(spark, monkeypa
     monkeypatch.setattr(near_duplicates, "_links", counting)
     copies = [prose(1, 200)] * 1_000 + [edited(prose(2, 200), 1, n) for n in range(1_000)]
     from_one_template = [f"{prose(3, 150)} {edited(prose(4, 30), 30, n)}" for n in range(1_000)]
-    found = group_near_duplicates(corpus(spark, numbered(copies + from_one_template)), Banding(part_shingles=15_000))
-    assert sorted(row.doc_id for row in found.where("kept").collect()) == [0, 1_000, *range(2_000, 3_000)]
+    documents = corpus(spark, numbered(copies + from_one_template))
+    kept = group_near_duplicates(documents, Banding(part_shingles=15_000)).where("kept").collect()
+    assert sorted(row.doc_id for row in kept) == [0, 1_000, *range(2_000, 3_000)]
     assert max(tile_sizes) < 100 and sum(tile_sizes) < 3_000
 
 

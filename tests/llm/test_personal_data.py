@@ -31,17 +31,19 @@ def is_valid(kind: str, value: str) -> bool:
 
 
 def mentions_by_python(text: str) -> list[tuple]:
-    found = ((kind, match) for kind, pattern in PATTERNS.items() for match in re.finditer(pattern, text))
+    found = ((kind, match) for kind in PATTERNS for match in re.finditer(PATTERNS[kind], text))
     return [(kind, *match.span()) for kind, match in found if is_valid(kind, match[0])]
 
 
 def test_mentions_are_those_of_the_plain_patterns(spark):
     draw = random.Random(5)
-    pieces = [*"a.@+-_ ()07é\n\U0001f600", "x@y.z", "1.2.", "255.", "0256", "00255", "+1 (555) ", "4111 1111 1111 1111", "0000000"]
+    pieces = [*"a.@+-_ ()07é\n\U0001f600", "x@y.z", "1.2.", "255.", "0256", "00255", "+1 (555) "]
+    pieces += ["4111 1111 1111 1111", "0000000"]
     texts = ["".join(draw.choices(pieces, k=draw.randrange(25))) for _ in range(3_000)]
     found = sanitise(corpus(spark, numbered(texts)), Policy(max_disclosure=1)).collect()
     spans = [(row.doc_id, span.kind, span.start, span.end) for row in found for span in row.spans]
-    assert bag(spans) == bag((n, *span) for n, text in enumerate(texts) for span in mentions_by_python(text))
+    expected = [(n, *span) for n, text in enumerate(texts) for span in mentions_by_python(text)]
+    assert bag(spans) == bag(expected)
     assert {kind for _, kind, _, _ in spans} == PATTERNS.keys()
     for row in found:
         hidden = {at for span in row.spans for at in range(span.start, span.end)}

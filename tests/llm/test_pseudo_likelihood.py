@@ -45,13 +45,15 @@ def test_the_gradient_matches_finite_differences(network):
     draw = np.random.default_rng(1)
     contexts, targets = draw.integers(0, 9, (50, 4)), draw.integers(0, CLASSES, 50)
     slope = network.gradient(contexts, targets)
+
+    def loss(values: np.ndarray) -> float:
+        moved = WindowNetwork(network.shape, values)
+        return -moved.log_probabilities(contexts, targets).sum(dtype=float)
+
     for at in draw.choice(np.flatnonzero(np.abs(slope) > 0.3), 200):
         step = np.where(np.arange(len(slope)) == at, 1e-3, 0)
-        below, above = (
-            WindowNetwork(network.shape, values).log_probabilities(contexts, targets).sum(dtype=float)
-            for values in (network.values - step, network.values + step)
-        )
-        assert (below - above) / 2e-3 == pytest.approx(slope[at], abs=0.15, rel=0.02)
+        rise = loss(network.values + step) - loss(network.values - step)
+        assert rise / 2e-3 == pytest.approx(slope[at], abs=0.15, rel=0.02)
 
 
 def test_unseen_text_scores_better_than_its_words_in_random_order(spark, model):

@@ -26,7 +26,8 @@ def test_held_out_labels_are_predicted_and_never_learnt(spark, tmp_path):
     assert len(recalls) == 2 and all(recall > 0.95 for _, recall in recalls)
 
     flipped = F.expr("if(held_out, 1 - quality, quality) AS quality")
-    labels.join(scores, "doc_id").select("doc_id", flipped).write.parquet(f"{tmp_path}/labels.parquet")
+    lies = labels.join(scores, "doc_id").select("doc_id", flipped)
+    lies.write.parquet(f"{tmp_path}/labels.parquet")
     (tmp_path / "documents.parquet").symlink_to(f"{folder}/documents.parquet")
     again = dict(jobs.quality_scores(spark, str(tmp_path)).select("doc_id", "score").collect())
     assert again == pytest.approx(dict(scores.select("doc_id", "score").collect()))
@@ -40,11 +41,13 @@ def test_the_score_is_the_posterior_of_two_shrunk_gaussians(spark):
 
     def weighted_density(rows: np.ndarray) -> np.ndarray:
         blended = 0.7 * np.cov(rows.T, bias=True) + 0.3 * pooled
-        covariance, offsets = 0.8 * blended + 0.2 * np.diag(points.var(axis=0)), points - rows.mean(0)
+        covariance = 0.8 * blended + 0.2 * np.diag(points.var(axis=0))
+        offsets = points - rows.mean(axis=0)
         distances = np.einsum("ij,jk,ik->i", offsets, np.linalg.inv(covariance), offsets)
         return len(rows) * np.exp(-distances / 2) / np.sqrt(np.linalg.det(covariance))
 
-    described = frame(spark, list(enumerate(points.tolist())), "doc_id long, statistics array<double>")
+    rows = list(enumerate(points.tolist()))
+    described = frame(spark, rows, "doc_id long, statistics array<double>")
     labels = frame(spark, [(n, int(n >= 30)) for n in [*range(90), 0, 0]], LABELS)
     model = fit_quality_model(described, labels, pooling=0.3, sphering=0.2)
     scores = [score for (score,) in described.select(model.score(F.col("statistics"))).collect()]

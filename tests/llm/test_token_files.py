@@ -61,11 +61,14 @@ def test_any_damage_to_a_block_is_noticed():
                 decode_block(damaged)
 
 
-@pytest.mark.parametrize(("name", "is_wordwise"), [("word_bpe_49k.json", True), ("byte_bpe_50k.json", False)])
+@pytest.mark.parametrize(
+    ("name", "is_wordwise"), [("word_bpe_49k.json", True), ("byte_bpe_50k.json", False)]
+)
 def test_remembered_words_give_the_tokenizers_own_ids(name, is_wordwise, monkeypatch):
     monkeypatch.setattr("table_publish.llm.tokenizing._MAX_WORDS", 500)
     draw = random.Random(3)
-    pieces = [*"aJs.,!:'|1 \n\t\x0b\xa0\x1c\x85\0̌́İΣß漢\U0001f600", "  ", "the", "'ll", "<|endoftext|>", "x" * 11]
+    pieces = [*"aJs.,!:'|1 \n\t\x0b\xa0\x1c\x85\0\u030c\u0301İΣß漢\U0001f600"]
+    pieces += ["  ", "the", "'ll", "<|endoftext|>", "x" * 11]
     encoder = TextEncoder(Path(tokenizer_file(name)).read_text(encoding="utf-8"))
     assert encoder.is_wordwise == is_wordwise
     tokenizer = Tokenizer.from_file(tokenizer_file(name))
@@ -84,9 +87,10 @@ def test_files_hold_all_rows_in_order_of_their_ids(spark, tmp_path):
     assert blocks.count() > blocks.select("shard").distinct().count() > 1
 
     found = read_token_files(spark, folder).orderBy("start").collect()
-    assert [row.doc_id for row in found] == sorted((row[0] for row in rows), key=lambda n: (n is None, n))
+    in_order = sorted((row[0] for row in rows), key=lambda doc_id: (doc_id is None, doc_id))
+    assert [row.doc_id for row in found] == in_order
     assert [row.start for row in found] == [0, *accumulate(row.n_tokens for row in found[:-1])]
-    assert all((row.n_tokens * 4, row.ids_crc32) == (len(row.ids), zlib.crc32(row.ids)) for row in found)
+    assert all(row[2:4] == (len(row.ids) / 4, zlib.crc32(row.ids)) for row in found)
     tokenizer = Tokenizer.from_file(tokenizer_file())
     assert bag((row.doc_id, np.frombuffer(row.ids, "<u4").tolist()) for row in found) == bag(
         (n, tokenizer.encode(text or "", add_special_tokens=False).ids + [1]) for n, text, _ in rows
