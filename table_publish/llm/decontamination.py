@@ -5,7 +5,7 @@ often its words occur in the whole corpus. Seeds are hash-joined to the n-grams
 The passage around each hit is then aligned with the item by Smith-Waterman.
 
 Rarity is that of meeting the words by chance, not the count of the n-gram itself. So an item that
-leaked into a third of the corpus keeps its seeds, and no text is ever shuffled.
+leaked into a third of the corpus keeps its seeds.
 """
 
 from __future__ import annotations
@@ -24,7 +24,17 @@ from pyspark.sql import functions as F
 from table_publish.llm.alignment import GAP, MATCH, Slices, local_alignment_scores
 from table_publish.llm.documents import in_pieces, per_text, whole_text
 from table_publish.llm.hash_index import HashIndex
-from table_publish.llm.words import Words, as_lists, ngram_hashes, owners, ranges, united
+from table_publish.llm.words import (
+    Words,
+    as_lists,
+    distinct,
+    ngram_hashes,
+    owners,
+    ranges,
+    reduce_segments,
+    run_bounds,
+    united,
+)
 from table_publish.operators.skew import with_preceding
 from table_publish.storage import checkpoint
 
@@ -36,15 +46,16 @@ _NON_ASCII_PUNCTUATION = r"[^\x00-\x7F\p{L}\p{M}\p{N}]"
 class LeakRule:
     """What counts as a leak. Case and punctuation are ignored throughout.
 
-    A seed has from 2 to `longest_seed` words, and is rare from `seed_bits` of surprise. Sharing
-    `longest_seed` words in a row with an item always leads to an alignment.
+    A seed has from 2 to `longest_seed` words, and is rare from `seed_bits` of surprise. So sharing
+    `longest_seed` words in a row with an item leads to an alignment, unless they are mere
+    boilerplate: held by over `boilerplate_factor` times as many items as the item's rarest seed.
 
     The similarity is the alignment's score over that of a perfect copy. A passage leaks an item
     from `min_similarity` upwards, or when it scores as much as `sure_words` copied words. One that
     scores less than `least_words` copied words never does, so a shorter item is never found.
 
-    The benchmark is held in blocks of at most `block_bytes` and one item. Each block costs one more
-    count of the corpus's words, and the result does not depend on their size.
+    The benchmark is held in blocks of at most `block_bytes` and one item. Each block takes two
+    scans of the corpus, and has its boilerplate judged by itself.
     """
 
     min_similarity: float = 0.5
@@ -52,6 +63,7 @@ class LeakRule:
     least_words: int = 5
     seed_bits: float = 26.0
     longest_seed: int = 5
+    boilerplate_factor: int = 20
     block_bytes: int = 8 * 2**20
 
     def required_score(self, item_words: np.ndarray) -> np.ndarray:
@@ -66,24 +78,30 @@ def find_leaks(
     A clean document has no row. `benchmark` has an integer `item_id`, which may be null, and a
     `text`. Repeated items count once, and an empty benchmark leaves all documents clean.
     """
-    return documents.select("doc_id", F.inline(leaked_items(documents, benchmark, rule)))
+    found = documents.limit(0).select("doc_id", F.inline(F.array().cast(_MATCHES)))
+    for block in _blocks(benchmark, rule.block_bytes):
+        leaks = documents.select("doc_id", F.inline(_leaked_items(documents, block, rule)))
+        found = found.union(checkpoint(leaks))
+    return found
 
 
 def drop_contaminated(
     documents: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule()
 ) -> DataFrame:
-    """Keep the rows in which `find_leaks` finds nothing."""
-    return documents.where(F.size(leaked_items(documents, benchmark, rule)) == 0)
+    """Keep the rows in which `find_leaks` finds nothing. No text is shuffled."""
+    clean = documents
+    for number, block in enumerate(_blocks(benchmark, rule.block_bytes)):
+        # Storing the rows between blocks keeps a task from holding more than one block.
+        clean = checkpoint(clean) if number else clean
+        clean = clean.where(F.size(_leaked_items(documents, block, rule)) == 0)
+    return clean
 
 
-def leaked_items(documents: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule()) -> Column:
-    """List, for a row of `documents`, every item that it leaks, with its best alignment."""
+def _leaked_items(documents: DataFrame, block: DataFrame, rule: LeakRule) -> Column:
+    """List, for a row of `documents`, each item of the block that it leaks, best aligned."""
     text = F.make_valid_utf8(whole_text())
-    found = [F.array().cast(_MATCHES)]
-    for items in _blocks(benchmark, rule.block_bytes):
-        index = _SeedIndex.build(items, documents.select(text.alias("text")), rule)
-        found.append(per_text(index.leaks, _MATCHES, text))
-    return F.concat(*found)
+    index = _SeedIndex.build(block.toArrow(), documents.select(text.alias("text")), rule)
+    return per_text(index.leaks, _MATCHES, text)
 
 
 class _Seeds(NamedTuple):
@@ -94,6 +112,12 @@ class _Seeds(NamedTuple):
     bounds: np.ndarray
     places: np.ndarray
 
+    @classmethod
+    def at(cls, places: np.ndarray, grams: np.ndarray, length: int) -> _Seeds:
+        places = places[np.argsort(grams[places])]
+        bounds = run_bounds(grams[places])
+        return cls(length, HashIndex(grams[places[bounds[:-1]]]), bounds, places)
+
 
 @dataclass(frozen=True)
 class _SeedIndex:
@@ -112,23 +136,12 @@ class _SeedIndex:
         hashes = split.hashes()
         vocabulary = HashIndex(np.unique(hashes))
         words = vocabulary.find(hashes)
-        surprise = np.concatenate([[0], np.cumsum(_surprise(corpus, vocabulary)[words])])
-
-        item = owners(split.bounds)
-        item_end, item_size = split.bounds[item + 1], split.counts[item]
-        unseeded, seeds = np.flatnonzero(item_size >= rule.least_words), []
-        for length in range(1, rule.longest_seed + 1):
-            unseeded = unseeded[unseeded + length <= item_end[unseeded]]
-            is_rare = surprise[unseeded + length] - surprise[unseeded] >= rule.seed_bits
-            is_longest = length == np.minimum(item_size[unseeded], rule.longest_seed)
-            is_seed = is_longest | (is_rare & (length > 1))
-            places, unseeded = unseeded[is_seed], unseeded[~is_seed]
-            if len(places):
-                grams = ngram_hashes(hashes, length)[places]
-                order = np.argsort(grams)
-                keys, firsts = np.unique(grams[order], return_index=True)
-                bounds = np.append(firsts, len(places))
-                seeds.append(_Seeds(length, HashIndex(keys), bounds, places[order]))
+        surprise = _surprise(corpus, vocabulary)[words]
+        lengths, grams = _choose_seeds(hashes, split.bounds, surprise, rule)
+        seeds = [
+            _Seeds.at(np.flatnonzero(lengths == length), grams, length)
+            for length in np.unique(lengths[lengths > 0]).tolist()
+        ]
         return cls(rule, items["item_id"].combine_chunks(), vocabulary, words, split.bounds, seeds)
 
     def leaks(self, texts: pa.Array) -> pa.Array:
@@ -177,13 +190,38 @@ class _SeedIndex:
         return np.concatenate(hits), np.concatenate(places)
 
 
+def _choose_seeds(
+    hashes: np.ndarray, bounds: np.ndarray, surprise: np.ndarray, rule: LeakRule
+) -> tuple[np.ndarray, np.ndarray]:
+    """Tell for each word of the items the length and hash of the seed that begins there, or 0."""
+    item, bits_before = owners(bounds), np.append(0, np.cumsum(surprise))
+    item_end, item_size = bounds[item + 1], np.diff(bounds)[item]
+    lengths, grams = np.zeros(len(hashes), np.int64), np.zeros_like(hashes)
+    unseeded = np.flatnonzero(item_size >= rule.least_words)
+    for length in range(1, rule.longest_seed + 1):
+        unseeded = unseeded[unseeded + length <= item_end[unseeded]]
+        is_rare = bits_before[unseeded + length] - bits_before[unseeded] >= rule.seed_bits
+        is_longest = length == np.minimum(item_size[unseeded], rule.longest_seed)
+        is_seed = is_longest | (is_rare & (length > 1))
+        places, unseeded = unseeded[is_seed], unseeded[~is_seed]
+        lengths[places], grams[places] = length, ngram_hashes(hashes, length)[places]
+
+    places = np.flatnonzero(lengths)
+    per_item, _, _ = distinct(grams[places], np.searchsorted(places, bounds))
+    keys, item_counts = np.unique(per_item, return_counts=True)
+    holders = item_counts[np.searchsorted(keys, grams[places])]
+    fewest = reduce_segments(np.minimum, holders, np.searchsorted(places, bounds))
+    lengths[places[holders > rule.boilerplate_factor * fewest[item[places]]]] = 0
+    return lengths, grams
+
+
 def _plain_words(texts: pa.Array) -> Words:
     plain = pc.replace_substring_regex(pc.utf8_lower(texts), _NON_ASCII_PUNCTUATION, " ")
     return Words.of(plain, string.punctuation.encode())
 
 
-def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[pa.Table]:
-    """Fetch the distinct items, in blocks that begin within `block_bytes` of text."""
+def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[DataFrame]:
+    """Cut the distinct items into blocks that begin within `block_bytes` of text."""
     text = F.make_valid_utf8(whole_text()).alias("text")
     items = benchmark.select(F.col("item_id").cast("long"), text).where("text != ''").distinct()
     sized = items.withColumns({"bytes": F.octet_length("text"), "digest": F.sha2("text", 256)})
@@ -191,7 +229,7 @@ def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[pa.Table]:
     block = F.floor(F.col("offset") / block_bytes).alias("block")
     blocks = checkpoint(placed.select("item_id", "text", block))
     for (number,) in sorted(blocks.select("block").distinct().collect()):
-        yield blocks.where(F.col("block") == number).toArrow()
+        yield blocks.where(F.col("block") == number)
 
 
 def _surprise(corpus: DataFrame, vocabulary: HashIndex) -> np.ndarray:

@@ -76,11 +76,19 @@ def test_edited_copies_are_found_and_clean_documents_left_alone(spark, block_byt
 def test_an_item_in_most_documents_is_still_found_among_odd_rows(spark):
     halves = ITEMS[0].split()[:7], ITEMS[0].split()[8:]
     clean = [(500 + n, " ".join(half), "a") for n, half in enumerate(halves)] + ODD_ROWS
-    documents = corpus(spark, numbered([ITEMS[0]] * 300) + clean, 1)
-    benchmark = frame(spark, [(None, ITEMS[0])], ITEM_COLUMNS)
-    assert bag(drop_contaminated(documents, benchmark)) == bag(clean)
+    documents = corpus(spark, numbered([ITEMS[0]] * 300 + [ITEMS[1]]) + clean, 1)
+    benchmark = frame(spark, [(None, ITEMS[0]), (1, ITEMS[1])], ITEM_COLUMNS)
+    assert bag(drop_contaminated(documents, benchmark, LeakRule(block_bytes=1))) == bag(clean)
 
 
 @pytest.mark.parametrize("items", [[], [(1, "?!")]])
 def test_a_benchmark_without_words_leaves_all_clean(spark, items):
     assert not find_leaks(corpus(spark, ODD_ROWS), frame(spark, items, ITEM_COLUMNS)).collect()
+
+
+def test_boilerplate_of_many_items_is_no_leak(spark):
+    instruction = prose(1, 14)
+    items = [(n, f"{instruction} {prose(n + 2, 20)}") for n in range(100)]
+    documents = corpus(spark, numbered([instruction, items[7][1]]))
+    found = find_leaks(documents, frame(spark, items, ITEM_COLUMNS)).collect()
+    assert {row.doc_id for row in found} == {1} and (1, 7, 68, 1) in found and len(found) <= 20
