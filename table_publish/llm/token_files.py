@@ -11,6 +11,7 @@ A file holds one `shard`, a range of document ids, with one row per block of who
 
 from __future__ import annotations
 
+import os
 from collections.abc import Iterable, Iterator
 from itertools import pairwise
 from pathlib import Path
@@ -58,6 +59,8 @@ def write_token_files(
 
     def encode(batches: Batches) -> Iterator[pa.RecordBatch]:
         if "encoder" not in shared.value:
+            # A task has one core, while the library would start a thread on each of the machine's.
+            os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
             shared.value["encoder"] = TextEncoder(shared.value["definition"])
         block = _OpenBlock()
         for piece in in_pieces(batches, min(block_ids, 2**19)):

@@ -53,8 +53,8 @@ class TextEncoder:
 
     def encode(self, texts: pa.Array) -> Encoded:
         """Return the ids of all texts, which must be valid UTF-8, and the bounds between texts."""
-        if self.is_wordwise and len((words := Words.of(texts)).starts) <= _MAX_WORDS_AT_ONCE:
-            return self._encode_words(words)
+        if self.is_wordwise:
+            return self._encode_by_word(texts)
         return self._encode_each(texts.to_pylist())
 
     def _passes_trial(self) -> bool:
@@ -67,7 +67,7 @@ class TextEncoder:
         vocabulary = self._tokenizer.get_vocab()
         self._ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
         self._ends_word[[at for token, at in vocabulary.items() if token.endswith(suffix)]] = True
-        by_word = self._encode_words(Words.of(pa.array(_TRIAL_TEXTS)))
+        by_word = self._encode_by_word(pa.array(_TRIAL_TEXTS))
         return all(map(np.array_equal, by_word, self._encode_each(_TRIAL_TEXTS)))
 
     def _encode_each(self, texts: list[str]) -> Encoded:
@@ -82,28 +82,36 @@ class TextEncoder:
         ends = np.flatnonzero(self._ends_word[ids]) + 1
         return (ids, np.append(0, ends)) if len(ends) == len(words) else self._encode_each(words)
 
-    def _encode_words(self, words: Words) -> Encoded:
-        last = words.data.take(words.ends - 1)
+    def _encode_by_word(self, texts: pa.Array) -> Encoded:
+        words = Words.of(texts)
+        content = words.data.tobytes() + bytes(_KEY_BYTES)
+        cuts = range(_MAX_WORDS_AT_ONCE, len(words.starts), _MAX_WORDS_AT_ONCE)
+        spans = zip(np.split(words.starts, cuts), np.split(words.ends, cuts))
+        ids, counts = map(np.concatenate, zip(*(self._encode_words(content, *at) for at in spans)))
+        return ids, bounds_of(counts)[words.bounds]
+
+    def _encode_words(self, content: bytes, starts: np.ndarray, ends: np.ndarray) -> tuple:
+        """Return the ids of the words between `starts` and `ends`, and how many each has."""
+        data = np.frombuffer(content, np.uint8)
+        last = data.take(ends - 1)
         stopped = np.flatnonzero(_IS_STOP.take(last))
-        stopped = stopped[_IS_LETTER.take(words.data.take(words.ends[stopped] - 2))]
-        sizes = words.ends - words.starts
+        stopped = stopped[_IS_LETTER.take(data.take(ends[stopped] - 2))]
+        sizes = ends - starts
         sizes[stopped] -= 1
 
-        places = self._places(words, sizes)
-        starts, counts = places >> 32, places & 0xFFFFFFFF
+        places = self._places(content, starts, sizes)
+        counts = places & 0xFFFFFFFF
         counts[stopped] += 1
-        bounds = bounds_of(counts)
-        ids = self._ids.take(ranges(starts, counts), mode="clip")
-        ids[bounds[stopped + 1] - 1] = self._stop_ids[last[stopped]]
-        return ids, bounds[words.bounds]
+        ids = self._ids.take(ranges(places >> 32, counts), mode="clip")
+        ids[np.cumsum(counts)[stopped] - 1] = self._stop_ids[last[stopped]]
+        return ids, counts
 
-    def _places(self, words: Words, sizes: np.ndarray) -> np.ndarray:
+    def _places(self, content: bytes, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
         """Tell where each word's ids lie in `_ids`, as start and count, encoding the new ones."""
         if self._word_count > _MAX_WORDS or self._id_count > 8 * _MAX_WORDS:
             self._forget()
-        content = words.data.tobytes() + bytes(_KEY_BYTES)
-        windows = np.ndarray(len(words.data), f"V{_KEY_BYTES}", content, strides=(1,))
-        keys = windows[words.starts].view(np.uint64).reshape(-1, _KEY_BYTES // 8)
+        windows = np.ndarray(len(content) - _KEY_BYTES, f"V{_KEY_BYTES}", content, strides=(1,))
+        keys = windows[starts].view(np.uint64).reshape(-1, _KEY_BYTES // 8)
         keys |= _FILLERS.take(sizes, axis=0, mode="clip")
         slots, places = self._claim(keys)
 
@@ -112,7 +120,7 @@ class TextEncoder:
         unknown = np.flatnonzero((places == _FREE) & (sizes < _KEY_BYTES))
         new = unknown[np.unique(slots[unknown], return_index=True)[1]]
         asked = np.concatenate([new, too_long])
-        spans = zip(words.starts[asked].tolist(), (words.starts + sizes)[asked].tolist())
+        spans = zip(starts[asked].tolist(), (starts[asked] + sizes[asked]).tolist())
         stored = self._learn([content[start:end].decode() for start, end in spans])
         self._table[slots[new], -1] = stored[: len(new)]
         places[unknown], places[too_long] = self._table[slots[unknown], -1], stored[len(new) :]

@@ -66,6 +66,7 @@ def test_any_damage_to_a_block_is_noticed():
 )
 def test_remembered_words_give_the_tokenizers_own_ids(name, is_wordwise, monkeypatch):
     monkeypatch.setattr("table_publish.llm.tokenizing._MAX_WORDS", 500)
+    monkeypatch.setattr("table_publish.llm.tokenizing._MAX_WORDS_AT_ONCE", 300)
     draw = random.Random(3)
     pieces = [*"aJs.,!:'|1 \n\t\x0b\xa0\x1c\x85\0\u030c\u0301İΣß漢\U0001f600"]
     pieces += ["  ", "the", "'ll", "<|endoftext|>", "x" * 11]
