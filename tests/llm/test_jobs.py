@@ -5,12 +5,15 @@ from __future__ import annotations
 from pathlib import Path
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
 import corpus_pipeline
 from table_publish.concurrency import run_together
 from table_publish.jobs.workspace import read_table
 from table_publish.llm import jobs, jobs_sql
+from table_publish.llm.near_duplicates import group_near_duplicates
+from table_publish.llm.repeated_passages import remove_repeated_passages
 from table_publish.llm.token_files import read_token_files
 from tests.llm.corpora import ODD_ROWS, corpus, edited, numbered, prose, with_clashing_columns
 from tests.support import assert_matches_sql, bag, data_dir, executed_plan, frame
@@ -66,6 +69,24 @@ def test_native_jobs_run_no_python(spark, job):
     assert not any(word in plan for word in ("Python", "Pandas", "Arrow"))
 
 
+def test_tasks_that_die_half_way_change_no_result(spark):
+    def die_on_the_first_attempt(batches):
+        for batch in batches:
+            yield batch
+            if TaskContext.get().attemptNumber() == 0:
+                raise RuntimeError("this executor is lost")
+
+    documents = corpus(spark, numbered([prose(n % 20, 60) for n in range(30)]), 2)
+    shaky = documents.mapInArrow(die_on_the_first_attempt, documents.schema)
+
+    def compare(operator) -> None:
+        retried, calm = (operator(rows).drop("folder", "removed") for rows in (shaky, documents))
+        assert bag(retried) == bag(calm)
+
+    operators = [group_near_duplicates, remove_repeated_passages, jobs.stored_as_tokens]
+    run_together(spark, compare, operators)
+
+
 def test_each_stage_of_the_pipeline_takes_effect(spark, tmp_path):
     good = [prose(n, 200 + n) for n in range(30)]
     # The junk is made up for the test.
