@@ -105,7 +105,10 @@ class MaskedModel:
 
 
 def score_pseudo_likelihood(documents: DataFrame, training: Training = Training()) -> DataFrame:
-    """Train a model on `documents`, and score them with `MaskedModel.score`."""
+    """Train a model on `documents`, and score them with `MaskedModel.score`.
+
+    Text unlike the corpus gets a high perplexity, and repetitive junk a very low one.
+    """
     return train_masked_model(documents, training).score(documents)
 
 
