@@ -147,6 +147,8 @@ class Table:
         self._add_empty(keys, filled - replaced, f"{entry.folder}/_added")
         if filled or emptied:
             self._change("alterPartitions", self._identifier, staged._partitions())
+        if self._definition().stats().isDefined():
+            self._change("alterTableStats", self._identifier, self._nothing)
         if emptied:
             clauses = ", ".join(_clause(keys, part) for part in emptied)
             self.spark.sql(f"ALTER TABLE {self.name} DROP {clauses}")
@@ -171,11 +173,15 @@ class Table:
     def _identifier(self) -> JavaObject:
         return self._parser.parseTableIdentifier(self.name)
 
+    @property
+    def _nothing(self) -> JavaObject:
+        return self.spark._jvm.scala.Option.empty()
+
     def _definition(self) -> JavaObject:
         return self._catalog.getTableRawMetadata(self._identifier)
 
     def _partitions(self) -> JavaObject:
-        return self._catalog.listPartitions(self._identifier, self.spark._jvm.scala.Option.empty())
+        return self._catalog.listPartitions(self._identifier, self._nothing)
 
     def _change(self, call: str, *arguments: object) -> None:
         getattr(self._catalog, call)(*arguments)
