@@ -71,7 +71,7 @@ def in_whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.
 
 def piece_slices(texts: pa.Array, piece_bytes: int = _PIECE_BYTES) -> list[slice]:
     """Cut between texts, so that a piece holds at most `piece_bytes` and one more text."""
-    sizes = pc.binary_length(texts).to_numpy() + 64
+    sizes = pc.binary_length(texts).fill_null(0).to_numpy() + 64
     piece = (np.cumsum(sizes) - sizes) // piece_bytes
     cuts = [0, *(np.flatnonzero(np.diff(piece)) + 1).tolist(), len(texts)]
     return [slice(start, stop) for start, stop in pairwise(cuts)]

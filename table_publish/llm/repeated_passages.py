@@ -11,12 +11,15 @@ through every shard would take quadratic time. So passages and documents are sha
    streams its stretches through it. Every occurrence after a passage's first is removed.
 4. A very frequent anchor is spread over several shards. The windows that each of them keeps meet
    again, in shards by window, where step 3 is repeated.
+
+Of several equal texts only the first takes part, since every window of the others starts there.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import partial
 from itertools import chain
 
 import ahocorasick
@@ -25,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from table_publish.llm.documents import in_pieces, whole_text
+from table_publish.llm.documents import in_pieces, in_whole_groups, whole_text
 from table_publish.llm.words import (
     Words,
     as_binaries,
@@ -40,9 +43,11 @@ from table_publish.llm.words import (
     united,
 )
 from table_publish.operators.skew import lookup
+from table_publish.storage import checkpoint
 
 Batches = Iterable[pa.RecordBatch]
 
+_ALL_WORDS = 2**31 - 1
 _DOCUMENT = ["position", "variant"]
 _ANCHORS = "position long, variant int, anchor long"
 
@@ -79,20 +84,28 @@ def remove_repeated_passages(
         whole_text().alias("text"),
     )
 
+    digests = texts.select(*_DOCUMENT, F.unhex(F.sha2("text", 256)).alias("digest"))
+    firsts = digests.groupBy("digest").agg(F.min("position").alias("first"))
+    copies = lookup(digests, firsts, ["digest"]).where("position > first").select(*_DOCUMENT)
+    copies = checkpoint(copies.withColumns({"start": F.lit(0), "end": F.lit(_ALL_WORDS)}))
+
+    # All joins with the texts read one and the same shuffle of them.
+    anchors = texts.join(copies, _DOCUMENT, "anti").mapInArrow(steps.list_anchors, _ANCHORS)
+
     # With at most the square root of an anchor's count as parts, neither level has a large shard.
-    anchors = texts.mapInArrow(steps.list_anchors, _ANCHORS)
     parts = F.ceil(F.least(F.col("count") / shard_stretches, F.sqrt("count"))).alias("parts")
     recurring = anchors.groupBy("anchor").count().where("count > 1").select("anchor", parts)
     routes = lookup(anchors, recurring, ["anchor"]).groupBy(*_DOCUMENT)
     routes = routes.agg(F.collect_set(F.struct("anchor", "parts")).alias("routes"))
 
-    # Both joins read the same shuffle of the texts.
     spans = texts.join(routes, _DOCUMENT).mapInArrow(steps.cut_stretches, _SPANS)
     for _ in range(2):
         sharded = spans.repartition("shard").sortWithinPartitions("shard")
         spans = sharded.mapInArrow(steps.judge_shards, _SPANS)
+    spans = spans.select(copies.columns).union(copies)
     removals = spans.groupBy(*_DOCUMENT).agg(F.collect_list(F.struct("start", "end")).alias("cuts"))
-    report = texts.join(removals, _DOCUMENT, "left").mapInArrow(_apply_cuts, _REPORT)
+    with_cuts = texts.join(removals, _DOCUMENT, "left")
+    report = with_cuts.mapInArrow(partial(_apply_cuts, window=window), _REPORT)
     return report.withColumn("kept_text", F.col("kept_text").cast("string"))
 
 
@@ -118,23 +131,16 @@ class _Steps:
 
             first_word = words.bounds[row]
             document = scramble(piece["position"].to_numpy()[row].view(np.uint64))
-            part = scramble(document + (starts - first_word).view(np.uint64)) % parts.view(np.uint64)
+            draw = scramble(document + (starts - first_word).view(np.uint64))
+            part = draw % parts.view(np.uint64)
             places = piece.select(_DOCUMENT).take(row), starts - first_word, ends - first_word
             yield _spans(anchors[sent] + part, parts > 1, *places, words.passages(starts, ends))
 
     def judge_shards(self, batches: Batches) -> Iterator[pa.RecordBatch]:
         """Judge stretches that are sorted by shard, a few whole shards at a time."""
-        waiting: list[pa.RecordBatch] = []
-        for batch in batches:
-            yield batch.filter(batch["text"].is_null())
-            for piece in in_pieces([batch.filter(batch["text"].is_valid())]):
-                last_shard = run_bounds(piece["shard"].to_numpy())[:-1].max(initial=0)
-                if last_shard:
-                    yield from self._judge(pa.concat_batches([*waiting, piece[:last_shard]]))
-                    waiting = []
-                waiting.append(piece[last_shard:])
-        if waiting:
-            yield from self._judge(pa.concat_batches(waiting))
+        for spans in in_whole_groups(batches, "shard"):
+            yield spans.filter(spans["text"].is_null())
+            yield from self._judge(spans.filter(spans["text"].is_valid()))
 
     def _stretches(self, words: Words) -> tuple[np.ndarray, ...]:
         """Return each stretch's text, anchor, first word and end."""
@@ -192,7 +198,8 @@ def _later_occurrences(
     """Confirm the proposed passages, locate all their occurrences, and return all but the first."""
     # A word is spelt as two characters of disjoint alphabets, so the trie is shallow and narrow.
     high, low = np.divmod(words.strings().dictionary_encode().indices.to_numpy(), 64)
-    spelt = np.column_stack([low + 0x20, high + 0x10000]).astype("<u4").tobytes().decode("utf-32-le")
+    code_points = np.column_stack([low + 0x20, high + 0x10000]).astype("<u4")
+    spelt = code_points.tobytes().decode("utf-32-le")
 
     automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
     proposals = (2 * np.column_stack([starts, sources, sizes])).tolist()
@@ -230,11 +237,13 @@ def _spans(
     )
 
 
-def _apply_cuts(batches: Batches) -> Iterator[pa.RecordBatch]:
+def _apply_cuts(batches: Batches, window: int) -> Iterator[pa.RecordBatch]:
     for piece in in_pieces(batches):
         words, cuts = Words.of(piece["text"]), piece["cuts"].flatten()
         row = owners(bounds_of(piece["cuts"].value_lengths().fill_null(0).to_numpy()))
-        row, starts, ends = united(row, *(cuts.field(name).to_numpy() for name in ("start", "end")))
+        starts, ends = (cuts.field(name).to_numpy() for name in ("start", "end"))
+        ends = np.minimum(ends, words.counts[row], dtype=np.int32)
+        row, starts, ends = united(*(part[ends >= window] for part in (row, starts, ends)))
         bounds = np.searchsorted(row, np.arange(len(piece) + 1))
 
         word_starts = np.append(words.starts, len(words.data))
