@@ -12,7 +12,7 @@ from table_publish.functions.names import column, quote, spelling
 from table_publish.operators.publish import Match, migrate, prepare, publish
 from table_publish.operators.skew import lookup
 from table_publish.operators.type_mapping import KEEP_TYPES, Types, conversion_errors
-from table_publish.storage import checkpoint
+from table_publish.storage import checkpoint, scratch_tables
 from table_publish.targets.base import Target
 
 # `key_ranges` cuts a batch into at least this many ranges, and reuses a partition only after this
@@ -125,9 +125,13 @@ class RevisionMerge:
         """
         self.target.recover()
         self.voided.recover()
-        key, revision = quote(self.key), quote(self.revision)
         best = F.max_by(F.struct(*map(quote, batch.columns)), self._rank(batch)).alias("_row")
-        offers = checkpoint(batch.groupBy(key).agg(best).select("_row.*"))
+        with scratch_tables(batch.sparkSession) as store:
+            return self._merge(store(batch.groupBy(quote(self.key)).agg(best).select("_row.*")))
+
+    def _merge(self, offers: DataFrame) -> DataFrame:
+        """Merge a batch that has been reduced to its best row for each key."""
+        key, revision = quote(self.key), quote(self.revision)
         decisions = checkpoint(self._decide(offers))
 
         # Cancellations are recorded first: the target must never be the only trace of one.
