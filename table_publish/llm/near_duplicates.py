@@ -55,8 +55,9 @@ from table_publish.storage import checkpoint
 
 Counts = TypeVar("Counts", Column, np.ndarray)
 
-# What a node weighs in a part, besides its shingles.
+# What a node weighs besides its shingles, and the fewest nodes that are worth a part of their own.
 _NODE_WEIGHT = 100
+_FEWEST_NODES = 32
 _SKETCH = "struct<size: bigint, digest: binary, halves: array<bigint>>"
 
 
@@ -203,10 +204,9 @@ def _labels(nodes: DataFrame, texts: DataFrame, banding: Banding) -> DataFrame:
     """Give each `node` that has a link the `label` of its group."""
     wanted = _cells(nodes).join(nodes.select("node", "key", "size"), "node")
     members = lookup(texts, wanted, ["key"]).drop("key")
+    members = members.withColumn("weight", F.col("size") + _NODE_WEIGHT)
     members = checkpoint(members.dropDuplicates(["cell", "node"]))
-    weight = F.sum(F.col("size") + _NODE_WEIGHT) / banding.part_shingles
-    centre = F.max_by("node", "rank").alias("centre")
-    cells = checkpoint(members.groupBy("cell").agg(F.ceil(weight).alias("parts"), centre))
+    cells = checkpoint(_split_cells(members, banding))
 
     own_part = F.array(F.floor(uniform("node") * F.col("parts")))
     visited = F.when(F.col("node") == F.col("centre"), _below(F.col("parts"))).otherwise(own_part)
@@ -218,7 +218,7 @@ def _labels(nodes: DataFrame, texts: DataFrame, banding: Banding) -> DataFrame:
 
     labels = checkpoint(labels)
     in_question = _may_link(relabel(placed.where("parts > 1"), "group", labels), banding)
-    merges = checkpoint(connected_components(_links_between_parts(in_question, weight, banding)))
+    merges = checkpoint(connected_components(_links_between_parts(in_question, banding)))
     return relabel(labels, "label", merges).union(merges.join(labels, "node", "anti"))
 
 
@@ -259,6 +259,20 @@ def _table_keys(members: DataFrame) -> DataFrame:
     )
 
 
+def _split_cells(members: DataFrame, banding: Banding) -> DataFrame:
+    """Give each `cell` its `centre`, and `parts` that exceed neither memory nor a task's share."""
+    tasks = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    share = members.select(F.sum("weight") / tasks).scalar()
+    cells = members.groupBy("cell").agg(
+        F.max_by("node", "rank").alias("centre"),
+        F.sum("weight").alias("weight"),
+        (F.avg("weight") * _FEWEST_NODES).alias("least"),
+    )
+    room = F.least(F.greatest(share, F.col("least")), F.lit(banding.part_shingles))
+    parts = F.ceil(F.col("weight") / F.col("room")).alias("parts")
+    return cells.withColumn("room", room).select("cell", "centre", "room", parts)
+
+
 def _may_link(members: DataFrame, banding: Banding) -> DataFrame:
     """Keep the members that have enough shingles in their cell's other groups, taken together."""
     members = checkpoint(members.withColumn("set", banding.shingle_set(F.col("text"))))
@@ -272,9 +286,10 @@ def _may_link(members: DataFrame, banding: Banding) -> DataFrame:
     return checkpoint(counted.where(banding.is_enough(common, F.col("size"), least_partner)))
 
 
-def _links_between_parts(members: DataFrame, weight: Column, banding: Banding) -> DataFrame:
+def _links_between_parts(members: DataFrame, banding: Banding) -> DataFrame:
     """Let each part outside a cell's largest group meet every part, inside that group or not."""
-    groups = members.groupBy("cell", "group").agg(weight.alias("weight"))
+    in_parts = F.sum(F.col("weight") / F.col("room"))
+    groups = members.groupBy("cell", "group").agg(in_parts.alias("weight"))
     cells = groups.groupBy("cell").agg(
         F.count("*").alias("groups"),
         F.max_by("group", "weight").alias("largest"),
