@@ -97,14 +97,14 @@ class CatalogTarget(Target):
     @contextmanager
     def refreshing(self, keep_staging: bool = False) -> Iterator[None]:
         yield
-        self._hand_over(self._table(), Role.BACKUP)
+        self._hand_files_to_backup()
         self.publish_staging()
         if keep_staging:
             self._copy(Role.MAIN, Role.STAGING)
 
     def migrate(self, rows: DataFrame) -> None:
         self._write(rows, self._table(Role.STAGING), self._table(), True, own_columns=True)
-        self._hand_over(self._table(), Role.BACKUP)
+        self._hand_files_to_backup()
         self._switch(self._table(Role.STAGING), with_columns=True)
 
     def back_up(self) -> None:
@@ -141,7 +141,7 @@ class CatalogTarget(Target):
                 main.switch_partitions(staging, replaced)
             else:
                 if exists and back_up:
-                    self._hand_over(main, Role.BACKUP)
+                    self._hand_files_to_backup()
                 self.publish_staging()
         finally:
             self.drop_staging()
@@ -231,23 +231,23 @@ class CatalogTarget(Target):
         else:
             main.set_folder(new.folder)
 
-    def _hand_over(self, source: Table, role: Role) -> None:
-        """Make a table show the files of `source`, which is about to leave them."""
-        table, new = self._table(role), source.entry()
-        old = table.entry() if table.exists() else None
+    def _hand_files_to_backup(self) -> None:
+        """Make the backup show the files that the main table is about to leave."""
+        main, backup, spare = self._table(), self._table(Role.BACKUP), self._spare
+        new, old = main.entry(), backup.entry() if backup.exists() else None
         fits = old and (old.columns, old.layout) == (new.columns, new.layout)
         # A managed table gets no files that it did not write, since dropping it removes them.
         if fits and not (old.is_managed or new.partitioning.keys):
-            table.set_folder(new.folder)
+            backup.set_folder(new.folder)
         elif old is None and not new.partitioning.keys:
-            table.create(source, new.folder, new.partitioning)
+            backup.create(main, new.folder, new.partitioning)
         else:
-            self._spare.drop()
-            self._spare.create(source, new.folder, new.partitioning)
+            spare.drop()
+            spare.create(main, new.folder, new.partitioning)
             if new.partitioning.keys:
-                self._spare.add_partitions_of(source)
-            table.drop()
-            self._spare.rename(table)
+                spare.add_partitions_of(main)
+            backup.drop()
+            spare.rename(backup)
 
     def _copy(self, source: Role, to: Role) -> None:
         """Give one table the rows of another, in files of its own."""

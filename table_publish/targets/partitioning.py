@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from table_publish.errors import PartitionError
 from table_publish.functions.names import column, is_among, quote
 from table_publish.functions.partition_specs import NULL_PARTITION
 
@@ -70,7 +71,10 @@ class Partitioning:
             parts = keys.selectExpr(*self._values())
         except AnalysisException:
             return None
-        return set(map(tuple, parts.collect() if keys.isLocal() else parts.distinct().collect()))
+        found = set(map(tuple, parts.collect() if keys.isLocal() else parts.distinct().collect()))
+        if any("" in part for part in found):
+            raise PartitionError("a partition column holds empty text as null, so that is no key")
+        return found
 
     def only(self, stored: DataFrame, parts: Collection[Part]) -> DataFrame:
         """Keep the rows of some partitions, by a filter that Spark prunes the others with."""
@@ -86,7 +90,7 @@ class Partitioning:
 
     def _values(self) -> list[str]:
         if not self.expression:
-            return [f"nullif(cast({quote(key)} AS string), '')" for key in self.keys]
+            return [f"cast({quote(key)} AS string)" for key in self.keys]
         text = f"cast({self.expression} AS string)"
         is_short = f"octet_length({text}) BETWEEN 1 AND {_PLAIN_BYTES}"
         is_plain = f"{is_short} AND instr({text}, chr(0)) = 0 AND {text} != '{NULL_PARTITION}'"

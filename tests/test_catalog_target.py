@@ -24,7 +24,13 @@ from table_publish import (
     restore,
     upsert,
 )
-from table_publish.errors import ConversionError, SettingError, TargetBusy, UnsupportedTarget
+from table_publish.errors import (
+    ConversionError,
+    PartitionError,
+    SettingError,
+    TargetBusy,
+    UnsupportedTarget,
+)
 from table_publish.sources.catalog import describe
 from table_publish.storage import remove_own_folder
 from table_publish.targets.catalog_tables import Table
@@ -215,6 +221,14 @@ def test_a_value_that_cannot_name_a_folder(spark, schema, value):
         publish(frame(spark, rows, COLUMNS), CatalogTarget(spark, schema, "u", partition_by="mon"))
 
 
+def test_empty_text_never_replaces_the_null_partition(spark, schema):
+    target, rows = CatalogTarget(spark, schema, "t", partition_by="mon"), [(1, None), (2, "")]
+    publish(frame(spark, rows, COLUMNS), target)
+    with pytest.raises(PartitionError, match="empty text"):
+        replace_values(frame(spark, rows, COLUMNS), target, "mon", [""])
+    assert bag(target.read()) == bag([(1, None), (2, None)])
+
+
 def test_a_partial_load_asks_the_catalog_the_same_whatever_the_history(spark, schema):
     def statements(partitions: int) -> list[str]:
         target, issued = CatalogTarget(spark, schema, f"t{partitions}", None, "mon"), []
