@@ -26,16 +26,16 @@ from table_publish.storage import checkpoint
 Batches = Iterable[pa.RecordBatch]
 
 _SPELLINGS = CLASSES // 2
-_TRAINING_BATCH, _SCORING_BATCH = 1024, 2048
+_TRAINING_BATCH, _SCORING_BATCH = 4096, 8192
 _WEIGHTS_PER_ROW = 512
 
 
 @dataclass(frozen=True)
 class Training:
-    """How the model is made. Every document is counted, and is trained on once per epoch.
+    """How the model is made. Every token of every document is masked and learnt once per epoch.
 
-    Each pass hides `mask_rate` of a document's tokens, with all its tokens as context. An epoch
-    has `phases`, in each of which every task trains a copy, and the copies are then averaged.
+    An epoch has `phases`, each over its share of the documents. In each, every task trains a copy
+    of the network, and the copies are then averaged.
 
     At most `max_tokens` of the commonest tokens keep their own counts. Each other token gets the
     mean count of the other tokens in its class.
@@ -43,7 +43,6 @@ class Training:
 
     shape: NetworkShape = NetworkShape()
     max_tokens: int = 2**18
-    mask_rate: float = 0.15
     epochs: int = 1
     phases: int = 3
     learning_rate: float = 0.05
@@ -187,8 +186,7 @@ def _averaged_weights(
         squares, examples = np.ones_like(network.values), 0
         for piece in in_pieces(batches):
             contexts, entries, _ = model.examples(piece["text"])
-            masked = np.flatnonzero(random.random(len(entries)) < training.mask_rate)
-            random.shuffle(masked)
+            masked = random.permutation(len(entries))
             examples += len(masked)
             for start in range(0, len(masked), _TRAINING_BATCH):
                 batch = masked[start : start + _TRAINING_BATCH]

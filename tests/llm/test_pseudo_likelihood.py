@@ -15,7 +15,7 @@ from table_publish.llm.window_network import CLASSES, EDGE, NetworkShape, Window
 from tests.llm.corpora import ODD_ROWS, corpus, numbered, words_of
 from tests.support import bag
 
-TRAINING = Training(mask_rate=0.5, epochs=2, rounds=2)
+TRAINING = Training(epochs=3, phases=2)
 
 
 def sentences(seed: int) -> str:
