@@ -43,14 +43,19 @@ class CorruptBlock(ValueError):
 
 def encode_block(ids: np.ndarray) -> bytes:
     """Compress unsigned 32-bit ids, of which fewer than 2 million may be distinct."""
-    alphabet, symbols = _alphabet(ids)
     lanes = -(-len(ids) // _LANE_IDS)
-    steps = np.resize(symbols, (lanes, _step_count(len(ids), lanes))).T.copy()
-    model, coder = _Mixture(len(alphabet), lanes), _Encoder(lanes, len(steps))
+    length = _step_count(len(ids), lanes)
+    steps = np.append(ids, ids[: lanes * length - len(ids)]).reshape(lanes, length).T.copy()
+    is_used = np.zeros(int(ids.max(initial=0)) + 1, bool)
     for step in steps:
+        is_used[step.astype(np.intp)] = True
+    alphabet, symbol_of_id = np.flatnonzero(is_used), np.cumsum(is_used, dtype=np.int32) - 1
+
+    model, coder = _Mixture(len(alphabet), lanes), _Encoder(lanes, len(steps))
+    for symbols in map(symbol_of_id.take, steps):
         model.predict()
-        coder.narrow(*model.interval(step), model.bits)
-        model.learn(step)
+        coder.narrow(*model.interval(symbols), model.bits)
+        model.learn(symbols)
 
     digits, sizes = coder.finish()
     gaps = zlib.compress(np.diff(alphabet, prepend=0).astype("<u4"))
@@ -70,15 +75,16 @@ def decode_block(block: bytes) -> np.ndarray:
     sizes = np.frombuffer(body, "<u2", lanes, gap_bytes)
     digits = np.frombuffer(body, "<u4", -1, gap_bytes + sizes.nbytes)
 
-    steps = np.empty((_step_count(count, lanes), lanes), np.int32)
+    steps = np.empty((_step_count(count, lanes), lanes), np.uint32)
     model, coder = _Mixture(len(alphabet), lanes), _Decoder(digits, sizes)
     for step in steps:
         model.predict()
-        step[:] = model.symbols_at(coder.targets(model.bits))
-        coder.narrow(*model.interval(step))
-        model.learn(step)
+        symbols = model.symbols_at(coder.targets(model.bits))
+        coder.narrow(*model.interval(symbols))
+        model.learn(symbols)
+        step[:] = alphabet.take(symbols)
 
-    ids = alphabet.take(steps.T).ravel()[:count]
+    ids = steps.T.ravel()[:count]
     if ids_checksum(ids) != checksum:
         raise CorruptBlock("the decoded ids do not match their checksum")
     return ids
@@ -89,12 +95,6 @@ def ids_checksum(ids: np.ndarray) -> int:
     return zlib.crc32(np.ascontiguousarray(ids, "<u4"))
 
 
-def _alphabet(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Return the distinct ids, and each id's place among them."""
-    is_used = np.bincount(ids) > 0
-    return np.flatnonzero(is_used), (np.cumsum(is_used, dtype=np.int32) - 1).take(ids)
-
-
 def _step_count(ids: int, lanes: int) -> int:
     return -(-ids // max(lanes, 1))
 
