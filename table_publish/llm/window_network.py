@@ -109,7 +109,7 @@ class _Softmax:
         self._chosen = chosen_rows * logits.shape[1] + np.arange(logits.shape[1])
         logits -= logits.max(axis=0)
         self._chosen_logits = logits.take(self._chosen)
-        self._odds = np.exp(logits, out=logits)
+        self._odds = _exp(logits)
         self._totals = self._odds.sum(axis=0)
 
     def log_probabilities(self) -> np.ndarray:
@@ -119,3 +119,20 @@ class _Softmax:
         error = self._odds / self._totals
         error.ravel()[self._chosen] -= 1
         return error
+
+
+def _exp(values: np.ndarray) -> np.ndarray:
+    """Raise e to values of at most 0, which it overwrites, with an error below 1e-5.
+
+    This is the 32nd power of a short Taylor series. Products are vectorised on every processor,
+    while `np.exp` is not.
+    """
+    np.maximum(values, np.full(values.shape[1], -50, values.dtype), out=values)
+    result = values * (1 / (math.factorial(4) * 32**4))
+    for power in (3, 2, 1):
+        result += 1 / (math.factorial(power) * 32**power)
+        result *= values
+    result += 1
+    for _ in range(5):
+        result *= result
+    return result
