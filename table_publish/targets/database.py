@@ -105,7 +105,7 @@ class DatabaseTarget(Target):
         return found.selectExpr("cast(v AS string) AS value").where("length(value) > 0")
 
     def stage(self, rows: DataFrame, balance: bool = True) -> None:
-        """The rows are always stored first, and then dealt out evenly."""
+        """The rows are always stored first, so `balance` makes no difference."""
         self._create(Role.STAGING.value + self.table, rows, like_main=self.exists())
         self.database.transact(*self._grants(self.sql_name(Role.STAGING)))
 
@@ -222,7 +222,7 @@ class DatabaseTarget(Target):
         for _ in range(self.database.attempts):
             for paths in _portions(sizes, self.max_writers * self.rows_per_commit):
                 portion = stored.sparkSession.read.schema(stored.schema).parquet(*paths)
-                deal = portion.coalesce if len(paths) == self.max_writers else portion.repartition
+                deal = portion.coalesce if len(paths) <= self.max_writers else portion.repartition
                 self.database.append(deal(self.max_writers), table, self.max_writers)
             found = self.database.count(table)
             if found == expected:
