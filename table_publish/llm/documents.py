@@ -48,6 +48,19 @@ def per_text(function: Callable[[pa.Array], pa.Array], result_type: str, text: C
     return F.arrow_udf(apply, result_type).asNondeterministic()(text)
 
 
+def count_tokens(texts: DataFrame, tokens_of: Callable[[pa.Array], np.ndarray]) -> DataFrame:
+    """Report each `token`, a 64-bit hash that `tokens_of` finds in a `text`, and all its `uses`."""
+
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for large_piece in in_pieces(batches, 16 * _PIECE_BYTES):
+            found = [tokens_of(piece["text"]) for piece in in_pieces([large_piece])]
+            tokens, counts = np.unique(np.concatenate(found), return_counts=True)
+            yield pa.record_batch({"token": tokens.view(np.int64), "uses": counts})
+
+    partial = texts.select("text").mapInArrow(count, "token long, uses long")
+    return partial.groupBy("token").agg(F.sum("uses").alias("uses"))
+
+
 def in_pieces(
     batches: Iterable[pa.RecordBatch], piece_bytes: int = _PIECE_BYTES
 ) -> Iterator[pa.RecordBatch]:

@@ -9,7 +9,8 @@ predicts the class, and the corpus's counts give the token within it.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -17,10 +18,11 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from table_publish.llm.documents import in_pieces, per_text, row_key, whole_text
+from table_publish.llm.documents import count_tokens, in_pieces, per_text, row_key, whole_text
 from table_publish.llm.hash_index import HashIndex
 from table_publish.llm.window_network import CLASSES, EDGE, NetworkShape, WindowNetwork
 from table_publish.llm.words import Words, as_lists, owners, reduce_segments, scramble
+from table_publish.operators.skew import lookup
 from table_publish.storage import checkpoint
 
 Batches = Iterable[pa.RecordBatch]
@@ -28,6 +30,7 @@ Batches = Iterable[pa.RecordBatch]
 _SPELLINGS = CLASSES // 2
 _TRAINING_BATCH, _SCORING_BATCH = 4096, 8192
 _WEIGHTS_PER_ROW = 512
+_SUMS = "struct<n_tokens: bigint, log_likelihood: double, others: array<bigint>>"
 
 
 @dataclass(frozen=True)
@@ -37,8 +40,8 @@ class Training:
     An epoch has `phases`, each over its share of the documents. In each, every task trains a copy
     of the network, and the copies are then averaged.
 
-    At most `max_tokens` of the commonest tokens keep their own counts. Each other token gets the
-    mean count of the other tokens in its class.
+    Every token keeps its own count. A task holds those of at most `max_tokens` of the commonest,
+    and the others are joined in. So `max_tokens` bounds memory, and changes no score.
     """
 
     shape: NetworkShape = NetworkShape()
@@ -51,56 +54,48 @@ class Training:
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """By known token, then by spelling for the others: the class, and the log-share within it."""
+    """What a task holds of the corpus's counts.
 
-    known: HashIndex
-    classes: np.ndarray
-    log_shares: np.ndarray
-    class_counts: np.ndarray
+    The `common` tokens are classes of their own. `log_uses` belongs to the `known` ones.
+    """
 
-    def entries(self, tokens: np.ndarray) -> np.ndarray:
-        entries = len(self.known) + (tokens % _SPELLINGS).view(np.int64)
-        places, keys = self.known.matches(tokens)
-        entries[places] = keys
-        return entries
+    common: HashIndex
+    class_counts: np.ndarray
+    known: HashIndex
+    log_uses: np.ndarray
 
 
 @dataclass(frozen=True)
 class MaskedModel:
+    """`other_counts` has the `uses` of each recurring `token` that the vocabulary does not know."""
+
     vocabulary: Vocabulary
+    other_counts: DataFrame
     shape: NetworkShape
     weights: np.ndarray
 
     def score(self, documents: DataFrame) -> DataFrame:
         """Report `doc_id`, `n_tokens`, `log_likelihood`, in nats, and `pseudo_perplexity`.
 
-        A text without tokens has a log-likelihood of 0 and no perplexity.
+        A text without tokens has a log-likelihood of 0 and no perplexity. A token that the corpus
+        lacks counts as used once.
         """
-        sums = "struct<n_tokens: bigint, log_likelihood: double>"
-        scored = documents.select("doc_id", per_text(self._sums, sums, whole_text()).alias("sums"))
-        perplexity = F.exp(-F.try_divide("sums.log_likelihood", "sums.n_tokens"))
-        return scored.select("doc_id", "sums.*", perplexity.alias("pseudo_perplexity"))
-
-    def examples(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Return every token's context and vocabulary entry, and the bounds between the texts."""
-        tokens, bounds = _tokens(texts)
-        entries, reach = self.vocabulary.entries(tokens), self.shape.reach
-        places = np.arange(len(tokens)) + (owners(bounds) + 1) * reach
-        padded = np.full(len(tokens) + len(bounds) * reach, EDGE, np.int16)
-        padded[places] = self.vocabulary.classes[entries]
-        sides = [padded[places + step] for step in range(-reach, reach + 1) if step]
-        return np.column_stack(sides), entries, bounds
-
-    def _sums(self, texts: pa.Array) -> pa.Array:
-        contexts, entries, bounds = self.examples(texts)
-        network, targets = WindowNetwork(self.shape, self.weights), self.vocabulary.classes[entries]
-        scores = self.vocabulary.log_shares[entries].astype(np.float64)
-        for start in range(0, len(scores), _SCORING_BATCH):
-            batch = slice(start, start + _SCORING_BATCH)
-            scores[batch] += network.log_probabilities(contexts[batch], targets[batch])
-        totals = reduce_segments(np.add, scores, bounds)
-        sums = pa.record_batch({"n_tokens": np.diff(bounds), "log_likelihood": totals})
-        return sums.to_struct_array()
+        sums = partial(_sums, self.vocabulary, self.shape, self.weights)
+        scored = documents.select("doc_id", per_text(sums, _SUMS, whole_text()).alias("sums"))
+        scored = self._with_other_counts(scored.select("doc_id", "sums.*"))
+        perplexity = F.exp(-F.try_divide("log_likelihood", "n_tokens")).alias("pseudo_perplexity")
+        return scored.select("doc_id", "n_tokens", "log_likelihood", perplexity)
+
+    def _with_other_counts(self, scored: DataFrame) -> DataFrame:
+        """Give the `others` of each row, which its task took as used once, their true counts."""
+        if self.other_counts.isEmpty():
+            return scored
+        scored = checkpoint(scored.withColumn("row", F.monotonically_increasing_id()))
+        tokens = scored.select("row", F.explode("others").alias("token"))
+        counted = lookup(tokens, self.other_counts, ["token"])
+        gains = counted.groupBy("row").agg(F.sum(F.log("uses")).alias("gain"))
+        joined = scored.join(gains, "row", "left")
+        return joined.withColumn("log_likelihood", F.col("log_likelihood") + F.zeroifnull("gain"))
 
 
 def score_pseudo_likelihood(documents: DataFrame, training: Training = Training()) -> DataFrame:
@@ -119,13 +114,50 @@ def train_masked_model(documents: DataFrame, training: Training = Training()) ->
     """
     part = F.pmod(F.xxhash64(row_key()), F.lit(training.phases))
     texts = documents.select(whole_text().alias("text"), part.alias("part"))
-    vocabulary = _count_vocabulary(texts.select("text"), training.max_tokens)
-    network = WindowNetwork.untrained(training.shape, vocabulary.class_counts, training.seed)
-    model = MaskedModel(vocabulary, training.shape, network.values)
+    counts = checkpoint(count_tokens(texts, lambda piece: _tokens(piece)[0]))
+    is_known = F.col("uses") > _uses_of_unknown(counts, training.max_tokens)
+    vocabulary = _vocabulary(counts, counts.where(is_known))
+    weights = WindowNetwork.untrained(training.shape, vocabulary.class_counts, training.seed).values
     for number in range(training.epochs * training.phases):
         share = texts.where(F.col("part") == number % training.phases).select("text")
-        model = replace(model, weights=_averaged_weights(model, share, training, number))
-    return model
+        weights = _averaged_weights(weights, vocabulary.common, share, training, number)
+    other_counts = counts.where(~is_known & (F.col("uses") > 1))
+    return MaskedModel(vocabulary, other_counts, training.shape, weights)
+
+
+def masked_examples(
+    texts: pa.Array, common: HashIndex, reach: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Return every token's context, class and hash, and the bounds between the texts."""
+    tokens, bounds = _tokens(texts)
+    classes = (tokens % _SPELLINGS).astype(np.int16)
+    places, keys = common.matches(tokens)
+    classes[places] = _SPELLINGS + keys
+    places = np.arange(len(tokens)) + (owners(bounds) + 1) * reach
+    padded = np.full(len(tokens) + len(bounds) * reach, EDGE, np.int16)
+    padded[places] = classes
+    sides = [padded[places + step] for step in range(-reach, reach + 1) if step]
+    return np.column_stack(sides), classes, tokens, bounds
+
+
+def _sums(
+    vocabulary: Vocabulary, shape: NetworkShape, weights: np.ndarray, texts: pa.Array
+) -> pa.Array:
+    contexts, classes, tokens, bounds = masked_examples(texts, vocabulary.common, shape.reach)
+    scores = -np.log(np.maximum(vocabulary.class_counts, 1))[classes]
+    known, keys = vocabulary.known.matches(tokens)
+    scores[known] += vocabulary.log_uses[keys]
+    network = WindowNetwork(shape, weights)
+    for start in range(0, len(scores), _SCORING_BATCH):
+        batch = slice(start, start + _SCORING_BATCH)
+        scores[batch] += network.log_probabilities(contexts[batch], classes[batch])
+    others = np.delete(np.arange(len(tokens)), known)
+    sums = {
+        "n_tokens": np.diff(bounds),
+        "log_likelihood": reduce_segments(np.add, scores, bounds),
+        "others": as_lists(tokens[others].view(np.int64), np.searchsorted(others, bounds)),
+    }
+    return pa.record_batch(sums).to_struct_array()
 
 
 def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -136,61 +168,47 @@ def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return words.hashes() & ~spelling | scramble(outer_bytes) & spelling, words.bounds
 
 
-def _count_vocabulary(texts: DataFrame, max_tokens: int) -> Vocabulary:
-    def count(batches: Batches) -> Iterator[pa.RecordBatch]:
-        for large_piece in in_pieces(batches, 8 * 2**20):
-            found = [_tokens(piece["text"])[0] for piece in in_pieces([large_piece])]
-            tokens, counts = np.unique(np.concatenate(found), return_counts=True)
-            yield pa.record_batch({"token": tokens.view(np.int64), "uses": counts})
-
-    counts = texts.mapInArrow(count, "token long, uses long")
-    counts = checkpoint(counts.groupBy("token").agg(F.sum("uses").alias("uses")))
-
+def _uses_of_unknown(counts: DataFrame, max_tokens: int) -> int:
+    """Find the least count, from 1, that at most `max_tokens` tokens exceed."""
     # N tokens have fewer than sqrt(2 N) different counts, so this window stays small.
     as_common = F.sum("count").over(Window.orderBy(F.desc("uses")))
     levels = counts.groupBy("uses").count().withColumn("as_common", as_common)
-    too_rare = levels.where(F.col("as_common") > max_tokens).agg(F.max("uses")).first()[0] or 0
-    known = counts.where(F.col("uses") > too_rare).toArrow()
-    others = counts.where(F.col("uses") <= too_rare).groupBy(F.pmod("token", F.lit(_SPELLINGS)))
-    return _vocabulary(known, others.agg(F.sum("uses"), F.count("*")).toArrow())
+    return levels.where(F.col("as_common") > max_tokens).agg(F.max("uses")).first()[0] or 1
 
 
-def _vocabulary(known: pa.Table, others: pa.Table) -> Vocabulary:
-    tokens = known["token"].to_numpy().view(np.uint64)
-    order = np.argsort(tokens)
-    tokens, uses = tokens[order], known["uses"].to_numpy()[order]
-    classes = (tokens % _SPELLINGS).view(np.int64)
-    commonest = np.argsort(-uses, kind="stable")[: CLASSES - _SPELLINGS]
-    classes[commonest] = _SPELLINGS + np.arange(len(commonest))
+def _vocabulary(counts: DataFrame, known: DataFrame) -> Vocabulary:
+    def fetch(rows: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+        keys, uses = (column.to_numpy() for column in rows.toArrow().columns)
+        order = np.argsort(keys.view(np.uint64))
+        return keys.view(np.uint64)[order], uses[order]
 
+    common, common_uses = fetch(counts.orderBy(F.desc("uses"), "token").limit(CLASSES - _SPELLINGS))
+    spellings, spelling_uses = fetch(counts.groupBy(F.pmod("token", F.lit(_SPELLINGS))).sum("uses"))
     # Each spelling also holds one use of a token that the corpus lacks.
-    other_uses, other_tokens = np.ones((2, _SPELLINGS))
-    spelling, summed_uses, distinct_tokens = (column.to_numpy() for column in others.columns)
-    other_uses[spelling] += summed_uses
-    other_tokens[spelling] += distinct_tokens
-
-    classes = np.concatenate([classes, np.arange(_SPELLINGS)]).astype(np.int16)
-    class_counts = np.bincount(classes, np.concatenate([uses, other_uses]), CLASSES)
-    shares = np.concatenate([uses, other_uses / other_tokens]) / class_counts[classes]
-    return Vocabulary(HashIndex(tokens), classes, np.log(shares).astype(np.float32), class_counts)
+    class_counts = np.append(np.ones(_SPELLINGS), np.zeros(CLASSES - _SPELLINGS))
+    class_counts[spellings] += spelling_uses
+    np.subtract.at(class_counts, common % _SPELLINGS, common_uses)
+    class_counts[_SPELLINGS : _SPELLINGS + len(common)] = common_uses
+    tokens, uses = fetch(known)
+    return Vocabulary(HashIndex(common), class_counts, HashIndex(tokens), np.log(uses))
 
 
 def _averaged_weights(
-    model: MaskedModel, texts: DataFrame, training: Training, phase: int
+    weights: np.ndarray, common: HashIndex, texts: DataFrame, training: Training, phase: int
 ) -> np.ndarray:
     """Train a copy in each task by AdaGrad, and average the copies by the examples they saw."""
 
     def train(batches: Batches) -> Iterator[pa.RecordBatch]:
-        network = WindowNetwork(model.shape, model.weights.copy())
+        network = WindowNetwork(training.shape, weights.copy())
         random = np.random.default_rng([training.seed, phase])
         squares, examples = np.ones_like(network.values), 0
         for piece in in_pieces(batches):
-            contexts, entries, _ = model.examples(piece["text"])
-            masked = random.permutation(len(entries))
+            contexts, classes, _, _ = masked_examples(piece["text"], common, training.shape.reach)
+            masked = random.permutation(len(classes))
             examples += len(masked)
             for start in range(0, len(masked), _TRAINING_BATCH):
                 batch = masked[start : start + _TRAINING_BATCH]
-                slope = network.gradient(contexts[batch], model.vocabulary.classes[entries[batch]])
+                slope = network.gradient(contexts[batch], classes[batch])
                 squares += slope * slope
                 network.values -= training.learning_rate * slope / np.sqrt(squares)
         if examples:
@@ -207,7 +225,7 @@ def _averaged_weights(
     rows = "row long, values array<float>"
     summed = texts.mapInArrow(train, rows).repartition("row").mapInArrow(add_up, rows).toArrow()
     totals = pc.list_flatten(summed.sort_by("row")["values"]).to_numpy()
-    return totals[:-1] / totals[-1] if len(totals) else model.weights
+    return totals[:-1] / totals[-1] if len(totals) else weights
 
 
 def _as_rows(values: np.ndarray) -> pa.RecordBatch:

@@ -4,15 +4,21 @@ from __future__ import annotations
 
 import math
 import random
+from collections import Counter
 from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from table_publish.llm.pseudo_likelihood import MaskedModel, Training, train_masked_model
+from table_publish.llm.pseudo_likelihood import (
+    MaskedModel,
+    Training,
+    masked_examples,
+    train_masked_model,
+)
 from table_publish.llm.window_network import CLASSES, EDGE, NetworkShape, WindowNetwork
-from tests.llm.corpora import ODD_ROWS, corpus, numbered, words_of
+from tests.llm.corpora import ODD_ROWS, corpus, numbered, prose, words_of
 from tests.support import bag
 
 TRAINING = Training(epochs=3, phases=2)
@@ -67,17 +73,31 @@ def test_unseen_text_scores_better_than_its_words_in_random_order(spark, model):
 
 def test_a_score_is_the_sum_over_each_token_hidden_in_turn(spark, model):
     text = "S1 v1 unknown\no1 s2"
-    _, entries, _ = model.examples(pa.array([text]))
-    classes = [EDGE, EDGE, *model.vocabulary.classes[entries], EDGE, EDGE]
+    uses = Counter(" ".join(map(sentences, range(900))).split())
+    classes = [EDGE, EDGE, *masked_examples(pa.array([text]), model.vocabulary.common, 2)[1]]
+    classes += [EDGE, EDGE]
     network, expected = WindowNetwork(model.shape, model.weights), 0.0
-    for at, entry in enumerate(entries, 2):
+    for at, token in enumerate(text.lower().split(), 2):
         context = np.array([classes[at - 2 : at] + classes[at + 1 : at + 3]])
         expected += network.log_probabilities(context, np.array([classes[at]]))[0]
-        expected += model.vocabulary.log_shares[entry]
+        expected += math.log(max(uses[token], 1) / model.vocabulary.class_counts[classes[at]])
     scores = model.score(corpus(spark, numbered(["o5", text, "s7"]), 1)).where("doc_id = 1").first()
     assert scores == pytest.approx((1, 5, expected, math.exp(-expected / 5)), rel=1e-4)
 
 
+def test_scores_do_not_depend_on_how_many_counts_a_task_holds(spark):
+    documents = corpus(spark, numbered([prose(n, 300) for n in range(30)]) + ODD_ROWS[:-1], 1)
+
+    def scores(max_tokens: int) -> list[float]:
+        model = train_masked_model(documents, Training(max_tokens=max_tokens, phases=1))
+        assert model.other_counts.isEmpty() == (max_tokens > 5_000)
+        rows = model.score(documents).orderBy("doc_id", "log_likelihood").collect()
+        return [row.log_likelihood for row in rows]
+
+    all_held = pytest.approx(scores(10_000), rel=1e-9)
+    assert scores(0) == all_held and scores(600) == all_held
+
+
 @pytest.mark.parametrize("max_tokens", [0, 600])
 def test_odd_rows_are_scored_and_all_counted_beyond_the_vocabulary(spark, max_tokens):
     documents = corpus(spark, ODD_ROWS)
