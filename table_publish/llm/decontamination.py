@@ -11,36 +11,37 @@ leaked into a third of the corpus keeps its seeds.
 from __future__ import annotations
 
 import string
-from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from table_publish.llm.alignment import GAP, MATCH, Slices, local_alignment_scores
-from table_publish.llm.documents import in_pieces, per_text, whole_text
+from table_publish.llm.documents import count_tokens, keyed, per_text, row_key, whole_text
 from table_publish.llm.hash_index import HashIndex
 from table_publish.llm.words import (
     Words,
     as_lists,
-    distinct,
+    bounds_of,
     ngram_hashes,
-    owners,
     ranges,
-    reduce_segments,
     run_bounds,
     united,
 )
-from table_publish.operators.skew import with_preceding
+from table_publish.operators.skew import lookup, with_preceding
 from table_publish.storage import checkpoint
 
 _MATCHES = "array<struct<item_id: bigint, alignment_score: int, similarity: double>>"
 _NON_ASCII_PUNCTUATION = r"[^\x00-\x7F\p{L}\p{M}\p{N}]"
 
+# The size of the filter that keeps most words outside the benchmark from being counted one by one.
+_WORD_SLOTS = 2**22
+
 
 @dataclass(frozen=True)
 class LeakRule:
@@ -54,8 +55,9 @@ class LeakRule:
     from `min_similarity` upwards, or when it scores as much as `sure_words` copied words. One that
     scores less than `least_words` copied words never does, so a shorter item is never found.
 
-    The benchmark is held in blocks of at most `block_bytes` and one item. Each block takes two
-    scans of the corpus, and has its boilerplate judged by itself.
+    Seeds are chosen for the whole benchmark at once. Tasks then hold it in blocks of at most
+    `block_bytes` and one item. Each block takes one scan of the corpus, and their size changes no
+    result.
     """
 
     min_similarity: float = 0.5
@@ -79,8 +81,8 @@ def find_leaks(
     `text`. Repeated items count once, and an empty benchmark leaves all documents clean.
     """
     found = documents.limit(0).select("doc_id", F.inline(F.array().cast(_MATCHES)))
-    for block in _blocks(benchmark, rule.block_bytes):
-        leaks = documents.select("doc_id", F.inline(_leaked_items(documents, block, rule)))
+    for block in _blocks(_seeded_items(documents, benchmark, rule), rule.block_bytes):
+        leaks = documents.select("doc_id", F.inline(_leaked_items(block, rule)))
         found = found.union(checkpoint(leaks))
     return found
 
@@ -88,20 +90,19 @@ def find_leaks(
 def drop_contaminated(
     documents: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule()
 ) -> DataFrame:
-    """Keep the rows in which `find_leaks` finds nothing. No text is shuffled."""
-    clean = documents
-    for number, block in enumerate(_blocks(benchmark, rule.block_bytes)):
-        # Storing the rows between blocks keeps a task from holding more than one block.
-        clean = checkpoint(clean) if number else clean
-        clean = clean.where(F.size(_leaked_items(documents, block, rule)) == 0)
-    return clean
+    """Keep the rows in which `find_leaks` finds nothing. With one block, no text is shuffled."""
+    blocks = _blocks(_seeded_items(documents, benchmark, rule), rule.block_bytes)
+    if len(blocks) <= 1:
+        return documents.where(F.size(_leaked_items(blocks[0], rule)) == 0) if blocks else documents
+    # Storing each block's verdicts keeps a task from holding more than one block.
+    leaking = (documents.where(F.size(_leaked_items(block, rule)) > 0) for block in blocks)
+    keys = reduce(DataFrame.union, (checkpoint(rows.select(row_key())) for rows in leaking))
+    return lookup(keyed(documents), keys.toDF("key").distinct(), ["key"], "anti").select("row.*")
 
 
-def _leaked_items(documents: DataFrame, block: DataFrame, rule: LeakRule) -> Column:
-    """List, for a row of `documents`, each item of the block that it leaks, best aligned."""
-    text = F.make_valid_utf8(whole_text())
-    index = _SeedIndex.build(block.toArrow(), documents.select(text.alias("text")), rule)
-    return per_text(index.leaks, _MATCHES, text)
+def _leaked_items(block: DataFrame, rule: LeakRule) -> Column:
+    """List, for a document, each item of the block that it leaks, best aligned."""
+    return per_text(_SeedIndex.of(block.toArrow(), rule).leaks, _MATCHES, _valid_text())
 
 
 class _Seeds(NamedTuple):
@@ -131,18 +132,17 @@ class _SeedIndex:
     seeds: list[_Seeds]
 
     @classmethod
-    def build(cls, items: pa.Table, corpus: DataFrame, rule: LeakRule) -> _SeedIndex:
-        split = _plain_words(items["text"].combine_chunks())
-        hashes = split.hashes()
-        vocabulary = HashIndex(np.unique(hashes))
-        words = vocabulary.find(hashes)
-        surprise = _surprise(corpus, vocabulary)[words]
-        lengths, grams = _choose_seeds(hashes, split.bounds, surprise, rule)
+    def of(cls, items: pa.Table, rule: LeakRule) -> _SeedIndex:
+        listed = items["words"].combine_chunks()
+        bounds = bounds_of(listed.value_lengths().to_numpy())
+        hashes = listed.flatten().field("token").to_numpy().view(np.uint64)
+        lengths = listed.flatten().field("seed_length").to_numpy()
         seeds = [
-            _Seeds.at(np.flatnonzero(lengths == length), grams, length)
+            _Seeds.at(np.flatnonzero(lengths == length), ngram_hashes(hashes, length), length)
             for length in np.unique(lengths[lengths > 0]).tolist()
         ]
-        return cls(rule, items["item_id"].combine_chunks(), vocabulary, words, split.bounds, seeds)
+        vocabulary, item_ids = HashIndex(np.unique(hashes)), items["item_id"].combine_chunks()
+        return cls(rule, item_ids, vocabulary, vocabulary.find(hashes), bounds, seeds)
 
     def leaks(self, texts: pa.Array) -> pa.Array:
         split = _plain_words(texts)
@@ -190,29 +190,72 @@ class _SeedIndex:
         return np.concatenate(hits), np.concatenate(places)
 
 
-def _choose_seeds(
-    hashes: np.ndarray, bounds: np.ndarray, surprise: np.ndarray, rule: LeakRule
-) -> tuple[np.ndarray, np.ndarray]:
-    """Tell for each word of the items the length and hash of the seed that begins there, or 0."""
-    item, bits_before = owners(bounds), np.append(0, np.cumsum(surprise))
-    item_end, item_size = bounds[item + 1], np.diff(bounds)[item]
-    lengths, grams = np.zeros(len(hashes), np.int64), np.zeros_like(hashes)
-    unseeded = np.flatnonzero(item_size >= rule.least_words)
-    for length in range(1, rule.longest_seed + 1):
-        unseeded = unseeded[unseeded + length <= item_end[unseeded]]
-        is_rare = bits_before[unseeded + length] - bits_before[unseeded] >= rule.seed_bits
-        is_longest = length == np.minimum(item_size[unseeded], rule.longest_seed)
-        is_seed = is_longest | (is_rare & (length > 1))
-        places, unseeded = unseeded[is_seed], unseeded[~is_seed]
-        lengths[places], grams[places] = length, ngram_hashes(hashes, length)[places]
-
-    places = np.flatnonzero(lengths)
-    per_item, _, _ = distinct(grams[places], np.searchsorted(places, bounds))
-    keys, item_counts = np.unique(per_item, return_counts=True)
-    holders = item_counts[np.searchsorted(keys, grams[places])]
-    fewest = reduce_segments(np.minimum, holders, np.searchsorted(places, bounds))
-    lengths[places[holders > rule.boilerplate_factor * fewest[item[places]]]] = 0
-    return lengths, grams
+def _seeded_items(documents: DataFrame, benchmark: DataFrame, rule: LeakRule) -> DataFrame:
+    """List each distinct `item` with its `item_id`, its `bytes` of text and its `words` in order.
+
+    A word has its `token`, and the `seed_length` of the seed that begins there, or 0.
+    """
+    items = benchmark.select(F.col("item_id").cast("long"), _valid_text()).distinct()
+    tokens = per_text(_token_lists, "array<bigint>", F.col("text")).alias("tokens")
+    items = items.select("item_id", F.octet_length("text").alias("bytes"), tokens)
+    items = items.withColumns({"item": F.monotonically_increasing_id(), "size": F.size("tokens")})
+    items = checkpoint(items.where(F.col("size") >= rule.least_words))
+    words = items.select("*", F.posexplode("tokens").alias("place", "token")).drop("tokens")
+    seeded = checkpoint(_with_seeds(_with_surprise(words, documents), rule))
+
+    holders = seeded.groupBy("seed").agg(F.count_distinct("item").alias("holders"))
+    fewest = F.min("holders").over(Window.partitionBy("item"))
+    is_telling = F.col("holders") <= rule.boilerplate_factor * fewest
+    length = F.when(is_telling, F.col("seed_length")).otherwise(0)
+    judged = lookup(seeded, holders, ["seed"], "left").withColumn("seed_length", length)
+    in_order = F.sort_array(F.collect_list(F.struct("place", "token", "seed_length")))
+    return judged.groupBy("item", "item_id", "bytes").agg(in_order.alias("words"))
+
+
+def _with_surprise(words: DataFrame, documents: DataFrame) -> DataFrame:
+    """Add in `bits` how unlikely each `token` is at a given place in the corpus."""
+    slots = words.select(F.pmod("token", F.lit(_WORD_SLOTS))).distinct().toArrow()[0].to_numpy()
+    is_wanted = np.zeros(_WORD_SLOTS, bool)
+    is_wanted[slots] = True
+
+    def wanted_or_zero(texts: pa.Array) -> np.ndarray:
+        tokens = _plain_words(texts).hashes()
+        return tokens * is_wanted[tokens.view(np.int64) & (_WORD_SLOTS - 1)]
+
+    counts = checkpoint(count_tokens(documents.select(_valid_text()), wanted_or_zero))
+    all_uses = counts.select(F.zeroifnull(F.sum("uses"))).scalar()
+    bits = F.log2((all_uses + 1) / (F.zeroifnull("uses") + 1))
+    return lookup(words, counts, ["token"], "left").withColumn("bits", bits).drop("uses")
+
+
+def _with_seeds(words: DataFrame, rule: LeakRule) -> DataFrame:
+    """Add the hash and length of the shortest rare `seed` that begins at each word, or null."""
+    ahead = Window.partitionBy("item").orderBy("place").rowsBetween(0, rule.longest_seed - 1)
+    runs = words.withColumns(
+        {"run": F.collect_list("token").over(ahead), "bits": F.collect_list("bits").over(ahead)}
+    )
+
+    def is_seed(length: Column) -> Column:
+        bits = F.aggregate(F.slice("bits", 1, length), F.lit(0.0), lambda total, more: total + more)
+        is_longest = length == F.least("size", F.lit(rule.longest_seed))
+        return is_longest | ((length > 1) & (bits >= rule.seed_bits))
+
+    shortest = F.array_min(F.filter(F.sequence(F.lit(1), F.size("run")), is_seed))
+    seed = F.when(F.isnotnull("seed_length"), F.xxhash64(F.slice("run", 1, "seed_length")))
+    return runs.withColumn("seed_length", shortest).withColumn("seed", seed).drop("run", "bits")
+
+
+def _blocks(items: DataFrame, block_bytes: int) -> list[DataFrame]:
+    """Cut the items into blocks that begin within `block_bytes` of text."""
+    placed = with_preceding(checkpoint(items), [], ["item"], sums={"offset": "bytes"})
+    block = F.floor(F.col("offset") / block_bytes).alias("block")
+    blocks = checkpoint(placed.select("item_id", "words", block))
+    numbers = sorted(blocks.select("block").distinct().collect())
+    return [blocks.where(F.col("block") == number) for (number,) in numbers]
+
+
+def _valid_text() -> Column:
+    return F.make_valid_utf8(whole_text()).alias("text")
 
 
 def _plain_words(texts: pa.Array) -> Words:
@@ -220,31 +263,6 @@ def _plain_words(texts: pa.Array) -> Words:
     return Words.of(plain, string.punctuation.encode())
 
 
-def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[DataFrame]:
-    """Cut the distinct items into blocks that begin within `block_bytes` of text."""
-    text = F.make_valid_utf8(whole_text()).alias("text")
-    items = benchmark.select(F.col("item_id").cast("long"), text).where("text != ''").distinct()
-    sized = items.withColumns({"bytes": F.octet_length("text"), "digest": F.sha2("text", 256)})
-    placed = with_preceding(sized, [], ["item_id", "digest"], sums={"offset": "bytes"})
-    block = F.floor(F.col("offset") / block_bytes).alias("block")
-    blocks = checkpoint(placed.select("item_id", "text", block))
-    for (number,) in sorted(blocks.select("block").distinct().collect()):
-        yield blocks.where(F.col("block") == number)
-
-
-def _surprise(corpus: DataFrame, vocabulary: HashIndex) -> np.ndarray:
-    """Tell in bits how unlikely each word of the vocabulary is at a given place in the corpus."""
-
-    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # The last entry counts the words outside the vocabulary.
-        counts = np.zeros(len(vocabulary) + 1, np.int64)
-        for piece in in_pieces(batches):
-            np.add.at(counts, vocabulary.find(_plain_words(piece["text"]).hashes()), 1)
-        seen = np.flatnonzero(counts)
-        yield pa.record_batch({"word": seen, "count": counts[seen]})
-
-    partial = corpus.mapInArrow(count, "word long, count long")
-    totals = partial.groupBy("word").agg(F.sum("count").alias("count")).toArrow()
-    counts = np.zeros(len(vocabulary) + 1)
-    counts[totals["word"].to_numpy()] = totals["count"].to_numpy()
-    return np.log2((counts.sum() + 1) / (counts[:-1] + 1))
+def _token_lists(texts: pa.Array) -> pa.Array:
+    words = _plain_words(texts)
+    return as_lists(words.hashes().view(np.int64), words.bounds)

@@ -86,9 +86,11 @@ def test_a_benchmark_without_words_leaves_all_clean(spark, items):
     assert not find_leaks(corpus(spark, ODD_ROWS), frame(spark, items, ITEM_COLUMNS)).collect()
 
 
-def test_boilerplate_of_many_items_is_no_leak(spark):
+@pytest.mark.parametrize("block_bytes", [2_000, 2**20])
+def test_boilerplate_of_many_items_is_no_leak(spark, block_bytes):
     instruction = prose(1, 14)
     items = [(n, f"{instruction} {prose(n + 2, 20)}") for n in range(100)]
     documents = corpus(spark, numbered([instruction, items[7][1]]))
-    found = find_leaks(documents, frame(spark, items, ITEM_COLUMNS)).collect()
+    rule = LeakRule(block_bytes=block_bytes)
+    found = find_leaks(documents, frame(spark, items, ITEM_COLUMNS), rule).collect()
     assert {row.doc_id for row in found} == {1} and (1, 7, 68, 1) in found and len(found) <= 20
