@@ -62,7 +62,9 @@ def scan_licenses(documents: DataFrame, licenses: DataFrame | None = None) -> Da
     `text` per wording, and defaults to the common ones. Wordings that are null or have no letters
     or digits match nothing.
     """
-    forms = documents.select(row_key().alias("key"), canonical_lines(whole_text()).alias("lines"))
+    # With its partition in the key, a row that is repeated very often is not gathered in one task.
+    key = row_key().withField("partition", F.spark_partition_id())
+    forms = documents.select(key.alias("key"), canonical_lines(whole_text()).alias("lines"))
     lines = F.col("lines")
     parts = F.array_distinct(F.concat(F.split(lines, "\n"), F.split(lines, "\n\n")))
     units = forms.select("key", F.posexplode(F.array_prepend(parts, lines)).alias("place", "unit"))
