@@ -130,7 +130,7 @@ def sanitise(documents: DataFrame, policy: Policy = Policy()) -> DataFrame:
         revealing = F.broadcast(revealing)
     used = lookup(_terms(texts, F.array_distinct(_words(F.col("text")))), revealing, ["term"])
     rules = F.map_from_entries(F.collect_set(F.struct("term", "replacement"))).alias("rules")
-    ruled = texts.join(used.groupBy("key").agg(rules), "key", "left")
+    ruled = lookup(texts, used.groupBy("key").agg(rules), ["key"], "left")
 
     text = F.col("text")
     spans = _with_terms(text, policy.mentions(text), F.col("rules"))
