@@ -103,7 +103,7 @@ def remove_repeated_passages(
         sharded = spans.repartition("shard").sortWithinPartitions("shard")
         spans = sharded.mapInArrow(steps.judge_shards, _SPANS)
     spans = spans.select(copies.columns).union(copies)
-    removals = spans.groupBy(*_DOCUMENT).agg(F.collect_list(F.struct("start", "end")).alias("cuts"))
+    removals = spans.groupBy(*_DOCUMENT).agg(F.collect_set(F.struct("start", "end")).alias("cuts"))
     with_cuts = texts.join(removals, _DOCUMENT, "left")
     report = with_cuts.mapInArrow(partial(_apply_cuts, window=window), _REPORT)
     return report.withColumn("kept_text", F.col("kept_text").cast("string"))
