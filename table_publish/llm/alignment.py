@@ -6,6 +6,8 @@ from typing import NamedTuple
 
 import numpy as np
 
+from table_publish.llm.words import owners
+
 # What an aligned word earns, and what a changed, added or missing word costs.
 MATCH, MISMATCH, GAP = 2, 1, 1
 
@@ -30,22 +32,48 @@ def local_alignment_scores(items: Slices, passages: Slices) -> np.ndarray:
     """Score the best local alignment of each item with its passage. No value may be below -1."""
     scores = np.zeros(len(items.starts), np.int32)
     size_class = np.frexp(items.sizes)[1] * 64 + np.frexp(passages.sizes)[1]
-    for alike in (np.flatnonzero(size_class == value) for value in np.unique(size_class)):
+    span = passages.starts * (len(passages.values) + 1) + passages.sizes
+    order = np.argsort(span, kind="stable")
+    for alike in (order[size_class[order] == value] for value in np.unique(size_class)):
         at_once = max(_CELLS_PER_ROW // max(passages.sizes[alike].max(), 1), 1)
         for chosen in np.split(alike, range(at_once, len(alike), at_once)):
-            scores[chosen] = _best_cells(items.padded(chosen, -2), passages.padded(chosen, -3))
+            _, firsts, lanes = np.unique(span[chosen], return_index=True, return_inverse=True)
+            different = passages.padded(chosen[firsts], -3)
+            scores[chosen] = _best_cells(items.padded(chosen, -2), different, lanes)
     return scores
 
 
-def _best_cells(items: np.ndarray, passages: np.ndarray) -> np.ndarray:
-    """Fill the score matrices one item word at a time, keeping only their latest row."""
+def _best_cells(items: np.ndarray, passages: np.ndarray, lanes: np.ndarray) -> np.ndarray:
+    """Fill the score matrices one item word at a time, keeping only their latest row.
+
+    `lanes` tells each item's column in `passages`. The items of one lane share one matrix, which
+    is filled for the first of them, until their words differ.
+    """
     row = np.zeros((len(passages) + 1, passages.shape[1]), np.int32)
-    best = row.copy()
+    best = row[0].copy()
     gaps = GAP * np.arange(len(passages), dtype=np.int32)[:, None]
-    for word in items:
-        diagonal = row[:-1] + (passages == word) * np.int32(MATCH + MISMATCH) - MISMATCH
+    firsts = np.unique(lanes, return_index=True)[1]
+    for words in items:
+        if (words != words[firsts][lanes]).any():
+            _, firsts, forks = np.unique(
+                (lanes << 32) + words, return_index=True, return_inverse=True
+            )
+            row, best, passages = (part.take(lanes[firsts], -1) for part in (row, best, passages))
+            lanes = forks
+        diagonal = row[:-1] + (passages == words[firsts]) * np.int32(MATCH + MISMATCH) - MISMATCH
         reached = np.maximum(np.maximum(diagonal, row[1:] - GAP), 0)
         # With a linear gap cost, skipping passage words is a running maximum along the row.
         row[1:] = np.maximum.accumulate(reached + gaps) - gaps
-        np.maximum(best, row, out=best)
-    return best.max(axis=0)
+        np.maximum(best, row.max(axis=0), out=best)
+    return best[lanes]
+
+
+def score_ceilings(is_offered: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """Bound each item's score from above, given which of its words its passage has anywhere.
+
+    No alignment beats the item's best stretch with all those words matched. No item may be empty.
+    """
+    gains = np.where(is_offered, MATCH, -min(MISMATCH, GAP))
+    # Each item begins lower than any before it went, so one running minimum serves them all.
+    totals = np.cumsum(gains) - owners(bounds) * (MATCH * len(gains))
+    return np.maximum.reduceat(totals - np.minimum.accumulate(totals - gains), bounds[:-1])

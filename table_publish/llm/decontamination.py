@@ -6,13 +6,19 @@ The passage around each hit is then aligned with the item by Smith-Waterman.
 
 Rarity is that of meeting the words by chance, not the count of the n-gram itself. So an item that
 leaked into a third of the corpus keeps its seeds.
+
+So does text that many items share. Two exact savings keep it cheap: an item is not aligned with a
+passage that has too few of its words to leak it, and items are aligned with one passage as one for
+as long as they differ only in words that the passage lacks.
 """
 
 from __future__ import annotations
 
 import string
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import reduce
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -21,8 +27,15 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from table_publish.llm.alignment import GAP, MATCH, Slices, local_alignment_scores
-from table_publish.llm.documents import count_tokens, keyed, per_text, row_key, whole_text
+from table_publish.llm.alignment import GAP, MATCH, Slices, local_alignment_scores, score_ceilings
+from table_publish.llm.documents import (
+    count_tokens,
+    in_pieces,
+    keyed,
+    per_text,
+    row_key,
+    whole_text,
+)
 from table_publish.llm.hash_index import HashIndex
 from table_publish.llm.words import (
     Words,
@@ -42,14 +55,19 @@ _NON_ASCII_PUNCTUATION = r"[^\x00-\x7F\p{L}\p{M}\p{N}]"
 # The size of the filter that keeps most words outside the benchmark from being counted one by one.
 _WORD_SLOTS = 2**22
 
+# About how many hits, or words of items, a task works on at a time.
+_PORTION = 2**19
+
+# Passages are widened to multiples of this many words, so that items of similar size get the same.
+_PASSAGE_STEP = 32
+
 
 @dataclass(frozen=True)
 class LeakRule:
     """What counts as a leak. Case and punctuation are ignored throughout.
 
     A seed has from 2 to `longest_seed` words, and is rare from `seed_bits` of surprise. So sharing
-    `longest_seed` words in a row with an item leads to an alignment, unless they are mere
-    boilerplate: held by over `boilerplate_factor` times as many items as the item's rarest seed.
+    `longest_seed` words in a row with an item leads to an alignment, however many items hold them.
 
     The similarity is the alignment's score over that of a perfect copy. A passage leaks an item
     from `min_similarity` upwards, or when it scores as much as `sure_words` copied words. One that
@@ -65,7 +83,6 @@ class LeakRule:
     least_words: int = 5
     seed_bits: float = 26.0
     longest_seed: int = 5
-    boilerplate_factor: int = 20
     block_bytes: int = 8 * 2**20
 
     def required_score(self, item_words: np.ndarray) -> np.ndarray:
@@ -82,7 +99,8 @@ def find_leaks(
     """
     found = documents.limit(0).select("doc_id", F.inline(F.array().cast(_MATCHES)))
     for block in _blocks(_seeded_items(documents, benchmark, rule), rule.block_bytes):
-        leaks = documents.select("doc_id", F.inline(_leaked_items(block, rule)))
+        index = _SeedIndex.of(block.toArrow(), rule)
+        leaks = documents.select("doc_id", _valid_text()).mapInArrow(index.leaks, found.schema)
         found = found.union(checkpoint(leaks))
     return found
 
@@ -93,16 +111,16 @@ def drop_contaminated(
     """Keep the rows in which `find_leaks` finds nothing. With one block, no text is shuffled."""
     blocks = _blocks(_seeded_items(documents, benchmark, rule), rule.block_bytes)
     if len(blocks) <= 1:
-        return documents.where(F.size(_leaked_items(blocks[0], rule)) == 0) if blocks else documents
+        return documents.where(~_is_leaking(blocks[0], rule)) if blocks else documents
     # Storing each block's verdicts keeps a task from holding more than one block.
-    leaking = (documents.where(F.size(_leaked_items(block, rule)) > 0) for block in blocks)
+    leaking = (documents.where(_is_leaking(block, rule)) for block in blocks)
     keys = reduce(DataFrame.union, (checkpoint(rows.select(row_key())) for rows in leaking))
     return lookup(keyed(documents), keys.toDF("key").distinct(), ["key"], "anti").select("row.*")
 
 
-def _leaked_items(block: DataFrame, rule: LeakRule) -> Column:
-    """List, for a document, each item of the block that it leaks, best aligned."""
-    return per_text(_SeedIndex.of(block.toArrow(), rule).leaks, _MATCHES, _valid_text())
+def _is_leaking(block: DataFrame, rule: LeakRule) -> Column:
+    """Tell whether a document leaks any item of the block."""
+    return per_text(_SeedIndex.of(block.toArrow(), rule).are_leaking, "boolean", _valid_text())
 
 
 class _Seeds(NamedTuple):
@@ -144,50 +162,112 @@ class _SeedIndex:
         vocabulary, item_ids = HashIndex(np.unique(hashes)), items["item_id"].combine_chunks()
         return cls(rule, item_ids, vocabulary, vocabulary.find(hashes), bounds, seeds)
 
-    def leaks(self, texts: pa.Array) -> pa.Array:
+    def leaks(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Give a row for each document and item that it leaks, best aligned."""
+        for piece in filter(len, in_pieces(batches)):
+            for text, item, scores in self._leaks(piece["text"], np.zeros(len(piece), bool)):
+                fields = {
+                    "doc_id": piece["doc_id"].take(text),
+                    "item_id": self.item_ids.take(item),
+                    "alignment_score": scores,
+                    "similarity": scores / (MATCH * self._sizes(item)),
+                }
+                yield pa.record_batch(fields)
+
+    def are_leaking(self, texts: pa.Array) -> pa.Array:
+        is_leaking = np.zeros(len(texts), bool)
+        for text, _, _ in self._leaks(texts, is_leaking):
+            is_leaking[text] = True
+        return pa.array(is_leaking)
+
+    def _leaks(self, texts: pa.Array, is_settled: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+        """Yield text, item and best score in portions, but for texts that are settled by then."""
         split = _plain_words(texts)
         hashes = split.hashes()
-        text, item, starts, ends = self._passages(hashes, split.bounds)
-        item_size, sizes = self.bounds[item + 1] - self.bounds[item], ends - starts
-        passage_words = self.vocabulary.find(hashes[ranges(starts, sizes)])
-        scores = local_alignment_scores(
-            Slices(self.words, self.bounds[item], item_size),
-            Slices(passage_words, np.cumsum(sizes) - sizes, sizes),
+        words = self.vocabulary.find(hashes)
+        known = np.flatnonzero(words >= 0)
+        uses = np.append(np.sort(_use_keys(words[known], known)), np.iinfo(np.int64).max)
+        for hit, place in self._hits(hashes, split.bounds):
+            text = np.searchsorted(split.bounds, hit, "right") - 1
+            is_open = ~is_settled[text]
+            text, hit, place = text[is_open], hit[is_open], place[is_open]
+            text, item, starts, ends = self._passages(text, hit, place, split.bounds)
+            sizes, scores = self._sizes(item), np.zeros(len(item), np.int32)
+            for rows in _portions(np.cumsum(sizes) - sizes):
+                passages = Slices(words, starts[rows], ends[rows] - starts[rows])
+                scores[rows] = self._scores(item[rows], passages, uses)
+            leaks = np.flatnonzero(scores >= self.rule.required_score(sizes))
+            leaks = leaks[np.argsort(-scores[leaks])]
+            pairs = text[leaks] * len(self.item_ids) + item[leaks]
+            best = leaks[np.unique(pairs, return_index=True)[1]]
+            yield text[best], item[best], scores[best]
+
+    def _scores(self, item: np.ndarray, passages: Slices, uses: np.ndarray) -> np.ndarray:
+        """Align each item with its passage, or give 0 where that cannot reach a leak's score."""
+        sizes = self._sizes(item)
+        words, bounds = self.words[ranges(self.bounds[item], sizes)], bounds_of(sizes)
+        wanted = _use_keys(words, np.repeat(passages.starts, sizes))
+        is_offered = uses[np.searchsorted(uses, wanted)] - wanted < np.repeat(passages.sizes, sizes)
+        may_leak = score_ceilings(is_offered, bounds) >= self.rule.required_score(sizes)
+        # All words that the passage lacks score alike, so they need not tell items apart.
+        words[~is_offered] = len(self.vocabulary)
+        scores = np.zeros(len(item), np.int32)
+        scores[may_leak] = local_alignment_scores(
+            Slices(words, bounds[:-1][may_leak], sizes[may_leak]),
+            Slices(passages.values, passages.starts[may_leak], passages.sizes[may_leak]),
         )
-        leaks = np.flatnonzero(scores >= self.rule.required_score(item_size))
-        leaks = leaks[np.argsort(-scores[leaks])]
-        pairs = text[leaks] * len(self.item_ids) + item[leaks]
-        best = leaks[np.unique(pairs, return_index=True)[1]]
-        fields = {
-            "item_id": self.item_ids.take(item[best]),
-            "alignment_score": scores[best],
-            "similarity": scores[best] / (MATCH * item_size[best]),
-        }
-        bounds = np.searchsorted(text[best], np.arange(len(texts) + 1))
-        return as_lists(pa.record_batch(fields).to_struct_array(), bounds)
-
-    def _passages(self, hashes: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, ...]:
+        return scores
+
+    def _passages(
+        self, text: np.ndarray, hit: np.ndarray, place: np.ndarray, bounds: np.ndarray
+    ) -> tuple[np.ndarray, ...]:
         """Return text, item, start and end of the passages around hits, joined where they meet."""
-        hit, place = self._hits(hashes, bounds)
-        text = np.searchsorted(bounds, hit, "right") - 1
         item = np.searchsorted(self.bounds, place, "right") - 1
         # An alignment cannot skip more words than its matches pay for.
         reach = 1 + MATCH // GAP
         starts = np.maximum(hit - reach * (place - self.bounds[item]), bounds[text])
-        ends = np.minimum(hit + reach * (self.bounds[item + 1] - place), bounds[text + 1])
+        ends = hit + reach * (self.bounds[item + 1] - place)
+        starts -= (starts - bounds[text]) % _PASSAGE_STEP
+        ends = np.minimum(ends + (bounds[text] - ends) % _PASSAGE_STEP, bounds[text + 1])
         pair, starts, ends = united(text * len(self.item_ids) + item, starts, ends)
         return *np.divmod(pair, len(self.item_ids)), starts, ends
 
-    def _hits(self, hashes: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Join the texts' n-grams with the seeds, giving the word at which each side begins."""
-        hits, places = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+    def _hits(self, hashes: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+        """Join the texts' n-grams with the seeds, giving the word at which each side begins.
+
+        The pairs come in portions, each with all the hits of its items.
+        """
+        found, earlier_hits = [np.zeros((4, 0), np.int64)], 0
         for seeds in self.seeds:
             hit, key = seeds.keys.matches(ngram_hashes(hashes, seeds.length))
             in_one_text = hit + seeds.length <= bounds[np.searchsorted(bounds, hit, "right")]
-            counts = (seeds.bounds[key + 1] - seeds.bounds[key]) * in_one_text
-            hits.append(np.repeat(hit, counts))
-            places.append(seeds.places[ranges(seeds.bounds[key], counts)])
-        return np.concatenate(hits), np.concatenate(places)
+            by_key = np.flatnonzero(in_one_text)[np.argsort(key[in_one_text])]
+            runs = run_bounds(key[by_key])
+            key = key[by_key[runs[:-1]]]
+            holders = seeds.bounds[key + 1] - seeds.bounds[key]
+            firsts, counts = np.repeat([earlier_hits + runs[:-1], np.diff(runs)], holders, axis=1)
+            places = seeds.places[ranges(seeds.bounds[key], holders)]
+            found.append((hit[by_key], places, firsts, counts))
+            earlier_hits += len(by_key)
+        hits, places, firsts, counts = map(np.concatenate, zip(*found))
+        order = np.argsort(places)
+        places, firsts, counts = places[order], firsts[order], counts[order]
+        items = run_bounds(np.searchsorted(self.bounds, places, "right"))
+        for rows in _portions(np.repeat(bounds_of(counts)[items[:-1]], np.diff(items))):
+            yield hits[ranges(firsts[rows], counts[rows])], np.repeat(places[rows], counts[rows])
+
+    def _sizes(self, item: np.ndarray) -> np.ndarray:
+        return self.bounds[item + 1] - self.bounds[item]
+
+
+def _use_keys(words: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """Number the uses of words so that they sort by word, and then by place."""
+    return (words.astype(np.int64) << 32) + places
+
+
+def _portions(offsets: np.ndarray) -> list[slice]:
+    """Cut where the ascending `offsets` pass a multiple of `_PORTION`."""
+    return [slice(*span) for span in pairwise(run_bounds(offsets // _PORTION).tolist())]
 
 
 def _seeded_items(documents: DataFrame, benchmark: DataFrame, rule: LeakRule) -> DataFrame:
@@ -201,15 +281,9 @@ def _seeded_items(documents: DataFrame, benchmark: DataFrame, rule: LeakRule) ->
     items = items.withColumns({"item": F.monotonically_increasing_id(), "size": F.size("tokens")})
     items = checkpoint(items.where(F.col("size") >= rule.least_words))
     words = items.select("*", F.posexplode("tokens").alias("place", "token")).drop("tokens")
-    seeded = checkpoint(_with_seeds(_with_surprise(words, documents), rule))
-
-    holders = seeded.groupBy("seed").agg(F.count_distinct("item").alias("holders"))
-    fewest = F.min("holders").over(Window.partitionBy("item"))
-    is_telling = F.col("holders") <= rule.boilerplate_factor * fewest
-    length = F.when(is_telling, F.col("seed_length")).otherwise(0)
-    judged = lookup(seeded, holders, ["seed"], "left").withColumn("seed_length", length)
+    seeded = _with_seeds(_with_surprise(words, documents), rule)
     in_order = F.sort_array(F.collect_list(F.struct("place", "token", "seed_length")))
-    return judged.groupBy("item", "item_id", "bytes").agg(in_order.alias("words"))
+    return seeded.groupBy("item", "item_id", "bytes").agg(in_order.alias("words"))
 
 
 def _with_surprise(words: DataFrame, documents: DataFrame) -> DataFrame:
@@ -229,7 +303,7 @@ def _with_surprise(words: DataFrame, documents: DataFrame) -> DataFrame:
 
 
 def _with_seeds(words: DataFrame, rule: LeakRule) -> DataFrame:
-    """Add the hash and length of the shortest rare `seed` that begins at each word, or null."""
+    """Add the `seed_length` of the shortest rare seed that begins at each word, or 0."""
     ahead = Window.partitionBy("item").orderBy("place").rowsBetween(0, rule.longest_seed - 1)
     runs = words.withColumns(
         {"run": F.collect_list("token").over(ahead), "bits": F.collect_list("bits").over(ahead)}
@@ -241,8 +315,7 @@ def _with_seeds(words: DataFrame, rule: LeakRule) -> DataFrame:
         return is_longest | ((length > 1) & (bits >= rule.seed_bits))
 
     shortest = F.array_min(F.filter(F.sequence(F.lit(1), F.size("run")), is_seed))
-    seed = F.when(F.isnotnull("seed_length"), F.xxhash64(F.slice("run", 1, "seed_length")))
-    return runs.withColumn("seed_length", shortest).withColumn("seed", seed).drop("run", "bits")
+    return runs.withColumn("seed_length", F.zeroifnull(shortest)).drop("run", "bits")
 
 
 def _blocks(items: DataFrame, block_bytes: int) -> list[DataFrame]:

@@ -8,7 +8,7 @@ import re
 import numpy as np
 import pytest
 
-from table_publish.llm.alignment import Slices, local_alignment_scores
+from table_publish.llm.alignment import Slices, local_alignment_scores, score_ceilings
 from table_publish.llm.decontamination import LeakRule, drop_contaminated, find_leaks
 from tests.llm.corpora import ODD_ROWS, corpus, edited, numbered, prose
 from tests.support import bag, frame
@@ -28,9 +28,9 @@ def smith_waterman(first: list, second: list) -> int:
     return best
 
 
-def leaks_by_brute_force(text: str) -> list[tuple]:
+def leaks_by_brute_force(text: str, items: list[str] = ITEMS) -> list[tuple]:
     found = []
-    for item_id, item in enumerate(ITEMS):
+    for item_id, item in enumerate(items):
         words = item.split()
         score = smith_waterman(words, re.findall(r"[^\W_]+", text.lower()))
         if score >= min(len(words), 26):
@@ -38,6 +38,11 @@ def leaks_by_brute_force(text: str) -> list[tuple]:
     return found
 
 
+def all_leaks_by_brute_force(texts: list[str], items: list[str]) -> list[tuple]:
+    found = (leaks_by_brute_force(text, items) for text in texts)
+    return [(doc_id, *leak) for doc_id, leaks in enumerate(found) for leak in leaks]
+
+
 def disguises(item: str) -> list[str]:
     words = item.split()
     return [
@@ -87,10 +92,45 @@ def test_a_benchmark_without_words_leaves_all_clean(spark, items):
 
 
 @pytest.mark.parametrize("block_bytes", [2_000, 2**20])
-def test_boilerplate_of_many_items_is_no_leak(spark, block_bytes):
-    instruction = prose(1, 14)
-    items = [(n, f"{instruction} {prose(n + 2, 20)}") for n in range(100)]
-    documents = corpus(spark, numbered([instruction, items[7][1]]))
-    rule = LeakRule(block_bytes=block_bytes)
-    found = find_leaks(documents, frame(spark, items, ITEM_COLUMNS), rule).collect()
-    assert {row.doc_id for row in found} == {1} and (1, 7, 68, 1) in found and len(found) <= 20
+@pytest.mark.parametrize(("words", "leaking"), [(8, {1}), (14, {0, 1})])
+def test_boilerplate_of_many_items_is_judged_like_any_text(spark, block_bytes, words, leaking):
+    instruction = prose(1, words)
+    items = [f"{instruction} {prose(n + 2, 20)}" for n in range(100)]
+    texts, rule = [instruction, items[7]], LeakRule(block_bytes=block_bytes)
+    benchmark = frame(spark, list(enumerate(items)), ITEM_COLUMNS)
+    found = find_leaks(corpus(spark, numbered(texts)), benchmark, rule).collect()
+    assert {row.doc_id for row in found} == leaking and (1, 7, 2 * (words + 20), 1) in found
+    assert bag(found) == bag(all_leaks_by_brute_force(texts, items))
+
+
+def test_a_passage_that_many_items_share_leaks_them_all(spark):
+    passage, problem = prose(1, 200), f"{prose(2, 15)} {{}} {prose(3, 15)}"
+    items = [f"{passage} {prose(10 + n, 15)}" for n in range(25)]
+    items += [f"{prose(40 + n, 5 + n)} {passage}" for n in range(5)]
+    items += [problem.format(f"name{n}") for n in range(25)]
+    inside = f"{prose(4, 50)} {edited(passage, 20, 0)} {prose(5, 50)}"
+    rows = numbered([passage, inside, problem.format("nobody"), items[-1], prose(6, 80)])
+    documents, benchmark = corpus(spark, rows), frame(spark, list(enumerate(items)), ITEM_COLUMNS)
+    expected = all_leaks_by_brute_force([text for _, text, _ in rows], items)
+    assert bag(find_leaks(documents, benchmark)) == bag(expected) and len(expected) == 110
+    assert bag(drop_contaminated(documents, benchmark)) == bag(rows[-1:])
+
+
+def test_more_hits_than_a_task_holds_at_once_give_each_leak_once(spark):
+    passage = prose(1, 60)
+    benchmark = frame(spark, [(n, f"{passage} question{n}") for n in range(300)], ITEM_COLUMNS)
+    found = find_leaks(corpus(spark, numbered([passage] * 100), 1), benchmark)
+    assert bag(found) == bag((n, item, 120, 60 / 61) for n in range(100) for item in range(300))
+
+
+def test_items_that_share_a_passage_keep_their_own_scores_below_their_ceilings():
+    draw = np.random.default_rng(3)
+    items, passages = draw.integers(0, 9, (300, 12)), draw.integers(0, 6, (3, 10))
+    items[:200, :6], chosen = items[0, :6], draw.integers(0, 3, 300)
+    scores = local_alignment_scores(
+        Slices(items.ravel(), np.arange(300) * 12, np.full(300, 12)),
+        Slices(passages.ravel(), chosen * 10, np.full(300, 10)),
+    )
+    assert scores.tolist() == list(map(smith_waterman, items, passages[chosen]))
+    is_offered = np.concatenate(list(map(np.isin, items, passages[chosen])))
+    assert (scores <= score_ceilings(is_offered, np.arange(301) * 12)).all()
