@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from importlib.resources import files
 
 MIT = """
 Permission is hereby granted, free of charge, to any person obtaining a copy of this software and
@@ -160,10 +161,22 @@ _LEAD_INS = [
     "This work is licensed under",
 ]
 
+# What follows this line only explains how to apply a license, and copies often leave it out.
+_END_OF_TERMS = "END OF TERMS AND CONDITIONS"
+
+
+def long_texts() -> dict[str, str]:
+    """Read the entire texts of the long licenses, which lie in files named by identifier."""
+    paths = (files(__package__) / "license_texts").iterdir()
+    return {path.name.removesuffix(".txt"): path.read_text(encoding="utf-8") for path in paths}
+
 
 def wordings() -> Iterator[tuple[str, str]]:
     """Yield (identifier, text) for each text, bare and under each title, and for each notice."""
     yield from TEXTS.items()
+    for identifier, text in long_texts().items():
+        terms, end, _ = text.partition(_END_OF_TERMS)
+        yield from ((identifier, wording) for wording in {text, terms + end, terms})
     for identifier, names in _NAMES.items():
         for name in [identifier, *names]:
             for title in (name, f"{name} License", f"the {name}", f"the {name} License"):

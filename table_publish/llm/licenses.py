@@ -7,12 +7,15 @@ means that the terms are the known ones, word for word.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from table_publish.functions.names import literal
 from table_publish.llm.documents import row_key, whole_text
 from table_publish.llm.known_licenses import wordings
+from table_publish.llm.spans import given
 from table_publish.operators.skew import lookup
 
 # Spellings that mean the same in a license, as parts of words.
@@ -57,34 +60,37 @@ _IGNORED_CHARACTERS = r"[^\p{L}\p{N}\n]+"
 def scan_licenses(documents: DataFrame, licenses: DataFrame | None = None) -> DataFrame:
     """Report `doc_id`, its `licenses`, whether one `is_whole_text`, and its `canonical_sha256`.
 
-    A license is found where it makes up an entire text, paragraph or line. The identifiers are
-    sorted, and a document without any gets an empty list. `licenses` has one `license_id` and
+    A license is found where it makes up an entire text, line, paragraph or run of paragraphs. A run
+    within a longer license, such as the sample header in the GPL, does not count. The identifiers
+    are sorted, and a document without any gets an empty list. `licenses` has one `license_id` and
     `text` per wording, and defaults to the common ones. Wordings that are null or have no letters
     or digits match nothing.
     """
+    if licenses is None:
+        licenses = common_licenses(documents.sparkSession)
+        known = F.broadcast(license_digests(licenses))
+    else:
+        known = license_digests(licenses)
+
     # With its partition in the key, a row that is repeated very often is not gathered in one task.
     key = row_key().withField("partition", F.spark_partition_id())
     forms = documents.select(key.alias("key"), canonical_lines(whole_text()).alias("lines"))
-    lines = F.col("lines")
-    parts = F.array_distinct(F.concat(F.split(lines, "\n"), F.split(lines, "\n\n")))
-    units = forms.select("key", F.posexplode(F.array_prepend(parts, lines)).alias("place", "unit"))
-    digests = units.select("key", (F.col("place") == 0).alias("is_whole"), _digest(F.col("unit")))
+    units = F.posexplode(_units(F.col("lines"), _lengths_by_opening(licenses)))
+    digests = forms.select("key", units.alias("place", "unit")).select(
+        "key", (F.col("place") == 0).alias("is_whole"), "unit.run", _digest(F.col("unit.form"))
+    )
 
-    if licenses is None:
-        known = F.broadcast(license_digests(common_licenses(documents.sparkSession)))
-    else:
-        known = license_digests(licenses)
     is_whole, is_known = F.col("is_whole"), F.col("license_ids").isNotNull()
     found = lookup(digests, known, ["digest"], "left").where(is_whole | is_known)
     by_text = found.groupBy("key").agg(
-        F.flatten(F.collect_set("license_ids")).alias("license_ids"),
+        F.collect_set(F.when(is_known, F.struct("run", "license_ids"))).alias("matches"),
         F.bool_or(is_whole & is_known).alias("is_whole_text"),
         F.max(F.when(is_whole, F.col("digest"))).alias("canonical_sha256"),
         F.count_if(is_whole).alias("repeats"),
     )
     return by_text.withColumn("repeat", F.explode(F.sequence(F.lit(1), "repeats"))).select(
         "key.doc_id",
-        F.sort_array(F.array_distinct("license_ids")).alias("licenses"),
+        F.sort_array(F.array_distinct(_outermost_ids(F.col("matches")))).alias("licenses"),
         "is_whole_text",
         "canonical_sha256",
     )
@@ -111,5 +117,81 @@ def canonical_lines(text: Column) -> Column:
     return F.regexp_replace(form, _IGNORED_CHARACTERS, "")
 
 
+def _lengths_by_opening(licenses: DataFrame) -> dict[str, list[int]]:
+    """List the canonical lengths of the wordings by their opening, as long as the shortest one."""
+    forms = licenses.select(F.replace(canonical_lines(whole_text()), F.lit("\n")).alias("form"))
+    forms = forms.where(F.col("form") != "")
+    width = forms.agg(F.min(F.length("form"))).first()[0] or 0
+    by_opening = forms.groupBy(F.substring("form", 1, width))
+    return dict(by_opening.agg(F.collect_set(F.length("form"))).collect())
+
+
+def _units(lines: Column, lengths_by_opening: dict[str, list[int]]) -> Column:
+    """List each `form` that may be a license, the whole text first, and its `run` if it is one."""
+
+    def listed(paragraphs: Column) -> Column:
+        parts = F.array_prepend(F.array_distinct(F.concat(F.split(lines, "\n"), paragraphs)), lines)
+        single = F.transform(parts, lambda part: _unit(part, F.lit(None)))
+        return F.concat(single, _runs(paragraphs, lengths_by_opening))
+
+    paragraphs = F.transform(F.split(lines, "\n\n"), lambda part: F.replace(part, F.lit("\n")))
+    return given(F.array_remove(paragraphs, ""), listed)
+
+
+def _runs(paragraphs: Column, lengths_by_opening: dict[str, list[int]]) -> Column:
+    """List the runs of several paragraphs that begin like a wording and are exactly as long."""
+    width = max(map(len, lengths_by_opening), default=0)
+    known = F.from_json(F.lit(json.dumps(lengths_by_opening)), "map<string, array<int>>")
+
+    def from_here(paragraph: Column, at: Column) -> Column:
+        def joined(count: Column) -> Column:
+            return F.array_join(F.slice(paragraphs, at + 1, count), "")
+
+        def run(count: Column) -> Column:
+            return _unit(joined(count), F.struct(at.alias("start"), (at + count).alias("end")))
+
+        def fitting(lengths: Column) -> Column:
+            counts = _counts_adding_up(F.slice(paragraphs, at + 1, F.array_max(lengths)), lengths)
+            runs = F.transform(F.array_remove(counts, 1), run)
+            return F.when(lengths.isNotNull(), runs).otherwise(F.array())
+
+        start = F.when(F.length(paragraph) >= width, paragraph).otherwise(joined(F.lit(width)))
+        return given(F.try_element_at(known, F.substring(start, 1, width)), fitting)
+
+    return F.flatten(F.transform(paragraphs, from_here))
+
+
+def _counts_adding_up(parts: Column, lengths: Column) -> Column:
+    """List each number of first `parts` that together have one of the `lengths`."""
+
+    def state(count: Column, length: Column, found: Column) -> Column:
+        return F.struct(count.alias("count"), length.alias("length"), found.alias("found"))
+
+    def add(done: Column, part: Column) -> Column:
+        count, length = done["count"] + 1, done["length"] + F.length(part)
+        found = F.when(F.array_contains(lengths, length), F.concat(done["found"], F.array(count)))
+        return state(count, length, found.otherwise(done["found"]))
+
+    return F.aggregate(parts, state(F.lit(0), F.lit(0), F.array().cast("array<int>")), add)["found"]
+
+
+def _unit(form: Column, run: Column) -> Column:
+    return F.struct(form.alias("form"), run.cast("struct<start: int, end: int>").alias("run"))
+
+
+def _outermost_ids(matches: Column) -> Column:
+    """List the identifiers of all matches but the runs that lie within another."""
+
+    def is_outermost(match: Column) -> Column:
+        def holds(other: Column) -> Column:
+            inner, outer = match["run"], other["run"]
+            around = (outer["start"] <= inner["start"]) & (inner["end"] <= outer["end"])
+            return F.coalesce(around & (outer != inner), F.lit(False))
+
+        return ~F.exists(matches, holds)
+
+    return F.flatten(F.filter(matches, is_outermost)["license_ids"])
+
+
 def _digest(lines: Column) -> Column:
     return F.sha2(F.replace(lines, F.lit("\n")), 256).alias("digest")

@@ -5,7 +5,7 @@ from __future__ import annotations
 import textwrap
 from hashlib import sha256
 
-from table_publish.llm.known_licenses import MIT, TEXTS
+from table_publish.llm.known_licenses import MIT, TEXTS, long_texts
 from table_publish.llm.licenses import common_licenses, license_digests, scan_licenses
 from tests.llm.corpora import ODD_ROWS, corpus, numbered, prose
 from tests.support import bag, frame
@@ -47,6 +47,29 @@ def test_every_license_is_found_however_it_is_wrapped(spark):
     assert [row.licenses for row in found.collect()] == [[name] for name, _ in cases]
 
 
+def test_long_licenses_are_found_by_their_entire_text(spark):
+    texts = long_texts()
+    assert {"Apache-2.0", "CC0-1.0", "GPL-3.0-only", "LGPL-3.0-only", "MPL-2.0"} <= texts.keys()
+    cases = [(text, [name], True) for name, text in texts.items()]
+    cases += [(f"{prose(1, 9)}\n\n{text}\n\n{prose(2, 9)}", ids, False) for text, ids, _ in cases]
+    cases += [(texts["Apache-2.0"].partition("APPENDIX: How")[0], ["Apache-2.0"], True)]
+    found = scan_licenses(corpus(spark, numbered([case[0] for case in cases]))).orderBy("doc_id")
+    assert [row[1:3] for row in found.collect()] == [case[1:] for case in cases]
+
+
+def test_several_paragraphs_are_found_among_other_text(spark):
+    apache, gpl = TEXTS["Apache-2.0"], TEXTS["GPL-3.0-or-later"]
+    cases = [
+        (apache.replace("\n", "\n# "), ["Apache-2.0"]),
+        (f"{prose(1, 30)}\n\n\n{gpl}\n{MIT}", ["GPL-3.0-or-later", "MIT"]),
+        (BSD.replace("Redistribution and", "Re-\n\ndistribution\n\nand"), ["BSD-3-Clause"]),
+        (apache.replace("may not use", "may now use"), []),
+    ]
+    texts = [f"{text}\n\n{prose(2, 30)}" for text, _ in cases]
+    found = scan_licenses(corpus(spark, numbered(texts))).orderBy("doc_id")
+    assert [row[1:3] for row in found.collect()] == [(ids, False) for _, ids in cases]
+
+
 def test_no_wording_stands_for_two_licenses(spark):
     assert license_digests(common_licenses(spark)).where("size(license_ids) != 1").isEmpty()
 
