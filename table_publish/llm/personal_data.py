@@ -100,14 +100,15 @@ class Policy:
     """What is protected, and how much a term may disclose of it.
 
     A term is a run of letters, in any case. It is near a mention if it is among the `reach` terms
-    on either side, short of the next mention. That must be so in `min_documents` documents before
-    it counts, since one meeting is no evidence. Generalising keeps `stem_letters` letters.
+    on either side, short of the next mention. That must be so at `min_meetings` mentions, in one
+    document or in several, before it counts, since one meeting is no evidence. Generalising keeps
+    `stem_letters` letters.
     """
 
     kinds: Sequence[Kind] = BASE_KINDS
     max_disclosure: float = 0.95
     reach: int = 8
-    min_documents: int = 2
+    min_meetings: int = 2
     stem_letters: int = 3
 
     def mentions(self, text: Column) -> Column:
@@ -148,9 +149,10 @@ def revealing_terms(documents: DataFrame, policy: Policy = Policy()) -> DataFram
 
     near = checkpoint(_neighbours(texts, policy))
     entity_uses = near.groupBy("entity").agg(F.count("*").alias("near_entity"))
-    together = near.select("entity", "key", forms).groupBy("entity", "form")
-    together = together.agg(F.count("*").alias("both"), F.count_distinct("key").alias("documents"))
-    evident = together.where(F.col("documents") >= policy.min_documents)
+    meetings = F.count_distinct("key", "mention").alias("meetings")
+    together = near.select("entity", "key", "mention", forms).groupBy("entity", "form")
+    together = together.agg(F.count("*").alias("both"), meetings)
+    evident = together.where(F.col("meetings") >= policy.min_meetings)
     counted = lookup(lookup(evident, entity_uses, ["entity"]), form_uses, ["form"])
 
     information = -F.log(F.least(F.col("near_entity") / all_uses, F.lit(1.0)))
@@ -177,14 +179,15 @@ def _terms(rows: DataFrame, words: Column) -> DataFrame:
 
 
 def _neighbours(texts: DataFrame, policy: Policy) -> DataFrame:
-    """List `key`, `entity` and `term` for each use of a term near a mention."""
+    """List `key`, `entity` and `term` for each use of a term near a numbered `mention`."""
     text = F.col("text")
 
     def around(mentions: Column, between: Column) -> Column:
         def context(mention: Column, at: Column) -> Column:
             sides = F.reverse(between[at]), between[at + 1]
             words = F.concat(*(F.slice(side, 1, policy.reach) for side in sides))
-            return F.struct(mention["entity"].alias("entity"), words.alias("words"))
+            entity = mention["entity"].alias("entity")
+            return F.struct(entity, at.alias("mention"), words.alias("words"))
 
         return F.transform(mentions, context)
 

@@ -73,6 +73,15 @@ def test_terms_that_give_an_entity_away_are_generalised_or_removed(spark):
     ]
 
 
+def test_meetings_within_one_document_are_evidence_but_repeated_rows_are_not(spark):
+    filler = " and" * 10
+    texts = [f"Zzyzx ann@example.org{filler} " * 3, "Quillon bob@example.org", filler * 100]
+    documents = corpus(spark, numbered(texts) + numbered(texts)[1:2])
+    assert revealing_terms(documents).collect() == [("zzyzx", 1, "[REMOVED]")]
+    found = [row.sanitised_text for row in sanitise(documents).orderBy("doc_id").collect()]
+    assert found == [f"[REMOVED] [EMAIL]{filler} " * 3, *["Quillon [EMAIL]"] * 2, texts[2]]
+
+
 def test_listed_phrases_are_protected_also_without_a_broadcast(spark, monkeypatch):
     monkeypatch.setattr("table_publish.llm.personal_data._BROADCAST_BYTES", 0)
     texts = ["Blue (Pox) needs zorvex", "zorvex for blue (pox)", "needs for ablue (pox)"]
