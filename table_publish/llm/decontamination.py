@@ -51,6 +51,7 @@ from table_publish.storage import checkpoint
 
 _MATCHES = "array<struct<item_id: bigint, alignment_score: int, similarity: double>>"
 _NON_ASCII_PUNCTUATION = r"[^\x00-\x7F\p{L}\p{M}\p{N}]"
+_UNSPACED_LETTER = r"[\p{IsHan}\p{IsHira}\p{IsKana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]"
 
 # The size of the filter that keeps most words outside the benchmark from being counted one by one.
 _WORD_SLOTS = 2**22
@@ -71,7 +72,10 @@ class LeakRule:
 
     The similarity is the alignment's score over that of a perfect copy. A passage leaks an item
     from `min_similarity` upwards, or when it scores as much as `sure_words` copied words. One that
-    scores less than `least_words` copied words never does, so a shorter item is never found.
+    scores less than `least_words` copied words never does, unless it is a whole, shorter item.
+
+    Such an item is found word for word, if its words together have `seed_bits` of surprise. In
+    scripts without spaces a whole clause is one word, so there `sure_words` letters also suffice.
 
     Seeds are chosen for the whole benchmark at once. Tasks then hold it in blocks of at most
     `block_bytes` and one item. Each block takes one scan of the corpus, and their size changes no
@@ -86,7 +90,8 @@ class LeakRule:
     block_bytes: int = 8 * 2**20
 
     def required_score(self, item_words: np.ndarray) -> np.ndarray:
-        return MATCH * np.clip(self.min_similarity * item_words, self.least_words, self.sure_words)
+        words = np.clip(self.min_similarity * item_words, self.least_words, self.sure_words)
+        return MATCH * np.where(item_words < self.least_words, item_words, words)
 
 
 def find_leaks(
@@ -277,11 +282,15 @@ def _seeded_items(documents: DataFrame, benchmark: DataFrame, rule: LeakRule) ->
     """
     items = benchmark.select(F.col("item_id").cast("long"), _valid_text()).distinct()
     tokens = per_text(_token_lists, "array<bigint>", F.col("text")).alias("tokens")
-    items = items.select("item_id", F.octet_length("text").alias("bytes"), tokens)
+    unspaced = F.regexp_count("text", F.lit(_UNSPACED_LETTER)).alias("unspaced")
+    items = items.select("item_id", F.octet_length("text").alias("bytes"), unspaced, tokens)
     items = items.withColumns({"item": F.monotonically_increasing_id(), "size": F.size("tokens")})
-    items = checkpoint(items.where(F.col("size") >= rule.least_words))
+    items = checkpoint(items)
     words = items.select("*", F.posexplode("tokens").alias("place", "token")).drop("tokens")
-    seeded = _with_seeds(_with_surprise(words, documents), rule)
+    is_long = (F.col("size") >= rule.least_words) | (F.col("unspaced") >= rule.sure_words)
+    is_rare = F.sum("bits").over(Window.partitionBy("item")) >= rule.seed_bits
+    words = _with_surprise(words, documents).withColumn("is_telling", is_long | is_rare)
+    seeded = _with_seeds(words.where("is_telling"), rule)
     in_order = F.sort_array(F.collect_list(F.struct("place", "token", "seed_length")))
     return seeded.groupBy("item", "item_id", "bytes").agg(in_order.alias("words"))
 

@@ -103,6 +103,17 @@ def test_boilerplate_of_many_items_is_judged_like_any_text(spark, block_bytes, w
     assert bag(found) == bag(all_leaks_by_brute_force(texts, items))
 
 
+def test_short_items_are_found_whole_unless_chance_explains_them(spark):
+    # The items are made up for the test.
+    items = ["zorvex quillon", "blen draskit e vorl", "e i", "三只蓝色的猫一共吃了多少条小鱼"]
+    copies = ["Zorvex, quillon!", items[1], items[2], f"问：{items[3]}？"]
+    others = ["quillon zorvex", "blen draskit e", "blen draskit o e vorl"]
+    rows = numbered([f"{prose(n, 4_000)} {text} o" for n, text in enumerate(copies + others)])
+    documents, benchmark = corpus(spark, rows), frame(spark, list(enumerate(items)), ITEM_COLUMNS)
+    assert bag(find_leaks(documents, benchmark)) == bag([(0, 0, 4, 1), (1, 1, 8, 1), (3, 3, 2, 1)])
+    assert bag(drop_contaminated(documents, benchmark)) == bag([rows[2], *rows[4:]])
+
+
 def test_a_passage_that_many_items_share_leaks_them_all(spark):
     passage, problem = prose(1, 200), f"{prose(2, 15)} {{}} {prose(3, 15)}"
     items = [f"{passage} {prose(10 + n, 15)}" for n in range(25)]
