@@ -33,6 +33,16 @@ def lookup(
     return joined.selectExpr(*map(quote, rows.columns + added))
 
 
+def shuffled_lookup(
+    rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join as `lookup` does, but never by a broadcast, which passes one side through the driver.
+
+    Spark judges stored rows by the size of their files, in which millions of ids look small.
+    """
+    return lookup(rows, other.hint("merge"), keys, how)
+
+
 def with_preceding(
     rows: DataFrame,
     keys: Sequence[str],

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from table_publish.functions.parameters import parameter
-from table_publish.operators.skew import lookup
+from table_publish.operators.skew import shuffled_lookup
 from table_publish.plans.runs import target_name
 from table_publish.plans.walks import longest_paths, reachable
 from table_publish.storage import checkpoint
@@ -24,11 +24,12 @@ def order_in_waves(tables: DataFrame, lineage: DataFrame) -> DataFrame:
     is no such length: those tables are `blocked` and have no wave.
     """
     ids = tables.select("table_id")
-    links = lookup(_links(lineage), ids, ["table_id"], "semi")
-    links = lookup(links, ids.toDF("upstream_id"), ["upstream_id"], "semi")
+    links = shuffled_lookup(_links(lineage), ids, ["table_id"], "semi")
+    links = shuffled_lookup(links, ids.toDF("upstream_id"), ["upstream_id"], "semi")
     waves = longest_paths(ids.selectExpr("table_id AS node", "0 AS value"), links)
     waves = waves.selectExpr("node AS table_id", "length AS wave")
-    return ids.join(waves, "table_id", "left").withColumn("blocked", F.isnull("wave"))
+    placed = shuffled_lookup(ids, waves, ["table_id"], "left")
+    return placed.withColumn("blocked", F.isnull("wave"))
 
 
 def find_stale_targets(runs: DataFrame, lineage: DataFrame, partitions: DataFrame) -> DataFrame:
@@ -41,7 +42,8 @@ def find_stale_targets(runs: DataFrame, lineage: DataFrame, partitions: DataFram
         .agg(F.max(F.struct("started_at", "run_id", "table_id")).alias("last"))
         .selectExpr("target_name", "last.table_id", "last.started_at AS exported_at")
     )
-    return lookup(exports, sum_up_inputs(exports, lineage, partitions), ["table_id"]).selectExpr(
+    inputs = sum_up_inputs(exports, lineage, partitions)
+    return shuffled_lookup(exports, inputs, ["table_id"]).selectExpr(
         "*", "(newest_data_at > exported_at) IS TRUE AS stale"
     )
 
@@ -62,17 +64,18 @@ def sum_up_inputs(roots: DataFrame, lineage: DataFrame, partitions: DataFrame) -
     newest = partitions.groupBy("table_id").agg(F.max("created_at").alias("created_at"))
     ids = roots.select("table_id").distinct()
     tables = ids.union(links.selectExpr("explode(array(table_id, upstream_id))")).distinct()
-    tables = checkpoint(tables.join(newest, "table_id", "left"))
+    tables = checkpoint(shuffled_lookup(tables, newest, ["table_id"], "left"))
 
     sole = links.groupBy("table_id").agg(F.min("upstream_id"), F.count("*").alias("links"))
     chains = longest_paths(tables.toDF("node", "value"), sole.where("links = 1").drop("links"))
-    chains = ids.join(chains.withColumnRenamed("node", "table_id"), "table_id", "left").selectExpr(
+    chains = chains.withColumnRenamed("node", "table_id")
+    chains = shuffled_lookup(ids, chains, ["table_id"], "left").selectExpr(
         "table_id AS root",
         "coalesce(end, table_id) AS table_id",
         "zeroifnull(length) AS length",
         "value",
     )
-    shared = checkpoint(lookup(chains, _sum_up(chains, links, tables), ["table_id"]))
+    shared = checkpoint(shuffled_lookup(chains, _sum_up(chains, links, tables), ["table_id"]))
 
     # Where the end lies on a cycle, its inputs may include a part of the chain.
     overlaps = F.expr("length > 0 AND on_cycle")
@@ -99,12 +102,14 @@ def _sum_up(roots: DataFrame, links: DataFrame, tables: DataFrame) -> DataFrame:
     shared = (reachable(shared, links) if hubs else shared).selectExpr("hubs", "node AS input_id")
 
     # A root lies on a cycle if one of its own inputs is built from it, or if it is behind its hubs.
-    closing = lookup(own, links.toDF("input_id", "table_id"), ["input_id", "table_id"], "semi")
-    behind = lookup(reached, shared.toDF("hubs", "table_id"), ["hubs", "table_id"], "semi")
+    links_back = links.toDF("input_id", "table_id")
+    closing = shuffled_lookup(own, links_back, ["input_id", "table_id"], "semi")
+    behind = shuffled_lookup(reached, shared.toDF("hubs", "table_id"), ["hubs", "table_id"], "semi")
     cyclic = closing.select("table_id").union(behind.select("table_id"))
 
-    own = lookup(lookup(own, reached, ["table_id"], "left"), shared, ["hubs", "input_id"], "anti")
-    behind_hubs = lookup(reached, _count_and_newest(shared, "hubs", tables), ["hubs"])
+    own = shuffled_lookup(own, reached, ["table_id"], "left")
+    own = shuffled_lookup(own, shared, ["hubs", "input_id"], "anti")
+    behind_hubs = shuffled_lookup(reached, _count_and_newest(shared, "hubs", tables), ["hubs"])
     return (
         _count_and_newest(own, "table_id", tables)
         .unionByName(behind_hubs.drop("hubs"))
@@ -131,7 +136,7 @@ def _hubs(lineage: DataFrame) -> list[int]:
 
 def _count_and_newest(inputs: DataFrame, by: str, tables: DataFrame) -> DataFrame:
     return (
-        lookup(inputs, tables.toDF("input_id", "newest"), ["input_id"], "left")
+        shuffled_lookup(inputs, tables.toDF("input_id", "newest"), ["input_id"], "left")
         .groupBy(by)
         .agg(F.count("*").alias("input_count"), F.max("newest").alias("newest_data_at"))
     )

@@ -3,7 +3,8 @@
 A step writes only the rows that are new or still open, to the shared folder. So plans stay short,
 and a lost executor costs one step at most. Steps double in length wherever nodes have few links,
 so a chain of a thousand takes about ten. A hub is never jumped over, since that would pair its
-links, but it slows down no other part of the graph.
+links, but it slows down no other part of the graph. Both sides of every join grow with the graph,
+so none is broadcast.
 """
 
 from __future__ import annotations
@@ -11,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from table_publish.operators.skew import lookup
+from table_publish.operators.skew import shuffled_lookup
 from table_publish.storage import checkpoint, scratch_tables
 
 # A node with at most this many links may be jumped over.
@@ -28,7 +29,7 @@ def longest_paths(nodes: DataFrame, links: DataFrame) -> DataFrame:
     nothing = F.lit(None).cast(links.schema["next"].dataType)
     totals = ["length", "end", "value"]
     with scratch_tables(nodes.sparkSession) as store:
-        paths = lookup(nodes, links, ["node"], "left").withColumns(
+        paths = shuffled_lookup(nodes, links, ["node"], "left").withColumns(
             {"length": F.isnotnull("next").cast("int"), "end": F.nvl2("next", nothing, "node")}
         )
         settled = paths.limit(0)
@@ -43,7 +44,8 @@ def longest_paths(nodes: DataFrame, links: DataFrame) -> DataFrame:
             onward = F.struct("next", *totals).alias("onward")
             jumps = settled.unionByName(thin).select(F.col("node").alias("next"), onward)
             # Only around a cycle can a length overflow, and there it is never reported.
-            jumped = lookup(paths.where("links > 0"), jumps, ["next"], "left").selectExpr(
+            moving = paths.where("links > 0")
+            jumped = shuffled_lookup(moving, jumps, ["next"], "left").selectExpr(
                 "node",
                 "nvl2(onward, onward.next, next) AS next",
                 "zeroifnull(try_add(length, zeroifnull(onward.length))) AS length",
@@ -60,16 +62,25 @@ def reachable(starts: DataFrame, links: DataFrame) -> DataFrame:
         found = frontier = store(starts.distinct())
         all_steps = longest = store(links.toDF("node", "next"))
         while not frontier.isEmpty():
-            moved = lookup(frontier, all_steps, ["node"]).withColumn("node", F.col("next"))
-            frontier = store(moved.select(starts.columns).subtract(found))
+            moved = shuffled_lookup(frontier, all_steps, ["node"]).withColumn("node", F.col("next"))
+            frontier = store(_new_rows(moved.select(starts.columns), found))
             found = found.union(frontier)
             if not longest.isEmpty():
                 thin = _with_link_counts(longest).where(F.col("links") <= _FEW_LINKS).drop("links")
-                doubled = lookup(thin.toDF("node", "via"), thin.toDF("via", "next"), ["via"])
+                first, second = thin.toDF("node", "via"), thin.toDF("via", "next")
+                doubled = shuffled_lookup(first, second, ["via"])
                 longest = store(doubled.drop("via").where("node != next").distinct())
                 all_steps = all_steps.union(longest)
         return checkpoint(found)
 
 
+def _new_rows(rows: DataFrame, known: DataFrame) -> DataFrame:
+    """Keep each row once, unless it is `known`. Unlike `subtract`, this broadcasts nothing."""
+    both = rows.selectExpr("*", "true AS _is_new").union(known.selectExpr("*", "false"))
+    judged = both.groupBy(rows.columns).agg(F.every("_is_new").alias("_is_new"))
+    return judged.where("_is_new").drop("_is_new")
+
+
 def _with_link_counts(steps: DataFrame) -> DataFrame:
-    return lookup(steps, steps.groupBy("node").agg(F.count("next").alias("links")), ["node"])
+    counts = steps.groupBy("node").agg(F.count("next").alias("links"))
+    return shuffled_lookup(steps, counts, ["node"])

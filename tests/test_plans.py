@@ -14,9 +14,9 @@ from pyspark.sql import DataFrameWriter
 
 from table_publish.errors import SettingError
 from table_publish.plans.durations import DEFAULT_SECONDS, DurationModel
-from table_publish.plans.lineage import inputs_of, order_in_waves, sum_up_inputs
+from table_publish.plans.lineage import find_stale_targets, inputs_of, order_in_waves, sum_up_inputs
 from table_publish.storage import shared_folder
-from tests.support import bag, frame, stages
+from tests.support import bag, executed_plan, frame, stages
 
 LINKS = "table_id bigint, upstream_id bigint"
 RUNS = (
@@ -131,6 +131,27 @@ def test_a_deep_chain_with_a_hub_takes_few_steps_and_leaves_no_files(spark, writ
     assert not list(Path(urlparse(shared_folder(spark)).path).glob("scratch/*"))
 
 
+def test_stale_targets_are_found_without_broadcasting_the_lineage(spark, monkeypatch):
+    plans, kind = [], type(spark.range(0))
+    write, keep = kind.write.fget, kind.checkpoint
+
+    def noted(rows):
+        plans.append(executed_plan(rows.select("*")))
+        return rows
+
+    monkeypatch.setattr(kind, "write", property(lambda rows: write(noted(rows))))
+    monkeypatch.setattr(kind, "checkpoint", lambda rows: keep(noted(rows)))
+    exported, created = datetime(2024, 1, 1), datetime(2024, 1, 2)
+    run = (1, 1, None, exported, exported, "ok", None, None, "mart", "sales")
+    found = find_stale_targets(
+        frame(spark, [run], f"{RUNS}, target_schema string, target_table string"),
+        frame(spark, [(1, 2), (2, 3), (2, 4), (3, 5), (4, 5)], LINKS),
+        frame(spark, [(5, created)], "table_id bigint, created_at timestamp_ntz"),
+    )
+    assert bag(noted(found)) == bag([("mart.sales", 1, exported, 5, created, True)])
+    assert len(plans) > 5 and not any("BroadcastExchange" in plan for plan in plans)
+
+
 def test_the_links_into_and_out_of_a_hub_are_never_paired(spark):
     tables = spark.range(-200_000, 200_001).toDF("table_id")
     links = tables.selectExpr("greatest(table_id, 0)", "least(table_id, 0)")
