@@ -73,7 +73,7 @@ def publish(
     Args:
         keep_staging: leave the staging table of a refresh in place, for inspection.
         audit: a check of the staged rows that a refresh must pass, or raise `AuditFailed`.
-        balance: shuffle the rows evenly over the target's writers. Not needed for a plain scan.
+        balance: spread the rows evenly over the target's writers. Not needed for a plain scan.
     """
     started = time.monotonic()
     rows = prepare(source, target, types, match)

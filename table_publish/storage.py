@@ -49,6 +49,16 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return kept
 
 
+@contextmanager
+def scratch_folder(spark: SparkSession) -> Iterator[str]:
+    """Name a new folder within the shared one, and remove it when the block ends."""
+    folder = new_folder(f"{shared_folder(spark)}/scratch")
+    try:
+        yield folder
+    finally:
+        remove_own_folder(spark, folder)
+
+
 @contextmanager
 def scratch_tables(
     spark: SparkSession, rows_per_file: int = 0
@@ -57,17 +67,15 @@ def scratch_tables(
 
     The files lie in a new folder within the shared one, which is removed when the block ends.
     """
-    folder, numbers = new_folder(f"{shared_folder(spark)}/scratch"), count()
+    numbers = count()
 
     def store(rows: DataFrame) -> DataFrame:
         path = f"{folder}/{next(numbers)}"
         rows.write.option("maxRecordsPerFile", rows_per_file).parquet(path)
         return spark.read.schema(rows.schema).parquet(path)
 
-    try:
+    with scratch_folder(spark) as folder:
         yield store
-    finally:
-        remove_own_folder(spark, folder)
 
 
 def new_folder(parent: str) -> str:
@@ -104,6 +112,13 @@ def subfolders(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in found if status.isDirectory())
 
 
+def file_sizes(spark: SparkSession, folder: str, suffix: str) -> dict[str, int]:
+    """Give the bytes of each file directly within `folder` whose name ends in `suffix`, by path."""
+    file_system, path = _locate(spark, folder)
+    found = {status.getPath().getName(): status.getLen() for status in file_system.listStatus(path)}
+    return {f"{folder}/{name}": size for name, size in found.items() if name.endswith(suffix)}
+
+
 def full_path(spark: SparkSession, path: str) -> str:
     """Write a path as a URI. A catalog would take a relative one to lie in a schema's folder."""
     file_system, located = _locate(spark, path)

@@ -11,7 +11,7 @@ No load removes files that were ever published, since a reader may still be at w
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from dataclasses import dataclass
 from functools import cached_property
 from posixpath import basename
@@ -206,8 +206,9 @@ class CatalogTarget(Target):
         if partitioning.keys and balance and self.max_writers is None:
             # Without this, each task opens a file in each partition. Hot partitions are split.
             rows = rows.hint("rebalance", *map(column, partitioning.keys))
-        for wave in in_waves(rows, self.max_writers, balance):
-            wave.write.insertInto(table.name)
+        with closing(in_waves(rows, self.max_writers, balance)) as waves:
+            for wave in waves:
+                wave.write.insertInto(table.name)
         if not table.exists() or basename(table.entry().folder) != basename(folder):
             raise TargetBusy(f"another load took over {table.name} during this one")
 

@@ -3,15 +3,25 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from table_publish.errors import SettingError
+from table_publish.storage import file_sizes, scratch_folder, subfolders
 from table_publish.targets.base import DEFAULT_WRITERS
 
 WRITERS_SETTING = "spark.table_publish.max_writers"
 
+# A writer's share is stored in files of at most this many rows. One task takes about this many
+# bytes of them.
+_ROWS_PER_FILE = 500_000
+_BYTES_PER_TASK = 64 * 2**20
+
+_WRITER = "publish_writer"
+
 
 def writer_limit(spark: SparkSession) -> int:
     """Tell how many tasks may write to a target at a time: 5, unless the session says otherwise."""
@@ -24,19 +34,47 @@ def in_waves(rows: DataFrame, max_writers: int | None, balance: bool) -> Iterato
     Without `balance`, the tasks are those that `rows` has anyway, such as one per input split.
     Nothing is shuffled, and a lost executor costs one such task, however large the table is.
 
-    With `balance`, rows are dealt out in turn to exactly `max_writers` tasks. Their shares are even
-    whatever the skew, and the work before the write runs on the whole cluster.
+    With `balance`, rows are dealt out in turn to exactly `max_writers` writers. Their shares are
+    even whatever the skew, and the work before the write runs on the whole cluster. Each wave holds
+    a bounded portion of every share, and can be read until the iterator ends or is closed.
     """
     if max_writers is None:
         yield rows
     elif max_writers < 1:
         raise SettingError(f"max_writers must be at least 1, not {max_writers}")
     elif balance:
-        yield rows.repartition(max_writers)
+        yield from _by_shares(rows, max_writers)
     else:
         yield from _by_partitions(rows, max_writers)
 
 
+def _by_shares(rows: DataFrame, writers: int) -> Iterator[DataFrame]:
+    """Store each writer's share in a folder of its own, and select a few of its files at a time."""
+    spark = rows.sparkSession
+
+    def read(paths: list[str]) -> DataFrame:
+        return spark.read.schema(rows.schema).parquet(*paths)
+
+    # The id's lower 33 bits count a task's rows. Each task begins with another writer.
+    turn = F.monotonically_increasing_id() % 2**33 + F.spark_partition_id()
+    dealt = rows.select("*", (turn % writers).alias(_WRITER))
+    with scratch_folder(spark) as folder:
+        dealt.write.option("maxRecordsPerFile", _ROWS_PER_FILE).partitionBy(_WRITER).parquet(folder)
+        names = subfolders(spark, folder)
+        shares = [file_sizes(spark, f"{folder}/{name}", ".parquet") for name in names]
+        for wave in _portions(shares):
+            # Without the scan of no files, Spark would unite the single partitions into one task.
+            yield reduce(DataFrame.union, (read(paths).coalesce(1) for paths in wave), read([]))
+
+
+def _portions(shares: list[dict[str, int]]) -> list[list[list[str]]]:
+    """List by wave the files of each share, so that every writer takes part in every wave."""
+    largest = max((sum(sizes.values()) for sizes in shares), default=1)
+    waves = min([-(-largest // _BYTES_PER_TASK), *map(len, shares)])
+    by_size = [sorted(sizes, key=sizes.get) for sizes in shares]
+    return [[paths[wave::waves] for paths in by_size] for wave in range(waves)]
+
+
 def _by_partitions(rows: DataFrame, count: int) -> Iterator[DataFrame]:
     """Select the partitions a few at a time. A filter would still start a task for every one."""
     spark, jvm = rows.sparkSession, rows.sparkSession._jvm

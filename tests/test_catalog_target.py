@@ -31,8 +31,9 @@ from table_publish.errors import (
     TargetBusy,
     UnsupportedTarget,
 )
+from table_publish.jobs.read_back import rows_by_writer
 from table_publish.sources.catalog import describe
-from table_publish.storage import remove_own_folder
+from table_publish.storage import remove_own_folder, shared_folder, subfolders
 from table_publish.targets.catalog_tables import Table
 from table_publish.targets.writers import in_waves
 from tests.support import bag, frame, settings, stages
@@ -390,6 +391,21 @@ def test_a_plain_scan_is_written_in_waves_of_five_bounded_tasks(spark, schema):
     assert bag(target.read()) == bag(spark.range(1_200))
 
 
+def test_large_shares_are_written_evenly_in_waves_of_bounded_tasks(spark, schema, monkeypatch):
+    monkeypatch.setattr("table_publish.targets.writers._ROWS_PER_FILE", 500, raising=False)
+    monkeypatch.setattr("table_publish.targets.writers._BYTES_PER_TASK", 10_000, raising=False)
+    uneven = spark.range(0, 20_000, 1, 1).union(spark.range(20_000, 20_030, 1, 3))
+    rows, target = uneven.selectExpr("xxhash64(id) AS id"), CatalogTarget(spark, schema, "t")
+    with stages(spark) as ran:
+        publish(rows, target)
+    files = Counter(spark.table(target.name()).select("_metadata.file_name").collect())
+    assert max(files.values()) <= 1_500
+    assert ran == [4] + [5] * (len(files) // 5)
+    assert bag(rows_by_writer(target)) == bag((writer_no, 4_006) for writer_no in range(1, 6))
+    assert bag(target.read()) == bag(rows)
+    assert not subfolders(spark, f"{shared_folder(spark)}/scratch")
+
+
 def test_the_limit_of_writers_may_be_absent_but_not_zero(spark):
     rows = spark.range(0, 100, 1, 20)
     assert list(in_waves(rows, None, balance=True)) == [rows]
