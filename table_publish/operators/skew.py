@@ -12,6 +12,10 @@ from table_publish.storage import checkpoint
 
 _PRECEDING = (Window.unboundedPreceding, -1)
 
+# A key is hot if its bucket, one of this many, exceeds the mean by more than this many rows.
+_BUCKETS = 1024
+_HOT_ROWS = 100_000
+
 # By new column, the aggregate function and the column that it aggregates.
 _Totals = Mapping[str, tuple[Callable[[str], Column], str]]
 
@@ -43,6 +47,14 @@ def shuffled_lookup(
     return lookup(rows, other.hint("merge"), keys, how)
 
 
+def has_hot_key(rows: DataFrame, keys: Sequence[str]) -> bool:
+    """Tell whether some key has too many rows for one task. Only a few counts are shuffled."""
+    sizes = rows.groupBy(F.pmod(F.hash(*map(quote, keys)), _BUCKETS)).count()
+    return sizes.selectExpr(
+        f"(max(count) - sum(count) / {_BUCKETS} > {_HOT_ROWS}) IS TRUE"
+    ).first()[0]
+
+
 def with_preceding(
     rows: DataFrame,
     keys: Sequence[str],

@@ -17,13 +17,13 @@ from functools import cached_property
 from posixpath import basename
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from table_publish.errors import SettingError, TargetBusy, UnsupportedTarget
 from table_publish.functions.names import column, quote
 from table_publish.functions.partition_specs import piece_value
-from table_publish.operators.skew import lookup
+from table_publish.operators.skew import has_hot_key, lookup, shuffled_lookup
 from table_publish.storage import new_folder
 from table_publish.targets import retention
 from table_publish.targets.base import DEFAULT_WRITERS, Role, Target
@@ -34,6 +34,9 @@ from table_publish.targets.writers import in_waves
 # Rows for up to this many partitions are not shuffled first: each task writes a file in each.
 _FEW_PARTS = 8
 
+# More keys than this are never broadcast, however small their files are.
+_FEW_KEYS = 500_000
+
 
 @dataclass(frozen=True)
 class CatalogTarget(Target):
@@ -129,11 +132,16 @@ class CatalogTarget(Target):
         touched, exists = partitioning.parts_of(keys), main.exists()
         is_partial = exists and touched is not None
         replaced = main.parts_among(partitioning.keys, touched) if is_partial else None
+        balance = self.max_writers is None and (touched is None or len(touched) > _FEW_PARTS)
         if exists and replaced != set() and not partitioning.is_by(keys.columns):
-            rows = _without(self._read_parts(partitioning, replaced), keys).unionByName(rows)
-        are_many = touched is None or len(touched) > _FEW_PARTS
+            held = self._read_parts(partitioning, replaced)
+            if is_partial and balance and _can_meet_in_ranges(held, keys):
+                kept = _without_in_ranges(held, keys, partitioning)
+                rows, balance = kept.unionByName(_by_partition(rows, partitioning)), False
+            else:
+                rows = _without(held, keys).unionByName(rows)
         try:
-            self.stage(rows, balance=are_many and self.max_writers is None)
+            self.stage(rows, balance)
             if is_partial:
                 if back_up:
                     self.back_up()
@@ -268,5 +276,34 @@ class CatalogTarget(Target):
 def _without(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """Drop the rows that match a row of `keys`. Within a struct, null matches null."""
     key = F.struct(*(column(name).alias(f"_{at}") for at, name in enumerate(keys.columns)))
-    kept = lookup(rows.withColumn("_key", key), keys.select(key.alias("_key")), ["_key"], "anti")
+    join = lookup if keys.isLocal() or keys.count() <= _FEW_KEYS else shuffled_lookup
+    kept = join(rows.withColumn("_key", key), keys.select(key.alias("_key")), ["_key"], "anti")
     return kept.drop("_key")
+
+
+def _can_meet_in_ranges(rows: DataFrame, keys: DataFrame) -> bool:
+    """A join suits listed keys, which it broadcasts, and a hot key, which only it can split."""
+    both = rows.select(*map(quote, keys.columns)).union(keys)
+    return not (keys.isLocal() or has_hot_key(both, keys.columns))
+
+
+def _without_in_ranges(rows: DataFrame, keys: DataFrame, partitioning: Partitioning) -> DataFrame:
+    """Drop the same rows as `_without`, in a shuffle that also gathers each partition's rows.
+
+    A join scatters them, so that writing them takes a second shuffle.
+    """
+    marked = rows.withColumn("_goes", F.lit(False)).unionByName(
+        keys.withColumn("_goes", F.lit(True)), allowMissingColumns=True
+    )
+    place = [column(name) for name in dict.fromkeys([*partitioning.keys, *keys.columns])]
+    return (
+        partitioning.arrange(marked)
+        .repartitionByRange(*place)
+        .withColumn("_goes", F.bool_or("_goes").over(Window.partitionBy(*place)))
+        .where("NOT _goes")
+        .drop("_goes", PART)
+    )
+
+
+def _by_partition(rows: DataFrame, partitioning: Partitioning) -> DataFrame:
+    return partitioning.arrange(rows).hint("rebalance", *map(column, partitioning.keys)).drop(PART)

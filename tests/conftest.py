@@ -6,13 +6,13 @@ import uuid
 from collections.abc import Callable, Iterator
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from table_publish import CatalogTarget, Database, DatabaseTarget, Target
 from table_publish.functions.names import literal
 from table_publish.targets.embedded import embedded_database
 from tests.odd_tables import write_odd_tables
-from tests.support import local_session
+from tests.support import local_session, settings
 
 
 @pytest.fixture(scope="session")
@@ -41,6 +41,20 @@ def schema(spark, tmp_path) -> str:
     return name
 
 
+@pytest.fixture
+def inserted(spark, monkeypatch) -> Iterator[list[DataFrame]]:
+    """Records the rows that are written to catalog tables, joined as large ones would be."""
+    frames, insert = [], DataFrameWriter.insertInto
+
+    def recording(writer: DataFrameWriter, name: str) -> None:
+        frames.append(writer._df)
+        insert(writer, name)
+
+    monkeypatch.setattr(DataFrameWriter, "insertInto", recording)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        yield frames
+
+
 @pytest.fixture(params=["catalog", "partitioned", "database"])
 def make_target(request, spark, schema, database) -> Callable[..., Target]:
     """Makes targets of each kind in turn. Only the partitioned kind heeds the expression."""

@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import math
 import os
+import re
 import uuid
 from collections import Counter
 from collections.abc import Iterable, Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from datetime import UTC, datetime
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -115,6 +117,18 @@ def executed_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def plan_of(rows: DataFrame) -> str:
+    """Return the plan of `rows` with each step's columns, without running it."""
+    with redirect_stdout(StringIO()) as text:
+        rows.explain("formatted")
+    return text.getvalue()
+
+
+def shuffles_of(rows: DataFrame, name: str) -> int:
+    """Count the shuffles in the plan of `rows` that carry the column `name`."""
+    return len(re.findall(rf"\) Exchange\nInput .*\b{name}#", plan_of(rows)))
+
+
 def _columns(table: pa.Table) -> list[tuple[str, str]]:
     return [(field.name, str(field.type).partition("[")[0]) for field in table.schema]
 

@@ -36,7 +36,7 @@ from table_publish.sources.catalog import describe
 from table_publish.storage import remove_own_folder, shared_folder, subfolders
 from table_publish.targets.catalog_tables import Table
 from table_publish.targets.writers import in_waves
-from tests.support import bag, frame, settings, stages
+from tests.support import bag, frame, plan_of, settings, shuffles_of, stages
 
 COLUMNS = "id bigint, mon string"
 OLD = [(1, "a"), (2, "b"), (3, "c")]
@@ -280,6 +280,31 @@ def test_rows_for_few_partitions_are_written_by_the_tasks_that_have_them(spark,
     assert ran == [6, 6]
 
 
+@pytest.mark.parametrize("partitioning", [{"partition_by": "mon"}, {"partition_expression": "mon"}])
+def test_rows_kept_in_many_partitions_are_shuffled_once(spark, schema, inserted, partitioning):
+    columns, months = "id int, note string, mon int", [None, *range(10)]
+    held = [(key, "old", mon) for key in (None, 1, 1, 2, 2, 3) for mon in months]
+    keys = [(key, mon) for key in (None, 1, 1, 4) for mon in months]
+    added = [(key, "new", mon) for key in (1, 4) for mon in months]
+    target = CatalogTarget(spark, schema, "t", None, **partitioning)
+    publish(frame(spark, held, columns), target)
+    target.replace(frame(spark, keys, "id int, MON int").coalesce(2), frame(spark, added, columns))
+    assert bag(target.read()) == bag([row for row in held if row[0] in (2, 3)] + added)
+    # One shuffle carries the held rows, and one the added ones.
+    assert shuffles_of(inserted[-1], "note") == 2
+    assert "Join" not in plan_of(inserted[-1])
+
+
+def test_a_hot_key_is_replaced_by_a_join_that_can_be_split(spark, schema, monkeypatch, inserted):
+    monkeypatch.setattr("table_publish.operators.skew._HOT_ROWS", 100)
+    target = CatalogTarget(spark, schema, "t", None, partition_expression="id div 2")
+    publish(spark.range(500).selectExpr("least(id, 20) AS id"), target)
+    keys = spark.range(0, 21, 2)
+    target.replace(keys, keys)
+    assert bag(target.read()) == bag(spark.range(21))
+    assert "Window" not in plan_of(inserted[-1])
+
+
 def test_a_backup_of_another_shape_is_replaced_but_never_restored(spark, schema):
     spark.sql(f"CREATE TABLE {schema}.backup_t USING parquet AS SELECT 1.5 AS other")
     target = CatalogTarget(spark, schema, "t")
