@@ -20,6 +20,12 @@ from table_publish.targets.base import Target
 _RANGES_PER_BATCH = 16
 _BATCHES_PER_CYCLE = 64
 
+# A batch is stored in files of at most this many rows, so that many tasks can share its reading.
+_ROWS_PER_FILE = 250_000
+
+# For a batch of up to this many rows, the one bit that tells whether each row won is broadcast.
+_BROADCAST_BITS = 2**27
+
 
 def upsert(
     source: DataFrame,
@@ -125,43 +131,46 @@ class RevisionMerge:
         """
         self.target.recover()
         self.voided.recover()
-        best = F.max_by(F.struct(*map(quote, batch.columns)), self._rank(batch)).alias("_row")
-        with scratch_tables(batch.sparkSession) as store:
-            return self._merge(store(batch.groupBy(quote(self.key)).agg(best).select("_row.*")))
+        with scratch_tables(batch.sparkSession, _ROWS_PER_FILE) as store:
+            offers = store(batch.select("*", F.monotonically_increasing_id().alias("_row_no")))
+            return self._merge(offers, store(self._decide(offers)))
 
-    def _merge(self, offers: DataFrame) -> DataFrame:
-        """Merge a batch that has been reduced to its best row for each key."""
+    def _merge(self, offers: DataFrame, decisions: DataFrame) -> DataFrame:
+        """Carry out the decisions on a stored batch, whose rows are numbered by `_row_no`."""
         key, revision = quote(self.key), quote(self.revision)
-        decisions = checkpoint(self._decide(offers))
+        change_kind = f"""
+            CASE WHEN _after.live != _was_live THEN if(_was_live, 'deleted', 'inserted')
+                 WHEN _was_live AND _after.rank.{revision} > _before.rank.{revision} THEN 'updated'
+                 ELSE 'none' END AS change_kind
+        """
+        changes = checkpoint(decisions.selectExpr(key, f"_after.rank.{revision}", change_kind))
 
         # Cancellations are recorded first: the target must never be the only trace of one.
         cancelled = decisions.where("_wins AND NOT _after.live")
         self.voided.replace(cancelled.select(key), cancelled.select(key, "_after.rank.*"))
 
-        winners = offers.join(decisions.where("NOT (_wins AND _after.live)"), self.key, "anti")
+        winners = _rows_at(offers, decisions.where("_wins AND _after.live").select("_after.row_no"))
         changed = decisions.where("if(_after.live, _wins, _was_live)").select(key)
         with conversion_errors():
             self.target.replace(changed, prepare(winners, self.target, self.types, Match.NAME))
-
-        change_kind = f"""
-            CASE WHEN _after.live != _was_live THEN if(_was_live, 'deleted', 'inserted')
-                 WHEN _was_live AND _after.rank.{revision} > _before.rank.{revision} THEN 'updated'
-                 ELSE 'none' END
-        """
-        return decisions.selectExpr(key, f"_after.rank.{revision}", f"{change_kind} AS change_kind")
+        return changes
 
     def _decide(self, batch: DataFrame) -> DataFrame:
-        """Give each key of the batch its state, (rank, live), `_before` and `_after` the batch.
+        """Give each key of the batch its state, (rank, live, row_no), `_before` and `_after` it.
 
         `_wins` tells whether the batch has the winning row. Only keys and ranks are shuffled.
         """
         key = quote(self.key)
 
-        def states(rows: DataFrame, origin: str, live: str) -> DataFrame:
-            state = F.struct(self._rank(batch).alias("rank"), F.expr(live).alias("live"))
+        def states(rows: DataFrame, origin: str, live: str, row_no: str = "NULL") -> DataFrame:
+            state = F.struct(
+                self._rank(batch).alias("rank"),
+                F.expr(live).alias("live"),
+                F.expr(row_no).cast("bigint").alias("row_no"),
+            )
             return rows.select(key, F.lit(origin).alias("_origin"), state.alias("_state"))
 
-        known = states(batch, "batch", f"{quote(self.is_void)} IS NOT TRUE")
+        known = states(batch, "batch", f"{quote(self.is_void)} IS NOT TRUE", "_row_no")
         if self.target.exists():
             known = known.union(states(self.target.read_near(batch.select(key)), "target", "true"))
         if self.voided.exists():
@@ -185,6 +194,24 @@ class RevisionMerge:
         return F.struct(*(column(n).cast(batch.schema[n].dataType).alias(n) for n in names))
 
 
+def _rows_at(batch: DataFrame, numbers: DataFrame) -> DataFrame:
+    """Keep the rows of a stored batch whose `_row_no` is a `row_no` of `numbers`.
+
+    The numbers are packed into one bit a row, so that they can travel to the rows. Only a batch
+    for which even that is too much for a broadcast is shuffled to meet them.
+    """
+    masks = numbers.groupBy(F.expr("row_no div 64 AS _block")).agg(
+        F.expr("bit_or(shiftleft(1L, int(row_no % 64))) AS _mask")
+    )
+    strategy = "broadcast" if batch.count() <= _BROADCAST_BITS else "merge"
+    return (
+        batch.withColumn("_block", F.expr("_row_no div 64"))
+        .join(masks.hint(strategy), "_block")
+        .where("getbit(_mask, int(_row_no % 64)) = 1")
+        .drop("_block", "_mask", "_row_no")
+    )
+
+
 def key_ranges(batch: DataFrame, key: str, rows_per_range: int = 2_000_000) -> str:
     """Write a `partition_expression` that cuts an integer key into ranges, sized on a usual batch.
 
