@@ -21,13 +21,15 @@ from pyspark.sql import functions as F
 from table_publish.llm.documents import count_tokens, in_pieces, per_text, row_key, whole_text
 from table_publish.llm.hash_index import HashIndex
 from table_publish.llm.window_network import CLASSES, EDGE, NetworkShape, WindowNetwork
-from table_publish.llm.words import Words, as_lists, owners, reduce_segments, scramble
+from table_publish.llm.words import Words, as_lists, ranges, reduce_segments, scramble
 from table_publish.operators.skew import lookup
 from table_publish.storage import checkpoint
 
 Batches = Iterable[pa.RecordBatch]
 
 _SPELLINGS = CLASSES // 2
+_SPELLING_BITS = np.uint64(_SPELLINGS - 1)
+_SPELLING_OF_BYTES = (scramble(np.arange(2**16, dtype=np.uint64)) % _SPELLINGS).astype(np.uint16)
 _TRAINING_BATCH, _SCORING_BATCH = 4096, 8192
 _WEIGHTS_PER_ROW = 512
 _SUMS = "struct<n_tokens: bigint, log_likelihood: double, others: array<bigint>>"
@@ -130,13 +132,13 @@ def masked_examples(
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Return every token's context, class and hash, and the bounds between the texts."""
     tokens, bounds = _tokens(texts)
-    classes = (tokens % _SPELLINGS).astype(np.int16)
+    classes = (tokens & _SPELLING_BITS).astype(np.int16)
     places, keys = common.matches(tokens)
     classes[places] = _SPELLINGS + keys
-    places = np.arange(len(tokens)) + (owners(bounds) + 1) * reach
+    windows = ranges(bounds[:-1] + np.arange(len(texts)) * reach, np.diff(bounds))
     padded = np.full(len(tokens) + len(bounds) * reach, EDGE, np.int16)
-    padded[places] = classes
-    sides = [padded[places + step] for step in range(-reach, reach + 1) if step]
+    padded[reach:][windows] = classes
+    sides = [padded[step:].take(windows) for step in range(2 * reach + 1) if step != reach]
     return np.column_stack(sides), classes, tokens, bounds
 
 
@@ -144,9 +146,9 @@ def _sums(
     vocabulary: Vocabulary, shape: NetworkShape, weights: np.ndarray, texts: pa.Array
 ) -> pa.Array:
     contexts, classes, tokens, bounds = masked_examples(texts, vocabulary.common, shape.reach)
-    scores = -np.log(np.maximum(vocabulary.class_counts, 1))[classes]
+    scores = (-np.log(np.maximum(vocabulary.class_counts, 1))).take(classes)
     known, keys = vocabulary.known.matches(tokens)
-    scores[known] += vocabulary.log_uses[keys]
+    np.add.at(scores, known, vocabulary.log_uses.take(keys))
     network = WindowNetwork(shape, weights)
     for start in range(0, len(scores), _SCORING_BATCH):
         batch = slice(start, start + _SCORING_BATCH)
@@ -163,9 +165,9 @@ def _sums(
 def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Hash the tokens, with the class of their spelling in the lowest bits."""
     words = Words.of(pc.ascii_lower(texts))
-    outer_bytes = words.data[words.starts].astype(np.uint64) << 8 | words.data[words.ends - 1]
-    spelling = np.uint64(_SPELLINGS - 1)
-    return words.hashes() & ~spelling | scramble(outer_bytes) & spelling, words.bounds
+    first, last = words.data.take(words.starts), words.data.take(words.ends - 1)
+    spellings = _SPELLING_OF_BYTES.take(first.astype(np.uint16) << 8 | last)
+    return words.hashes() & ~_SPELLING_BITS | spellings, words.bounds
 
 
 def _uses_of_unknown(counts: DataFrame, max_tokens: int) -> int:
@@ -208,7 +210,7 @@ def _averaged_weights(
             examples += len(masked)
             for start in range(0, len(masked), _TRAINING_BATCH):
                 batch = masked[start : start + _TRAINING_BATCH]
-                slope = network.gradient(contexts[batch], classes[batch])
+                slope = network.gradient(contexts.take(batch, axis=0), classes.take(batch))
                 squares += slope * slope
                 network.values -= training.learning_rate * slope / np.sqrt(squares)
         if examples:

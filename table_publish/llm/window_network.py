@@ -19,6 +19,12 @@ CLASSES = GROUPS * GROUP_SIZE
 # The class of the places before a text's first token and after its last.
 EDGE = CLASSES
 
+# Steps that pass over their values many times take them in blocks that fit the processor's cache.
+_BLOCK_VALUES = 2**16
+
+# Products over this few examples are small enough for BLAS to take without copying their factors.
+_STRIP_EXAMPLES = 256
+
 
 class NetworkShape(NamedTuple):
     """The tokens seen on each side, and the sizes of an embedding and of the hidden layer."""
@@ -59,47 +65,72 @@ class WindowNetwork:
 
     def log_probabilities(self, contexts: np.ndarray, targets: np.ndarray) -> np.ndarray:
         """Score each target class, given a row of `contexts` with the classes around it."""
-        order, _, _, _, levels = self._forward(contexts, targets)
+        batch = _Batch(contexts, targets)
+        group, member = self._choices(batch, self._hidden(batch))
         scores = np.empty(len(targets), np.float32)
-        scores[order] = sum(level.log_probabilities() for level in levels)
+        scores[batch.order] = group.log_probabilities() + member.log_probabilities()
         return scores
 
     def gradient(self, contexts: np.ndarray, targets: np.ndarray) -> np.ndarray:
         """Differentiate the summed negative log-probabilities with respect to `values`."""
-        order, groups, inputs, hidden, levels = self._forward(contexts, targets)
-        group_error, member_error = (level.error() for level in levels)
+        batch = _Batch(contexts, targets)
         slope = WindowNetwork(self.shape, np.zeros_like(self.values))
-
-        slope._to_group[:] = group_error @ hidden.T
-        hidden_error = self._to_group.T @ group_error
-        for group, span in groups:
-            slope._to_member[group] = member_error[:, span] @ hidden[:, span].T
-            hidden_error[:, span] += self._to_member[group].T @ member_error[:, span]
-        hidden_error = hidden_error[:-1] * (hidden[:-1] > 0)
-
-        slope._to_hidden[:] = hidden_error @ inputs
+        hidden_error = self._hidden_error(batch, slope)
         slope._bias[:, 0] = hidden_error.sum(axis=1)
-        width = self.shape.embedding
-        cells = contexts[order].reshape(-1, 1).astype(np.intp) * width + np.arange(width)
-        np.add.at(slope.values, cells.ravel(), (hidden_error.T @ self._to_hidden).ravel())
+        slope._to_hidden[:] = hidden_error @ self._inputs(batch.contexts)
+        for block in _blocks(len(targets), self._to_hidden.shape[1]):
+            input_error = _strips(hidden_error[:, block]).mT @ self._to_hidden
+            _add_to_rows(slope._embeddings, batch.contexts[block], input_error)
         return slope.values
 
-    def _forward(self, contexts: np.ndarray, targets: np.ndarray) -> tuple:
-        """Run the examples in the order of their targets, so that each group takes one product."""
-        order = np.argsort(targets, kind="stable")
-        group_of, member_of = np.divmod(targets[order].astype(np.intp), GROUP_SIZE)
-        bounds = np.searchsorted(group_of, np.arange(GROUPS + 1)).tolist()
-        groups = [(at, slice(*span)) for at, span in enumerate(pairwise(bounds))]
+    def _inputs(self, contexts: np.ndarray) -> np.ndarray:
+        return self._embeddings.take(contexts, axis=0).reshape(len(contexts), -1)
 
-        inputs = self._embeddings.take(contexts.take(order, axis=0), axis=0).reshape(len(order), -1)
+    def _hidden(self, batch: _Batch) -> np.ndarray:
+        hidden = np.empty((self.shape.hidden + 1, len(batch.order)), self.values.dtype)
         # The last hidden unit is always 1, and carries the output layers' biases.
-        hidden = np.ones((self.shape.hidden + 1, len(order)), self.values.dtype)
-        np.maximum(self._to_hidden @ inputs.T + self._bias, 0, out=hidden[:-1])
-        members = np.empty((GROUP_SIZE, len(order)), self.values.dtype)
-        for group, span in groups:
-            members[:, span] = self._to_member[group] @ hidden[:, span]
-        levels = _Softmax(self._to_group @ hidden, group_of), _Softmax(members, member_of)
-        return order, groups, inputs, hidden, levels
+        hidden[-1] = 1
+        sums = hidden[:-1]
+        for block in _blocks(len(batch.order), self._to_hidden.shape[1]):
+            _product(self._to_hidden, self._inputs(batch.contexts[block]).T, sums[:, block])
+        sums += self._bias
+        np.maximum(sums, np.zeros_like(sums[0]), out=sums)
+        return hidden
+
+    def _choices(self, batch: _Batch, hidden: np.ndarray) -> tuple[_Softmax, _Softmax]:
+        """Choose among the groups, and among the members of each target's group."""
+        of_group = _Softmax(_product(self._to_group, hidden), batch.group_of)
+        members = np.empty((GROUP_SIZE, len(batch.order)), hidden.dtype)
+        for group, span in batch.groups:
+            np.matmul(self._to_member[group], hidden[:, span], out=members[:, span])
+        return of_group, _Softmax(members, batch.member_of)
+
+    def _hidden_error(self, batch: _Batch, slope: WindowNetwork) -> np.ndarray:
+        """Carry the error back through the output layers, and set their part of `slope`."""
+        hidden = self._hidden(batch)
+        group_error, member_error = (level.error() for level in self._choices(batch, hidden))
+        hidden_error = np.empty_like(hidden[:-1])
+        for group, span in batch.groups:
+            error = member_error[:, span]
+            np.matmul(error, hidden[:, span].T, out=slope._to_member[group])
+            np.matmul(self._to_member[group, :, :-1].T, error, out=hidden_error[:, span])
+        slope._to_group[:] = group_error @ hidden.T
+        hidden_error += _product(self._to_group[:, :-1].T, group_error)
+        hidden_error *= hidden[:-1] > 0
+        return hidden_error
+
+
+class _Batch:
+    """Examples in the order of their targets, so that each of the `groups` takes one product."""
+
+    def __init__(self, contexts: np.ndarray, targets: np.ndarray):
+        self.order = np.argsort(targets, kind="stable")
+        self.contexts = contexts.take(self.order, axis=0).astype(np.intp)
+        targets = targets.take(self.order).astype(np.intp)
+        self.group_of = targets // GROUP_SIZE
+        self.member_of = targets - self.group_of * GROUP_SIZE
+        bounds = np.searchsorted(self.group_of, np.arange(GROUPS + 1)).tolist()
+        self.groups = [(at, slice(*span)) for at, span in enumerate(pairwise(bounds))]
 
 
 class _Softmax:
@@ -109,30 +140,68 @@ class _Softmax:
         self._chosen = chosen_rows * logits.shape[1] + np.arange(logits.shape[1])
         logits -= logits.max(axis=0)
         self._chosen_logits = logits.take(self._chosen)
-        self._odds = _exp(logits)
+        for rows in _blocks(*logits.shape):
+            _exp(logits[rows])
+        self._odds = logits
         self._totals = self._odds.sum(axis=0)
 
     def log_probabilities(self) -> np.ndarray:
         return self._chosen_logits - np.log(self._totals)
 
     def error(self) -> np.ndarray:
-        error = self._odds / self._totals
+        """Return the chances, less 1 where chosen. They overwrite the odds, so ask only once."""
+        error = np.divide(self._odds, self._totals, out=self._odds)
         error.ravel()[self._chosen] -= 1
         return error
 
 
-def _exp(values: np.ndarray) -> np.ndarray:
-    """Raise e to values of at most 0, which it overwrites, with an error below 1e-5.
+def _blocks(count: int, width: int) -> list[slice]:
+    """Cut `count` rows of `width` values into blocks. The last also takes the rows left over."""
+    step = math.ceil(_BLOCK_VALUES / width)
+    return [slice(*span) for span in pairwise([0, *range(step, count - step + 1, step), count])]
+
+
+def _strips(matrix: np.ndarray) -> np.ndarray:
+    """View the columns as a stack of equal strips, or as one strip if they do not divide evenly."""
+    count, left_over = divmod(matrix.shape[1], _STRIP_EXAMPLES)
+    return matrix.reshape(len(matrix), 1 if left_over else count, -1).swapaxes(0, 1)
+
+
+def _product(weights: np.ndarray, columns: np.ndarray, out: np.ndarray | None = None) -> np.ndarray:
+    """Multiply two matrices, strip by strip."""
+    out = np.empty((len(weights), columns.shape[1]), columns.dtype) if out is None else out
+    strips = _strips(columns)
+    if len(strips) > 1:
+        # Weights that are stored by column suit BLAS however the strips are stored.
+        weights = np.asfortranarray(weights)
+    np.matmul(weights, strips, out=_strips(out))
+    return out
+
+
+def _add_to_rows(table: np.ndarray, rows: np.ndarray, addends: np.ndarray) -> None:
+    """Add the `addends`, in their order, to the `rows` of `table`, which may repeat."""
+    if table.shape[1] % 2 == 0:
+        # As one complex number, two neighbouring cells take a single indexed addition.
+        pair = np.result_type(table, np.complex64)
+        table, addends = table.view(pair), addends.view(pair)
+    cells = np.arange(table.size).reshape(table.shape).take(rows, axis=0)
+    np.add.at(table.ravel(), cells.ravel(), addends.ravel())
+
+
+def _exp(values: np.ndarray) -> None:
+    """Replace values of at most 0 by e raised to them, with an error below 1e-5.
 
     This is the 32nd power of a short Taylor series. Products are vectorised on every processor,
     while `np.exp` is not.
     """
-    np.maximum(values, np.full(values.shape[1], -50, values.dtype), out=values)
-    result = values * (1 / (math.factorial(4) * 32**4))
-    for power in (3, 2, 1):
-        result += 1 / (math.factorial(power) * 32**power)
-        result *= values
-    result += 1
+    if values.min() < -50:
+        np.maximum(values, np.full(values.shape[1], -50, values.dtype), out=values)
+    series = values * (1 / (math.factorial(4) * 32**4))
+    for power in (3, 2):
+        series += 1 / (math.factorial(power) * 32**power)
+        series *= values
+    series += 1 / 32
+    values *= series
+    values += 1
     for _ in range(5):
-        result *= result
-    return result
+        values *= values

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import random
+import tracemalloc
 from collections import Counter
 from dataclasses import replace
 
@@ -62,6 +63,33 @@ def test_the_gradient_matches_finite_differences(network):
         assert rise / 2e-3 == pytest.approx(slope[at], abs=0.15, rel=0.02)
 
 
+@pytest.mark.parametrize(("step", "most_bytes"), [("gradient", 1000), ("log_probabilities", 600)])
+def test_a_batch_takes_little_working_memory_for_each_example(step, most_bytes):
+    network = WindowNetwork.untrained(NetworkShape(), np.ones(CLASSES), 0)
+    classes = np.random.default_rng(2).integers(0, CLASSES, (4096, 5), np.int16)
+    tracemalloc.start()
+    try:
+        getattr(network, step)(classes[:, :4], classes[:, 4])
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak / len(classes) < most_bytes
+
+
+@pytest.mark.parametrize("shape", [NetworkShape(), NetworkShape(reach=3, embedding=5, hidden=7)])
+@pytest.mark.parametrize("count", [4096, 2501])
+def test_a_large_batch_gives_what_its_small_parts_give(shape, count):
+    draw = np.random.default_rng(3)
+    network = WindowNetwork(shape, draw.normal(0, 0.3, len(WindowNetwork(shape).values)))
+    contexts = draw.integers(EDGE - 40, EDGE + 1, (count, 2 * shape.reach))
+    targets = draw.integers(0, CLASSES, count)
+    parts = [(contexts[at : at + 50], targets[at : at + 50]) for at in range(0, count, 50)]
+    scores = np.concatenate([network.log_probabilities(*part) for part in parts])
+    slope = sum(network.gradient(*part) for part in parts)
+    np.testing.assert_allclose(network.log_probabilities(contexts, targets), scores, rtol=1e-6)
+    np.testing.assert_allclose(network.gradient(contexts, targets), slope, atol=1e-9)
+
+
 def test_unseen_text_scores_better_than_its_words_in_random_order(spark, model):
     texts = [sentences(seed) for seed in range(-20, 0)]
     shuffled = [" ".join(random.Random(0).sample(text.split(), 120)) for text in texts]
