@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import struct
 import zlib
+from itertools import product
 
 import numpy as np
 
@@ -36,6 +37,8 @@ _MAX_CONFIDENCE = 2**_CONFIDENCE_BITS - 1
 _ORDER_2_BITS = 18
 _STEPS_PER_UPDATE = 64
 
+_TILE = 128
+
 
 class CorruptBlock(ValueError):
     """A block does not match its checksums."""
@@ -45,17 +48,19 @@ def encode_block(ids: np.ndarray) -> bytes:
     """Compress unsigned 32-bit ids, of which fewer than 2 million may be distinct."""
     lanes = -(-len(ids) // _LANE_IDS)
     length = _step_count(len(ids), lanes)
-    steps = np.append(ids, ids[: lanes * length - len(ids)]).reshape(lanes, length).T.copy()
+    steps = _transposed(np.append(ids, ids[: lanes * length - len(ids)]).reshape(lanes, length))
     is_used = np.zeros(int(ids.max(initial=0)) + 1, bool)
     for step in steps:
         is_used[step.astype(np.intp)] = True
-    alphabet, symbol_of_id = np.flatnonzero(is_used), np.cumsum(is_used, dtype=np.int32) - 1
+    alphabet = np.flatnonzero(is_used)
+    symbol_of_id = np.cumsum(is_used, dtype=_symbol_type(len(alphabet))) - is_used
 
     model, coder = _Mixture(len(alphabet), lanes), _Encoder(lanes, len(steps))
-    for symbols in map(symbol_of_id.take, steps):
+    for step in steps:
+        symbols = _look_up(symbol_of_id, step)
         model.predict()
-        coder.narrow(*model.interval(symbols), model.bits)
         model.learn(symbols)
+        coder.narrow(*model.interval(symbols), model.bits)
 
     digits, sizes = coder.finish()
     gaps = zlib.compress(np.diff(alphabet, prepend=0).astype("<u4"))
@@ -80,11 +85,11 @@ def decode_block(block: bytes) -> np.ndarray:
     for step in steps:
         model.predict()
         symbols = model.symbols_at(coder.targets(model.bits))
-        coder.narrow(*model.interval(symbols))
         model.learn(symbols)
-        step[:] = alphabet.take(symbols)
+        coder.narrow(*model.interval(symbols))
+        step[:] = _look_up(alphabet, symbols)
 
-    ids = steps.T.ravel()[:count]
+    ids = _transposed(steps).ravel()[:count]
     if ids_checksum(ids) != checksum:
         raise CorruptBlock("the decoded ids do not match their checksum")
     return ids
@@ -99,24 +104,48 @@ def _step_count(ids: int, lanes: int) -> int:
     return -(-ids // max(lanes, 1))
 
 
+def _symbol_type(symbols: int) -> type:
+    """Choose the narrowest type that holds a symbol together with a confidence."""
+    return np.uint16 if symbols << _CONFIDENCE_BITS <= 2**16 else np.uint32
+
+
+def _transposed(matrix: np.ndarray) -> np.ndarray:
+    """Exchange rows and columns, in tiles that stay within the processor's cache."""
+    result = np.empty(matrix.shape[::-1], matrix.dtype)
+    for corner in product(*(range(0, size, _TILE) for size in result.shape)):
+        tile = tuple(slice(start, start + _TILE) for start in corner)
+        result[tile] = matrix.T[tile]
+    return result
+
+
+def _look_up(table: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """Read a flat table at places that lie within it. This mode is the fastest for those."""
+    return table.take(places, mode="wrap")
+
+
 class _Successors:
     """For each context, the symbol that leads a running majority vote, and its lead."""
 
-    def __init__(self, contexts: int):
-        self._entries = np.zeros(contexts, np.int32)
+    def __init__(self, contexts: int, symbols: int):
+        self._entries = np.zeros(contexts, _symbol_type(symbols))
 
     def predict(self, contexts: np.ndarray) -> None:
         self._contexts = contexts
-        entries = self._entries.take(contexts)
-        self.symbols, self.confidence = entries >> _CONFIDENCE_BITS, entries & _MAX_CONFIDENCE
+        entries = self._current = _look_up(self._entries, contexts)
+        self.symbols = entries >> _CONFIDENCE_BITS
+        self.confidence = entries.astype(np.uint8) & _MAX_CONFIDENCE
 
     def learn(self, symbols: np.ndarray) -> np.ndarray:
         """Count the votes, where the last lane wins a shared context, and tell who was right."""
-        right = self.symbols == symbols
-        gains = right | (self.confidence == 0)
-        leader = self.symbols + (symbols - self.symbols) * gains
-        confidence = np.minimum(self.confidence + (gains.view(np.int8) * 2 - 1), _MAX_CONFIDENCE)
-        self._entries.put(self._contexts, leader << _CONFIDENCE_BITS | confidence)
+        right, vacant = self.symbols == symbols, self.confidence == 0
+        gains = right | vacant
+        rises = gains & (self.confidence != _MAX_CONFIDENCE)
+        entries = symbols - self.symbols
+        entries *= vacant
+        entries *= 2**_CONFIDENCE_BITS
+        entries += self._current
+        entries += (rises.view(np.int8) - (~gains).view(np.int8)).astype(entries.dtype)
+        self._entries[self._contexts] = entries
         return right
 
 
@@ -132,27 +161,39 @@ class _Mixture:
         self._frequency_bits = min(symbols.bit_length() + 5, _MAX_FREQUENCY_BITS)
         self.bits = self._frequency_bits + _WEIGHT_BITS
         self._counts = np.ones(symbols, np.int64)
-        self._orders = _Successors(symbols), _Successors(2**_ORDER_2_BITS)
-        self._last = self._before_last = np.zeros(lanes, np.int32)
+        self._orders = _Successors(symbols, symbols), _Successors(2**_ORDER_2_BITS, symbols)
+        self._last = self._before_last = np.zeros(lanes, np.uint32)
+        self._last_places = np.zeros(lanes, np.intp)
         # By both confidences and whether the orders agree: neither, order 1, 2 or both were right.
         self._outcomes = np.zeros((2 ** (2 * _CONFIDENCE_BITS + 1), 4), np.int64)
-        self._pending: list[tuple[np.ndarray, np.ndarray]] = []
         self._steps = 0
 
     def predict(self) -> None:
         if self._steps.bit_count() <= 1 or self._steps % _STEPS_PER_UPDATE == 0:
             self._update_tables()
         first, second = self._orders
-        pairs = (self._before_last * 0x10DCD + self._last).view(np.uint32) * np.uint32(0x9E3779B1)
-        first.predict(self._last.astype(np.intp))
-        second.predict((pairs >> (32 - _ORDER_2_BITS)).astype(np.intp))
-        confidences = first.confidence << _CONFIDENCE_BITS | second.confidence
-        self._state = confidences << 1 | (first.symbols == second.symbols)
-        self._scale, *self._bonuses = self._weights.take(self._state, axis=1)
+        pairs = self._before_last * 0x10DCD
+        pairs += self._last
+        pairs *= 0x9E3779B1
+        pairs >>= 32 - _ORDER_2_BITS
+        first.predict(self._last_places)
+        second.predict(pairs.astype(np.intp))
+        confidences = first.confidence * 2**_CONFIDENCE_BITS + second.confidence
+        agree = (first.symbols == second.symbols).view(np.uint8)
+        self._state = confidences + confidences + agree
+        both = _look_up(self._weights, self._state)
+        self._bonuses = both >> _WEIGHT_BITS, both & (2**_WEIGHT_BITS - 1)
+        self._scale = 2**_WEIGHT_BITS - np.add(*self._bonuses, out=both)
+        for bonus in self._bonuses:
+            bonus <<= self._frequency_bits
 
     def interval(self, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Tell where each symbol's interval starts, and its size."""
-        starts, sizes = self._order_0.take(symbols, axis=1) * self._scale
+        """Tell where each symbol's interval starts, and its size, as of the last prediction."""
+        places = symbols.astype(np.intp)
+        starts, sizes = _look_up(self._order_0, places), _look_up(self._order_0[1:], places)
+        sizes -= starts
+        sizes *= self._scale
+        starts *= self._scale
         for order, bonus in zip(self._orders, self._bonuses):
             starts += bonus * (order.symbols < symbols)
             sizes += bonus * (order.symbols == symbols)
@@ -161,39 +202,43 @@ class _Mixture:
     def symbols_at(self, targets: np.ndarray) -> np.ndarray:
         """Find the symbols whose intervals hold the targets, by taking the bonuses out again."""
         if self._symbol_of_part is None:
-            symbols = np.arange(len(self._counts), dtype=np.int32)
-            self._symbol_of_part = np.repeat(symbols, self._order_0[1])
+            symbols = np.arange(len(self._counts), dtype=_symbol_type(len(self._counts)))
+            self._symbol_of_part = np.repeat(symbols, np.diff(self._order_0))
         first, second = self._orders
         second_is_ahead = second.symbols < first.symbols
         ahead = self._bonuses[1] * second_is_ahead, self._bonuses[0] * ~second_is_ahead
         plain = targets.copy()
         for order, bonus, other in zip(self._orders, self._bonuses, ahead):
-            bonus_start = self._order_0[0].take(order.symbols) * self._scale + other
-            plain -= np.minimum(np.maximum(targets, bonus_start) - bonus_start, bonus)
-        return self._symbol_of_part.take(plain.view(np.uint32) // self._scale.view(np.uint32))
+            bonus_start = _look_up(self._order_0, order.symbols)
+            bonus_start *= self._scale
+            bonus_start += other
+            passed = np.maximum(targets, bonus_start)
+            passed -= bonus_start
+            plain -= np.minimum(passed, bonus, out=passed)
+        parts = plain.view(np.uint32) // self._scale.view(np.uint32)
+        return self._symbol_of_part.take(parts, mode="clip")
 
     def learn(self, symbols: np.ndarray) -> None:
-        first, second = (order.learn(symbols).view(np.int8) for order in self._orders)
-        self._pending.append((symbols, self._state << 2 | (second * 2 + first)))
-        self._before_last, self._last = self._last, symbols
+        first, second = (order.learn(symbols).view(np.uint8) for order in self._orders)
+        self._before_last, self._last = self._last, symbols.astype(np.uint32)
+        self._last_places = symbols.astype(np.intp)
+        np.add.at(self._counts, self._last_places, 1)
+        outcomes = self._state * np.uint16(4)
+        outcomes += second + second + first
+        self._outcomes += np.bincount(outcomes, minlength=self._outcomes.size).reshape(-1, 4)
         self._steps += 1
 
     def _update_tables(self) -> None:
         """Bring the frequencies and the weights up to date with the symbols seen since."""
-        for symbols, outcomes in self._pending:
-            np.add.at(self._counts, symbols, 1)
-            np.add.at(self._outcomes.ravel(), outcomes, 1)
-        self._pending, self._symbol_of_part = [], None
-
         spare_parts = 2**self._frequency_bits - len(self._counts)
         sizes = 1 + self._counts * spare_parts // self._counts.sum()
-        self._order_0 = np.array([np.cumsum(sizes) - sizes, sizes], np.int32)
+        # A symbol's parts end where those of the next one start.
+        self._order_0, self._symbol_of_part = np.append(0, sizes).cumsum(dtype=np.int32), None
 
         # Orders that were both right share the credit. Order 0 always keeps some weight.
         credit = 2 * self._outcomes[:, 1:3].T + self._outcomes[:, 3]
         weights = credit * (2**_WEIGHT_BITS - 1) // (2 * self._outcomes.sum(axis=1) + 2)
-        rest = 2**_WEIGHT_BITS - weights.sum(axis=0)
-        self._weights = np.array([rest, *(weights << self._frequency_bits)], np.int32)
+        self._weights = (weights[0] << _WEIGHT_BITS | weights[1]).astype(np.int32)
 
 
 class _Encoder:
@@ -206,9 +251,9 @@ class _Encoder:
         self._sizes = np.zeros(lanes, np.intp)
 
     def narrow(self, starts: np.ndarray, sizes: np.ndarray, bits: int) -> None:
-        part = self._range >> bits
-        self._low += part * starts
-        self._range = part * sizes
+        self._range >>= bits
+        self._low += self._range * starts
+        self._range *= sizes
         self._shift_out(np.flatnonzero(self._range < _DIGIT))
 
     def finish(self) -> tuple[np.ndarray, np.ndarray]:
@@ -221,9 +266,9 @@ class _Encoder:
         return digits.T[np.arange(len(digits)) < self._sizes[:, None]], self._sizes
 
     def _shift_out(self, lanes: np.ndarray) -> None:
-        low, place = self._low[lanes], self._sizes[lanes]
-        carry = (low < self._low_at_last_digit[lanes]) * _DIGIT
-        self._digits.put(place * len(self._low) + lanes, carry | low >> _DIGIT_BITS)
+        low, place = _look_up(self._low, lanes), _look_up(self._sizes, lanes)
+        carry = (low < _look_up(self._low_at_last_digit, lanes)) * _DIGIT
+        self._digits.ravel()[place * len(self._low) + lanes] = carry | low >> _DIGIT_BITS
         self._sizes[lanes] = place + 1
         self._low[lanes] = self._low_at_last_digit[lanes] = low << _DIGIT_BITS
         self._range[lanes] <<= _DIGIT_BITS
@@ -234,9 +279,9 @@ class _Decoder:
 
     def __init__(self, digits: np.ndarray, sizes: np.ndarray):
         ends = np.cumsum(sizes, dtype=np.intp)
-        self._digits = np.insert(digits, ends, 0).astype(np.uint64)
+        self._digits = np.insert(digits, ends, 0)
         first = ends - sizes + np.arange(len(sizes))
-        self._code = self._digits[first] << _DIGIT_BITS | self._digits[first + 1]
+        self._code = self._digits[first].astype(np.uint64) << _DIGIT_BITS | self._digits[first + 1]
         self._next = first + 2
         self._range = np.full(len(sizes), _FULL_RANGE)
 
@@ -248,7 +293,7 @@ class _Decoder:
         self._code -= self._part * starts
         self._range = self._part * sizes
         lanes = np.flatnonzero(self._range < _DIGIT)
-        place = self._next[lanes]
-        self._code[lanes] = self._code[lanes] << _DIGIT_BITS | self._digits[place]
+        code, place = _look_up(self._code, lanes), _look_up(self._next, lanes)
+        self._code[lanes] = code << _DIGIT_BITS | self._digits.take(place, mode="clip")
         self._next[lanes] = place + 1
         self._range[lanes] <<= _DIGIT_BITS

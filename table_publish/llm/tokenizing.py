@@ -7,12 +7,14 @@ end. Any other is given the whole texts. The ids are the same either way.
 from __future__ import annotations
 
 import string
-from itertools import chain, filterfalse
+from collections.abc import Callable
+from itertools import chain, compress, filterfalse
 
 import numpy as np
 import pyarrow as pa
-from tokenizers import Tokenizer
+from tokenizers import Encoding, Tokenizer
 
+from table_publish.llm.letter_words import LetterWords
 from table_publish.llm.words import Words, bounds_of, ranges, scramble
 
 Encoded = tuple[np.ndarray, np.ndarray]
@@ -48,6 +50,7 @@ class TextEncoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        self._letter_words = LetterWords(self._tokenizer)
         self._forget()
         self.is_wordwise = self._passes_trial()
 
@@ -70,15 +73,16 @@ class TextEncoder:
         by_word = self._encode_by_word(pa.array(_TRIAL_TEXTS))
         return all(map(np.array_equal, by_word, self._encode_each(_TRIAL_TEXTS)))
 
+    def _through_all_steps(self, texts: list[str]) -> list[Encoding]:
+        return self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+
     def _encode_each(self, texts: list[str]) -> Encoded:
-        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        ids = np.fromiter(chain.from_iterable(encoding.ids for encoding in encodings), np.uint32)
-        return ids, bounds_of(np.array([len(encoding) for encoding in encodings], np.int64))
+        return _flattened(self._through_all_steps(texts))
 
-    def _encode_together(self, words: list[str]) -> Encoded:
+    def _encode_together(self, words: list[str], encode: Callable) -> Encoded:
         """Encode words of letters alone as running text, which is faster, and part them again."""
         calls = range(0, len(words), _WORDS_PER_CALL)
-        ids, _ = self._encode_each([" ".join(words[at : at + _WORDS_PER_CALL]) for at in calls])
+        ids, _ = _flattened(encode([" ".join(words[at : at + _WORDS_PER_CALL]) for at in calls]))
         ends = np.flatnonzero(self._ends_word[ids]) + 1
         return (ids, np.append(0, ends)) if len(ends) == len(words) else self._encode_each(words)
 
@@ -120,8 +124,7 @@ class TextEncoder:
         unknown = np.flatnonzero((places == _FREE) & (sizes < _KEY_BYTES))
         new = unknown[np.unique(slots[unknown], return_index=True)[1]]
         asked = np.concatenate([new, too_long])
-        spans = zip(starts[asked].tolist(), (starts[asked] + sizes[asked]).tolist())
-        stored = self._learn([content[start:end].decode() for start, end in spans])
+        stored = self._learn(_words_at(content, starts[asked], sizes[asked]))
         self._table[slots[new], -1] = stored[: len(new)]
         places[unknown], places[too_long] = self._table[slots[unknown], -1], stored[len(new) :]
         return places.view(np.int64)
@@ -147,13 +150,22 @@ class TextEncoder:
         return slots, places
 
     def _learn(self, words: list[str]) -> np.ndarray:
-        is_plain = np.fromiter(map(str.isalpha, words), bool)
+        is_plain = np.fromiter(map(self._letter_words.letters.issuperset, words), bool)
+        plain, others = (list(compress(words, kind.tolist())) for kind in (is_plain, ~is_plain))
         places = np.empty(len(words), np.int64)
-        places[is_plain] = self._store(*self._encode_together(list(filter(str.isalpha, words))))
-        places[~is_plain] = self._store(*self._encode_each(list(filterfalse(str.isalpha, words))))
+        places[is_plain] = self._store(*self._encode_together(plain, self._letter_words.encode))
+        places[~is_plain] = self._learn_through_all_steps(others)
         self._word_count += len(words)
         return places
 
+    def _learn_through_all_steps(self, words: list[str]) -> np.ndarray:
+        is_letters = np.fromiter(map(str.isalpha, words), bool)
+        together = self._encode_together(list(filter(str.isalpha, words)), self._through_all_steps)
+        places = np.empty(len(words), np.int64)
+        places[is_letters] = self._store(*together)
+        places[~is_letters] = self._store(*self._encode_each(list(filterfalse(str.isalpha, words))))
+        return places
+
     def _store(self, ids: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         first, self._id_count = self._id_count, self._id_count + len(ids)
         if self._id_count > len(self._ids):
@@ -165,3 +177,15 @@ class TextEncoder:
         self._table = np.full((2**_SLOT_BITS, _KEY_BYTES // 8 + 1), _FREE)
         self._ids = np.zeros(1, np.uint32)
         self._word_count = self._id_count = 0
+
+
+def _words_at(content: bytes, starts: np.ndarray, sizes: np.ndarray) -> list[str]:
+    spaced = np.frombuffer(content, np.uint8).take(ranges(starts, sizes + 1))
+    spaced[np.cumsum(sizes + 1) - 1] = ord(" ")
+    return spaced.tobytes().decode().split(" ")[:-1]
+
+
+def _flattened(encodings: list[Encoding]) -> Encoded:
+    bounds = bounds_of(np.fromiter(map(len, encodings), np.int64))
+    ids = chain.from_iterable(encoding.ids for encoding in encodings)
+    return np.fromiter(ids, np.uint32, bounds[-1]), bounds

@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import random
 import zlib
 from itertools import accumulate, pairwise
 from pathlib import Path
+from unittest.mock import Mock
 
 import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.errors import AnalysisException
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, normalizers, pre_tokenizers
 
 from table_publish.llm.range_coder import CorruptBlock, decode_block, encode_block
 from table_publish.llm.token_files import read_token_files, write_token_files
@@ -45,6 +47,18 @@ def test_a_block_comes_back_exactly(name):
     assert np.array_equal(decode_block(encode_block(ids)), ids)
 
 
+@pytest.mark.parametrize(
+    ("distinct", "digest"),
+    [(8_192, "eacf1aed850e0430"), (8_193, "e879673fbedc4ecb"), (70_000, "6b5d665e351d664b")],
+)
+def test_the_coded_digits_stay_those_of_files_already_written(distinct, digest):
+    numbers = np.arange(100_000)
+    ids = np.concatenate([numbers % distinct, numbers**2 // 977 % 53]).astype(np.uint32)
+    block = encode_block(ids)
+    assert hashlib.sha256(block[-20_004:-4]).hexdigest().startswith(digest)
+    assert np.array_equal(decode_block(block), ids)
+
+
 def test_each_order_adds_to_the_compression():
     first, second = RANDOM.integers(0, 64, (2, 100_000))
     assert bits_per_id(first) < 6.3
@@ -80,6 +94,40 @@ def test_remembered_words_give_the_tokenizers_own_ids(name, is_wordwise, monkeyp
         assert [ids[start:end].tolist() for start, end in pairwise(bounds)] == expected
 
 
+def test_words_of_plain_letters_are_not_normalized_and_split_one_by_one():
+    encoder = TextEncoder(Path(tokenizer_file()).read_text(encoding="utf-8"))
+    all_steps = encoder._tokenizer = Mock(wraps=encoder._tokenizer)
+    text = prose(1, 2_000) + " Größe, Слово it's 日本"
+    ids, _ = encoder.encode(pa.array([text]))
+    asked = [text for call in all_steps.encode_batch_fast.call_args_list for text in call.args[0]]
+    assert sorted(asked) == ["it's", "日本"]
+    assert ids.tolist() == all_steps.encode(text, add_special_tokens=False).ids
+
+
+@pytest.mark.parametrize(
+    ("steps", "added"),
+    [
+        ({}, []),
+        ({}, ["olou"]),
+        ({"normalizer": None}, []),
+        ({"normalizer": normalizers.NFC()}, []),
+        ({"normalizer": normalizers.Replace("colour", "color")}, []),
+        ({"pre_tokenizer": pre_tokenizers.WhitespaceSplit()}, []),
+    ],
+)
+def test_every_letter_gives_the_tokenizers_own_ids_whatever_its_steps(steps, added):
+    tokenizer, draw = Tokenizer.from_file(tokenizer_file()), random.Random(4)
+    tokenizer.add_tokens(added)
+    for name, step in steps.items():
+        setattr(tokenizer, name, step)
+    signs = list(map(chr, range(0x600)))
+    texts = [f"{sign} a{sign} {sign}A {sign.join(draw.choices(signs, k=3))}" for sign in signs]
+    texts += ["colourful Colours", "ΟΔΟΣ", "x" * 5_000]
+    ids, bounds = TextEncoder(tokenizer.to_str()).encode(pa.array(texts))
+    expected = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+    assert [ids[start:end].tolist() for start, end in pairwise(bounds)] == expected
+
+
 def test_files_hold_all_rows_in_order_of_their_ids(spark, tmp_path):
     rows, folder = numbered([prose(n, n) for n in range(120)]) + ODD_ROWS, str(tmp_path / "tokens")
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
