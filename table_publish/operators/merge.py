@@ -133,34 +133,50 @@ class RevisionMerge:
         self.voided.recover()
         with scratch_tables(batch.sparkSession, _ROWS_PER_FILE) as store:
             offers = store(batch.select("*", F.monotonically_increasing_id().alias("_row_no")))
-            return self._merge(offers, store(self._decide(offers)))
+            decisions = checkpoint(self._decide(offers))
+            self._merge(offers, decisions, store(self._edits(decisions)))
+        return decisions.select(quote(self.key), quote(self.revision), "change_kind")
 
-    def _merge(self, offers: DataFrame, decisions: DataFrame) -> DataFrame:
+    def _merge(self, offers: DataFrame, decisions: DataFrame, edits: DataFrame) -> None:
         """Carry out the decisions on a stored batch, whose rows are numbered by `_row_no`."""
-        key, revision = quote(self.key), quote(self.revision)
-        change_kind = f"""
-            CASE WHEN _after.live != _was_live THEN if(_was_live, 'deleted', 'inserted')
-                 WHEN _was_live AND _after.rank.{revision} > _before.rank.{revision} THEN 'updated'
-                 ELSE 'none' END AS change_kind
-        """
-        changes = checkpoint(decisions.selectExpr(key, f"_after.rank.{revision}", change_kind))
+        key = quote(self.key)
 
         # Cancellations are recorded first: the target must never be the only trace of one.
-        cancelled = decisions.where("_wins AND NOT _after.live")
-        self.voided.replace(cancelled.select(key), cancelled.select(key, "_after.rank.*"))
+        cancelled = edits.where("_void_rank IS NOT NULL")
+        self.voided.replace(cancelled.select(key), cancelled.select(key, "_void_rank.*"))
 
-        winners = _rows_at(offers, decisions.where("_wins AND _after.live").select("_after.row_no"))
-        changed = decisions.where("if(_after.live, _wins, _was_live)").select(key)
+        winners = _rows_at(offers, decisions.selectExpr("_row_no AS row_no").dropna())
+        changed = edits.where("_changes_target").select(key)
         with conversion_errors():
             self.target.replace(changed, prepare(winners, self.target, self.types, Match.NAME))
-        return changes
+
+    def _edits(self, decisions: DataFrame) -> DataFrame:
+        """Pick the keys that `replace` needs, and reads several times, out of all of a batch.
+
+        A new key matches no row of the target, so one stands for all that share its partition.
+        """
+        key, actions = column(self.key), ["_changes_target", "_void_rank"]
+        partition = map(F.expr, self.target.partition_values(decisions.select(key)))
+        own_group = F.when((F.col("change_kind") != "inserted") | key.isNull(), F.struct(key))
+        return (
+            decisions.where("_changes_target OR _void_rank IS NOT NULL")
+            .groupBy(*partition, own_group, *actions)
+            .agg(F.min(key).alias("_key"))
+            .select(F.col("_key").alias(self.key), *actions)
+        )
 
     def _decide(self, batch: DataFrame) -> DataFrame:
-        """Give each key of the batch its state, (rank, live, row_no), `_before` and `_after` it.
+        """Give each key of the batch its winning revision and `change_kind`, and say what to do.
 
-        `_wins` tells whether the batch has the winning row. Only keys and ranks are shuffled.
+        If the batch has the winning row, a live one gives `_row_no` and a void one `_void_rank`.
+        `_changes_target` tells whether a row comes or goes. Only keys and ranks are shuffled.
+        """
+        key, revision = quote(self.key), quote(self.revision)
+        change_kind = f"""
+            CASE WHEN _after.live != _was_live THEN if(_was_live, 'deleted', 'inserted')
+                 WHEN _was_live AND _after.rank.{revision} > _before.rank.{revision} THEN 'updated'
+                 ELSE 'none' END AS change_kind
         """
-        key = quote(self.key)
 
         def states(rows: DataFrame, origin: str, live: str, row_no: str = "NULL") -> DataFrame:
             state = F.struct(
@@ -185,7 +201,14 @@ class RevisionMerge:
             .where("_offered IS NOT NULL")
             .withColumn("_wins", F.expr("_before IS NULL OR _offered.rank > _before.rank"))
             .withColumn("_after", F.expr("if(_wins, _offered, _before)"))
-            .drop("_offered")
+            .selectExpr(
+                key,
+                f"_after.rank.{revision}",
+                change_kind,
+                "if(_wins AND _after.live, _after.row_no, NULL) AS _row_no",
+                "if(_wins AND NOT _after.live, _after.rank, NULL) AS _void_rank",
+                "if(_after.live, _wins, _was_live) AS _changes_target",
+            )
         )
 
     def _rank(self, batch: DataFrame) -> Column:

@@ -85,13 +85,18 @@ class Target(ABC):
 
         `keys` has some of the main table's columns, and covers every row of `rows`. Null matches
         null. Both may be evaluated more than once. A main table that does not exist is created.
-        With `back_up`, the backup gets all previous rows.
+        With `back_up`, the backup gets all previous rows. A key that matches no main row may be
+        left out, if another with the same `partition_values` is given.
         """
 
     @abstractmethod
     def migrate(self, rows: DataFrame) -> None:
         """Refresh the main table through staging, giving it the columns that `rows` has."""
 
+    def partition_values(self, keys: DataFrame) -> tuple[str, ...]:
+        """Write the SQL that gives each row of `keys` its partition, if they decide on one."""
+        return ()
+
     @contextmanager
     def refreshing(self, keep_staging: bool = False) -> Iterator[None]:
         """Enclose the staging of new rows. If that succeeds, back up and publish them."""

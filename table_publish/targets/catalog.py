@@ -79,6 +79,9 @@ class CatalogTarget(Target):
         partitioning = self._partitioning()
         return self._read_parts(partitioning, partitioning.parts_of(keys))
 
+    def partition_values(self, keys: DataFrame) -> tuple[str, ...]:
+        return self._partitioning().values_of(keys)
+
     def distinct_values(self, name: str) -> DataFrame:
         def scanned(rows: DataFrame) -> DataFrame:
             values = rows.selectExpr(f"cast({quote(name)} AS string) AS value")

@@ -63,6 +63,14 @@ class Partitioning:
             return all(self.expression in (name, quote(name)) for name in names)
         return {name.lower() for name in names} == {key.lower() for key in self.keys}
 
+    def values_of(self, keys: DataFrame) -> tuple[str, ...]:
+        """Write the SQL for each row's `Part`, or nothing if `keys` do not decide that."""
+        try:
+            keys.selectExpr("*", *self._values())
+        except AnalysisException:
+            return ()
+        return tuple(self._values())
+
     def parts_of(self, keys: DataFrame) -> set[Part] | None:
         """List the partitions that `keys` fall into, or give None if they do not decide that."""
         if not self.keys:
