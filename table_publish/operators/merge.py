@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from table_publish.functions.names import column, quote, spelling
@@ -14,6 +14,7 @@ from table_publish.operators.skew import lookup
 from table_publish.operators.type_mapping import KEEP_TYPES, Types, conversion_errors
 from table_publish.storage import checkpoint, scratch_tables
 from table_publish.targets.base import Target
+from table_publish.targets.partitioning import Part
 
 # `key_ranges` cuts a batch into at least this many ranges, and reuses a partition only after this
 # many batches' worth of keys.
@@ -106,6 +107,16 @@ def key_violations(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
+@dataclass(frozen=True)
+class _Offers:
+    """A stored batch, numbered by `_row_no`, and the partitions of each table that it touches."""
+
+    rows: DataFrame
+    size: int
+    target_parts: list[Part] | None
+    voided_parts: list[Part] | None
+
+
 @dataclass(frozen=True)
 class RevisionMerge:
     """Keeps `target` at the winning revision of each key of a feed that corrects and cancels.
@@ -132,13 +143,24 @@ class RevisionMerge:
         self.target.recover()
         self.voided.recover()
         with scratch_tables(batch.sparkSession, _ROWS_PER_FILE) as store:
-            offers = store(batch.select("*", F.monotonically_increasing_id().alias("_row_no")))
+            offers = self._offers(batch, store)
             decisions = checkpoint(self._decide(offers))
             self._merge(offers, decisions, store(self._edits(decisions)))
         return decisions.select(quote(self.key), quote(self.revision), "change_kind")
 
-    def _merge(self, offers: DataFrame, decisions: DataFrame, edits: DataFrame) -> None:
-        """Carry out the decisions on a stored batch, whose rows are numbered by `_row_no`."""
+    def _offers(self, batch: DataFrame, store: Callable[[DataFrame], DataFrame]) -> _Offers:
+        """Store a batch. Its size and partitions are noted on the way, which saves a scan each."""
+        keys, tables = batch.select(quote(self.key)), (self.target, self.voided)
+        layouts = [", ".join(t.partition_values(keys)) if t.exists() else "" for t in tables]
+        parts = [F.expr(f"collect_set(struct({sql}))").alias(sql) for sql in set(layouts) if sql]
+        numbered = batch.select("*", F.monotonically_increasing_id().alias("_row_no"))
+        observation = Observation()
+        rows = store(numbered.observe(observation, F.count("*").alias("size"), *parts))
+        noted = observation.get
+        return _Offers(rows, noted["size"], *map(noted.get, layouts))
+
+    def _merge(self, offers: _Offers, decisions: DataFrame, edits: DataFrame) -> None:
+        """Carry out the decisions on a stored batch."""
         key = quote(self.key)
 
         # Cancellations are recorded first: the target must never be the only trace of one.
@@ -165,13 +187,13 @@ class RevisionMerge:
             .select(F.col("_key").alias(self.key), *actions)
         )
 
-    def _decide(self, batch: DataFrame) -> DataFrame:
+    def _decide(self, offers: _Offers) -> DataFrame:
         """Give each key of the batch its winning revision and `change_kind`, and say what to do.
 
         If the batch has the winning row, a live one gives `_row_no` and a void one `_void_rank`.
         `_changes_target` tells whether a row comes or goes. Only keys and ranks are shuffled.
         """
-        key, revision = quote(self.key), quote(self.revision)
+        batch, key, revision = offers.rows, quote(self.key), quote(self.revision)
         change_kind = f"""
             CASE WHEN _after.live != _was_live THEN if(_was_live, 'deleted', 'inserted')
                  WHEN _was_live AND _after.rank.{revision} > _before.rank.{revision} THEN 'updated'
@@ -188,9 +210,11 @@ class RevisionMerge:
 
         known = states(batch, "batch", f"{quote(self.is_void)} IS NOT TRUE", "_row_no")
         if self.target.exists():
-            known = known.union(states(self.target.read_near(batch.select(key)), "target", "true"))
+            held = self.target.read_near(batch.select(key), offers.target_parts)
+            known = known.union(states(held, "target", "true"))
         if self.voided.exists():
-            known = known.union(states(self.voided.read_near(batch.select(key)), "voided", "false"))
+            held = self.voided.read_near(batch.select(key), offers.voided_parts)
+            known = known.union(states(held, "voided", "false"))
         return (
             known.groupBy(key)
             .agg(
@@ -217,7 +241,7 @@ class RevisionMerge:
         return F.struct(*(column(n).cast(batch.schema[n].dataType).alias(n) for n in names))
 
 
-def _rows_at(batch: DataFrame, numbers: DataFrame) -> DataFrame:
+def _rows_at(offers: _Offers, numbers: DataFrame) -> DataFrame:
     """Keep the rows of a stored batch whose `_row_no` is a `row_no` of `numbers`.
 
     The numbers are packed into one bit a row, so that they can travel to the rows. Only a batch
@@ -226,9 +250,9 @@ def _rows_at(batch: DataFrame, numbers: DataFrame) -> DataFrame:
     masks = numbers.groupBy(F.expr("row_no div 64 AS _block")).agg(
         F.expr("bit_or(shiftleft(1L, int(row_no % 64))) AS _mask")
     )
-    strategy = "broadcast" if batch.count() <= _BROADCAST_BITS else "merge"
+    strategy = "broadcast" if offers.size <= _BROADCAST_BITS else "merge"
     return (
-        batch.withColumn("_block", F.expr("_row_no div 64"))
+        offers.rows.withColumn("_block", F.expr("_row_no div 64"))
         .join(masks.hint(strategy), "_block")
         .where("getbit(_mask, int(_row_no % 64)) = 1")
         .drop("_block", "_mask", "_row_no")

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from contextlib import contextmanager
 from enum import Enum
 
 from pyspark.sql import DataFrame
 
+from table_publish.targets.partitioning import Part
+
 # A database allows 100 connections by default, which many exports and readers have to share.
 DEFAULT_WRITERS = 5
 
@@ -52,8 +54,11 @@ class Target(ABC):
         """Read at most one row of the main table. Its schema is had without reading any."""
 
     @abstractmethod
-    def read_near(self, keys: DataFrame) -> DataFrame:
-        """Read every main row that matches a row of `keys`, and as few others as is cheap."""
+    def read_near(self, keys: DataFrame, parts: Collection[Part] | None = None) -> DataFrame:
+        """Read every main row that matches a row of `keys`, and as few others as is cheap.
+
+        A caller that knows all `partition_values` of the keys saves a scan by giving those `parts`.
+        """
 
     @abstractmethod
     def distinct_values(self, name: str) -> DataFrame:

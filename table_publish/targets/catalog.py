@@ -10,7 +10,7 @@ No load removes files that were ever published, since a reader may still be at w
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Collection, Iterator, Sequence
 from contextlib import closing, contextmanager
 from dataclasses import dataclass
 from functools import cached_property
@@ -75,9 +75,9 @@ class CatalogTarget(Target):
     def peek(self) -> DataFrame:
         return self.read().limit(1)
 
-    def read_near(self, keys: DataFrame) -> DataFrame:
+    def read_near(self, keys: DataFrame, parts: Collection[Part] | None = None) -> DataFrame:
         partitioning = self._partitioning()
-        return self._read_parts(partitioning, partitioning.parts_of(keys))
+        return self._read_parts(partitioning, partitioning.parts_of(keys, parts))
 
     def partition_values(self, keys: DataFrame) -> tuple[str, ...]:
         return self._partitioning().values_of(keys)

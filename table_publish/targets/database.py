@@ -8,7 +8,7 @@ tables rather than replace them, so that grants, indexes and dependent views sur
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterable, Iterator
+from collections.abc import Collection, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -25,6 +25,7 @@ from table_publish.storage import scratch_tables
 from table_publish.targets.base import DEFAULT_WRITERS, Role, Target
 from table_publish.targets.connection import Database
 from table_publish.targets.dialects import identifier
+from table_publish.targets.partitioning import Part
 from table_publish.targets.slices import slice_conditions
 
 log = logging.getLogger(__name__)
@@ -84,7 +85,7 @@ class DatabaseTarget(Target):
     def peek(self) -> DataFrame:
         return self.database.read(f"(SELECT * FROM {self.sql_name()} FETCH FIRST ROW ONLY) t")
 
-    def read_near(self, keys: DataFrame) -> DataFrame:
+    def read_near(self, keys: DataFrame, parts: Collection[Part] | None = None) -> DataFrame:
         """Read the range that the first key column spans, if it is an integer, or else all."""
         key = keys.schema[0]
         if not isinstance(key.dataType, T.IntegralType):

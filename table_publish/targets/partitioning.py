@@ -65,24 +65,27 @@ class Partitioning:
 
     def values_of(self, keys: DataFrame) -> tuple[str, ...]:
         """Write the SQL for each row's `Part`, or nothing if `keys` do not decide that."""
+        if not self.keys:
+            return ()
         try:
-            keys.selectExpr("*", *self._values())
+            keys.selectExpr(*self._values())
         except AnalysisException:
             return ()
         return tuple(self._values())
 
-    def parts_of(self, keys: DataFrame) -> set[Part] | None:
-        """List the partitions that `keys` fall into, or give None if they do not decide that."""
-        if not self.keys:
-            return None
-        try:
-            parts = keys.selectExpr(*self._values())
-        except AnalysisException:
+    def parts_of(self, keys: DataFrame, found: Collection[Part] | None = None) -> set[Part] | None:
+        """List the partitions that `keys` fall into, or give None if they do not decide that.
+
+        The keys are not read if their values have been `found` already.
+        """
+        if not (values := self.values_of(keys)):
             return None
-        found = set(map(tuple, parts.collect() if keys.isLocal() else parts.distinct().collect()))
-        if any("" in part for part in found):
+        if found is None:
+            parts = keys.selectExpr(*values)
+            found = parts.collect() if keys.isLocal() else parts.distinct().collect()
+        if any("" in tuple(part) for part in found):
             raise PartitionError("a partition column holds empty text as null, so that is no key")
-        return found
+        return set(map(tuple, found))
 
     def only(self, stored: DataFrame, parts: Collection[Part]) -> DataFrame:
         """Keep the rows of some partitions, by a filter that Spark prunes the others with."""
