personal_data_report: shuffle only texts and terms that can match

Symptom: Sanitising 0.51 GB of documents wrote and read 885 MB of shuffle, 1.74 times the input.
Evidence: In the event log, 569 MB were all 256,410 texts on their way to the rules of 2,046 of them, and 277 MB were counts of the whole vocabulary, though only terms seen near a mention are judged.
Fix: Rule out rows that cannot match before they are shuffled, by a broadcast of hash slots that never exceeds 524,288 numbers. Such texts skip the join, and such terms are counted as their stem. If more slots are taken, all rows are shuffled as they used to be.
Effect: at 0.6 GB of input CPU 620 -> 619 s, shuffle 0.98 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 2.42 -> 3.02 GB, longest task 19 -> 12 s, peak JVM execution memory of a task 72 -> 106 MB; at 6 GB of input CPU 3619 -> 3508 s, shuffle 8.71 -> 0.83 GB, spill 0.00 -> 0.00 GB, read 24.15 -> 30.20 GB, longest task 36 -> 27 s, peak JVM execution memory of a task 201 -> 201 MB; with hot keys, at 0.6 GB of input CPU 387 -> 361 s, shuffle 0.35 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 0.71 -> 0.89 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 72 -> 104 MB.

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from table_publish.llm.documents import row_key, whole_text
 from table_publish.llm.spans import covered_before, gaps, given, matches, rewritten
-from table_publish.operators.skew import lookup
+from table_publish.operators.skew import lookup, sparse_lookup, with_may_match
 from table_publish.storage import checkpoint
 
 TERM_KIND = "term"
@@ -131,7 +131,7 @@ def sanitise(documents: DataFrame, policy: Policy = Policy()) -> DataFrame:
         revealing = F.broadcast(revealing)
     used = lookup(_terms(texts, F.array_distinct(_words(F.col("text")))), revealing, ["term"])
     rules = F.map_from_entries(F.collect_set(F.struct("term", "replacement"))).alias("rules")
-    ruled = lookup(texts, used.groupBy("key").agg(rules), ["key"], "left")
+    ruled = sparse_lookup(texts, checkpoint(used.groupBy("key").agg(rules)), ["key"])
 
     text = F.col("text")
     spans = _with_terms(text, policy.mentions(text), F.col("rules"))
@@ -142,17 +142,24 @@ def sanitise(documents: DataFrame, policy: Policy = Policy()) -> DataFrame:
 def revealing_terms(documents: DataFrame, policy: Policy = Policy()) -> DataFrame:
     """Report each `term` that discloses too much, its greatest `disclosure` and `replacement`."""
     texts = documents.select(row_key().alias("key"), whole_text().alias("text"))
-    forms = F.explode(F.array("term", policy.stem(F.col("term")))).alias("form")
-    term_uses = checkpoint(_terms(texts, _words(F.col("text"))).groupBy("term").count())
-    form_uses = term_uses.select(forms, "count").groupBy("form").agg(F.sum("count").alias("uses"))
-    all_uses = term_uses.select(F.sum("count")).scalar()
+    term, stem = F.col("term"), policy.stem(F.col("term"))
+    forms = F.when(term.endswith("*"), F.array(term)).otherwise(F.array(term, stem))
+    forms = F.explode(forms).alias("form")
 
     near = checkpoint(_neighbours(texts, policy))
     entity_uses = near.groupBy("entity").agg(F.count("*").alias("near_entity"))
     meetings = F.count_distinct("key", "mention").alias("meetings")
     together = near.select("entity", "key", "mention", forms).groupBy("entity", "form")
     together = together.agg(F.count("*").alias("both"), meetings)
-    evident = together.where(F.col("meetings") >= policy.min_meetings)
+    evident = checkpoint(together.where(F.col("meetings") >= policy.min_meetings))
+
+    # Only an evident term needs a count of its own. Any other is counted as its stem.
+    used = _terms(texts, _words(F.col("text")))
+    used = with_may_match(used, evident.select(F.col("form").alias("term")), ["term"])
+    counted_as = F.when(F.col("_may_match"), term).otherwise(stem).alias("term")
+    term_uses = checkpoint(used.groupBy(counted_as).count())
+    form_uses = term_uses.select(forms, "count").groupBy("form").agg(F.sum("count").alias("uses"))
+    all_uses = term_uses.select(F.sum("count")).scalar()
     counted = lookup(lookup(evident, entity_uses, ["entity"]), form_uses, ["form"])
 
     information = -F.log(F.least(F.col("near_entity") / all_uses, F.lit(1.0)))

@@ -16,6 +16,9 @@ _PRECEDING = (Window.unboundedPreceding, -1)
 _BUCKETS = 1024
 _HOT_ROWS = 100_000
 
+# `with_may_match` hashes keys into this many slots, which bounds its broadcast for any input.
+_MATCH_SLOTS = 2**20
+
 # By new column, the aggregate function and the column that it aggregates.
 _Totals = Mapping[str, tuple[Callable[[str], Column], str]]
 
@@ -47,6 +50,31 @@ def shuffled_lookup(
     return lookup(rows, other.hint("merge"), keys, how)
 
 
+def sparse_lookup(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Left join as `lookup` does, where few rows have a match. The others skip the shuffle.
+
+    Both sides are read twice.
+    """
+    marked = with_may_match(rows, other, keys)
+    joined = lookup(marked.where("_may_match"), other, keys, "left")
+    unmatched = marked.where("NOT _may_match")
+    return joined.unionByName(unmatched, allowMissingColumns=True).drop("_may_match")
+
+
+def with_may_match(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add `_may_match`, without a shuffle. It is false only for keys that `other` does not have.
+
+    The keys must have the same types on both sides. Only the numbers of the slots that `other`
+    takes are broadcast. Once it takes most of them that does not pay, and every row may match.
+    """
+    slot = F.pmod(F.xxhash64(*map(quote, keys)), _MATCH_SLOTS)
+    taken = checkpoint(other.select(slot.alias("_slot")).distinct())
+    if taken.count() > _MATCH_SLOTS // 2:
+        return rows.withColumn("_may_match", F.lit(True))
+    joined = rows.join(F.broadcast(taken), slot == F.col("_slot"), "left")
+    return joined.withColumn("_may_match", F.isnotnull("_slot")).drop("_slot")
+
+
 def has_hot_key(rows: DataFrame, keys: Sequence[str]) -> bool:
     """Tell whether some key has too many rows for one task. Only a few counts are shuffled."""
     sizes = rows.groupBy(F.pmod(F.hash(*map(quote, keys)), _BUCKETS)).count()

@@ -8,7 +8,9 @@ import re
 
 import pytest
 
+from table_publish.llm import personal_data
 from table_publish.llm.personal_data import Policy, listed_kind, revealing_terms, sanitise
+from table_publish.operators import skew
 from tests.llm.corpora import ODD_ROWS, corpus, numbered, prose
 from tests.support import bag
 
@@ -91,6 +93,43 @@ def test_listed_phrases_are_protected_also_without_a_broadcast(spark, monkeypatc
     assert [row.sanitised_text for row in found] == expected
 
 
+def test_texts_and_terms_that_reveal_nothing_enter_no_shuffled_join(spark, monkeypatch):
+    sides, lookup = [], skew.lookup
+
+    def recording(rows, other, *arguments):
+        sides.extend([rows, other])
+        return lookup(rows, other, *arguments)
+
+    for module in (skew, personal_data):
+        monkeypatch.setattr(module, "lookup", recording)
+    revealing = ["Zzyzx ann@example.org", "ann@example.org zzyzx"] * 2 + ["only ZZYZX"]
+    sanitise(corpus(spark, numbered(revealing + [prose(n, 50) for n in range(40)])))
+    [texts] = [side for side in sides if "text" in side.columns and "term" not in side.columns]
+    [counts] = [side for side in sides if "uses" in side.columns]
+    assert bag(texts.select("text")) == bag(zip(revealing))
+    assert bag(counts.where("NOT endswith(form, '*')")) == bag([("zzyzx", 5)])
+
+
+@pytest.mark.parametrize("slots", [2**20, 8, 1], ids=["roomy", "shared", "full"])
+def test_counts_and_odd_rows_do_not_depend_on_the_slots(spark, monkeypatch, slots):
+    monkeypatch.setattr(skew, "_MATCH_SLOTS", slots, raising=False)
+    cases = [
+        (1, "Marigold Zzyzx ann@example.org", "mar* [REMOVED] [EMAIL]"),
+        (1, "ann@example.org marigold zzyzx", "[EMAIL] mar* [REMOVED]"),
+        (1, *["ma mar market " * 200] * 2),
+        *[(None, "zzyzx", "[REMOVED]")] * 2,
+        *[(None, None, ""), (2, "", ""), (3, "ma", "ma")] * 2,
+    ]
+    documents = corpus(spark, [(doc_id, text, "web") for doc_id, text, _ in cases])
+    policy = Policy(max_disclosure=0.8)
+    assert sorted(revealing_terms(documents, policy).collect()) == [
+        ("marigold", 1, "mar*"),
+        ("zzyzx", pytest.approx(1 - math.log(2 / 4) / math.log(4 / 614)), "[REMOVED]"),
+    ]
+    found = sanitise(documents, policy).select("doc_id", "sanitised_text")
+    assert bag(found) == bag((doc_id, sanitised) for doc_id, _, sanitised in cases)
+
+
 def test_odd_rows_stay_and_long_runs_take_no_long_time(spark):
     crowded = " ".join(f"u{n}@example.org" for n in range(5_000))
     endless = "a" * 200_000 + "@b " + "1." * 100_000 + " x@y" + ".z" * 100_000
